@@ -1,0 +1,140 @@
+"""Rewrites of a loaded table. Each leaves the table readable throughout and its old files in place."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from driftline.errors import TableStateError
+from driftline.functions.members import attributes, leaves
+from driftline.functions.variants import is_object
+from driftline.operators.copies import COPIES, group_rows, repeat_copies
+from driftline.operators.discovery import discover_feeds
+from driftline.operators.flatten import project_columns
+from driftline.operators.stored import data_fields, stored_variant
+from driftline.plans.columns import shared_columns
+from driftline.plans.layout import Layout
+from driftline.plans.names import bookkeeping, column_name, fold, quoted
+from driftline.plans.sizing import broadcast_if_small, collect_bounded
+from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable
+from driftline.sinks.evolve import fit_or_fail
+from driftline.sinks.table import missing_fields
+from driftline.storage import materialize
+
+MOVED = bookkeeping("moved")
+REMOVED = bookkeeping("removed")
+
+_PARTITION, _FILES, _FILE, _ROW = map(bookkeeping, ("partition", "files", "file", "row"))
+
+
+def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str = "loaded_at") -> DataFrame:
+    """Keep one row of those that are equal but for ``stamp`` and bookkeeping: the one stamped first.
+
+    The other rows are appended to the table ``removed`` before they leave ``table``.
+
+    Returns:
+        The kept rows, each with the number of its duplicates in :data:`REMOVED`.
+    """
+    partitions = table.partitions()
+    rows = table.read(partitions)
+    columns = [quoted(name) for name in rows.columns]
+    content = [field.name for field in data_fields(rows.schema) if fold(field.name) != fold(stamp)]
+    others = [quoted(name) for name in rows.columns if name not in content]
+
+    first = F.min_by(F.struct(*others), F.struct(F.isnull(stamp), F.col(stamp).alias(_ROW), *others))
+    groups = group_rows(rows, content, first.alias(_ROW), (F.count("*") - 1).alias(REMOVED))
+    kept = materialize(groups.select("*", f"{_ROW}.*").select(*columns, REMOVED))
+
+    # All rows less the kept ones. As a sum, this needs no join on the contents of a frequent row.
+    signed = rows.withColumn(COPIES, F.lit(1)).union(kept.select(*columns, F.lit(-1)))
+    surplus = repeat_copies(group_rows(signed, rows.columns, F.sum(COPIES).alias(COPIES)))
+    removed.create(rows.schema, replay_safe=False)
+    removed.add_columns(missing_fields(rows.schema, removed.schema()))
+    removed.append(surplus)
+    table.replace(partitions, kept.drop(REMOVED))
+    return kept
+
+
+def file_statistics(table: CatalogTable) -> DataFrame:
+    """Per ``partition`` that has rows: its ``files``, their ``bytes`` and its ``table_rows``."""
+    rows = table.read()
+    file = rows.metadataColumn("_metadata")
+    per_file = rows.groupBy(*map(quoted, table.partition_columns), file["file_path"], file["file_size"].alias(_FILE))
+    return (
+        per_file.count()
+        .groupBy(table.partition_of_row().alias("partition"))
+        .agg(F.count("*").alias("files"), F.sum(_FILE).alias("bytes"), F.sum("count").alias("table_rows"))
+    )
+
+
+def compact(table: CatalogTable, file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite each partition that has more files than its size calls for, into files of about ``file_bytes``.
+
+    The new files replace the old ones only if they hold as many rows, partition by partition.
+
+    Returns:
+        The :func:`file_statistics` from before.
+    """
+    before = materialize(file_statistics(table))
+    plan = before.withColumn(_FILES, F.ceil(F.col("bytes") / file_bytes)).where(F.col(_FILES) < F.col("files"))
+    fragmented = {tuple(row["partition"]): row for row in collect_bounded(plan, MAX_PARTITIONS, "partitions")}
+    if not fragmented:
+        return before
+
+    def check(written: DataFrame) -> None:
+        counts = collect_bounded(written.groupBy(table.partition_of_row()).count(), MAX_PARTITIONS, "partitions")
+        expected = {partition: row["table_rows"] for partition, row in fragmented.items()}
+        if {tuple(partition): count for partition, count in counts} != expected:
+            raise TableStateError(f"Compaction changed the row counts of {table.name}; the old files stay in use")
+
+    # A row's new file follows from its place in the old one. That spreads even identical rows
+    # evenly, and a task that runs again sends every row the same way.
+    rows = table.read(fragmented)
+    old_file = rows.metadataColumn("_metadata")
+    place = F.xxhash64(old_file["file_path"], old_file["row_index"])
+    placed = rows.withColumns({_PARTITION: F.to_json(table.partition_of_row()), _FILE: place})
+    files = broadcast_if_small(plan.select(F.to_json("partition").alias(_PARTITION), _FILES), len(fragmented))
+    tasks = sum(row[_FILES] for row in fragmented.values())
+    regrouped = placed.join(files, _PARTITION).repartition(tasks, _PARTITION, F.pmod(_FILE, F.col(_FILES)))
+    table.replace(fragmented, regrouped.select(*map(quoted, rows.columns)), check)
+    return before
+
+
+def reflatten(table: CatalogTable, attribute: str) -> list[str]:
+    """Split the column of an attribute that was kept whole, as if it had been flattened from the start.
+
+    Objects move leaf by leaf and leave null behind; other values stay. Each row records how many
+    leaves it moved in :data:`MOVED`. Returns the columns that received them.
+    """
+    partitions = table.partitions()
+    whole = next((field for field in table.schema() if fold(field.name) == fold(column_name((attribute,)))), None)
+    if whole is None:
+        raise TableStateError(f"{table.name} has no column for the attribute {attribute!r}")
+
+    def as_messages() -> DataFrame:
+        value = F.col("value")
+        parsed = table.read(partitions).select(F.struct("*").alias(_ROW), stored_variant(whole).alias("value"))
+        message = F.when(is_object(value), F.to_variant_object(F.create_map(F.lit(attribute), value)))
+        return parsed.select(_ROW, message.alias("message"))
+
+    plan = shared_columns(discover_feeds(as_messages(), Layout(flatten=(attribute,), drop=())))
+    wanted = [*(T.StructField(name, T.VariantType()) for name in plan), T.StructField(MOVED, T.IntegerType())]
+    schema = table.add_columns(missing_fields(wanted, table.schema()))
+
+    listed = as_messages().withColumn("attributes", attributes("message"))
+    parts = project_columns(listed.withColumn(MOVED, F.array_size(leaves("attributes"))), plan, key=None)
+    part_names = {fold(name): name for name in plan}
+
+    def rewritten(field: T.StructField) -> Column:
+        old = F.col(_ROW)[field.name]
+        if field.name == whole.name:
+            return F.when(F.isnull(MOVED), old)
+        if field.name == MOVED:
+            return F.coalesce(MOVED, old, F.lit(0))
+        if fold(field.name) in part_names:
+            return F.coalesce(fit_or_fail(F.col(quoted(part_names[fold(field.name)])), field), old)
+        return old
+
+    table.replace(partitions, parts.select(*(rewritten(field).alias(field.name) for field in schema)))
+    return list(plan)
