@@ -123,7 +123,8 @@ def reflatten(table: CatalogTable, attribute: str) -> list[str]:
     schema = table.add_columns(missing_fields(wanted, table.schema()))
 
     listed = as_messages().withColumn("attributes", attributes("message"))
-    parts = project_columns(listed.withColumn(MOVED, F.array_size(leaves("attributes"))), plan, key=None)
+    moved = F.when(F.isnotnull("message"), F.array_size(leaves("attributes")))
+    parts = project_columns(listed.withColumn(MOVED, moved), plan, key=None)
     part_names = {fold(name): name for name in plan}
 
     def rewritten(field: T.StructField) -> Column:

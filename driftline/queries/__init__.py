@@ -3,3 +3,35 @@
 Every query takes a session and the folder of the data set, and returns a DataFrame. The data set
 is only read. Queries that load or rewrite a table do so in a workspace of their own.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftline.queries import (
+    comparing,
+    flattening,
+    ingestion,
+    loading,
+    monitoring,
+    profiling,
+    records,
+    recovery,
+    upkeep,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's query modules."""
+    modules = (ingestion, recovery, monitoring, loading, records, flattening, profiling, comparing, upkeep)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
