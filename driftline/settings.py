@@ -30,6 +30,7 @@ class StreamSettings:
         interval_seconds: How often a batch is cut.
         start_at: Whether the first start skips the backlog (``"latest"``) or reads it (``"earliest"``).
         progress_dir: A shared, lasting folder for progress; below ``spark.checkpoint.dir`` by default.
+        spark: Settings such as ``spark.master`` for the session that the command line starts.
     """
 
     app_name: str
@@ -37,6 +38,7 @@ class StreamSettings:
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS
     start_at: str = "latest"
     progress_dir: str | None = None
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if not self.sources or len({source.name for source in self.sources}) < len(self.sources):

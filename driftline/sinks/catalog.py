@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from driftline.errors import TableStateError
 from driftline.plans.names import sql_name, sql_string
 from driftline.plans.sizing import collect_bounded
+from driftline.session import WIDE_ROW_SETTINGS, session_defaults
 from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
 from driftline.storage import SharedPath, unique_token
 
@@ -72,7 +73,8 @@ class CatalogTable:
     def create_from(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> CatalogTable:
         """Create the table with the given rows. It must not exist."""
         options = {"path": self._new_location} if self._new_location else {}
-        rows.write.saveAsTable(self.name, format="parquet", partitionBy=list(partition_by) or None, **options)
+        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            rows.write.saveAsTable(self.name, format="parquet", partitionBy=list(partition_by) or None, **options)
         return self
 
     def schema(self) -> T.StructType:
@@ -179,10 +181,12 @@ class CatalogTable:
         aligned = rows.selectExpr(*in_table_order)
         # The rows of a streaming batch belong to a session of their own, which caches the old schema.
         rows.sparkSession.catalog.refreshTable(self.name)
-        aligned.write.insertInto(self.name)
+        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            aligned.write.insertInto(self.name)
 
     def _write(self, rows: DataFrame, folder: SharedPath, by: Sequence[str]) -> dict[Partition, SharedPath]:
-        rows.write.save(folder.uri, format=self._details["provider"], partitionBy=list(by) or None)
+        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            rows.write.save(folder.uri, format=self._details["provider"], partitionBy=list(by) or None)
         written: dict[Partition, SharedPath] = {(): folder}
         for _ in by:
             written = {

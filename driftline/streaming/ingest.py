@@ -91,7 +91,7 @@ class IngestJob(StreamJob):
         return steps
 
     def _table(self, name: str) -> CatalogTable:
-        return _catalog_table(self.spark, self.settings, name)
+        return application_table(self.spark, self.settings, name)
 
     def _journal(self, purpose: str) -> ArrivalJournal:
         return ArrivalJournal(self._table(f"{self.settings.table}_{purpose}"))
@@ -101,7 +101,7 @@ def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:
     """The loader of an application. Backfills and redrives use it too, so that all rows are made alike."""
 
     def table(name: str) -> CatalogTable:
-        return _catalog_table(spark, settings, name)
+        return application_table(spark, settings, name)
 
     return Loader(
         DatabaseTable(spark, settings.database, settings.table) if settings.database else table(settings.table),
@@ -115,5 +115,6 @@ def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:
     )
 
 
-def _catalog_table(spark: SparkSession, settings: IngestSettings, name: str) -> CatalogTable:
+def application_table(spark: SparkSession, settings: IngestSettings, name: str) -> CatalogTable:
+    """A catalog table that is created, if need be, in the application's ``table_dir``."""
     return CatalogTable(spark, name, f"{settings.table_dir.rstrip('/')}/{name}" if settings.table_dir else None)
