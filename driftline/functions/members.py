@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftline.functions.variants import is_object
 from driftline.plans.names import sql_string, to_pointer
 
 # SQL has no open-ended loop, so the walk is a short loop that serves nearly all messages and,
@@ -38,7 +39,7 @@ _WALK = f"""
             array_size(so_far.level) > 0, aggregate(array_repeat(0, {_MAX_DEPTH}), so_far, {_NEXT_LEVEL}), so_far
         ).listed)
 """
-_IS_LEAF = "member -> NOT is_variant_null(member.value) AND try_cast(member.value AS struct<>) IS NULL"
+_ONLY_NAMES_AND_NULLS = r'\A(?:[{},]|null|"(?:[^"\\]++|\\.)*+":)*+\z'
 
 
 def attributes(message: str, skip: Sequence[str] = ()) -> Column:
@@ -48,14 +49,29 @@ def attributes(message: str, skip: Sequence[str] = ()) -> Column:
     return F.expr(f"filter({listed}, member -> member.path NOT IN ({skipped}))" if skip else listed)
 
 
-def with_descendants(members: str) -> Column:
-    """The members in an array column together with all members below them, objects and nulls included."""
-    return F.expr(_WALK.format(members=members))
+def self_and_descendants(value: str) -> Column:
+    """A value, under the empty path, and all members below it, objects and nulls included."""
+    return F.expr(_WALK.format(members=f"array(named_struct('path', '', 'value', {value}))"))
 
 
 def leaves(members: str) -> Column:
-    """Those of :func:`with_descendants` that are neither objects nor null."""
-    return F.expr(f"filter({_WALK.format(members=members)}, {_IS_LEAF})")
+    """The leaves among the members in an array column and below them."""
+    return F.filter(F.expr(_WALK.format(members=members)), lambda member: is_leaf(member["value"]))
+
+
+def is_leaf(value: Column) -> Column:
+    """Whether a variant is neither an object nor null."""
+    return ~F.is_variant_null(value) & ~is_object(value)
+
+
+def has_leaves(value: Column) -> Column:
+    """Whether a variant is a leaf or has one at any depth."""
+    return ~F.to_json(value).rlike(_ONLY_NAMES_AND_NULLS)
+
+
+def pointer_step(name: Column) -> Column:
+    """What a name adds to a JSON Pointer."""
+    return F.concat(F.lit("/"), F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
 
 
 def pointer_flat_name(pointer: Column) -> Column:

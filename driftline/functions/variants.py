@@ -97,6 +97,18 @@ def sighting(name: Column, value: Column) -> Column:
     )
 
 
+def sighting_kind(seen: Column) -> Column:
+    """The JSON kind for a :func:`sighting`."""
+    return (
+        F.when(seen.isin(int(Seen.STRING), int(Seen.EMPTY_STRING)), "string")
+        .when(seen == int(Seen.OBJECT), "object")
+        .when(seen == int(Seen.ARRAY), "array")
+        .when(seen == int(Seen.BOOLEAN), "boolean")
+        .when(seen == 0, "null")
+        .otherwise("number")
+    )
+
+
 def widened_type(seen: Column) -> Column:
     """:func:`~driftline.plans.types.widen` for a column of combined sightings."""
     telling = seen.bitwiseAND(int(~Seen.EMPTY_STRING))

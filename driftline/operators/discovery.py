@@ -8,20 +8,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.members import attributes, with_descendants
 from driftline.functions.variants import sighting, type_name
+from driftline.operators.unnest import LEVELS, NAMES, PATH_PARTS, descend, unnest
 from driftline.plans.columns import Feed, choose_feeds
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, from_pointer, sql_string
+from driftline.plans.names import Path, from_pointer
 from driftline.plans.sizing import collect_bounded
 from driftline.plans.types import Seen
 
-# This many levels are unnested by plain explodes, which compile into the same stage as the scan.
-# What lies deeper takes a second pass with the slower general walk.
-_UNROLLED_LEVELS = 6
-_NAMES = [f"name_{level}" for level in range(_UNROLLED_LEVELS)]
-_VALUES = [f"value_{level}" for level in range(_UNROLLED_LEVELS)]
-
 _OBJECT_OR_OTHER = f"""
     CASE
         WHEN is_variant_null(value) THEN 0
@@ -47,9 +41,10 @@ def discover_paths(
 ) -> dict[Path, Seen]:
     """Every path in the ``message`` column with what it holds.
 
-    Paths are deduplicated within each task, so only the schema is shuffled and collected.
-    Spark's own ``schema_of_variant_agg`` is no substitute: it merges names that differ in case
-    and hides the members of a path that is not always an object.
+    Paths are deduplicated within each task, so only the schema is shuffled and collected. A batch
+    with unusually deep objects takes a second pass. Spark's own ``schema_of_variant_agg`` is no
+    substitute: it merges names that differ in case and hides the members of a path that is not
+    always an object.
 
     Args:
         limit: Raise if there are more distinct paths than this.
@@ -57,7 +52,7 @@ def discover_paths(
         skip: Top-level attributes to ignore.
         with_types: Tell all types apart, not only objects from other values.
     """
-    values = _unnest(messages, enter, skip)
+    values = unnest(messages, enter=enter, skip=skip)
     paths: dict[Path, Seen] = defaultdict(lambda: Seen(0))
 
     def note(path: Path, seen: int) -> None:
@@ -65,34 +60,18 @@ def discover_paths(
         for depth in range(1, len(path)):
             paths[path[:depth]] |= Seen.OBJECT
 
-    for *names, seen in _sightings(values, _NAMES, with_types, limit):
+    for *names, seen in _sightings(values, NAMES, with_types, limit):
         note(tuple(name for name in names if name is not None), seen)
 
-    if any(len(path) == _UNROLLED_LEVELS and Seen.OBJECT in seen for path, seen in paths.items()):
-        deepest = values.where(F.col(_NAMES[-1]).isNotNull()).select(*_NAMES, attributes("value").alias("below"))
-        below = deepest.select(*_NAMES, F.inline(with_descendants("below")))
-        for *names, pointer, seen in _sightings(below, [*_NAMES, "path"], with_types, limit):
-            note((*names, *from_pointer(pointer)), seen)
+    if any(len(path) == LEVELS and Seen.OBJECT in seen for path, seen in paths.items()):
+        deepest = descend(values.where(F.isnotnull(NAMES[-1])))
+        for *names, deeper, seen in _sightings(deepest, PATH_PARTS, with_types, limit):
+            note((*names, *from_pointer(deeper)), seen)
     return dict(paths)
 
 
-def _unnest(messages: DataFrame, enter: Sequence[str] | None, skip: Sequence[str]) -> DataFrame:
-    """One row per innermost ``value`` within the unrolled levels, with one name column per level."""
-    entered = "true" if enter is None else _is_one_of(_NAMES[0], enter)
-    parents = ["message", f"if({entered}, {_VALUES[0]}, NULL)", *_VALUES[1:-1]]
-    frame = messages.select("message")
-    for parent, name, value in zip(parents, _NAMES, _VALUES):
-        frame = frame.selectExpr("*", f"explode_outer(try_cast({parent} AS map<string, variant>)) AS ({name}, {value})")
-    wanted = f"{_NAMES[0]} IS NOT NULL AND NOT {_is_one_of(_NAMES[0], skip)}"
-    return frame.where(wanted).selectExpr(*_NAMES, f"coalesce({', '.join(reversed(_VALUES))}) AS value")
-
-
-def _sightings(values: DataFrame, keys: list[str], with_types: bool, limit: int) -> Iterable[tuple]:
+def _sightings(values: DataFrame, keys: Sequence[str], with_types: bool, limit: int) -> Iterable[tuple]:
     if with_types:
         values = values.withColumn("type_name", type_name(F.col("value")))
     seen = sighting(F.col("type_name"), F.col("value")) if with_types else F.expr(_OBJECT_OR_OTHER)
     return collect_bounded(values.groupBy(*keys).agg(F.bit_or(seen)), limit, "attribute paths in one batch")
-
-
-def _is_one_of(column: str, names: Sequence[str]) -> str:
-    return f"({column} IN ({', '.join(map(sql_string, names))}))" if names else "false"

@@ -1,21 +1,24 @@
 """Reports on the table columns that messages would fill under a layout, without loading anything.
 
-Each message is flattened by its own shape, and only non-null values count.
+Each message is flattened by its own shape, and only non-null values count. A *cell* is such a value.
+Cells are counted by path in one pass. Only where paths share a column does a second pass look for
+messages that have several of them, so that each message counts once per column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.members import attributes, leaves, pointer_flat_name, pointer_head
+from driftline.functions.members import is_leaf, pointer_depth, pointer_flat_name, pointer_head
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
-from driftline.functions.variants import as_text, json_kind, type_name
+from driftline.functions.variants import as_text, is_object, type_name, value_at
+from driftline.operators.unnest import count_members, descend, row_flat_name, unnest
 from driftline.plans.layout import Layout
-from driftline.plans.names import column_name
-from driftline.plans.sizing import broadcast_if_small
+from driftline.plans.names import column_name, from_pointer
+from driftline.plans.sizing import collect_bounded
 from driftline.storage import materialize
 
 _SORTED_KINDS = ("array", "boolean", "number", "object", "string")
@@ -27,9 +30,9 @@ def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int =
     batched = messages.withColumn("batch_start", window_start("arrived_at", interval_seconds))
     kinds = F.concat_ws(",", *(F.when(F.bool_or(F.col("kind") == kind), kind) for kind in _SORTED_KINDS))
     present = materialize(
-        _filled_columns(batched, _names(layout), layout.drop, ["batch_start"])
+        _count_cells(batched, layout, ["batch_start"])
         .groupBy("batch_start", "column_name")
-        .agg(F.count_if("is_first").alias("filled"), kinds.alias("kinds"))
+        .agg(_messages_with_column().alias("filled"), kinds.alias("kinds"))
     )
     # Every message fills the key's column.
     batches = present.where(F.col("column_name") == column_name((layout.key,))).select(
@@ -45,12 +48,11 @@ def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int =
         .join(batches, "hour")
         .where(F.col("batch_start") >= F.col("first_batch"))
     )
-    filled = F.coalesce("filled", F.lit(0))
-    status = F.when(filled == 0, "absent").when(F.col("batch_start") == F.col("first_batch"), "new").otherwise("present")
+    filled, is_first = F.coalesce("filled", F.lit(0)), F.col("batch_start") == F.col("first_batch")
     return expected.join(present, ["batch_start", "column_name"], "left").select(
         "batch_start",
         "column_name",
-        status.alias("status"),
+        F.when(filled == 0, "absent").when(is_first, "new").otherwise("present").alias("status"),
         filled.alias("filled"),
         (filled / F.col("messages")).alias("share"),
         "kinds",
@@ -60,9 +62,9 @@ def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int =
 def colliding_paths(messages: DataFrame, layout: Layout) -> DataFrame:
     """The paths that would share a column. ``clashes`` counts the messages that would lose a value by that."""
     per_path = (
-        _filled_columns(messages, _names(layout), layout.drop)
+        _count_cells(messages, layout)
         .groupBy("path", "column_name")
-        .agg(F.count("*").alias("messages"), F.count_if("is_shared").alias("clashes"))
+        .agg(F.sum("count").alias("messages"), F.sum("clashes").alias("clashes"))
     )
     same_column = Window.partitionBy("column_name")
     only_case = F.min(F.upper("path")).over(same_column) == F.max(F.upper("path")).over(same_column)
@@ -76,39 +78,46 @@ def colliding_paths(messages: DataFrame, layout: Layout) -> DataFrame:
 
 def column_cardinalities(messages: DataFrame, layout: Layout, relative_error: float = 0.02) -> DataFrame:
     """Per column, the number of scalar values and a HyperLogLog++ estimate of how many differ."""
-    values = (
-        _with_cells(messages, _names(layout), layout.drop)
-        .select(F.inline_outer("cells"))
-        .withColumn("type_name", type_name(F.col("value")))
-        .where(~F.col("type_name").isin("OBJECT", "ARRAY"))
-    )
-    text = as_text(F.col("value"))
+    value, name = F.col("value"), F.col("type_name")
+    leaves = descend(unnest(messages, enter=layout.flatten, skip=layout.drop)).where(is_leaf(value))
+    text = as_text(value)
     # 1e2 and 100 are one value. Other numbers are already spelled in a single way.
-    spelled_out = as_text(F.try_parse_json(F.format_string("%.18f", F.col("value").try_cast("double"))))
+    spelled_out = as_text(F.try_parse_json(F.format_string("%.18f", value.try_cast("double"))))
     same_number = spelled_out.try_cast("double") == text.try_cast("double")
-    canonical = F.when((F.col("type_name") == "DOUBLE") & same_number, spelled_out).otherwise(text)
-    fingerprint = F.xxhash64(F.col("type_name") == "STRING", canonical)
-    return values.groupBy(_column_name(F.col("path")).alias("column_name")).agg(
-        F.count("*").alias("filled"),
-        F.least(F.approx_count_distinct(fingerprint, relative_error), F.count("*")).alias("distinct_values"),
+    canonical = F.when((name == "DOUBLE") & same_number, spelled_out).otherwise(text)
+    fingerprints = leaves.withColumn("type_name", type_name(value)).select(
+        F.upper(row_flat_name()).alias("column_name"),
+        F.when(name != "ARRAY", F.xxhash64(name == "STRING", canonical)).alias("fingerprint"),
+    )
+    counted = fingerprints.groupBy("column_name").agg(
+        F.count("fingerprint").alias("filled"), F.approx_count_distinct("fingerprint", relative_error).alias("estimate")
     )
+    return counted.where("filled > 0").select("column_name", "filled", F.least("estimate", "filled").alias("distinct_values"))
 
 
 def diff_against_tables(messages: DataFrame, applications: DataFrame, table_columns: DataFrame) -> DataFrame:
     """What loading would do to each application's table: which columns are ``matched``, ``new`` or ``unfed``.
 
+    The paths of a stream are counted once, however many applications read it.
+
     Args:
         messages: The messages of all streams, with their ``stream_name``.
         applications: ``app_name``, ``stream_name``, ``table_name`` and the flatten list ``cols`` as typed.
         table_columns: ``table_name``, ``ordinal`` and ``column_name``.
     """
     flatten = F.regexp_extract_all(F.coalesce("cols", F.lit("")), F.lit(r"(?U)[^,\s](?:[^,]*[^,\s])?"), 0)
-    readers = broadcast_if_small(applications.select("app_name", "stream_name", flatten.alias("flatten")))
-    in_stream = (
-        _filled_columns(messages.join(readers, "stream_name"), F.col("flatten"), Layout.drop, ["app_name"])
-        .groupBy("app_name", "column_name")
-        .agg(F.count_if("is_first").alias("messages"))
-    )
+    readers = applications.select("app_name", "stream_name", flatten.alias("flatten"))
+    reader = ["stream_name", "app_name"]
+
+    members = count_members(messages, ["stream_name"], skip=Layout.drop)
+    cells = materialize(_cells(members.join(readers, "stream_name"), F.col("flatten")))
+    if shared := _shared_paths(cells, reader, Layout.max_paths):
+        affected = messages.where(F.col("stream_name").isin(sorted({row.stream_name for row in shared})))
+        held = _count_combinations(affected, ["stream_name"], {row.path for row in shared})
+        overlaps = _overlaps(_cells(held.join(readers, "stream_name"), F.col("flatten")), reader)
+        cells = cells.unionByName(overlaps, allowMissingColumns=True)
+
+    in_stream = cells.groupBy("app_name", "column_name").agg(_messages_with_column().alias("messages"))
     in_table = (
         applications.join(table_columns.withColumnRenamed("column_name", "spelling"), "table_name")
         .groupBy("app_name", F.upper("spelling").alias("column_name"))
@@ -124,54 +133,56 @@ def diff_against_tables(messages: DataFrame, applications: DataFrame, table_colu
     )
 
 
-def _with_cells(messages: DataFrame, flatten: Column, drop: Sequence[str]) -> DataFrame:
-    """Add ``cells``, the members of each message that go into a column."""
+def _count_cells(messages: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`_cells` and of :func:`_overlaps` under one layout."""
+    flatten = F.lit(list(layout.flatten)).cast("array<string>")
+    cells = materialize(_cells(count_members(messages, by, enter=layout.flatten, skip=layout.drop), flatten))
+    if shared := _shared_paths(cells, [], layout.max_paths):
+        held = _count_combinations(messages, by, {row.path for row in shared})
+        return cells.unionByName(_overlaps(_cells(held, flatten), by), allowMissingColumns=True)
+    return cells
 
-    def is_flattened(member: Column) -> Column:
-        return F.array_contains(flatten, pointer_head(member["path"]))
 
-    whole = F.filter("attributes", lambda member: ~is_flattened(member) & ~F.is_variant_null(member["value"]))
-    return (
-        messages.withColumn("attributes", attributes("message", drop))
-        .withColumn("flattened", F.filter("attributes", is_flattened))
-        .withColumn("cells", F.concat(whole, leaves("flattened")))
+def _cells(members: DataFrame, flatten: Column) -> DataFrame:
+    """Of counted members, those that go into a column, with its ``column_name`` and no overlaps as yet."""
+    path, kind = F.col("path"), F.col("kind")
+    is_cell = F.when(F.array_contains(flatten, pointer_head(path)), kind != "object").otherwise(pointer_depth(path) == 1)
+    none = F.lit(0).cast("bigint")
+    return members.where(is_cell & (kind != "null")).withColumns(
+        {"column_name": F.upper(pointer_flat_name(path)), "clashes": none, "repeats": none}
     )
 
 
-def _filled_columns(messages: DataFrame, flatten: Column, drop: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per message and cell: ``column_name``, ``path`` and ``kind``.
+def _shared_paths(cells: DataFrame, within: Sequence[str], limit: int) -> list[Row]:
+    paths = cells.groupBy(*within, "column_name").agg(F.collect_set("path").alias("paths")).where(F.size("paths") > 1)
+    return collect_bounded(paths.select(*within, F.explode("paths").alias("path")), limit, "paths that share a column")
 
-    ``is_first`` marks one cell per message and column, and ``is_shared`` the cells that have company
-    there. Both come from sorting within the message, so counting messages needs no shuffle by message.
-    """
 
-    def describe(cell: Column) -> Column:
-        return F.struct(
-            _column_name(cell["path"]).alias("name"), cell["path"].alias("path"), type_name(cell["value"]).alias("type")
-        )
+def _count_combinations(messages: DataFrame, by: Sequence[str], pointers: Collection[str]) -> DataFrame:
+    """Per ``combination`` of two or more of the paths that messages hold together, a counted member for each."""
 
-    def same_column(offset: int) -> Column:
-        return F.get("cells", F.col("cell_no") + offset)["name"].eqNullSafe(F.col("cell.name"))
+    def member(pointer: str) -> Column:
+        value = value_at(F.col("message"), from_pointer(pointer))
+        kind = F.when(is_object(value), "object").otherwise("other")
+        return F.when(value.isNotNull() & ~F.is_variant_null(value), F.struct(F.lit(pointer).alias("path"), kind.alias("kind")))
 
-    return (
-        _with_cells(messages, flatten, drop)
-        .select(*carry, F.sort_array(F.transform("cells", describe)).alias("cells"))
-        .select("*", F.posexplode_outer("cells").alias("cell_no", "cell"))
-        .where(F.col("cell_no").isNotNull())
-        .select(
-            *carry,
-            F.col("cell.name").alias("column_name"),
-            "cell.path",
-            json_kind(F.col("cell.type")).alias("kind"),
-            (~same_column(-1)).alias("is_first"),
-            (same_column(-1) | same_column(1)).alias("is_shared"),
-        )
-    )
+    combination = F.array_compact(F.array(*map(member, sorted(pointers)))).alias("combination")
+    counted = messages.groupBy(*by, combination).count().where(F.size("combination") > 1)
+    return counted.select("*", F.inline("combination"))
 
 
-def _column_name(pointer: Column) -> Column:
-    return F.upper(pointer_flat_name(pointer))
+def _overlaps(cells: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Per path, the cells that share their column within a message (``clashes``) and are not first there (``repeats``)."""
+    same_column = Window.partitionBy(*within, "combination", "column_name")
+    count, path = F.col("count"), F.col("path")
+    return cells.select(
+        *within,
+        "path",
+        "column_name",
+        F.when(F.count("*").over(same_column) > 1, count).alias("clashes"),
+        F.when(path > F.min(path).over(same_column), count).alias("repeats"),
+    )
 
 
-def _names(layout: Layout) -> Column:
-    return F.lit(list(layout.flatten)).cast("array<string>")
+def _messages_with_column() -> Column:
+    return F.sum("count") - F.sum("repeats")

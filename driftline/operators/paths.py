@@ -10,47 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.members import (
-    attributes,
-    leaves,
-    pointer_depth,
-    pointer_flat_name,
-    pointer_head,
-    pointer_lineage,
-    with_descendants,
-)
+from driftline.functions.members import has_leaves, is_leaf, pointer_depth, pointer_lineage
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
-from driftline.functions.variants import as_text, elements, json_kind, sighting, type_name, widened_type
+from driftline.functions.variants import as_text, elements, json_kind, type_name, widened_type
+from driftline.operators.unnest import NAMES, PATH_PARTS, count_members, descend, row_flat_name, row_path, unnest
 from driftline.plans.layout import Layout
 from driftline.storage import materialize
 
 KINDS = ("object", "array", "string", "number", "boolean")
 
 
-def explode_members(objects: DataFrame, carry: Sequence[str] = (), skip: Sequence[str] = ()) -> DataFrame:
-    """One row per member of each ``message``, at any depth: ``path``, ``value``, ``type_name`` and ``kind``."""
-    return (
-        objects.select(*carry, attributes("message", skip).alias("attributes"))
-        .select(*carry, F.inline(with_descendants("attributes")))
-        .withColumn("type_name", type_name(F.col("value")))
-        .withColumn("kind", json_kind(F.col("type_name")))
-    )
-
-
 def leaf_values(messages: DataFrame, carry: Sequence[str], layout: Layout = Layout()) -> DataFrame:
     """Every leaf as a row of its own. This narrow form needs no schema and takes any names."""
     kind, value = F.col("kind"), F.col("value")
     return (
-        explode_members(messages, carry, layout.drop)
-        .where(~F.col("type_name").isin("OBJECT", "VOID"))
+        descend(unnest(messages, carry, skip=layout.drop))
+        .where(is_leaf(value))
+        .withColumn("type_name", type_name(value))
+        .withColumn("kind", json_kind(F.col("type_name")))
         .select(
             *carry,
-            "path",
-            pointer_flat_name(F.col("path")).alias("column_name"),
+            row_path().alias("path"),
+            row_flat_name().alias("column_name"),
             "kind",
             F.when(kind.isin("string", "boolean"), as_text(value)).alias("text_value"),
             F.when(kind == "number", as_text(value).cast("double")).alias("number_value"),
-            F.array_size(elements(value)).alias("array_length"),
+            F.when(kind == "array", F.array_size(elements(value))).alias("array_length"),
         )
     )
 
@@ -81,51 +66,54 @@ def type_changes(objects: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SE
 
 def kind_conflicts(objects: DataFrame) -> DataFrame:
     """The paths that hold more than one JSON kind, with a count per kind and the number of ``streams``."""
-    counted = explode_members(objects, ["stream_name"]).groupBy("path", "kind", "stream_name").count()
     per_kind = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"n_{kind}") for kind in KINDS]
     return (
-        counted.where(F.col("kind") != "null")
+        count_members(objects, ["stream_name"])
+        .where(F.col("kind") != "null")
         .groupBy("path")
-        .agg(*per_kind, F.count_distinct("stream_name").cast("int").alias("streams"))
+        .agg(*per_kind, F.size(F.collect_set("stream_name")).alias("streams"))
         .where(sum((F.col(f"n_{kind}") > 0).cast("int") for kind in KINDS) > 1)
         .withColumn("blocks_flatten", F.col("n_object") > 0)
     )
 
 
 def kind_sightings(objects: DataFrame) -> DataFrame:
-    """Per ``path`` and JSON ``kind``, how often it occurred and when it first and last arrived."""
-    return (
-        explode_members(objects, ["arrived_at"])
-        .groupBy("path", "kind")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
+    """Per ``path`` and JSON ``kind``, its ``occurrences`` and when it first and last arrived."""
+    return merge_sightings(count_members(objects, span="arrived_at").withColumnRenamed("count", "occurrences"))
+
+
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """Add up rows of :func:`kind_sightings`, such as those of several batches."""
+    return sightings.groupBy("path", "kind").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
 def attribute_widths(messages: DataFrame, by: Sequence[str] = (), layout: Layout = Layout()) -> DataFrame:
     """What flattening each top-level attribute would give: how many columns, how deep and how densely filled."""
-    each_attribute = messages.select(*by, F.explode(attributes("message", layout.drop)).alias("member"))
-    each_leaf = each_attribute.select(*by, F.array("member").alias("members")).select(
-        *by, F.posexplode(leaves("members")["path"]).alias("leaf_no", "path")
-    )
-    # A message counts towards an attribute once, at its first leaf there.
-    per_path = each_leaf.groupBy(*by, "path").agg(
-        F.count("*").alias("leaves"), F.count_if(F.col("leaf_no") == 0).alias("messages")
+    # A message counts towards an attribute once, in the row that opens it. Only if that row is no
+    # leaf does the rest of the attribute have to be looked at.
+    value = F.col("value")
+    counts_message = (F.col("opens") == 1) & (is_leaf(value) | has_leaves(F.col("attribute")))
+    values = descend(unnest(messages, by, skip=layout.drop).withColumn("counts_message", counts_message))
+    per_path = values.groupBy(*by, *PATH_PARTS).agg(
+        F.count_if(is_leaf(value)).alias("leaves"),
+        F.count_if(F.col("counts_message") & (F.col("opens") == 1)).alias("messages"),
     )
-    widths = per_path.groupBy(*by, pointer_head(F.col("path")).alias("attribute")).agg(
+    is_filled = F.col("leaves") > 0
+    widths = per_path.groupBy(*by, F.col(NAMES[0]).alias("attribute")).agg(
         F.sum("messages").alias("messages"),
-        F.count("*").alias("leaf_paths"),
-        F.max(pointer_depth(F.col("path"))).alias("max_depth"),
+        F.count_if(is_filled).alias("leaf_paths"),
+        F.max(F.when(is_filled, pointer_depth(row_path()))).alias("max_depth"),
         F.sum("leaves").alias("leaves"),
     )
-    return widths.withColumn("density", F.col("leaves") / (F.col("messages").cast("double") * F.col("leaf_paths")))
+    density = F.col("leaves") / (F.col("messages").cast("double") * F.col("leaf_paths"))
+    return widths.where(is_filled).withColumn("density", density)
 
 
 def _path_types(objects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    seen = F.bit_or(sighting(F.col("type_name"), F.col("value")))
-    filled = F.count_if(F.col("type_name") != "VOID")
-    combined = explode_members(objects, by).groupBy(*by, "path").agg(seen.alias("seen"), filled.alias("filled"))
+    filled = F.sum(F.when(F.col("kind") != "null", F.col("count")).otherwise(0))
+    combined = count_members(objects, by).groupBy(*by, "path").agg(F.bit_or("seen").alias("seen"), filled.alias("filled"))
     return combined.select(*by, "path", widened_type(F.col("seen")).alias("data_type"), "filled")

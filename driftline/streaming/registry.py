@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.messages import unpack_objects
-from driftline.operators.paths import kind_sightings
+from driftline.operators.paths import kind_sightings, merge_sightings
 from driftline.plans.names import bookkeeping
 from driftline.sinks.catalog import CatalogTable
 from driftline.streaming.job import MicroBatch
@@ -37,16 +37,7 @@ class SchemaRegistry:
         known = self.table.read()
         if not known.where(F.col(_LAST_BATCH) == this_batch).isEmpty():
             return
-        merged = (
-            kind_sightings(unpack_objects(batch.records))
-            .unionByName(known.drop(_LAST_BATCH))
-            .groupBy("path", "kind")
-            .agg(
-                F.sum("occurrences").alias("occurrences"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
+        merged = merge_sightings(kind_sightings(unpack_objects(batch.records)).unionByName(known.drop(_LAST_BATCH)))
         self.table.replace(self.table.partitions(), merged.withColumn(_LAST_BATCH, this_batch))
 
     def read(self) -> DataFrame:
