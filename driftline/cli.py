@@ -75,6 +75,13 @@ def _compact(options: argparse.Namespace) -> None:
     maintenance.compact(_catalog_target(loader_for(*_application(options))), options.file_mb << 20)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge the partitions that the application has left, one per batch, into one."""
+    job = IngestJob(*_application(options))
+    table = _catalog_target(job.loader)
+    print(f"Merged {maintenance.merge_batches(table, job.run_id, options.file_mb << 20) if job.has_progress else 0} batches")
+
+
 def _repair(options: argparse.Namespace) -> None:
     """Move duplicate rows from the application's table to a side table."""
     spark, settings = _application(options)
@@ -137,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run", default="backfill", help="days loaded under this name before are skipped")
 
     add("redrive", _redrive).add_argument("--old-key", default="message_id", help="a former name of the key")
-    add("compact", _compact).add_argument("--file-mb", type=int, default=128, help="the size of the new files")
+    for rewrite in add("compact", _compact), add("merge", _merge):
+        rewrite.add_argument("--file-mb", type=int, default=maintenance.FILE_BYTES >> 20, help="the size of new files")
 
     repair = add("repair", _repair)
     repair.add_argument("removed", help="the table that receives the duplicates")

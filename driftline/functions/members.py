@@ -1,66 +1,52 @@
-"""Listing the members of a JSON object at any depth, as one array per row.
+"""Walking the members of a JSON value at any depth within its row, and working with their paths.
 
-A *member* is a struct of a ``path``, written as a JSON Pointer, and a variant ``value``. Arrays
-are values like any other and are never entered. Functions that walk take the name of a column.
+Paths are written as JSON Pointers. Arrays are values like any other and are never entered. A *leaf*
+is a value that is neither an object nor null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftline.functions.variants import is_object
-from driftline.plans.names import sql_string, to_pointer
 
-# SQL has no open-ended loop, so the walk is a short loop that serves nearly all messages and,
-# for the others, a second one as long as the deepest nesting that the JSON parser accepts.
-_USUAL_DEPTH = 8
+# SQL has no open-ended loop, so a walk is a short loop that serves nearly all values and, for the
+# others, a second one as long as the deepest nesting that the JSON parser accepts.
+_USUAL_DEPTH = 12
 _MAX_DEPTH = 1000
 
-_CHILDREN = """
-    transform(map_entries(try_cast({value} AS map<string, variant>)), entry -> named_struct(
-        'path', concat({path}, '/', replace(replace(entry.key, '~', '~0'), '/', '~1')),
-        'value', entry.value))
-"""
-_NEXT_LEVEL = f"""
+# Written as SQL, which takes one call to the JVM where the column API would take dozens.
+_DESCENDANTS_STEP = """
     (walk, turn) -> if(array_size(walk.level) > 0, named_struct(
-        'listed', concat(walk.listed, walk.level),
+        'result', concat(walk.result, walk.level),
         'level', flatten(array_compact(transform(walk.level, parent ->
-            {_CHILDREN.format(path="parent.path", value="parent.value")})))), walk)
+            transform(map_entries(try_cast(parent.value AS map<string, variant>)), entry -> named_struct(
+                'path', concat(parent.path, '/', replace(replace(entry.key, '~', '~0'), '/', '~1')),
+                'value', entry.value)))))), walk)
 """
-_WALK = f"""
-    aggregate(
-        array_repeat(0, {_USUAL_DEPTH}),
-        named_struct('listed', CAST(array() AS array<struct<path: string, value: variant>>), 'level', {{members}}),
-        {_NEXT_LEVEL},
-        so_far -> if(
-            array_size(so_far.level) > 0, aggregate(array_repeat(0, {_MAX_DEPTH}), so_far, {_NEXT_LEVEL}), so_far
-        ).listed)
+_LEAF_COUNT_STEP = """
+    (walk, turn) -> if(array_size(walk.level) > 0, named_struct(
+        'result', walk.result + array_size(filter(walk.level, value ->
+            try_cast(value AS struct<>) IS NULL AND NOT is_variant_null(value))),
+        'level', flatten(array_compact(transform(walk.level, value ->
+            map_values(try_cast(value AS map<string, variant>)))))), walk)
 """
 _ONLY_NAMES_AND_NULLS = r'\A(?:[{},]|null|"(?:[^"\\]++|\\.)*+":)*+\z'
 
 
-def attributes(message: str, skip: Sequence[str] = ()) -> Column:
-    """The top-level members of the object in a variant column, but for the names in ``skip``."""
-    skipped = ", ".join(sql_string(to_pointer((name,))) for name in skip)
-    listed = _CHILDREN.format(path="''", value=message)
-    return F.expr(f"filter({listed}, member -> member.path NOT IN ({skipped}))" if skip else listed)
-
-
 def self_and_descendants(value: str) -> Column:
-    """A value, under the empty path, and all members below it, objects and nulls included."""
-    return F.expr(_WALK.format(members=f"array(named_struct('path', '', 'value', {value}))"))
+    """The named variant column and all members below it, objects and nulls included, as ``path`` and ``value``."""
+    nothing = "CAST(array() AS array<struct<path: string, value: variant>>)"
+    return _walk(nothing, f"array(named_struct('path', '', 'value', {value}))", _DESCENDANTS_STEP)
 
 
-def leaves(members: str) -> Column:
-    """The leaves among the members in an array column and below them."""
-    return F.filter(F.expr(_WALK.format(members=members)), lambda member: is_leaf(member["value"]))
+def count_leaves(values: str) -> Column:
+    """How many leaves the variants in an array, given as SQL, are or hold."""
+    return _walk("0", f"array_compact({values})", _LEAF_COUNT_STEP)
 
 
 def is_leaf(value: Column) -> Column:
-    """Whether a variant is neither an object nor null."""
     return ~F.is_variant_null(value) & ~is_object(value)
 
 
@@ -95,5 +81,12 @@ def pointer_lineage(pointer: Column) -> Column:
     return F.transform(F.sequence(F.lit(2), F.size(names)), lambda end: F.array_join(F.slice(names, 1, end), "/"))
 
 
+def _walk(result: str, first_level: str, step: str) -> Column:
+    """Apply a step to level after level until none is left, and give the result it has gathered."""
+    start = f"named_struct('result', {result}, 'level', {first_level})"
+    rest = f"if(array_size(so_far.level) > 0, aggregate(array_repeat(0, {_MAX_DEPTH}), so_far, {step}), so_far)"
+    return F.expr(f"aggregate(array_repeat(0, {_USUAL_DEPTH}), {start}, {step}, so_far -> {rest}.result)")
+
+
 def _unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))

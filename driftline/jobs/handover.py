@@ -9,7 +9,7 @@ from driftline.functions.ordering import stream_order
 from driftline.operators.records import RECORD_ID
 from driftline.operators.shards import against_positions, assign_shards
 from driftline.sinks.catalog import CatalogTable
-from driftline.storage import cached, materialize
+from driftline.storage import materialize
 
 _FOLLOWER = ["app_name", "shard_id"]
 
@@ -29,11 +29,12 @@ def hand_over(records: DataFrame, shard_ranges: DataFrame, positions: CatalogTab
     """
     partitions = positions.partitions()
     saved = positions.read(partitions)
-    followed = against_positions(assign_shards(records.dropDuplicates(list(RECORD_ID)), shard_ranges), saved)
-    with cached(followed):
-        pending = followed.where("is_pending").drop("is_pending")
-        outbox.create(pending.schema, partition_by=["app_name"]).append(pending)
-        progress = materialize(_progress(followed, saved))
+    followed = against_positions(assign_shards(records, shard_ranges), saved)
+    # Only pending records are shuffled with their payload. The counts read none.
+    delivery = [*_FOLLOWER, *RECORD_ID]
+    pending = followed.where("is_pending").drop("is_pending").dropDuplicates(delivery)
+    outbox.create(pending.schema, partition_by=["app_name"]).append(pending)
+    progress = materialize(_progress(followed.select(*delivery, "is_pending").distinct(), saved))
     advanced = progress.withColumns({"seq_num": F.col("new_seq_num"), "sub_seq_num": F.col("new_sub_seq_num")})
     positions.replace(partitions, advanced.select(*saved.columns))
     taken_over = progress.join(shard_ranges, "shard_id", "left_semi")

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import SettingsError
+from driftline.operators.declared import declared_columns
 from driftline.operators.discovery import discover_paths
 from driftline.operators.flatten import project_columns
 from driftline.operators.inference import InferredTypes
 from driftline.operators.messages import parse_records, unpack_messages
 from driftline.plans.columns import ColumnPlan, choose_feeds, shared_columns
 from driftline.plans.layout import Layout, require_choice
-from driftline.plans.names import bookkeeping, fold, quoted
-from driftline.plans.sizing import spread
+from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted
+from driftline.plans.sizing import cached_if_small, spread
 from driftline.sinks.column_map import ColumnMap
 from driftline.sinks.evolve import MISFIT_POLICIES, NEW_COLUMN_TYPES, ORIGIN, evolve_append
 from driftline.sinks.quarantine import Quarantine
 from driftline.sinks.table import Batch, Table, current_columns
-from driftline.storage import cached
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,8 @@ class Loader:
     A batch takes two passes, one for its schema and one to write it, and needs no join or sort.
 
     Attributes:
+        declared: A nested schema, as DDL, whose leaves are the only columns loaded and give them their
+            types. It saves the first pass and takes the place of the layout's flatten list.
         new_columns: Add missing columns as ``"variant"`` or with ``"inferred"`` types.
         on_misfit: Whether a value that its typed column cannot hold makes the load ``"fail"``,
             becomes ``"null"``, or sends its message to the ``"quarantine"``.
@@ -43,6 +45,7 @@ class Loader:
 
     table: Table
     layout: Layout = Layout()
+    declared: str | None = None
     new_columns: str = "variant"
     on_misfit: str = "fail"
     quarantine: Quarantine | None = None
@@ -61,17 +64,38 @@ class Loader:
         return self.new_columns == "inferred"
 
     def load_records(self, records: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Load records with a ``payload`` or ``text``, parsing each once. Returns the added columns."""
+        """Load records with a ``payload`` or ``text``. Returns the added columns."""
         parsed = parse_records(spread(records), for_typing=self.infers_types)
         if self.quarantine is None:
             parsed = parsed.select("objects", *(name for name in parsed.columns if name in self.lineage))
-        with cached(parsed):
+        with cached_if_small(parsed, records):
             if self.quarantine is not None:
                 self.quarantine.keep_rejects(parsed, self.layout.key, batch)
             return self.load_messages(unpack_messages(parsed, self.layout.key), batch)
 
     def load_messages(self, messages: DataFrame, batch: Batch | None = None) -> list[str]:
         """Load messages, which are read twice. Without any, nothing is written. Returns the added columns."""
+        known = current_columns(self.table)
+        rows = self._declared_rows(messages) if self.declared else self._discovered_rows(messages, known)
+        if rows is None:
+            return []
+        return evolve_append(
+            rows,
+            self.table,
+            batch,
+            new_columns="inferred" if self.declared else self.new_columns,
+            on_misfit=self.quarantine if self.on_misfit == "quarantine" else self.on_misfit,
+            known=known,
+        )
+
+    def _declared_rows(self, messages: DataFrame) -> DataFrame | None:
+        if messages.isEmpty():
+            return None
+        columns = declared_columns(T.DataType.fromDDL(self.declared))
+        marked = self._with_bookkeeping(messages)
+        return marked.select(*(value.alias(name) for name, value in columns.items()), *filter(is_bookkeeping, marked.columns))
+
+    def _discovered_rows(self, messages: DataFrame, known: T.StructType) -> DataFrame | None:
         layout = self.layout
         paths = discover_paths(
             messages,
@@ -82,15 +106,12 @@ class Loader:
         )
         feeds = choose_feeds(paths, layout)
         if not feeds:
-            return []
+            return None
         plan = self.column_map.assign(feeds, layout.max_paths) if self.column_map else shared_columns(feeds, layout.key)
-
-        known = current_columns(self.table)
         rows = project_columns(self._with_bookkeeping(messages), plan, layout.key)
         if self.infers_types:
-            rows = _type_new_columns(rows, plan, known, InferredTypes(messages, paths, layout.max_paths))
-        on_misfit = self.quarantine if self.on_misfit == "quarantine" else self.on_misfit
-        return evolve_append(rows, self.table, batch, new_columns=self.new_columns, on_misfit=on_misfit, known=known)
+            return _type_new_columns(rows, plan, known, InferredTypes(messages, paths, layout.max_paths))
+        return rows
 
     def _with_bookkeeping(self, messages: DataFrame) -> DataFrame:
         extras = {bookkeeping(name): F.col(name) for name in self.lineage}

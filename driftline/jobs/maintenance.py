@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
-from driftline.functions.members import attributes, leaves
+from driftline.functions.members import count_leaves
 from driftline.functions.variants import is_object
 from driftline.operators.copies import COPIES, group_rows, repeat_copies
 from driftline.operators.discovery import discover_feeds
@@ -16,16 +18,19 @@ from driftline.operators.stored import data_fields, stored_variant
 from driftline.plans.columns import shared_columns
 from driftline.plans.layout import Layout
 from driftline.plans.names import bookkeeping, column_name, fold, quoted
-from driftline.plans.sizing import broadcast_if_small, collect_bounded
-from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable
+from driftline.plans.sizing import broadcast_if_small, collect_bounded, estimated_bytes
+from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable, Partition
 from driftline.sinks.evolve import fit_or_fail
-from driftline.sinks.table import missing_fields
+from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
 from driftline.storage import materialize
 
 MOVED = bookkeeping("moved")
 REMOVED = bookkeeping("removed")
+FILE_BYTES = 128 << 20
 
 _PARTITION, _FILES, _FILE, _ROW = map(bookkeeping, ("partition", "files", "file", "row"))
+# Merged batches are filed as (run + this mark + first batch, last batch).
+_MERGED_FROM = "+merged-from-"
 
 
 def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str = "loaded_at") -> DataFrame:
@@ -68,7 +73,7 @@ def file_statistics(table: CatalogTable) -> DataFrame:
     )
 
 
-def compact(table: CatalogTable, file_bytes: int = 128 << 20) -> DataFrame:
+def compact(table: CatalogTable, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for, into files of about ``file_bytes``.
 
     The new files replace the old ones only if they hold as many rows, partition by partition.
@@ -101,6 +106,25 @@ def compact(table: CatalogTable, file_bytes: int = 128 << 20) -> DataFrame:
     return before
 
 
+def merge_batches(table: CatalogTable, run: str, file_bytes: int = FILE_BYTES) -> int:
+    """Merge the partitions that a streaming run has left, one per batch, into one. Returns how many batches that took in.
+
+    The run may go on appending. Its newest batch is left alone, as a restart may still ask for it.
+    Between adding the merged partition and dropping the others, readers see those rows twice; if
+    the job stops there, the next merge finishes its work.
+    """
+    if not table.replay_safe or not table.is_external:
+        raise TableStateError(f"Batches can only be merged in a replay-safe table with a location, unlike {table.name}")
+    numbers = sorted({int(number) for *_, name, number in _drop_merged(table, run) if name == run})[:-1]
+    if len(numbers) < 2:
+        return 0
+    rows = table.read().where((F.col(RUN) == run) & F.col(BATCH).between(numbers[0], numbers[-1]))
+    files = math.ceil(estimated_bytes(rows) / file_bytes)
+    table.append(rows.drop(RUN, BATCH).coalesce(max(files, 1)), Batch(f"{run}{_MERGED_FROM}{numbers[0]}", numbers[-1]))
+    _drop_merged(table, run)
+    return len(numbers)
+
+
 def reflatten(table: CatalogTable, attribute: str) -> list[str]:
     """Split the column of an attribute that was kept whole, as if it had been flattened from the start.
 
@@ -122,9 +146,8 @@ def reflatten(table: CatalogTable, attribute: str) -> list[str]:
     wanted = [*(T.StructField(name, T.VariantType()) for name in plan), T.StructField(MOVED, T.IntegerType())]
     schema = table.add_columns(missing_fields(wanted, table.schema()))
 
-    listed = as_messages().withColumn("attributes", attributes("message"))
-    moved = F.when(F.isnotnull("message"), F.array_size(leaves("attributes")))
-    parts = project_columns(listed.withColumn(MOVED, moved), plan, key=None)
+    moved = F.when(F.isnotnull("message"), count_leaves("array(message)"))
+    parts = project_columns(as_messages().withColumn(MOVED, moved), plan, key=None)
     part_names = {fold(name): name for name in plan}
 
     def rewritten(field: T.StructField) -> Column:
@@ -139,3 +162,12 @@ def reflatten(table: CatalogTable, attribute: str) -> list[str]:
 
     table.replace(partitions, parts.select(*(rewritten(field).alias(field.name) for field in schema)))
     return list(plan)
+
+
+def _drop_merged(table: CatalogTable, run: str) -> list[Partition]:
+    """Drop the partitions of a run whose rows are in a merged one, and return those that remain."""
+    partitions = table.partitions()
+    last_merged = max((int(number) for *_, name, number in partitions if name.startswith(run + _MERGED_FROM)), default=-1)
+    merged = {partition for partition in partitions if partition[-2] == run and int(partition[-1]) <= last_merged}
+    table.drop_partitions(merged)
+    return [partition for partition in partitions if partition not in merged]

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.members import attributes, leaves
+from driftline.functions.members import count_leaves
 from driftline.functions.variants import as_json_integer, as_json_number, fit, value_at
 from driftline.operators.nested import leaf_paths
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, flat_name, to_pointer
+from driftline.plans.names import Path, column_name
 
 
 def declared_columns(schema: T.StructType) -> dict[str, Column]:
@@ -22,30 +21,25 @@ def declared_columns(schema: T.StructType) -> dict[str, Column]:
     A string column takes any value, others as JSON text. Numeric columns take only JSON numbers,
     and whole-number columns only JSON integers. Whatever does not fit gives null.
     """
-    return {
-        flat_name(path): _read_as(value_at(F.col("message"), path), data_type)
-        for path, data_type in _leaf_types(schema).items()
-    }
+    return {column_name(path): _read_as(_value(path), _type_at(schema, path)) for path in leaf_paths(schema)}
 
 
 def with_undeclared(messages: DataFrame, schema: T.StructType, layout: Layout = Layout()) -> DataFrame:
-    """Add ``undeclared``: how many leaves of each message the schema leaves out."""
-    declared = F.lit([to_pointer(path) + "/" for path in _leaf_types(schema)])
-
-    def is_undeclared(leaf: Column) -> Column:
-        return ~F.exists(declared, lambda prefix: F.concat(leaf["path"], F.lit("/")).startswith(prefix))
-
+    """Add ``undeclared``: how many leaves of each message are neither in the schema nor dropped on purpose."""
+    covered = [path for path in leaf_paths(schema) if path[0] not in layout.drop] + [(name,) for name in layout.drop]
     return (
-        messages.withColumn("attributes", attributes("message", layout.drop))
-        .withColumn("undeclared", F.array_size(F.filter(leaves("attributes"), is_undeclared)))
-        .drop("attributes")
+        messages.withColumns({"everything": F.array("message"), "covered": F.array(*map(_value, covered))})
+        .withColumn("undeclared", count_leaves("everything") - count_leaves("covered"))
+        .drop("everything", "covered")
     )
 
 
-def _leaf_types(schema: T.StructType) -> Mapping[Path, T.DataType]:
-    return {
-        path: functools.reduce(lambda struct, name: struct[name].dataType, path, schema) for path in leaf_paths(schema)
-    }
+def _value(path: Path) -> Column:
+    return value_at(F.col("message"), path)
+
+
+def _type_at(schema: T.StructType, path: Path) -> T.DataType:
+    return functools.reduce(lambda struct, name: struct[name].dataType, path, schema)
 
 
 def _read_as(value: Column, data_type: T.DataType) -> Column:
@@ -53,4 +47,6 @@ def _read_as(value: Column, data_type: T.DataType) -> Column:
         return as_json_integer(value).try_cast(data_type)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return as_json_number(value).cast(data_type)
+    if isinstance(data_type, T.VariantType):
+        return F.when(~F.is_variant_null(value), value)
     return fit(value, data_type)

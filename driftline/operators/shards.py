@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.ordering import stream_order
+from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
 from driftline.plans.sizing import broadcast_if_small
 
 # Hash ranges are matched through the first hex digits of the hash, which turns the range join
@@ -62,5 +63,23 @@ def against_positions(assigned: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.select(*assigned.columns, "app_name", is_pending.alias("is_pending"))
 
 
+def shard_traffic(assigned: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Per shard, its ``records`` and payload ``bytes``, and the most of each that one interval brought.
+
+    The peaks tell how much a batch must be able to take from one shard. Records in a gap between
+    shards are reported under a null ``shard_id``.
+    """
+    shard = ["stream_name", "shard_id"]
+    intervals = assigned.groupBy(*shard, window_start("arrived_at", interval_seconds)).agg(
+        F.count("*").alias("records"), F.sum(F.zeroifnull(F.octet_length("payload"))).alias("bytes")
+    )
+    return intervals.groupBy(*shard).agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("bytes"),
+        F.max("records").alias("peak_records"),
+        F.max("bytes").alias("peak_bytes"),
+    )
+
+
 def _prefix(column: str) -> Column:
     return F.substring(column, 1, _PREFIX_DIGITS)

@@ -1,9 +1,10 @@
-"""Size checks in front of everything that is collected, broadcast or spread over cores."""
+"""Size checks in front of everything that is collected, broadcast, cached or spread over cores."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from driftline.errors import TooLargeError
+from driftline.storage import cached
 
 BROADCAST_ROWS = 200_000
+# The stored bytes per core that make a good batch: enough to keep it busy, few enough to cache once parsed.
+BATCH_BYTES_PER_CORE = 32 << 20
 
 # Below this many input bytes per core, file splits leave cores idle.
 _SMALL_INPUT_PER_CORE = 8 << 20
@@ -44,14 +48,24 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for files comes from their listing. Reads no data."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def cached_if_small(frame: DataFrame, source: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a frame inside a ``with`` block, unless its ``source`` is so large that reading it again is cheaper."""
+    fits = estimated_bytes(source) <= BATCH_BYTES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    return cached(frame) if fits else nullcontext(frame)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Spread a small input over the cores ahead of CPU-heavy parsing.
 
     A few megabytes of compressed records make one or two file splits but seconds of work.
     Inputs large enough to fill the cluster are returned as they are, without a shuffle.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
     tasks = min(cores, math.ceil(size / _MIN_TASK_INPUT))
     if tasks <= 1 or size >= cores * _SMALL_INPUT_PER_CORE:
         return frame

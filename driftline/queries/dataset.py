@@ -21,6 +21,12 @@ TRACKING = Layout.parse("context,properties")
 TRACKING_PER_BATCH = Layout.parse("context,properties", mixed_paths="whole")
 STAGED = Layout.parse("context,properties", key="messageid")
 
+# The part of a tracking message that reports on page views need.
+PAGE_VIEW_SCHEMA = """
+    messageId string, type string, userId string,
+    context struct<locale: string, page: struct<path: string>, screen: struct<width: bigint>>
+"""
+
 # The columns of the loaded table that hold variants as JSON text.
 JSON_TEXT_COLUMNS = ("traits", "context_locale", "properties_revenue", "properties_gift", "properties_products")
 

@@ -17,14 +17,16 @@ from driftline.operators.stored import (
     data_fields,
     filled_by_column,
     filled_in_row,
+    stored_column,
     stored_lineage,
     stored_text,
     stored_texts,
 )
 from driftline.plans.names import fold
 from driftline.plans.sizing import collect_bounded, local_frame
-from driftline.queries.dataset import APP, STREAMS, WEB, DataSet
+from driftline.queries.dataset import APP, PAGE_VIEW_SCHEMA, STREAMS, WEB, DataSet
 from driftline.queries.workspace import STARTING_COLUMNS, Workspace
+from driftline.session import is_single_process
 from driftline.sinks.database import Database, DatabaseTable
 from driftline.sinks.table import BATCH, RUN, string_columns
 from driftline.sources.streams import union_all
@@ -82,6 +84,19 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_by_column(table.read()).drop("table_rows")
 
 
+def stream_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load six declared attributes of the web stream into typed columns, in one pass over each batch."""
+    work = Workspace(spark)
+    table = work.target()
+    source = DataSet(spark, data_dir).stream(WEB)
+    IngestJob(spark, work.ingest_settings(table.name, source, declared=PAGE_VIEW_SCHEMA)).drain()
+    rows = table.read()
+    return rows.select(
+        *stored_texts(rows, "messageid", "type", "userid", "context_locale", "context_page_path"),
+        stored_column(rows, "context_screen_width").cast("bigint").alias("context_screen_width"),
+    )
+
+
 def stream_ingest_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the web stream in rejoin mode, where k copies of a key within an interval give k² rows."""
     work = Workspace(spark)
@@ -218,8 +233,8 @@ def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _embedded_database(work: Workspace) -> str:
     folder = urlparse(work.folder.qualified_uri())
-    if folder.scheme != "file":
-        raise SettingsError("no_database", f"Name a database in {DATABASE_SETTINGS}url")
+    if folder.scheme != "file" or not is_single_process(work.spark):
+        raise SettingsError("no_database", f"Name a database that all executors can reach in {DATABASE_SETTINGS}url")
     work.folder.make_folder()
     # Derby would otherwise put its log into the working directory.
     work.spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")

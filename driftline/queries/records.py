@@ -10,7 +10,7 @@ from driftline.jobs.handover import hand_over
 from driftline.operators import duplicates
 from driftline.operators.messages import parse_records, unpack_messages
 from driftline.operators.records import arrival_lags, decoding_audit, envelopes, heavy_partition_keys
-from driftline.operators.shards import assign_shards
+from driftline.operators.shards import assign_shards, shard_traffic
 from driftline.plans.sizing import spread
 from driftline.queries.dataset import APP, STREAMS, WEB, DataSet
 from driftline.queries.workspace import Workspace
@@ -33,6 +33,12 @@ def shard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("stream_name", "seq_num", "sub_seq_num", "partition_key", "hash_key", "shard_id")
 
 
+def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much traffic each shard carried, in total and in its busiest interval."""
+    data = DataSet(spark, data_dir)
+    return shard_traffic(assign_shards(data.records(*STREAMS), data.table("shard_ranges")))
+
+
 def resume_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand on the web records that lie beyond each application's saved positions, and advance a copy of those."""
     data, work = DataSet(spark, data_dir), Workspace(spark)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import utc_clock, utc_date
 from driftline.functions.variants import as_json_number, as_text, type_name, value_at
-from driftline.jobs.maintenance import REMOVED, compact, reflatten, remove_duplicates
+from driftline.jobs.maintenance import REMOVED, compact, merge_batches, reflatten, remove_duplicates
 from driftline.operators.stored import array_items, filled_in_row, kind_census, stored_lineage, stored_texts
 from driftline.plans.names import bookkeeping
-from driftline.queries.dataset import JSON_TEXT_COLUMNS, DataSet
+from driftline.queries.dataset import JSON_TEXT_COLUMNS, WEB, DataSet
 from driftline.queries.workspace import Workspace
+from driftline.sinks.table import BATCH, RUN
+from driftline.streaming.ingest import IngestJob
 
 _DAY = bookkeeping("day")
 
@@ -45,6 +47,22 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the web stream in three batches, merge all but the last, and count each partition's rows and keys."""
+    work = Workspace(spark)
+    table = work.target()
+    replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=3)
+    job = IngestJob(spark, work.ingest_settings(table.name, replay.source))
+    with job.unpaced() as query:
+        replay.feed(query)
+    merge_batches(table, job.run_id)
+    return (
+        table.read()
+        .groupBy((F.col(RUN) != job.run_id).alias("merged"), F.col(BATCH).alias("last_batch"))
+        .agg(F.count("*").alias("table_rows"), F.count_distinct("MESSAGEID").alias("message_ids"))
+    )
+
+
 def reflatten_loaded_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the loaded rows to a layout that flattens ``traits``, and show what moved where."""
     table = Workspace(spark).table("events").create_from(_loaded(spark, data_dir))

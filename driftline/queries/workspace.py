@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.plans.sizing import spread
 from driftline.queries.dataset import EXPORT_COLUMNS, TRACKING, DataSet
+from driftline.session import WIDE_ROW_SETTINGS, session_defaults
 from driftline.settings import IngestSettings, StreamSettings
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import string_columns
@@ -41,7 +42,8 @@ class Workspace:
 
     def write_and_read(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet files in a folder, and read them from there."""
-        rows.write.parquet((self.folder / name).uri)
+        with session_defaults(self.spark, WIDE_ROW_SETTINGS):
+            rows.write.parquet((self.folder / name).uri)
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).uri)
 
     def archive(self, data: DataSet) -> SharedPath:

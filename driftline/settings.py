@@ -61,7 +61,7 @@ class IngestSettings(StreamSettings):
             ``"rejoin"`` pairs the messages of a key within each interval, and ``"strict"`` does so
             with one rigid schema per batch; both exist to continue tables that were loaded that way.
         drop_redeliveries: Load each record once, however often the stream delivers it.
-        new_columns, on_misfit, lineage, labels: See :class:`~driftline.jobs.loader.Loader`.
+        declared, new_columns, on_misfit, lineage, labels: See :class:`~driftline.jobs.loader.Loader`.
         quarantine_table: Receives what cannot be loaded.
         column_map_table: Gives colliding paths a column each and remembers which.
         ledger_table: Receives per interval the counts of loaded and skipped records.
@@ -76,6 +76,7 @@ class IngestSettings(StreamSettings):
     layout: Layout = Layout()
     mode: str = "append"
     drop_redeliveries: bool = False
+    declared: str | None = None
     new_columns: str = "variant"
     on_misfit: str = "fail"
     lineage: Sequence[str] = ()

@@ -115,6 +115,11 @@ class CatalogTable:
     def replay_safe(self) -> bool:
         return self.partition_columns[-2:] == [RUN, BATCH]
 
+    @property
+    def is_external(self) -> bool:
+        """Whether the table has a location of its own, from which the catalog never deletes files."""
+        return self._details["type"] == "EXTERNAL"
+
     def partitions(self) -> list[Partition]:
         if not self.partition_columns:
             return [()]
@@ -172,6 +177,13 @@ class CatalogTable:
         for partition, path in written.items():
             self.spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION {sql_string(path.uri)}")
 
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Take partitions out of an external table. Their files stay where they are."""
+        if not self.is_external:
+            raise TableStateError(f"Dropping partitions of the managed table {self.name} would delete their files")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
+
     def _insert(self, rows: DataFrame) -> None:
         given = set(rows.columns)
         in_table_order = (

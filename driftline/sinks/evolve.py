@@ -60,26 +60,12 @@ def evolve_append(
 
     by_name = {fold(field.name): field for field in schema}
     pairs = [(field, by_name[fold(field.name)]) for field in fields]
-    converted = {
-        source.name: convert(F.col(quoted(source.name)), source.dataType, target.dataType)
-        for source, target in pairs
-        if source.dataType != target.dataType
-    }
-    at_risk = [
-        (source, target)
-        for source, target in pairs
-        if source.name in converted and not isinstance(target.dataType, (T.StringType, T.VariantType))
-    ]
+    retyped = [(source, target) for source, target in pairs if source.dataType != target.dataType]
+    at_risk = [pair for pair in retyped if not isinstance(pair[1].dataType, (T.StringType, T.VariantType))]
     if at_risk and on_misfit != "null":
-        misfits = _misfits(at_risk, converted)
-        if isinstance(on_misfit, Quarantine):
-            on_misfit.keep_misfits(_describe(rows, misfits).where(F.col("misfits") != ""), batch)
-            rows = rows.where(misfits == "")
-        else:
-            complaint = F.concat(F.lit(f"A value does not fit these columns of {table.name}: "), misfits)
-            rows = rows.where(F.when(misfits == "", True).otherwise(F.raise_error(complaint)))
-
-    fitted = rows.withColumns(converted) if converted else rows
+        rows = _without_misfits(rows, _misfits(at_risk), on_misfit, table, batch)
+
+    fitted = rows.withColumns({source.name: _converted(source, target) for source, target in retyped})
     table.append(fitted.drop(ORIGIN).toDF(*(target.name for _, target in pairs)), batch)
     return [field.name for field in added]
 
@@ -97,15 +83,33 @@ def _new_column(field: T.StructField, new_columns: str) -> T.StructField:
     return T.StructField(field.name.upper(), field.dataType if new_columns == "inferred" else T.VariantType())
 
 
-def _misfits(pairs: Sequence[tuple[T.StructField, T.StructField]], converted: dict[str, Column]) -> Column:
+def _converted(source: T.StructField, target: T.StructField) -> Column:
+    return convert(F.col(quoted(source.name)), source.dataType, target.dataType)
+
+
+def _misfits(pairs: Sequence[tuple[T.StructField, T.StructField]]) -> Column:
     """The sorted, comma-separated names of the columns in which a row would lose a value."""
     lost = {
-        target.name.upper(): F.col(quoted(source.name)).isNotNull() & converted[source.name].isNull()
+        target.name.upper(): F.col(quoted(source.name)).isNotNull() & _converted(source, target).isNull()
         for source, target in pairs
     }
     return F.concat_ws(",", *(F.when(lost[name], name) for name in sorted(lost)))
 
 
-def _describe(rows: DataFrame, misfits: Column) -> DataFrame:
+def _without_misfits(
+    rows: DataFrame, misfits: Column, policy: str | Quarantine, table: Table, batch: Batch | None
+) -> DataFrame:
+    """The rows that fit. The others go to the quarantine now, or else will fail the write."""
+    if not isinstance(policy, Quarantine):
+        complaint = F.concat(F.lit(f"A value does not fit these columns of {table.name}: "), misfits)
+        return _filter_in_place(rows, F.when(misfits == "", True).otherwise(F.raise_error(complaint)))
     origin = F.col(f"{ORIGIN}.*") if ORIGIN in rows.columns else F.to_json(F.struct("*")).alias("text")
-    return rows.select(origin, misfits.alias("misfits"))
+    described = rows.select(origin, misfits.alias("misfits"))
+    policy.keep_misfits(_filter_in_place(described, F.col("misfits") != ""), batch)
+    return _filter_in_place(rows, misfits == "")
+
+
+def _filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for computed columns. Catalyst would push a real filter down and flatten each message once per mention."""
+    kept = bookkeeping("kept")
+    return rows.withColumn(kept, F.explode(F.when(condition, F.array(F.lit(True))))).drop(kept)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.errors import SettingsError
+from driftline.plans.sizing import BATCH_BYTES_PER_CORE
 from driftline.storage import SharedPath
 
 RECORD_FIELDS = {
@@ -23,9 +24,6 @@ RECORD_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in RECORD_FI
 # The columns of a streamed record other than its payload.
 ORIGIN_SCHEMA = "stream_name string, seq_num string, sub_seq_num bigint, partition_key string, arrived_at timestamp"
 
-# Unless told otherwise, a file source works off a backlog in batches of this size per core.
-_BATCH_BYTES_PER_CORE = 32 << 20
-
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -58,7 +56,8 @@ class StreamSource:
         reader, path = self._configure(spark.readStream), self.path
         if path:
             if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, self.options)):
-                reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+                # Otherwise a whole backlog would be one batch.
+                reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
             if SharedPath(spark, path).is_file():
                 # A file source takes a folder or a pattern, but not a plain file.
                 folder, separator, name = path.rpartition("/")

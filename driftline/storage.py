@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.session import is_single_process
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -91,7 +93,7 @@ def shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="driftline-")
     if not context.getCheckpointDir():

@@ -106,6 +106,7 @@ def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:
     return Loader(
         DatabaseTable(spark, settings.database, settings.table) if settings.database else table(settings.table),
         settings.layout,
+        declared=settings.declared,
         new_columns=settings.new_columns,
         on_misfit=settings.on_misfit,
         quarantine=Quarantine(table(settings.quarantine_table)) if settings.quarantine_table else None,

@@ -55,11 +55,17 @@ class StreamJob:
         root = SharedPath(spark, settings.progress_dir) if settings.progress_dir else shared_root(spark) / "progress"
         # Percent signs are avoided, as parts of Spark decode them in checkpoint paths.
         self._progress = root / f"app-{quote(settings.app_name, safe='').replace('%', '+')}"
+        self._run_marker = self._progress / "run-id"
 
     @property
     def has_progress(self) -> bool:
         """Whether the application has been started before."""
-        return (self._progress / "run-id").exists()
+        return self._run_marker.exists()
+
+    @property
+    def run_id(self) -> str:
+        """The run under which the application numbers its batches. It must have been started before."""
+        return self._run_marker.read_text()
 
     def start(self) -> StreamingQuery:
         """Start in the background, cutting a batch every interval."""
@@ -82,19 +88,18 @@ class StreamJob:
             yield query
 
     def _start(self, **trigger) -> StreamingQuery:
-        run = self._run_id()
+        run = self._begin_run()
         self._failure = None
         return self._query(lambda records, number: self._process(records, Batch(run, number)), **trigger)
 
-    def _run_id(self) -> str:
+    def _begin_run(self) -> str:
         """The identity of the saved progress. If that is ever lost, batches are numbered under a new one."""
-        marker = self._progress / "run-id"
-        if not marker.exists():
+        if not self.has_progress:
             if self.settings.start_at == "latest":
                 # Batches that are never read move any kind of source past its backlog at no cost.
                 self._query(lambda records, number: None, availableNow=True).awaitTermination()
-            marker.create_text(f"{self.settings.app_name}@{unique_token()}")
-        return marker.read_text()
+            self._run_marker.create_text(f"{self.settings.app_name}@{unique_token()}")
+        return self.run_id
 
     def _query(self, process: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
         records = union_all(source.read(self.spark) for source in self.settings.sources)

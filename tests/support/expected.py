@@ -35,6 +35,10 @@ def stream_drift(data: Data):
         yield name, "variant", count
 
 
+def stream_ingest_declared(data: Data):
+    return [row[:-1] for row in load_declared_schema(data, WEB)]
+
+
 def stream_ingest_rejoin(data: Data):
     for (batch, key), rows in group(((item.batch, item.key), row_of(item)) for item in data.messages(WEB)).items():
         for left in rows:
@@ -201,10 +205,10 @@ def load_typed_columns(data: Data):
         yield (item.key, misfits, None, None, None) if misfits else (item.key, None, *stored.values())
 
 
-def load_declared_schema(data: Data):
+def load_declared_schema(data: Data, table: str = ARCHIVE):
     texts = ("messageId", "type", "userId", "context.locale", "context.page.path")
     declared = [tuple(path.split(".")) for path in (*texts, "context.screen.width")]
-    for item in data.messages(ARCHIVE):
+    for item in data.messages(table):
         width = plain.integer_of(item.get("context.screen.width"))
         left_out = sum(all(path[: len(known)] != known for known in declared) for path, _ in plain.leaves_of(item.body))
         yield *item.texts(*texts), width if width is not None and plain.fits_64_bits(width) else None, left_out
@@ -257,6 +261,14 @@ def shard_assign(data: Data):
         yield *origin, _hash_key(record), _shard(record, shards)
 
 
+def shard_throughput(data: Data):
+    shards = data.rows("shard_ranges")
+    by_shard = group(((record["stream_name"], _shard(record, shards)), record) for record in data.records(*STREAMS))
+    for shard, records in by_shard.items():
+        batches = group((plain.batch_of(record), len(record["payload"] or b"")) for record in records).values()
+        yield *shard, len(records), sum(map(sum, batches)), max(map(len, batches)), max(map(sum, batches))
+
+
 def resume_from_positions(data: Data):
     shards = [shard for shard in data.rows("shard_ranges") if shard["stream_name"] == WEB]
     by_shard = group((_shard(record, shards), plain.order_of(record)) for record in data.records(WEB))

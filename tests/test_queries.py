@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from driftline.queries import all_queries, ingestion, monitoring, profiling, records
+from driftline.queries import all_queries, ingestion, monitoring, profiling, records, upkeep
 from tests.support import expected, plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import PARTNER, STREAMS, WEB
@@ -87,6 +87,12 @@ def test_keep_up_monitor_accounts_for_every_record(spark, data_dir):
     assert left == 0
 
 
+def test_merged_batches_hold_every_message_once(spark, data_dir):
+    partitions = upkeep.table_merge_batches(spark, data_dir).collect()
+    assert sum(row.table_rows for row in partitions) == len(Data(data_dir).messages(WEB))
+    assert len(partitions) == 2
+
+
 def test_strict_mode_loads_tidy_streams_and_refuses_the_partner(spark, recorded_dir):
     outcomes = {row.stream_name: row for row in ingestion.stream_ingest_strict(spark, recorded_dir).collect()}
     assert (outcomes[PARTNER].error, outcomes.pop(PARTNER).table_rows) == ("DottedNameError", 0)
