@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     repair = add("repair", _repair)
     repair.add_argument("removed", help="the table that receives the duplicates")
-    repair.add_argument("--stamp", default="loaded_at", help="the column in which duplicates may differ")
+    repair.add_argument("--stamp", help="a column in which duplicates may differ; the row with the least value stays")
 
     add("reflatten", _reflatten).add_argument("attribute")
     add("queries", _list_queries, on_application=False)

@@ -1,4 +1,4 @@
-"""Looking into variant values and converting to and from them."""
+"""Looking into variant values: their members, their text and their kind."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.text import parse_date, parse_exact, parse_instant, parse_number
+from driftline.functions.text import parse_number
 from driftline.plans.names import Path
 from driftline.plans.types import WIDENING, Seen
 
@@ -116,43 +116,3 @@ def widened_type(seen: Column) -> Column:
     for name, holds in WIDENING.items():
         widened = widened.when(telling.bitwiseAND(int(~holds)) == 0, name)
     return widened.otherwise("string")
-
-
-def to_variant(column: Column, source: T.DataType) -> Column:
-    """A typed value as a variant. Structs and maps become objects; null stays SQL null."""
-    if isinstance(source, T.VariantType):
-        return column
-    return F.to_variant_object(column) if isinstance(source, NESTED_TYPES) else column.cast("variant")
-
-
-def fit(value: Column, target: T.DataType) -> Column:
-    """A variant as a value of the target type, or null if it cannot be stored there faithfully.
-
-    This is stricter than a cast, which would turn 1.7 and ``true`` into the integer 1 and any
-    number into a time. Only nested targets follow Spark's cast.
-    """
-    if isinstance(target, T.VariantType):
-        return value
-    text = as_text(value)
-    if isinstance(target, T.StringType):
-        return text
-    if isinstance(target, T.DecimalType):
-        return parse_exact(text, target)
-    if isinstance(target, T.IntegralType):
-        return parse_exact(text, T.DecimalType(38, 0)).try_cast(target)
-    if isinstance(target, T.FractionalType):
-        return parse_number(text).cast(target)
-    if isinstance(target, T.BooleanType):
-        return F.when(text.isin("true", "false"), text == "true")
-    if isinstance(target, T.TimestampType):
-        return parse_instant(text)
-    if isinstance(target, T.DateType):
-        return parse_date(text)
-    return value.try_cast(target)
-
-
-def convert(column: Column, source: T.DataType, target: T.DataType) -> Column:
-    """A column of any type as the target type, by the rules of :func:`fit`."""
-    if source.simpleString() == target.simpleString():
-        return column
-    return fit(to_variant(column, source), target)

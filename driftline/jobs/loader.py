@@ -54,10 +54,7 @@ class Loader:
     labels: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        require_choice("new_columns", self.new_columns, NEW_COLUMN_TYPES)
-        require_choice("on_misfit", self.on_misfit, (*MISFIT_POLICIES, "quarantine"))
-        if self.on_misfit == "quarantine" and self.quarantine is None:
-            raise SettingsError("no_quarantine", "Misfits cannot be quarantined without a quarantine table")
+        check_policies(self.new_columns, self.on_misfit, has_quarantine=self.quarantine is not None)
 
     @property
     def infers_types(self) -> bool:
@@ -121,6 +118,14 @@ class Loader:
         return messages.withColumns(extras) if extras else messages
 
 
+def check_policies(new_columns: str, on_misfit: str, has_quarantine: bool) -> None:
+    """Refuse those settings of a :class:`Loader` that are unknown or do not go together."""
+    require_choice("new_columns", new_columns, NEW_COLUMN_TYPES)
+    require_choice("on_misfit", on_misfit, (*MISFIT_POLICIES, "quarantine"))
+    if on_misfit == "quarantine" and not has_quarantine:
+        raise SettingsError("no_quarantine", "Misfits cannot be quarantined without a quarantine table")
+
+
 def _type_new_columns(rows: DataFrame, plan: ColumnPlan, known: T.StructType, types: InferredTypes) -> DataFrame:
     """Give the columns that the table lacks their inferred types. The others will be fitted to the table's."""
     present = set(map(fold, known.names))

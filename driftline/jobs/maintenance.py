@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
+from driftline.functions.fitting import fit_or_fail
 from driftline.functions.members import count_leaves
 from driftline.functions.variants import is_object
 from driftline.operators.copies import COPIES, group_rows, repeat_copies
@@ -20,7 +21,6 @@ from driftline.plans.layout import Layout
 from driftline.plans.names import bookkeeping, column_name, fold, quoted
 from driftline.plans.sizing import broadcast_if_small, collect_bounded, estimated_bytes
 from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable, Partition
-from driftline.sinks.evolve import fit_or_fail
 from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
 from driftline.storage import materialize
 
@@ -33,8 +33,8 @@ _PARTITION, _FILES, _FILE, _ROW = map(bookkeeping, ("partition", "files", "file"
 _MERGED_FROM = "+merged-from-"
 
 
-def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str = "loaded_at") -> DataFrame:
-    """Keep one row of those that are equal but for ``stamp`` and bookkeeping: the one stamped first.
+def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str | None = None) -> DataFrame:
+    """Keep one row of those that are equal but for bookkeeping and the column ``stamp``: the one stamped first.
 
     The other rows are appended to the table ``removed`` before they leave ``table``.
 
@@ -44,10 +44,11 @@ def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str = "
     partitions = table.partitions()
     rows = table.read(partitions)
     columns = [quoted(name) for name in rows.columns]
-    content = [field.name for field in data_fields(rows.schema) if fold(field.name) != fold(stamp)]
+    content = [field.name for field in data_fields(rows.schema) if stamp is None or fold(field.name) != fold(stamp)]
     others = [quoted(name) for name in rows.columns if name not in content]
 
-    first = F.min_by(F.struct(*others), F.struct(F.isnull(stamp), F.col(stamp).alias(_ROW), *others))
+    by_stamp = [F.isnull(quoted(stamp)), F.col(quoted(stamp)).alias(_ROW)] if stamp else []
+    first = F.min_by(F.struct(*others), F.struct(*by_stamp, *others))
     groups = group_rows(rows, content, first.alias(_ROW), (F.count("*") - 1).alias(REMOVED))
     kept = materialize(groups.select("*", f"{_ROW}.*").select(*columns, REMOVED))
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.fitting import fit
 from driftline.functions.members import count_leaves
-from driftline.functions.variants import as_json_integer, as_json_number, fit, value_at
+from driftline.functions.variants import as_json_integer, as_json_number, value_at
 from driftline.operators.nested import leaf_paths
 from driftline.plans.layout import Layout
 from driftline.plans.names import Path, column_name

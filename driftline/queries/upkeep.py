@@ -21,7 +21,8 @@ _DAY = bookkeeping("day")
 def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the rows that repeated appends and rejoins doubled, and show how many went for each row that stays."""
     work = Workspace(spark)
-    kept = remove_duplicates(work.table("events").create_from(_loaded(spark, data_dir)), work.table("removed"))
+    table = work.table("events").create_from(_loaded(spark, data_dir))
+    kept = remove_duplicates(table, work.table("removed"), stamp="loaded_at")
     return kept.select("messageid", "sentat", "context_page_path", "loaded_at", F.col(REMOVED).alias("removed"))
 
 

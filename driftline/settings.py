@@ -13,6 +13,7 @@ from typing import Any
 
 from driftline.errors import SettingsError
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS
+from driftline.jobs.loader import check_policies
 from driftline.plans.layout import Layout, require_choice, split_names
 from driftline.sinks.database import Database
 from driftline.sources.streams import StreamSource
@@ -91,6 +92,7 @@ class IngestSettings(StreamSettings):
     def __post_init__(self) -> None:
         super().__post_init__()
         require_choice("mode", self.mode, MODES)
+        check_policies(self.new_columns, self.on_misfit, has_quarantine=bool(self.quarantine_table))
         if not self.table:
             raise SettingsError("no_table", "An application needs a target table")
         if self.mode == "upsert" and self.database:
@@ -122,8 +124,12 @@ class IngestSettings(StreamSettings):
     def from_file(cls, path: str | Path) -> IngestSettings:
         """Read settings from a JSON file, or from a TOML file under any other suffix."""
         path = Path(path)
-        text = path.read_text(encoding="utf-8")
-        return cls.from_mapping(json.loads(text) if path.suffix == ".json" else tomllib.loads(text))
+        parse = json.loads if path.suffix == ".json" else tomllib.loads
+        try:
+            entries = parse(path.read_text(encoding="utf-8"))
+        except (OSError, ValueError) as error:
+            raise SettingsError("bad_file", f"Cannot read {path}: {error}") from error
+        return cls.from_mapping(entries)
 
 
 def parse_interval(text: str | None) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.variants import convert, fit
+from driftline.functions.fitting import convert
 from driftline.plans.layout import require_choice
 from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted
 from driftline.sinks.quarantine import Quarantine
@@ -70,13 +70,6 @@ def evolve_append(
     return [field.name for field in added]
 
 
-def fit_or_fail(value: Column, target: T.StructField) -> Column:
-    """A variant as the type of a table column. A value that does not fit fails the job."""
-    fitted = fit(value, target.dataType)
-    complaint = F.raise_error(f"A value does not fit the column {target.name}")
-    return F.when(value.isNotNull() & fitted.isNull(), complaint).otherwise(fitted)
-
-
 def _new_column(field: T.StructField, new_columns: str) -> T.StructField:
     if is_bookkeeping(field.name):
         return T.StructField(field.name, field.dataType)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values. Going through Arrow keeps timestamps aware of their zone."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both sides hold the same rows equally often, in any order."""
-    actual = Counter(map(_hashable, rows_of(actual) if isinstance(actual, DataFrame) else actual))
+    actual = Counter(map(_hashable, rows_of(actual) if isinstance(actual, (DataFrame, pa.Table)) else actual))
     expected = Counter(map(_hashable, expected))
     unexpected, missing = list((actual - expected).elements()), list((expected - actual).elements())
     assert not unexpected and not missing, (

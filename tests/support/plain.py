@@ -121,7 +121,7 @@ def order_of(record: dict) -> tuple:
 
 
 def kind_of(value) -> str:
-    kinds = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
+    kinds = {dict: "object", list: "array", str: "string", Number: "number", int: "number", bool: "boolean", type(None): "null"}
     return kinds[type(value)]
 
 

@@ -1,4 +1,4 @@
-"""Every query against a brute-force version of it, on odd rows and on recorded traffic."""
+"""Every query against a brute-force version of it and against its SQL, on odd rows and on recorded traffic."""
 
 from __future__ import annotations
 
@@ -7,19 +7,44 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from driftline.queries import all_queries, ingestion, monitoring, profiling, records, upkeep
+from driftline.queries import all_queries, flattening, ingestion, monitoring, profiling, records, upkeep
+from driftline.queries.sql import stated_queries, statement
 from tests.support import expected, plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.duck import run_sql
 from tests.support.expected import PARTNER, STREAMS, WEB
 from tests.support.plain import Data, group
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(expected, name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(expected, name) or name in stated_queries()])
 def test_query_returns_exactly_the_expected_rows(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), getattr(expected, name)(Data(data_dir)))
+    result = QUERIES[name](spark, str(data_dir)).toArrow()
+    if hasattr(expected, name):
+        assert_same_rows(result, getattr(expected, name)(Data(data_dir)))
+    if name in stated_queries():
+        stated = run_sql(statement(name), data_dir)
+        assert result.column_names == stated.column_names
+        assert_same_rows(result, rows_of(stated))
+
+
+def test_strings_of_the_flattened_batch_read_back_as_its_values(spark, data_dir):
+    typed = flattening.flatten_two(spark, data_dir)
+    texts = flattening.cast_all_string(spark, data_dir)
+    assert texts.dtypes == [(name, "string") for name in typed.columns]
+
+    def read_back(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.StructType, T.ArrayType)):
+            return F.from_json(field.name, field.dataType)
+        is_time = isinstance(field.dataType, T.TimestampType)
+        return F.concat(field.name, F.lit("Z" if is_time else "")).cast(field.dataType)
+
+    assert_same_rows(texts.select(*map(read_back, typed.schema)), rows_of(typed))
 
 
 def test_hot_partition_keys_are_within_the_sketch_error(spark, data_dir):
