@@ -27,6 +27,8 @@ MAX_PARTITIONS = 1_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_MARK = ".version-"
+# A Hive metastore has no variant type, and lets a table gain one only if Spark keeps its schema from the start.
+_SPARK_KEEPS_SCHEMA = "skipHiveMetadata"
 _ALTER_ATTEMPTS = 5
 # The catalog adds a column by reading the schema and writing it back, so threads take turns.
 _ALTER_LOCK = threading.Lock()
@@ -62,6 +64,7 @@ class CatalogTable:
             fields += missing_fields([T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())], columns)
             partition_by = [*partition_by, RUN, BATCH]
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({_definitions(fields)}) USING parquet"
+        statement += f" OPTIONS ({_SPARK_KEEPS_SCHEMA} true)"
         if partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(sql_name, partition_by))})"
         if self._new_location:
@@ -72,7 +75,7 @@ class CatalogTable:
 
     def create_from(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> CatalogTable:
         """Create the table with the given rows. It must not exist."""
-        options = {"path": self._new_location} if self._new_location else {}
+        options = {_SPARK_KEEPS_SCHEMA: True} | ({"path": self._new_location} if self._new_location else {})
         with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
             rows.write.saveAsTable(self.name, format="parquet", partitionBy=list(partition_by) or None, **options)
         return self
