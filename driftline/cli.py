@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 import sys
@@ -11,15 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from driftline.errors import DriftlineError, SettingsError
-from driftline.jobs import maintenance
 from driftline.jobs.backfill import backfill_by_day
+from driftline.jobs.compaction import FILE_BYTES, compact, leftover_files
 from driftline.jobs.loader import Loader
 from driftline.jobs.redrive import redrive
+from driftline.jobs.reflatten import reflatten
+from driftline.jobs.repair import remove_duplicates
 from driftline.operators.records import RECORD_ID
 from driftline.queries import all_queries
 from driftline.session import start_session
 from driftline.settings import IngestSettings
 from driftline.sinks.catalog import CatalogTable
+from driftline.sources.streams import union_all
 from driftline.storage import SharedPath
 from driftline.streaming.ingest import IngestJob, application_table, loader_for
 
@@ -72,26 +76,34 @@ def _redrive(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the partitions of the application's table that have too many small files."""
-    maintenance.compact(_catalog_target(loader_for(*_application(options))), options.file_mb << 20)
+    compact(_catalog_target(loader_for(*_application(options))), options.file_mb << 20)
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge the partitions that the application has left, one per batch, into one."""
-    job = IngestJob(*_application(options))
-    table = _catalog_target(job.loader)
-    print(f"Merged {maintenance.merge_batches(table, job.run_id, options.file_mb << 20) if job.has_progress else 0} batches")
+    """Merge the partitions that the application has left in its tables, one per batch."""
+    for table, batches in IngestJob(*_application(options)).merge_batches(options.file_mb << 20).items():
+        print(f"Merged {batches} batches in {table}")
+
+
+def _leftovers(options: argparse.Namespace) -> None:
+    """List the files that the application's tables no longer use, so that they can be expired."""
+    tables = [table for table in IngestJob(*_application(options)).catalog_tables if table.exists()]
+    if not tables:
+        raise SettingsError("no_table", "The application has no catalog table")
+    age = datetime.timedelta(hours=options.older_than_hours)
+    union_all(leftover_files(table, age) for table in tables).select("path").write.text(options.output)
 
 
 def _repair(options: argparse.Namespace) -> None:
     """Move duplicate rows from the application's table to a side table."""
     spark, settings = _application(options)
     table = _catalog_target(loader_for(spark, settings))
-    maintenance.remove_duplicates(table, application_table(spark, settings, options.removed), options.stamp)
+    remove_duplicates(table, application_table(spark, settings, options.removed), options.stamp)
 
 
 def _reflatten(options: argparse.Namespace) -> None:
     """Split the stored column of an attribute that has been added to the flatten list."""
-    columns = maintenance.reflatten(_catalog_target(loader_for(*_application(options))), options.attribute)
+    columns = reflatten(_catalog_target(loader_for(*_application(options))), options.attribute)
     print(f"Moved {options.attribute} into {len(columns)} columns")
 
 
@@ -145,7 +157,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("redrive", _redrive).add_argument("--old-key", default="message_id", help="a former name of the key")
     for rewrite in add("compact", _compact), add("merge", _merge):
-        rewrite.add_argument("--file-mb", type=int, default=maintenance.FILE_BYTES >> 20, help="the size of new files")
+        rewrite.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="the size of new files")
+
+    leftovers = add("leftovers", _leftovers)
+    leftovers.add_argument("output", help="a new folder for the list, as text files with one path per line")
+    leftovers.add_argument("--older-than-hours", type=float, default=24, help="more than the longest write takes")
 
     repair = add("repair", _repair)
     repair.add_argument("removed", help="the table that receives the duplicates")

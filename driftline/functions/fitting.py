@@ -46,9 +46,8 @@ def convert(column: Column, source: T.DataType, target: T.DataType) -> Column:
 def _all_fit(value: Column, target: T.DataType) -> Column:
     """Whether a variant, and all that it holds, has a place in a type."""
     if isinstance(target, T.StructType):
-        has_fields = F.forall(
-            F.map_entries(fields(value)), lambda member: member.key.isin(*target.names) | F.is_variant_null(member.value)
-        )
+        entries = F.map_entries(fields(value))
+        has_fields = F.forall(entries, lambda entry: entry.key.isin(*target.names) | F.is_variant_null(entry.value))
         members = (_all_fit(value_at(value, (field.name,)), field.dataType) for field in target)
         fits = functools.reduce(operator.and_, members, has_fields)
     elif isinstance(target, T.ArrayType):

@@ -6,6 +6,8 @@ is a value that is neither an object nor null.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,12 +77,21 @@ def pointer_depth(pointer: Column) -> Column:
     return F.length(pointer) - F.length(F.replace(pointer, F.lit("/")))
 
 
+def pointer_parent(pointer: Column) -> Column:
+    """A pointer without its last name; the empty pointer for a top-level attribute."""
+    return F.regexp_replace(pointer, r"/[^/]*+\z", "")
+
+
 def pointer_lineage(pointer: Column) -> Column:
     """A pointer and all pointers above it: ``/a/b`` gives ``/a`` and ``/a/b``."""
     names = F.split(pointer, "/")
     return F.transform(F.sequence(F.lit(2), F.size(names)), lambda end: F.array_join(F.slice(names, 1, end), "/"))
 
 
+def pointer_lies_below(pointer: Column, others: Collection[str]) -> Column:
+    return F.exists(pointer_lineage(pointer), lambda above: (above != pointer) & above.isin(*others))
+
+
 def _walk(result: str, first_level: str, step: str) -> Column:
     """Apply a step to level after level until none is left, and give the result it has gathered."""
     start = f"named_struct('result', {result}, 'level', {first_level})"

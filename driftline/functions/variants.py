@@ -34,16 +34,18 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
-def value_at(value: Column, path: Path) -> Column:
-    """The variant at a path of case-sensitive names; null if the path leads nowhere."""
+def value_at(value: Column, path: Path, as_type: str = "variant") -> Column:
+    """The value at a path of case-sensitive names; null if the path leads nowhere."""
     if not any('"' in name for name in path):
-        return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in path), "variant")
+        return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in path), as_type)
     # Spark's path syntax has no escape for the quote.
-    return F.aggregate(F.lit(list(path)), value, lambda parent, name: F.try_element_at(fields(parent), name))
+    found = F.aggregate(F.lit(list(path)), value, lambda parent, name: F.try_element_at(fields(parent), name))
+    return found.try_cast(as_type)
 
 
 def text_at(value: Column, *path: str) -> Column:
-    return as_text(value_at(value, path))
+    """The value at a path as :func:`as_text` gives it."""
+    return value_at(value, path, "string")
 
 
 def as_text(value: Column) -> Column:
@@ -82,10 +84,11 @@ def json_kind(name: Column) -> Column:
     )
 
 
-def sighting(name: Column, value: Column) -> Column:
-    """The :class:`Seen` flag of a value with the given :func:`type_name`; 0 for JSON null."""
+def sighting(name: Column, value: Column | None = None) -> Column:
+    """The :class:`Seen` flag for a :func:`type_name`; 0 for JSON null. Telling empty strings needs the ``value``."""
+    is_empty = F.lit(False) if value is None else as_text(value) == ""
     return (
-        F.when(name == "STRING", F.when(as_text(value) == "", int(Seen.EMPTY_STRING)).otherwise(int(Seen.STRING)))
+        F.when(name == "STRING", F.when(is_empty, int(Seen.EMPTY_STRING)).otherwise(int(Seen.STRING)))
         .when(name == "OBJECT", int(Seen.OBJECT))
         .when(name == "BIGINT", int(Seen.INTEGER))
         .when(name == "BOOLEAN", int(Seen.BOOLEAN))

@@ -12,7 +12,6 @@ from driftline.errors import TableStateError
 from driftline.jobs.loader import Loader
 from driftline.operators.duplicates import first_per_key
 from driftline.operators.stored import stored_text
-from driftline.plans.names import column_name
 from driftline.sinks.table import Batch, string_columns
 from driftline.sources.files import ARCHIVE_DATE, archive_days, read_json_lines
 from driftline.storage import SharedPath, materialize
@@ -24,7 +23,7 @@ def backfill_by_day(archive: SharedPath, loader: Loader, run: str = "backfill")
     The table itself records which days it holds, so a stopped backfill is simply started again
     under the same ``run``. Rows carry their day in a bookkeeping column.
     """
-    table = loader.table.create(string_columns(column_name((loader.layout.key,))))
+    table = loader.table.create(string_columns(loader.layout.key_column))
     if not table.replay_safe:
         raise TableStateError(f"{table.name} is not replay-safe, so a backfill into it could not resume")
     worked_on = []
@@ -40,7 +39,7 @@ def backfill_by_day(archive: SharedPath, loader: Loader, run: str = "backfill")
 def insert_missing(messages: DataFrame, loader: Loader, order: Sequence[str]) -> None:
     """For each key that the table lacks, load the message that is first by the ``order`` columns."""
     loaded = loader.table.read()
-    keys = loaded.select(stored_text(loaded, column_name((loader.layout.key,))).alias("message_key")).distinct()
+    keys = loaded.select(stored_text(loaded, loader.layout.key_column).alias("message_key")).distinct()
     # Both sides are reduced to one row per key first, and the join reuses that partitioning.
     absent = first_per_key(messages.drop("text"), order).join(keys, "message_key", "left_anti")
     # The choice is written down, so that a retried task does not see the rows being inserted.

@@ -15,7 +15,7 @@ from driftline.operators.discovery import discover_paths
 from driftline.operators.flatten import project_columns
 from driftline.operators.inference import InferredTypes
 from driftline.operators.messages import parse_records, unpack_messages
-from driftline.plans.columns import ColumnPlan, choose_feeds, shared_columns
+from driftline.plans.columns import ColumnPlan, choose_feeds, plan_columns
 from driftline.plans.layout import Layout, require_choice
 from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted
 from driftline.plans.sizing import cached_if_small, spread
@@ -88,9 +88,9 @@ class Loader:
     def _declared_rows(self, messages: DataFrame) -> DataFrame | None:
         if messages.isEmpty():
             return None
-        columns = declared_columns(T.DataType.fromDDL(self.declared))
+        columns = [value.alias(name) for name, value in declared_columns(T.DataType.fromDDL(self.declared)).items()]
         marked = self._with_bookkeeping(messages)
-        return marked.select(*(value.alias(name) for name, value in columns.items()), *filter(is_bookkeeping, marked.columns))
+        return marked.select(*columns, *filter(is_bookkeeping, marked.columns))
 
     def _discovered_rows(self, messages: DataFrame, known: T.StructType) -> DataFrame | None:
         layout = self.layout
@@ -104,7 +104,7 @@ class Loader:
         feeds = choose_feeds(paths, layout)
         if not feeds:
             return None
-        plan = self.column_map.assign(feeds, layout.max_paths) if self.column_map else shared_columns(feeds, layout.key)
+        plan = self.column_map.assign(feeds, layout.max_paths) if self.column_map else plan_columns(feeds, layout)
         rows = project_columns(self._with_bookkeeping(messages), plan, layout.key)
         if self.infers_types:
             return _type_new_columns(rows, plan, known, InferredTypes(messages, paths, layout.max_paths))

@@ -38,7 +38,8 @@ def missing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows that the sides do not hold equally often, and which ``side`` has more."""
     surplus = F.col("left_copies") - F.col("right_copies")
-    return count_sides(left, right).where(surplus != 0).withColumn("side", F.when(surplus > 0, "left").otherwise("right"))
+    side = F.when(surplus > 0, "left").otherwise("right")
+    return count_sides(left, right).where(surplus != 0).withColumn("side", side)
 
 
 def differing_cells(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.variants import sighting, type_name
-from driftline.operators.unnest import LEVELS, NAMES, PATH_PARTS, descend, unnest
+from driftline.errors import TooLargeError
+from driftline.functions.members import pointer_lies_below, pointer_parent, self_and_descendants
+from driftline.functions.variants import sighting, type_name, value_at
+from driftline.operators.unnest import LEVELS, NAMES, count_members, unnest
 from driftline.plans.columns import Feed, choose_feeds
 from driftline.plans.layout import Layout
 from driftline.plans.names import Path, from_pointer
 from driftline.plans.sizing import collect_bounded
 from driftline.plans.types import Seen
+from driftline.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 _OBJECT_OR_OTHER = f"""
     CASE
@@ -41,18 +47,25 @@ def discover_paths(
 ) -> dict[Path, Seen]:
     """Every path in the ``message`` column with what it holds.
 
-    Paths are deduplicated within each task, so only the schema is shuffled and collected. A batch
-    with unusually deep objects takes a second pass. Spark's own ``schema_of_variant_agg`` is no
-    substitute: it merges names that differ in case and hides the members of a path that is not
-    always an object.
+    Paths are deduplicated within each task, so only the schema is shuffled and collected. Spark's
+    own ``schema_of_variant_agg`` is no substitute: it merges names that differ in case and hides
+    the members of a path that is not always an object.
 
     Args:
-        limit: Raise if there are more distinct paths than this.
+        limit: If there are more paths than this, the objects with the most members are not
+            entered and count as :attr:`Seen.MAP`. Too many top-level attributes raise.
         enter: The top-level attributes to look into; all by default.
         skip: Top-level attributes to ignore.
         with_types: Tell all types apart, not only objects from other values.
     """
-    values = unnest(messages, enter=enter, skip=skip)
+    try:
+        return _all_paths(messages, unnest(messages, enter=enter, skip=skip), with_types, limit)
+    except TooLargeError:
+        members = count_members(messages, enter=enter, skip=skip, with_types=with_types)
+        return _paths_outside_widest_objects(members, limit)
+
+
+def _all_paths(messages: DataFrame, values: DataFrame, with_types: bool, limit: int) -> dict[Path, Seen]:
     paths: dict[Path, Seen] = defaultdict(lambda: Seen(0))
 
     def note(path: Path, seen: int) -> None:
@@ -63,10 +76,13 @@ def discover_paths(
     for *names, seen in _sightings(values, NAMES, with_types, limit):
         note(tuple(name for name in names if name is not None), seen)
 
-    if any(len(path) == LEVELS and Seen.OBJECT in seen for path, seen in paths.items()):
-        deepest = descend(values.where(F.isnotnull(NAMES[-1])))
-        for *names, deeper, seen in _sightings(deepest, PATH_PARTS, with_types, limit):
-            note((*names, *from_pointer(deeper)), seen)
+    # Unusually deep objects take a second look, which goes straight to them.
+    if roots := [path for path, seen in paths.items() if len(path) == LEVELS and Seen.OBJECT in seen]:
+        at_roots = F.array(*(value_at(F.col("message"), root) for root in roots))
+        found = messages.select(F.posexplode(at_roots).alias("root", "value")).where("value IS NOT NULL")
+        below = found.select("root", F.inline(self_and_descendants("value")))
+        for root, pointer, seen in _sightings(below, ["root", "path"], with_types, limit):
+            note((*roots[root], *from_pointer(pointer)), seen)
     return dict(paths)
 
 
@@ -75,3 +91,23 @@ def _sightings(values: DataFrame, keys: Sequence[str], with_types: bool, limit:
         values = values.withColumn("type_name", type_name(F.col("value")))
     seen = sighting(F.col("type_name"), F.col("value")) if with_types else F.expr(_OBJECT_OR_OTHER)
     return collect_bounded(values.groupBy(*keys).agg(F.bit_or(seen)), limit, "attribute paths in one batch")
+
+
+def _paths_outside_widest_objects(members: DataFrame, limit: int) -> dict[Path, Seen]:
+    """Close the widest object and all that are about as wide, again and again, until few enough paths remain."""
+    paths = materialize(members.groupBy("path").agg(F.bit_or("seen")))
+    parent = pointer_parent(F.col("path")).alias("parent")
+    closed: set[str] = set()
+    while len(remaining := paths.take(limit + 1)) > limit:
+        widest = paths.groupBy(parent).count().where("parent != ''").orderBy(F.desc("count"), "parent").take(limit)
+        if not widest:
+            raise TooLargeError(f"Found more than {limit:,} top-level attributes in one batch")
+        closing = [pointer for pointer, width in widest if 2 * width > widest[0]["count"]]
+        paths = paths.where(~pointer_lies_below(F.col("path"), closing))
+        closed.update(closing)
+
+    logger.warning("These objects have too many different members and stay whole: %s", ", ".join(sorted(closed)))
+    return {
+        from_pointer(pointer): Seen(seen) & ~Seen.OBJECT | Seen.MAP if pointer in closed else Seen(seen)
+        for pointer, seen in remaining
+    }

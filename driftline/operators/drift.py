@@ -17,7 +17,7 @@ from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
 from driftline.functions.variants import as_text, is_object, type_name, value_at
 from driftline.operators.unnest import count_members, descend, row_flat_name, unnest
 from driftline.plans.layout import Layout
-from driftline.plans.names import column_name, from_pointer
+from driftline.plans.names import from_pointer
 from driftline.plans.sizing import collect_bounded
 from driftline.storage import materialize
 
@@ -35,7 +35,7 @@ def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int =
         .agg(_messages_with_column().alias("filled"), kinds.alias("kinds"))
     )
     # Every message fills the key's column.
-    batches = present.where(F.col("column_name") == column_name((layout.key,))).select(
+    batches = present.where(F.col("column_name") == layout.key_column).select(
         "batch_start", F.col("filled").alias("messages"), window_start("batch_start", _HOUR_SECONDS).alias("hour")
     )
     # A column meets the batches from its first one on through the hours that had traffic.
@@ -92,7 +92,7 @@ def column_cardinalities(messages: DataFrame, layout: Layout, relative_error: fl
     counted = fingerprints.groupBy("column_name").agg(
         F.count("fingerprint").alias("filled"), F.approx_count_distinct("fingerprint", relative_error).alias("estimate")
     )
-    return counted.where("filled > 0").select("column_name", "filled", F.least("estimate", "filled").alias("distinct_values"))
+    return counted.where("filled > 0").selectExpr("column_name", "filled", "least(estimate, filled) AS distinct_values")
 
 
 def diff_against_tables(messages: DataFrame, applications: DataFrame, table_columns: DataFrame) -> DataFrame:
@@ -146,7 +146,8 @@ def _count_cells(messages: DataFrame, layout: Layout, by: Sequence[str] = ()) ->
 def _cells(members: DataFrame, flatten: Column) -> DataFrame:
     """Of counted members, those that go into a column, with its ``column_name`` and no overlaps as yet."""
     path, kind = F.col("path"), F.col("kind")
-    is_cell = F.when(F.array_contains(flatten, pointer_head(path)), kind != "object").otherwise(pointer_depth(path) == 1)
+    is_flattened = F.array_contains(flatten, pointer_head(path))
+    is_cell = F.when(is_flattened, kind != "object").otherwise(pointer_depth(path) == 1)
     none = F.lit(0).cast("bigint")
     return members.where(is_cell & (kind != "null")).withColumns(
         {"column_name": F.upper(pointer_flat_name(path)), "clashes": none, "repeats": none}
@@ -164,7 +165,8 @@ def _count_combinations(messages: DataFrame, by: Sequence[str], pointers: Collec
     def member(pointer: str) -> Column:
         value = value_at(F.col("message"), from_pointer(pointer))
         kind = F.when(is_object(value), "object").otherwise("other")
-        return F.when(value.isNotNull() & ~F.is_variant_null(value), F.struct(F.lit(pointer).alias("path"), kind.alias("kind")))
+        is_filled = value.isNotNull() & ~F.is_variant_null(value)
+        return F.when(is_filled, F.struct(F.lit(pointer).alias("path"), kind.alias("kind")))
 
     combination = F.array_compact(F.array(*map(member, sorted(pointers)))).alias("combination")
     counted = messages.groupBy(*by, combination).count().where(F.size("combination") > 1)
@@ -172,7 +174,7 @@ def _count_combinations(messages: DataFrame, by: Sequence[str], pointers: Collec
 
 
 def _overlaps(cells: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per path, the cells that share their column within a message (``clashes``) and are not first there (``repeats``)."""
+    """Per path, the cells that share a column within their message (``clashes``) and come later (``repeats``)."""
     same_column = Window.partitionBy(*within, "combination", "column_name")
     count, path = F.col("count"), F.col("path")
     return cells.select(

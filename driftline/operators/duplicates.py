@@ -13,6 +13,7 @@ from driftline.functions.variants import fields
 from driftline.operators.copies import pair_within_key
 from driftline.plans.layout import Layout
 from driftline.plans.names import quoted
+from driftline.plans.sizing import broadcast_if_small
 
 MESSAGE_PLACE = ("seq_num", "sub_seq_num", "position")
 
@@ -61,7 +62,7 @@ def rejoin_messages(
     keys = ["message_key", *within]
     pool = messages.withColumn("is_new", F.lit(True))
     if earlier is not None:
-        partners = earlier.join(messages.select(*keys).distinct(), keys, "left_semi")
+        partners = earlier.join(broadcast_if_small(messages.select(*keys).distinct()), keys, "left_semi")
         pool = pool.unionByName(partners.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
 
     attributes = fields(F.col("message"))

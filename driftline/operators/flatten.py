@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from driftline.functions.variants import value_at
 from driftline.operators.discovery import discover_feeds
-from driftline.plans.columns import ColumnPlan, Feed, lies_below, shared_columns
+from driftline.plans.columns import ColumnPlan, Feed, lies_below, plan_columns
 from driftline.plans.layout import Layout
 from driftline.plans.names import Path, bookkeeping, is_bookkeeping, sql_name
 
@@ -22,7 +22,7 @@ _MAX_STRUCT_DEPTH = 8
 
 def flatten_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """One row per message, with the columns that this batch needs. Runs one job to find them."""
-    return project_columns(messages, shared_columns(discover_feeds(messages, layout), layout.key), layout.key)
+    return project_columns(messages, plan_columns(discover_feeds(messages, layout), layout), layout.key)
 
 
 def project_columns(messages: DataFrame, plan: ColumnPlan, key: str | None) -> DataFrame:
@@ -53,12 +53,12 @@ def project_columns(messages: DataFrame, plan: ColumnPlan, key: str | None) -> D
 
 
 def _first_value(feeds: list[Feed], source: dict[Path, str]) -> str:
-    cases = []
+    candidates = []
     for feed in feeds:
         value = source[feed.path]
         no_object = f" AND try_cast({value} AS struct<>) IS NULL" if feed.skips_objects else ""
-        cases.append(f"WHEN NOT is_variant_null({value}){no_object} THEN {value}")
-    return f"CASE {' '.join(cases)} END"
+        candidates.append(f"CASE WHEN NOT is_variant_null({value}){no_object} THEN {value} END")
+    return f"coalesce({', '.join(candidates)})"
 
 
 def _tree(paths: Iterable[Path]) -> Tree:

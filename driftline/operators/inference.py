@@ -16,7 +16,9 @@ from driftline.operators.discovery import discover_paths
 from driftline.plans.names import Path, fold
 from driftline.plans.types import Seen, widen
 
-_SCALAR_TYPES = {
+_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
+_PLAIN_TYPES = {
+    "map": _ANY_OBJECT,
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
     "decimal": T.DecimalType(38, 0),
@@ -24,7 +26,6 @@ _SCALAR_TYPES = {
     "string": T.StringType(),
     None: T.StringType(),
 }
-_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 # What is nested deeper than this stays a variant, which loses nothing. Each level of arrays
 # costs a pass over the batch.
@@ -53,7 +54,7 @@ class InferredTypes:
             return self._object_type(paths)
         if kind == "array":
             return T.ArrayType(self._element_type(paths))
-        return _SCALAR_TYPES[kind]
+        return _PLAIN_TYPES[kind]
 
     def _object_type(self, paths: Sequence[Path]) -> T.DataType:
         members: dict[str, list[Path]] = defaultdict(list)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.errors import MissingKeyError, NameCollisionError
+from driftline.errors import MissingKeyError
 from driftline.operators.copies import pair_within_key
+from driftline.plans.columns import refuse_collisions
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, flat_name, fold, quoted, to_pointer
+from driftline.plans.names import Path, flat_name, quoted
 
 
 def flatten_nested(frame: DataFrame, layout: Layout, *, rejoin: bool = False) -> DataFrame:
@@ -33,7 +33,7 @@ def flatten_nested(frame: DataFrame, layout: Layout, *, rejoin: bool = False) ->
     untouched = [field.name for field in others if field.name not in layout.flatten]
     leaves = list(leaf_paths(field for field in others if field.name in layout.flatten))
     columns = [(name, (name,)) for name in (key, *untouched)] + [(flat_name(path), path) for path in leaves]
-    _refuse_collisions(columns)
+    refuse_collisions(columns)
 
     flat = frame.where(F.col(quoted(key)).isNotNull()).select(
         *(F.col(".".join(map(quoted, path))).alias(name) for name, path in columns)
@@ -50,12 +50,3 @@ def leaf_paths(fields: Iterable[T.StructField]) -> Iterator[Path]:
             pending.extend(((*path, field.name), field.dataType) for field in reversed(data_type.fields))
         else:
             yield path
-
-
-def _refuse_collisions(columns: Iterable[tuple[str, Path]]) -> None:
-    by_name = defaultdict(list)
-    for name, path in columns:
-        by_name[fold(name)].append(to_pointer(path))
-    collisions = [f"{name.upper()} <- {', '.join(paths)}" for name, paths in by_name.items() if len(paths) > 1]
-    if collisions:
-        raise NameCollisionError("Several paths give the same column: " + "; ".join(collisions))

@@ -7,14 +7,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.members import has_leaves, is_leaf, pointer_depth, pointer_lineage
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
 from driftline.functions.variants import as_text, elements, json_kind, type_name, widened_type
-from driftline.operators.unnest import NAMES, PATH_PARTS, count_members, descend, row_flat_name, row_path, unnest
+from driftline.operators.unnest import (
+    NAMES,
+    PATH_PARTS,
+    count_members,
+    descend,
+    row_flat_name,
+    row_path,
+    tally_kinds,
+    unnest,
+)
 from driftline.plans.layout import Layout
+from driftline.plans.types import Seen
 from driftline.storage import materialize
 
 KINDS = ("object", "array", "string", "number", "boolean")
@@ -66,7 +76,7 @@ def type_changes(objects: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SE
 
 def kind_conflicts(objects: DataFrame) -> DataFrame:
     """The paths that hold more than one JSON kind, with a count per kind and the number of ``streams``."""
-    per_kind = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"n_{kind}") for kind in KINDS]
+    per_kind = [_sum_if(F.col("kind") == kind, "count").alias(f"n_{kind}") for kind in KINDS]
     return (
         count_members(objects, ["stream_name"])
         .where(F.col("kind") != "null")
@@ -95,12 +105,13 @@ def attribute_widths(messages: DataFrame, by: Sequence[str] = (), layout: Layout
     """What flattening each top-level attribute would give: how many columns, how deep and how densely filled."""
     # A message counts towards an attribute once, in the row that opens it. Only if that row is no
     # leaf does the rest of the attribute have to be looked at.
-    value = F.col("value")
-    counts_message = (F.col("opens") == 1) & (is_leaf(value) | has_leaves(F.col("attribute")))
-    values = descend(unnest(messages, by, skip=layout.drop).withColumn("counts_message", counts_message))
-    per_path = values.groupBy(*by, *PATH_PARTS).agg(
-        F.count_if(is_leaf(value)).alias("leaves"),
-        F.count_if(F.col("counts_message") & (F.col("opens") == 1)).alias("messages"),
+    opens_attribute = F.col("opens") == 1
+    counts_message = opens_attribute & (is_leaf(F.col("value")) | has_leaves(F.col("attribute")))
+    measures = F.count("*").alias("count"), F.count_if(counts_message).alias("messages")
+    tallied = tally_kinds(unnest(messages, by, skip=layout.drop), by, *measures)
+    per_path = tallied.groupBy(*by, *PATH_PARTS).agg(
+        _sum_if(~F.col("seen").isin(0, int(Seen.OBJECT)), "count").alias("leaves"),
+        _sum_if(opens_attribute, "messages").alias("messages"),
     )
     is_filled = F.col("leaves") > 0
     widths = per_path.groupBy(*by, F.col(NAMES[0]).alias("attribute")).agg(
@@ -114,6 +125,13 @@ def attribute_widths(messages: DataFrame, by: Sequence[str] = (), layout: Layout
 
 
 def _path_types(objects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    filled = F.sum(F.when(F.col("kind") != "null", F.col("count")).otherwise(0))
-    combined = count_members(objects, by).groupBy(*by, "path").agg(F.bit_or("seen").alias("seen"), filled.alias("filled"))
-    return combined.select(*by, "path", widened_type(F.col("seen")).alias("data_type"), "filled")
+    return (
+        count_members(objects, by, with_types=True)
+        .groupBy(*by, "path")
+        .agg(F.bit_or("seen").alias("seen"), _sum_if(F.col("kind") != "null", "count").alias("filled"))
+        .select(*by, "path", widened_type(F.col("seen")).alias("data_type"), "filled")
+    )
+
+
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))

@@ -58,7 +58,7 @@ def heavy_partition_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def arrival_lags(messages: DataFrame, sent_at: str = "sentAt", percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per stream, percentiles of the seconds from sending to arrival. Messages without a real ISO time are ``untimed``."""
+    """Per stream, percentiles of the seconds from sending to arrival. ``untimed`` messages have no real ISO time."""
     sent = parse_instant(text_at(F.col("message"), sent_at))
     lags = messages.select("stream_name", ((F.unix_micros("arrived_at") - F.unix_micros(sent)) / 1e6).alias("lag"))
     summary = lags.groupBy("stream_name").agg(

@@ -40,8 +40,9 @@ def assign_shards(records: DataFrame, shard_ranges: DataFrame) -> DataFrame:
     return (
         records.withColumn("hash_key", F.md5("partition_key"))
         .withColumn("hash_prefix", _prefix("hash_key"))
-        .join(broadcast_if_small(candidates, covered.count()), ["stream_name", "hash_prefix"], "left")
-        .select(*records.columns, "hash_key", F.array_min(F.filter("shards", took_record)["shard_id"]).alias("shard_id"))
+        .join(broadcast_if_small(candidates), ["stream_name", "hash_prefix"], "left")
+        .withColumn("shard_id", F.array_min(F.filter("shards", took_record)["shard_id"]))
+        .select(*records.columns, "hash_key", "shard_id")
     )
 
 

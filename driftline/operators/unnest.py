@@ -76,6 +76,37 @@ def row_flat_name() -> Column:
     return F.replace(F.concat_ws("_", *NAMES, deeper), F.lit("."), F.lit("_"))
 
 
+def tally_kinds(unnested: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate the rows of :func:`unnest` by path and by the JSON kind ``seen`` there, down to any depth.
+
+    Objects that lie deeper pass through the aggregation as JSON text and are walked after it, which
+    keeps the walk out of the stage that handles every value. Their members inherit their measures.
+    """
+    value, name = F.col("value"), F.col("type_name")
+    deep_text = F.when(F.isnotnull(NAMES[-1]) & (name == "OBJECT"), F.to_json(value)).alias("deep_text")
+    tallied = (
+        unnested.withColumn("type_name", type_name(value))
+        .groupBy(*by, *NAMES, "opens", "type_name", deep_text)
+        .agg(*measures)
+    )
+    return (
+        descend(tallied.withColumn("value", F.parse_json("deep_text")))
+        .withColumn("type_name", F.coalesce(type_name(value), name))
+        .withColumn("seen", sighting(name))
+    )
+
+
+def tally_types(unnested: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    """Like :func:`tally_kinds`, but ``seen`` tells all types apart. That needs the values, as 3.0 prints as 3."""
+    value = F.col("value")
+    return (
+        descend(unnested)
+        .withColumn("type_name", type_name(value))
+        .groupBy(*by, *PATH_PARTS, "opens", sighting(F.col("type_name"), value).alias("seen"))
+        .agg(*measures)
+    )
+
+
 def count_members(
     objects: DataFrame,
     by: Sequence[str] = (),
@@ -83,18 +114,18 @@ def count_members(
     enter: Sequence[str] | None = None,
     skip: Sequence[str] = (),
     span: str | None = None,
+    with_types: bool = False,
 ) -> DataFrame:
     """How often each ``path`` holds what is ``seen`` there, with the JSON ``kind`` of that. Objects and nulls count.
 
-    Values are counted within each task, so only paths are shuffled. A path has several rows, whose
-    ``count`` the caller adds up. ``span`` names a time to report as ``first_seen`` and ``last_seen``.
+    Values are counted within each task before the shuffle. A path has several rows, whose ``count``
+    the caller adds up. ``span`` names a time to report as ``first_seen`` and ``last_seen``.
     """
     spans: Mapping[str, Column] = {"first_seen": F.min(span), "last_seen": F.max(span)} if span else {}
-    values = descend(unnest(objects, [*by, span] if span else by, enter=enter, skip=skip))
+    values = unnest(objects, [*by, span] if span else by, enter=enter, skip=skip)
+    tally = tally_types if with_types else tally_kinds
     counted = (
-        values.withColumn("type_name", type_name(F.col("value")))
-        .groupBy(*by, *PATH_PARTS, "opens", sighting(F.col("type_name"), F.col("value")).alias("seen"))
-        .agg(F.count("*").alias("count"), *(measure.alias(name) for name, measure in spans.items()))
+        tally(values, by, F.count("*").alias("count"), *(measure.alias(name) for name, measure in spans.items()))
         .withColumn("path", row_path())
         .withColumn("depth", pointer_depth(F.col("path")))
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from driftline.errors import NameCollisionError
 from driftline.plans.layout import Layout
 from driftline.plans.names import Path, column_name, fold, to_pointer
 from driftline.plans.types import Seen
@@ -52,6 +53,23 @@ def lies_below(path: Path, others: Mapping[Path, object] | set[Path]) -> bool:
     return any(path[:depth] in others for depth in range(1, len(path)))
 
 
+def plan_columns(feeds: Sequence[Feed], layout: Layout) -> ColumnPlan:
+    """The columns for a batch's feeds, starting with the key's."""
+    if layout.on_collision == "fail":
+        refuse_collisions((column_name(feed.path), feed.path) for feed in feeds)
+    return shared_columns(feeds, layout.key)
+
+
+def refuse_collisions(columns: Iterable[tuple[str, Path]]) -> None:
+    """Raise if several paths are bound for the same column name, whatever its case."""
+    by_name = defaultdict(list)
+    for name, path in columns:
+        by_name[fold(name)].append(to_pointer(path))
+    collisions = [f"{name.upper()} <- {', '.join(paths)}" for name, paths in by_name.items() if len(paths) > 1]
+    if collisions:
+        raise NameCollisionError("Several paths give the same column: " + "; ".join(collisions))
+
+
 def shared_columns(feeds: Iterable[Feed], key: str | None = None) -> ColumnPlan:
     """Let paths with equal names share a column. The key, if given, always comes first in its own."""
     leading = [] if key is None else [Feed((key,))]

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from driftline.errors import SettingsError
+from driftline.plans.names import column_name
 
 
 @dataclass(frozen=True)
@@ -21,22 +22,29 @@ class Layout:
             something else in others. ``"split"`` flattens each message by its own shape, so the
             table does not depend on where batches are cut. ``"whole"`` keeps the path in one
             column for that batch, as a single schema per batch would.
-        max_paths: A batch with more distinct paths is refused. That many mean that a sender uses
-            data as attribute names, and the attribute should not be flattened.
+        on_collision: Whether paths that give the same column name, such as ``userId`` and
+            ``userid``, ``"share"`` that column or ``"fail"`` the batch before anything is written.
+        max_paths: The most paths that are told apart in one batch. More mean that a sender uses
+            data as attribute names; the objects with the most members then stay whole.
     """
 
     flatten: tuple[str, ...] = ()
     key: str = "messageId"
     drop: tuple[str, ...] = ("_metadata",)
     mixed_paths: str = "split"
+    on_collision: str = "share"
     max_paths: int = 20_000
 
     def __post_init__(self) -> None:
         if self.key in self.flatten:
-            raise SettingsError(
-                "key_flattened", f"The key {self.key!r} cannot be in the list of attributes to flatten"
-            )
+            raise SettingsError("key_flattened", f"The key {self.key!r} cannot be in the list of attributes to flatten")
         require_choice("mixed_paths", self.mixed_paths, ("split", "whole"))
+        require_choice("on_collision", self.on_collision, ("share", "fail"))
+
+    @property
+    def key_column(self) -> str:
+        """The table column that holds the key."""
+        return column_name((self.key,))
 
     @classmethod
     def parse(cls, flatten: str | None, **rules) -> Layout:

@@ -15,10 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from driftline.errors import TooLargeError
 from driftline.storage import cached
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 # The stored bytes per core that make a good batch: enough to keep it busy, few enough to cache once parsed.
 BATCH_BYTES_PER_CORE = 32 << 20
 
+# What a broadcast row takes beside its values.
+_ROW_OVERHEAD = 32
 # Below this many input bytes per core, file splits leave cores idle.
 _SMALL_INPUT_PER_CORE = 8 << 20
 # Less input than this is not worth a task of its own.
@@ -39,13 +41,15 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructT
     return spark.createDataFrame(table, schema)
 
 
-def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
-    """Broadcast a narrow join side if it is counted and found small; else leave it to a shuffle.
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within :data:`BROADCAST_BYTES`. Runs one job, as senders choose how long their keys are."""
+    (size,) = frame.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD})").first()
+    return (size or 0) <= BROADCAST_BYTES
 
-    Pass ``rows`` where the count, or an upper bound of it, is already known.
-    """
-    rows = frame.count() if rows is None else rows
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Broadcast a join side if it is measured and found small; else leave it to a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def estimated_bytes(frame: DataFrame) -> int:

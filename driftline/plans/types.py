@@ -16,12 +16,15 @@ class Seen(enum.IntFlag):
     FRACTION = enum.auto()
     STRING = enum.auto()
     EMPTY_STRING = enum.auto()
+    # An object whose names are data, and which is therefore not entered.
+    MAP = enum.auto()
 
 
 # Each type with the values it can hold, narrowest first. A string column holds anything.
 # Senders write "" for "no value", so empty strings do not widen a type.
 WIDENING = {
     "struct": Seen.OBJECT,
+    "map": Seen.OBJECT | Seen.MAP,
     "array": Seen.ARRAY,
     "boolean": Seen.BOOLEAN,
     "bigint": Seen.INTEGER,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import utc_clock, utc_date
 from driftline.functions.variants import as_json_number, as_text, type_name, value_at
-from driftline.jobs.maintenance import REMOVED, compact, merge_batches, reflatten, remove_duplicates
+from driftline.jobs.compaction import compact
+from driftline.jobs.reflatten import reflatten
+from driftline.jobs.repair import REMOVED, remove_duplicates
 from driftline.operators.stored import array_items, filled_in_row, kind_census, stored_lineage, stored_texts
 from driftline.plans.names import bookkeeping
 from driftline.queries.dataset import JSON_TEXT_COLUMNS, WEB, DataSet
@@ -37,7 +39,7 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = compact(table).select("partition", F.col("files").alias("files_before"))
     rows = table.read()
-    after = rows.groupBy(table.partition_of_row().alias("partition"), F.col(_DAY).alias("load_date")).agg(
+    after = rows.groupBy(table.partition_of_row(), F.col(_DAY).alias("load_date")).agg(
         F.count("*").alias("table_rows"),
         F.count_distinct("messageid").alias("message_ids"),
         F.sum(filled_in_row(rows)).alias("filled"),
@@ -56,7 +58,7 @@ def table_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestJob(spark, work.ingest_settings(table.name, replay.source))
     with job.unpaced() as query:
         replay.feed(query)
-    merge_batches(table, job.run_id)
+    job.merge_batches()
     return (
         table.read()
         .groupBy((F.col(RUN) != job.run_id).alias("merged"), F.col(BATCH).alias("last_batch"))

@@ -11,8 +11,13 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # Recording a call site for every column expression makes plans of wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs for months, so Spark may remove the checkpoints of batches that are done with them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# For caching. By default adaptive execution neither merges nor splits the partitions of a cached shuffle.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # For writing rows of many variant columns.
 WIDE_ROW_SETTINGS = {
     # Fusing a wider projection into one method gives more bytecode than the JVM will compile.

@@ -29,6 +29,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_MARK = ".version-"
 # A Hive metastore has no variant type, and lets a table gain one only if Spark keeps its schema from the start.
 _SPARK_KEEPS_SCHEMA = "skipHiveMetadata"
+_NOT_FOR_PLUGGED_IN_CATALOGS = "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE"
 _ALTER_ATTEMPTS = 5
 # The catalog adds a column by reading the schema and writing it back, so threads take turns.
 _ALTER_LOCK = threading.Lock()
@@ -40,10 +41,10 @@ class CatalogTable:
     A table is *replay-safe* if it is partitioned by run and batch. Each batch is then written to a
     new folder and becomes visible in a single catalog change: readers never see half a batch, a
     replayed batch is skipped, and several writers can append at once. Any other table, of any
-    format, gets a plain insert.
+    format or catalog, gets a plain insert.
 
-    No method deletes or overwrites a file. Folders that a rewrite leaves behind are left to the
-    retention rules of the storage.
+    No method deletes or overwrites a file. :func:`~driftline.jobs.compaction.leftover_files` lists
+    what rewrites leave behind.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -121,7 +122,12 @@ class CatalogTable:
     @property
     def is_external(self) -> bool:
         """Whether the table has a location of its own, from which the catalog never deletes files."""
-        return self._details["type"] == "EXTERNAL"
+        return self._details.get("type") == "EXTERNAL"
+
+    def folders(self) -> list[str]:
+        """All folders that the table has been written to. Each rewrite of an unpartitioned table adds one."""
+        parent, name = self._first_location()
+        return [folder.uri for folder in parent.folders(f"{name}*") if folder.name.partition(_VERSION_MARK)[0] == name]
 
     def partitions(self) -> list[Partition]:
         if not self.partition_columns:
@@ -130,8 +136,8 @@ class CatalogTable:
         return [tuple(map(_partition_value, row[0].split("/"))) for row in listed]
 
     def partition_of_row(self) -> Column:
-        """The :data:`Partition` of each row of :meth:`read`, as an array."""
-        return F.expr(self._partition_sql)
+        """The :data:`Partition` of each row of :meth:`read`, as an array named ``partition``."""
+        return F.expr(self._partition_sql).alias("partition")
 
     def holds(self, batch: Batch) -> bool:
         """Whether a batch is known to be in the table. Only a replay-safe table can tell."""
@@ -145,7 +151,7 @@ class CatalogTable:
         batch = batch or Batch.one_off()
         if self.holds(batch):
             return
-        folder = SharedPath(self.spark, self._details["location"]) / f"batch-{batch.number:06d}-{unique_token()}"
+        folder = self._location() / f"batch-{batch.number:06d}-{unique_token()}"
         written = self._write(rows, folder, self.partition_columns[:-2])
         clauses = [
             f"{self._clause((*values, batch.run, str(batch.number)))} LOCATION {sql_string(path.uri)}"
@@ -164,12 +170,11 @@ class CatalogTable:
         leaves it either wholly old or wholly new. Writers of a table that is not replay-safe must
         pause meanwhile, or their rows stay behind in the old folder.
         """
-        location = self._describe()["location"].rstrip("/")
         if self.partition_columns:
-            folder = SharedPath(self.spark, location) / f"rewrite-{unique_token()}"
+            folder = self._location() / f"rewrite-{unique_token()}"
         else:
-            parent, _, name = location.rpartition("/")
-            folder = SharedPath(self.spark, parent) / (name.partition(_VERSION_MARK)[0] + _VERSION_MARK + unique_token())
+            parent, name = self._first_location()
+            folder = parent / f"{name}{_VERSION_MARK}{unique_token()}"
         written = self._write(rows, folder, self.partition_columns)
         if check is not None:
             check(self.spark.read.load(folder.uri, format=self._details["provider"], schema=rows.schema))
@@ -221,12 +226,24 @@ class CatalogTable:
         texts = (f"coalesce(CAST({sql_name(name)} AS string), '{_NULL_PARTITION}')" for name in self.partition_columns)
         return f"CAST(array({', '.join(texts)}) AS array<string>)"
 
+    def _location(self) -> SharedPath:
+        if "location" not in self._details:
+            raise TableStateError(f"The catalog of {self.name} manages its storage itself")
+        return SharedPath(self.spark, self._details["location"])
+
+    def _first_location(self) -> tuple[SharedPath, str]:
+        """The parent and the name of the folder in which the table was created."""
+        location = self._location()
+        return location.parent, location.name.partition(_VERSION_MARK)[0]
+
     @cached_property
     def _details(self) -> dict:
-        return self._describe()
-
-    def _describe(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").head()[0])
+        try:
+            return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").head()[0])
+        except AnalysisException as error:
+            if error.getCondition() != _NOT_FOR_PLUGGED_IN_CATALOGS:
+                raise
+            return {}
 
 
 def _partition_value(folder_name: str) -> str:

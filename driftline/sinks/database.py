@@ -21,6 +21,7 @@ _SLOT = bookkeeping("slot")
 _SLOTS = 1024
 _BOOKKEEPING = {RUN: "VARCHAR(512)", BATCH: "BIGINT", _SLOT: "INTEGER"}
 _WRITE_ATTEMPTS = 3
+_NO_PARTITION = -1
 
 # Standard SQL for the Spark types that keep their type in a database.
 _SQL_TYPES = {
@@ -39,7 +40,7 @@ class Database:
 
     Attributes:
         url: The JDBC URL, with whatever warehouse, database or role it needs.
-        properties: Connection properties such as ``user`` and ``password``.
+        properties: Options of Spark's JDBC source and connection properties, such as ``user`` and ``password``.
         schema: The schema of the table; the connection's default if unset.
         json_type: The SQL type of added columns: a semi-structured type, or a long text type.
         text_type: The SQL type of plain text columns.
@@ -68,7 +69,9 @@ class DatabaseTable:
     def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
         self.spark = spark
         self.database = database
-        self.name = ".".join(_identifier(part) for part in (database.schema, name) if part)
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+        self._quoted = self._dialect.quoteIdentifier
+        self.name = ".".join(self._quoted(part) for part in (database.schema, name) if part)
         self._plain_name = name
 
     def exists(self) -> bool:
@@ -83,12 +86,12 @@ class DatabaseTable:
         """Create the table unless it exists, and give it the bookkeeping columns unless it has them."""
         if not self.exists():
             types = {column.name: self._sql_type(column) for column in columns} | _BOOKKEEPING
-            definitions = ", ".join(f"{_identifier(name)} {sql_type}" for name, sql_type in types.items())
+            definitions = ", ".join(f"{self._quoted(name)} {sql_type}" for name, sql_type in types.items())
             self._execute(f"CREATE TABLE {self.name} ({definitions})")
         present = {fold(name) for name in self.schema().names}
         for name, sql_type in _BOOKKEEPING.items():
             if fold(name) not in present:
-                self._execute(self._add_column(name, sql_type))
+                self._execute(self._dialect.getAddColumnQuery(self.name, name, sql_type))
         return self
 
     def schema(self) -> T.StructType:
@@ -107,8 +110,9 @@ class DatabaseTable:
         """Add columns over one connection. A failure is raised unless another writer has added the column."""
         with self._statement() as statement:
             for column in fields:
+                alteration = self._dialect.getAddColumnQuery(self.name, column.name, self._sql_type(column))
                 try:
-                    statement.executeUpdate(self._add_column(column.name, self._sql_type(column)))
+                    statement.executeUpdate(alteration)
                 except Py4JJavaError:
                     if missing_fields([column], self.schema()):
                         raise
@@ -125,8 +129,7 @@ class DatabaseTable:
         marked = texts.withColumns({RUN: F.lit(batch.run), BATCH: F.lit(batch.number).cast("bigint"), _SLOT: slot})
         writer = marked.write.format("jdbc").options(**self._options(), numPartitions=self.database.connections)
 
-        of_batch = f"{self.name} WHERE {_identifier(RUN)} = {_literal(batch.run)} AND {_identifier(BATCH)} = {batch.number:d}"
-        expected, attempts = rows.count(), 0
+        of_batch, expected, attempts = self._rows_of(batch), rows.count(), 0
         while (stored := self._count(of_batch)) != expected:
             if attempts == _WRITE_ATTEMPTS:
                 raise TableStateError(f"{self.name} holds {stored} rows of {batch}, not {expected}")
@@ -150,8 +153,9 @@ class DatabaseTable:
             return self.database.text_type
         return _SQL_TYPES.get(column.dataType.simpleString(), self.database.json_type)
 
-    def _add_column(self, name: str, sql_type: str) -> str:
-        return f"ALTER TABLE {self.name} ADD COLUMN {_identifier(name)} {sql_type}"
+    def _rows_of(self, batch: Batch) -> str:
+        run = self._dialect.compileValue(batch.run)
+        return f"{self.name} WHERE {self._quoted(RUN)} = {run} AND {self._quoted(BATCH)} = {batch.number:d}"
 
     def _options(self) -> dict[str, str]:
         return {**self.database.properties, "url": self.database.url, "dbtable": self.name}
@@ -171,12 +175,12 @@ class DatabaseTable:
 
     @contextmanager
     def _statement(self) -> Iterator:
-        """A JDBC statement on a connection of its own. Spark's data source cannot alter a table."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.database.properties.items():
-            properties.setProperty(name, str(value))
-        with closing(java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
+        """A JDBC statement on a connection like those of Spark's data source, which cannot alter a table."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.database.url, self.name, jvm.PythonUtils.toScalaMap(self._options())
+        )
+        with closing(self._dialect.createConnectionFactory(options).apply(_NO_PARTITION)) as connection:
             with closing(connection.createStatement()) as statement:
                 yield statement
 
@@ -184,11 +188,3 @@ class DatabaseTable:
 def _select(column: T.StructField, for_variants: str) -> str:
     name = sql_name(column.name)
     return f"{for_variants}({name}) AS {name}" if isinstance(column.dataType, T.VariantType) else name
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"

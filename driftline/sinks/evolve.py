@@ -103,6 +103,6 @@ def _without_misfits(
 
 
 def _filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
-    """``where`` for computed columns. Catalyst would push a real filter down and flatten each message once per mention."""
+    """``where`` for computed columns. A real filter would be pushed down and flatten a message once per mention."""
     kept = bookkeeping("kept")
     return rows.withColumn(kept, F.explode(F.when(condition, F.array(F.lit(True))))).drop(kept)

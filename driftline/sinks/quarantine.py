@@ -18,6 +18,11 @@ MISFIT = "misfit"
 ITEM_COLUMNS = {"position": "int", "reason": "string", "message_key": "string", "misfits": "string", "raw": "string"}
 
 
+def misfit_run(run: str) -> str:
+    """The run under which misfits are filed, as they are written apart from the other items of their batch."""
+    return f"{run}-{MISFIT}"
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """Rejected items with the columns of their record, a ``reason`` and the record's ``raw`` text.
@@ -38,7 +43,7 @@ class Quarantine:
 
     def keep_misfits(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Keep messages that come with their record's ``text`` and their ``misfits``."""
-        self._keep(messages.withColumn("reason", F.lit(MISFIT)), batch and replace(batch, run=f"{batch.run}-{MISFIT}"))
+        self._keep(messages.withColumn("reason", F.lit(MISFIT)), batch and replace(batch, run=misfit_run(batch.run)))
 
     def _keep(self, items: DataFrame, batch: Batch | None) -> None:
         items = items.withColumnRenamed("text", "raw")

@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.session import is_single_process
+from driftline.errors import SettingsError
+from driftline.session import CACHE_SETTINGS, is_single_process, session_defaults
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,6 +31,10 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self.uri.rstrip("/").rpartition("/")[0] + "/")
+
     def qualified_uri(self) -> str:
         """The full address, with the scheme of the default file system if :attr:`uri` has none."""
         return self._file_system.makeQualified(self._path).toString()
@@ -94,7 +99,7 @@ def shared_root(spark: SparkSession) -> SharedPath:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+            raise SettingsError("no_checkpoint_dir", f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="driftline-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -110,7 +115,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame inside a ``with`` block. Lost blocks are recomputed from their lineage."""
-    frame.persist()
+    with session_defaults(frame.sparkSession, CACHE_SETTINGS):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.errors import TableStateError
+from driftline.jobs.compaction import FILE_BYTES, merge_batches
 from driftline.jobs.loader import Loader
 from driftline.operators.messages import parse_records, unpack_messages
-from driftline.plans.names import column_name
 from driftline.plans.sizing import spread
 from driftline.settings import IngestSettings
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.column_map import ColumnMap
 from driftline.sinks.database import DatabaseTable
-from driftline.sinks.quarantine import Quarantine
+from driftline.sinks.quarantine import Quarantine, misfit_run
 from driftline.sinks.table import Batch, string_columns
 from driftline.sources.streams import ORIGIN_SCHEMA
 from driftline.streaming.job import MicroBatch, Step, StreamJob
@@ -49,11 +49,28 @@ class IngestJob(StreamJob):
         self.table = self.loader.table
         if self.has_progress and not self.table.exists():
             raise TableStateError(f"{settings.app_name} has saved progress, but its table {settings.table} is gone")
-        self.table.create(string_columns(column_name((settings.layout.key,))))
+        self.table.create(string_columns(settings.layout.key_column))
 
+        self._side_tables: list[CatalogTable] = []
         self._redeliveries = RedeliveryFilter(self._journal("deliveries")) if settings.drop_redeliveries else None
         self.steps += [self._load_step(), *self._side_steps()]
 
+    @property
+    def catalog_tables(self) -> list[CatalogTable]:
+        """The tables in Spark's catalog that the job writes its batches to, side outputs and journals included."""
+        quarantine = self.loader.quarantine
+        tables = [self.table, quarantine and quarantine.table, *self._side_tables]
+        return [table for table in tables if isinstance(table, CatalogTable)]
+
+    def merge_batches(self, file_bytes: int = FILE_BYTES) -> dict[str, int]:
+        """Merge the past batches in every table that has a partition for each. Returns their number per table."""
+        runs = [self.run_id, misfit_run(self.run_id)] if self.has_progress else []
+        return {
+            table.name: sum(merge_batches(table, run, file_bytes) for run in runs)
+            for table in self.catalog_tables
+            if table.exists() and table.replay_safe
+        }
+
     def _parse(self, records: DataFrame, batch: Batch) -> DataFrame:
         settings = self.settings
         records = self._redeliveries.first_deliveries(records, batch) if self._redeliveries else spread(records)
@@ -79,22 +96,23 @@ class IngestJob(StreamJob):
             quarantine.create(ORIGIN_SCHEMA)
             steps.append(lambda batch: quarantine.keep_rejects(batch.records, key, batch.id))
         if settings.ledger_table:
-            steps.append(Ledger(self._table(settings.ledger_table), key, interval))
+            steps.append(Ledger(self._side_table(settings.ledger_table), key, interval))
         if settings.registry_table:
-            steps.append(SchemaRegistry(self._table(settings.registry_table)))
+            steps.append(SchemaRegistry(self._side_table(settings.registry_table)))
         if self._redeliveries:
             steps.append(self._redeliveries.remember)
         if settings.preview:
             steps.append(log_preview)
         if settings.monitor_table:
-            steps.append(KeepUpMonitor(self._table(settings.monitor_table), settings.sources, interval))
+            steps.append(KeepUpMonitor(self._side_table(settings.monitor_table), settings.sources, interval))
         return steps
 
-    def _table(self, name: str) -> CatalogTable:
-        return application_table(self.spark, self.settings, name)
+    def _side_table(self, name: str) -> CatalogTable:
+        self._side_tables.append(application_table(self.spark, self.settings, name))
+        return self._side_tables[-1]
 
     def _journal(self, purpose: str) -> ArrivalJournal:
-        return ArrivalJournal(self._table(f"{self.settings.table}_{purpose}"))
+        return ArrivalJournal(self._side_table(f"{self.settings.table}_{purpose}"))
 
 
 def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:

@@ -34,13 +34,18 @@ class ArrivalJournal:
     table: CatalogTable
 
     def earlier(self, rows: DataFrame, time: str, batch: Batch) -> DataFrame | None:
-        """What other batches recorded around the ``time`` of these rows; ``None`` before the first record."""
+        """What other batches recorded around the ``time`` of these rows; ``None`` if there can be nothing."""
         if not self.table.exists():
             return None
-        slots = collect_bounded(rows.select(_slot(time)).distinct(), MAX_PARTITIONS, "time slots in one batch")
+        micros = F.unix_micros(time)
+        spans = rows.groupBy(_slot(time)).agg(F.min(micros), F.max(micros))
+        if not (found := collect_bounded(spans, MAX_PARTITIONS, "time slots in one batch")):
+            return None
+        slots, firsts, lasts = zip(*found)
+        # The slots choose the partitions, and the span lets the scan skip most files within them.
+        in_span = F.col(time).between(F.timestamp_micros(F.lit(min(firsts))), F.timestamp_micros(F.lit(max(lasts))))
         is_this_batch = (F.col(RUN) == batch.run) & (F.col(BATCH) == batch.number)
-        nearby = self.table.read().where(F.col(_SLOT).isin([slot for (slot,) in slots]) & ~is_this_batch)
-        return nearby.drop(_SLOT, RUN, BATCH)
+        return self.table.read().where(F.col(_SLOT).isin(*slots) & in_span & ~is_this_batch).drop(_SLOT, RUN, BATCH)
 
     def record(self, rows: DataFrame, time: str, batch: Batch) -> None:
         filed = rows.withColumn(_SLOT, _slot(time))

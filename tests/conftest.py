@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from driftline.plans import sizing
 from driftline.queries.workspace import Workspace
+from driftline.session import session_defaults
 from driftline.storage import CHECKPOINT_DIR
 from tests.support import odd_data
 
@@ -38,6 +41,20 @@ def work(spark) -> Workspace:
     return Workspace(spark)
 
 
+@pytest.fixture
+def no_broadcast(spark, monkeypatch) -> Iterator[None]:
+    """Makes every join take the way that it takes on large data."""
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request) -> None:
+    if request.param == "shuffle":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture(scope="session")
 def recorded_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"

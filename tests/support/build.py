@@ -35,7 +35,8 @@ def cells(rows: DataFrame) -> list[dict]:
     """The non-null data columns of each row, variants as plain values, sorted by the text of the row."""
     fields = data_fields(rows.schema)
     is_variant = [isinstance(field.dataType, T.VariantType) for field in fields]
-    columns = (F.to_json(quoted(field.name)) if variant else quoted(field.name) for field, variant in zip(fields, is_variant))
+    names = [quoted(field.name) for field in fields]
+    columns = (F.to_json(name) if variant else name for name, variant in zip(names, is_variant))
     found = [
         {
             field.name: json.loads(value) if variant else value

@@ -334,7 +334,8 @@ def batch_type_changes(data: Data):
 
 def type_conflicts(data: Data):
     members = (member for member in _members(data.objects(*STREAMS)) if member[2] is not None)
-    for path, seen in group((path, (kind_of(value), item.record["stream_name"])) for item, path, value in members).items():
+    sightings = group((path, (kind_of(value), item.record["stream_name"])) for item, path, value in members)
+    for path, seen in sightings.items():
         kinds = Counter(kind for kind, _ in seen)
         if len(kinds) > 1:
             counts = (kinds[kind] for kind in ("object", "array", "string", "number", "boolean"))
@@ -404,7 +405,8 @@ def csv_scan(data: Data):
 
 
 def replay_golden_check(data: Data):
-    actual, expected = [texts_of(row_of(item, ["context"]), *EXPORTED) for item in data.messages(ARCHIVE)], csv_scan(data)
+    actual = [texts_of(row_of(item, ["context"]), *EXPORTED) for item in data.messages(ARCHIVE)]
+    expected = csv_scan(data)
     unmatched = len(set(actual) - set(expected))
     return [(len(actual), len(expected), unmatched, unmatched == 0)]
 

@@ -51,7 +51,8 @@ class Item:
         return (*order_of(self.record), self.position)
 
     def get(self, path: str):
-        return functools.reduce(lambda at, name: at.get(name) if isinstance(at, dict) else None, path.split("."), self.body)
+        names = path.split(".")
+        return functools.reduce(lambda at, name: at.get(name) if isinstance(at, dict) else None, names, self.body)
 
     def text(self, path: str) -> str | None:
         return text_of(self.get(path))
@@ -121,8 +122,8 @@ def order_of(record: dict) -> tuple:
 
 
 def kind_of(value) -> str:
-    kinds = {dict: "object", list: "array", str: "string", Number: "number", int: "number", bool: "boolean", type(None): "null"}
-    return kinds[type(value)]
+    kinds = {dict: "object", list: "array", str: "string", Number: "number", int: "number", bool: "boolean"}
+    return "null" if value is None else kinds[type(value)]
 
 
 def json_text(value) -> str:
@@ -184,8 +185,8 @@ def members_of(body: dict, above: tuple = ()):
 
 
 def leaves_of(body: dict):
-    members = members_of(body)
-    return [(path, value) for path, value in members if path[0] != "_metadata" and kind_of(value) not in ("null", "object")]
+    members = ((path, value) for path, value in members_of(body) if path[0] != "_metadata")
+    return [(path, value) for path, value in members if kind_of(value) not in ("null", "object")]
 
 
 def cells_of(body: dict, flatten=TRACKING, whole=frozenset(), above: tuple = ()):
@@ -214,7 +215,8 @@ def row_of(item: Item, flatten=TRACKING, whole=frozenset()) -> dict:
 
 def batch_rows(items: list[Item], flatten=TRACKING) -> list[dict]:
     """The rows of one batch in which paths that mix objects with other values stay whole."""
-    kinds = group((path, kind_of(value)) for item in items for path, value in members_of(item.body) if value is not None)
+    members = (member for item in items for member in members_of(item.body))
+    kinds = group((path, kind_of(value)) for path, value in members if value is not None)
     mixed = {path for path, seen in kinds.items() if "object" in seen and len(set(seen)) > 1}
     return [row_of(item, flatten, mixed) for item in items]
 

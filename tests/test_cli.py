@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from driftline.cli import main
 from driftline.queries import all_queries
@@ -32,7 +33,11 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
         assert main([command, str(file), *arguments]) == 0
 
     run("check")
-    for contents in ([message("a", context={"n": 1})], [message("b", traits={"plan": "p"}), {"message_id": "c"}], [message("d")]):
+    for contents in (
+        [message("a", context={"n": 1})],
+        [message("b", traits={"plan": "p"}), {"message_id": "c"}],
+        [message("d")],
+    ):
         inbox.send(*contents)
         run("ingest", "--drain")
     run("backfill", str(day.parent))
@@ -41,6 +46,11 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
     run("compact")
     run("repair", work.table("removed").name)
     run("reflatten", "traits")
+    run("leftovers", str(tmp_path / "leftovers"), "--older-than-hours", "0")
+    leftovers = spark.read.text(str(tmp_path / "leftovers")).collect()
+    assert leftovers
+    for (path,) in leftovers:
+        Path(path.removeprefix("file:")).unlink()
 
     assert cells(table.read()) == [
         {"MESSAGEID": "a", "CONTEXT_N": 1},

@@ -49,7 +49,10 @@ def test_a_mixed_path_can_stay_whole():
 
 def test_the_key_leads_the_paths_that_share_its_column():
     plan = shared_columns([Feed(("MessageID",)), Feed(("messageId",)), Feed(("a", "b")), Feed(("a_b",))], "messageId")
-    assert plan == {"MESSAGEID": [Feed(("messageId",)), Feed(("MessageID",))], "A_B": [Feed(("a", "b")), Feed(("a_b",))]}
+    assert plan == {
+        "MESSAGEID": [Feed(("messageId",)), Feed(("MessageID",))],
+        "A_B": [Feed(("a", "b")), Feed(("a_b",))],
+    }
 
 
 def test_suffixes_skip_natural_names():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,6 +20,8 @@ from tests.support.compare import assert_same_rows
 from tests.support.odd_data import nested
 
 CONTEXT = Layout.parse("context")
+# Every example runs Spark jobs, so shrinking a failure would take many minutes.
+UNSHRUNK = settings(deadline=None, phases=[Phase.reuse, Phase.generate])
 
 NAMES = st.sampled_from(["a", "A", "b", "a_b", "a.b", "a/b", "~0", "`", '"', "'", "", "é"])
 LEAVES = st.none() | st.booleans() | st.integers(-9, 9) | st.sampled_from(["", "null", "x", [], [{"a": 1}], {}])
@@ -32,7 +34,7 @@ def numbered(bodies: list[dict]) -> list[dict]:
     return [message(f"m{number}", **body) for number, body in enumerate(bodies)]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(UNSHRUNK, max_examples=8)
 @given(BODIES, st.sampled_from(["split", "whole"]))
 def test_any_messages_flatten_like_plain_python(spark, bodies, mixed_paths):
     items = [plain.Item({}, 0, 1, body) for body in numbered(bodies)]
@@ -41,14 +43,16 @@ def test_any_messages_flatten_like_plain_python(spark, bodies, mixed_paths):
     assert_same_rows(([row] for row in cells(rows)), ([row] for row in expected))
 
 
-@settings(max_examples=4, deadline=None)
+@settings(UNSHRUNK, max_examples=4)
 @given(BODIES)
 def test_reports_count_any_messages_like_plain_python(spark, bodies):
     contents = numbered(bodies)
     messages = build.messages(spark, *contents)
 
-    members = Counter((plain.pointer_of(path), plain.kind_of(value)) for body in contents for path, value in plain.members_of(body))
-    assert_same_rows(kind_sightings(messages).select("path", "kind", "occurrences"), ((*at, n) for at, n in members.items()))
+    members = (member for body in contents for member in plain.members_of(body))
+    counts = Counter((plain.pointer_of(path), plain.kind_of(value)) for path, value in members)
+    sightings = kind_sightings(messages).select("path", "kind", "occurrences")
+    assert_same_rows(sightings, ((*member, count) for member, count in counts.items()))
 
     holders = Counter(name for body in contents for name in {path[0] for path, _ in plain.leaves_of(body)})
     assert_same_rows(attribute_widths(messages).select("attribute", "messages"), holders.items())
@@ -62,12 +66,36 @@ def test_depth_has_no_limit(spark):
     assert cells(rows) == [{"MESSAGEID": "a", "CONTEXT" + "_D" * 60: 1}]
 
 
-def test_data_used_as_names_is_refused_not_cut(spark):
-    wide = build.messages(spark, message("a", context={f"user-{number}": 1 for number in range(30)}))
+def test_an_object_that_uses_data_as_names_stays_whole_beside_flattened_ones(spark):
+    visits = {f"user/{number}": {"count": number} for number in range(30)}
+    wide = message("a", context={"visits": visits, "page": {"path": "/"}})
+    messages = build.messages(spark, wide, message("b", context={"visits": "none", "deep": nested(8)}))
+    assert cells(flatten_messages(messages, Layout.parse("context", max_paths=20))) == [
+        {"MESSAGEID": "a", "CONTEXT_PAGE_PATH": "/", "CONTEXT_VISITS": visits},
+        {"MESSAGEID": "b", "CONTEXT_DEEP" + "_D" * 8: 1, "CONTEXT_VISITS": "none"},
+    ]
+
+
+def test_data_used_as_top_level_names_is_refused_not_cut(spark):
+    wide = build.messages(spark, message("a", context={"n": 1}, **{f"user-{number}": 1 for number in range(30)}))
     with pytest.raises(TooLargeError):
         flatten_messages(wide, Layout.parse("context", max_paths=20))
 
 
+def test_a_shared_column_takes_whichever_of_its_paths_has_a_value(spark):
+    contents = [message("a", userId=1), message("b", userid=2), message("c", userId=None, userid=3)]
+    rows = flatten_messages(build.messages(spark, *contents, message("d", userId=4, userid=5)), CONTEXT)
+    assert [row["USERID"] for row in cells(rows)] == [1, 2, 3, 4]
+
+
+def test_colliding_paths_can_fail_the_batch(spark):
+    layout = Layout.parse("context", on_collision="fail")
+    apart = message("a", context={"city": "X"}, context_city=None)
+    assert cells(flatten_messages(build.messages(spark, apart), layout)) == [{"MESSAGEID": "a", "CONTEXT_CITY": "X"}]
+    with pytest.raises(NameCollisionError, match="CONTEXT_CITY <- /context/city, /context_city"):
+        flatten_messages(build.messages(spark, apart, message("b", context_city="Y")), layout)
+
+
 def test_nested_columns_follow_the_key_and_the_untouched_ones(spark):
     batch = spark.sql("""
         SELECT named_struct('a.b', 1, 'c', named_struct('d', array(struct(2 AS e))), 'm', map('k', 3)) AS context,
@@ -102,6 +130,7 @@ def test_rejoin_changes_nothing_while_keys_are_unique(spark):
     assert_same_rows(flatten_nested(batch, CONTEXT, rejoin=True), flatten_nested(batch, CONTEXT).collect())
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_frequent_key_is_paired_in_tiles_across_tasks(spark):
     rows = [("hot", number % 4, number % 25) for number in range(60)] + [("rare", None, 1), ("rare", 2, None)]
     frame = spark.createDataFrame(rows, "key string, left int, right int")

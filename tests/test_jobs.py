@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from driftline import Batch, CatalogTable, Layout, Loader, Quarantine
 from driftline.jobs.backfill import backfill_by_day, insert_missing
+from driftline.jobs.compaction import compact, file_statistics, leftover_files, merge_batches
 from driftline.jobs.handover import hand_over
-from driftline.jobs.maintenance import REMOVED, compact, file_statistics, merge_batches, reflatten, remove_duplicates
 from driftline.jobs.redrive import redrive
+from driftline.jobs.reflatten import reflatten
+from driftline.jobs.repair import REMOVED, remove_duplicates
 from driftline.queries.dataset import WEB, DataSet
 from driftline.sinks.table import BATCH
 from driftline.storage import SharedPath
@@ -42,7 +46,8 @@ def test_a_backfill_loads_no_day_twice(spark, work, tmp_path):
 def test_filling_gaps_twice_inserts_once(spark, work):
     loader = Loader(work.target())
     loader.load_records(build.records(spark, message("a", type="loaded")))
-    archived = build.messages(spark, message("a", type="archived"), message("b", type="first"), message("b", type="second"))
+    contents = message("a", type="archived"), message("b", type="first"), message("b", type="second")
+    archived = build.messages(spark, *contents)
     for _ in range(2):
         insert_missing(archived, loader, order=["arrived_at"])
     assert cells(loader.table.read()) == [{"MESSAGEID": "a", "TYPE": "loaded"}, {"MESSAGEID": "b", "TYPE": "first"}]
@@ -78,7 +83,8 @@ def test_positions_advance_only_after_the_records_are_handed_on(spark, work, odd
 
 def test_a_repair_moves_duplicates_aside_and_a_second_finds_none(spark, work):
     table, removed = work.target(), work.table("removed")
-    for number, contents in enumerate([[message("a", traits={"n": 1})] * 3, [message("a", traits={"n": n}) for n in (1, 2)]]):
+    repeated, other = message("a", traits={"n": 1}), message("a", traits={"n": 2})
+    for number, contents in enumerate([[repeated] * 3, [repeated, other]]):
         Loader(table).load_records(build.records(spark, *contents), Batch("run", number))
     assert_same_rows(remove_duplicates(table, removed, stamp=BATCH).select(BATCH, REMOVED), [(0, 3), (1, 0)])
     assert_same_rows(remove_duplicates(table, removed, stamp=BATCH).select(REMOVED), [(0,), (0,)])
@@ -87,13 +93,14 @@ def test_a_repair_moves_duplicates_aside_and_a_second_finds_none(spark, work):
 
 
 def test_a_repair_needs_neither_a_stamp_nor_bookkeeping(spark, work):
-    table = work.table("events").create_from(spark.createDataFrame([("a",), ("a",), (None,), (None,)], "MESSAGEID string"))
+    table = work.table("events").create_from(build.texts(spark, "a", "a", None, None).toDF("MESSAGEID"))
     remove_duplicates(table, work.table("removed"))
     assert_same_rows(table.read(), [("a",), (None,)])
 
 
 def test_compaction_sizes_files_by_bytes_and_keeps_every_row(spark, work):
-    rows = spark.range(0, 9000, numPartitions=12).selectExpr("md5(string(id % 7000)) AS text", "if(id % 90 = 0, 0, 1) AS day")
+    numbers = spark.range(0, 9000, numPartitions=12)
+    rows = numbers.selectExpr("md5(string(id % 7000)) AS text", "if(id % 90 = 0, 0, 1) AS day")
     table = work.table("events").create_from(rows, ["day"])
     compact(table, file_bytes=100_000)
     files = {row.partition[0]: row.files for row in file_statistics(table).collect()}
@@ -113,6 +120,22 @@ def test_a_merge_that_stops_before_dropping_is_finished_by_the_next(spark, work)
     assert table.holds(Batch("live", 3)) and table.holds(Batch("other", 1))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_leftovers_are_the_old_files_of_a_rewrite_and_no_others(spark, work, partition_by):
+    rows = spark.createDataFrame([("a", "1 %"), ("b", None)], "MESSAGEID string, day string")
+    table = work.table("events").create_from(rows, partition_by)
+    work.table("events_too").create_from(rows)
+    for _ in range(2):
+        table.replace(table.partitions(), table.read())
+    assert leftover_files(table, dt.timedelta(hours=1)).isEmpty()
+
+    for (path,) in leftover_files(table, dt.timedelta(0)).select("path").collect():
+        Path(path.removeprefix("file:")).unlink()
+    folders = [Path(folder.removeprefix("file:")) for folder in table.folders()]
+    assert sum(pq.read_metadata(file).num_rows for folder in folders for file in folder.rglob("*.parquet")) == 2
+    assert keys(table.read()) == keys(work.table("events_too").read()) == ["a", "b"]
+
+
 def test_reflattening_gives_the_rows_of_a_load_that_always_flattened(spark, work):
     contents = [message("a", traits={"plan": "p", "address": {"city": "X"}}), message("b", traits="none"), message("c")]
     migrated, flattened = work.table("migrated"), work.table("flattened")

@@ -33,7 +33,9 @@ def test_flattening_a_parsed_batch_pushes_the_key_filter_to_the_scan(spark, reco
     assert "PushedFilters: [IsNotNull(messageid)]" in plan
 
 
-@pytest.mark.parametrize("name", ["dedup_latest", "duplicate_causes", "frame_diff", "keyed_cell_diff", "load_reconcile"])
+@pytest.mark.parametrize(
+    "name", ["dedup_latest", "duplicate_causes", "frame_diff", "keyed_cell_diff", "load_reconcile"]
+)
 def test_frequent_keys_shrink_before_the_shuffle_and_meet_no_join_or_window(spark, recorded_dir, name):
     plan = plan_of(all_queries()[name](spark, str(recorded_dir)))
     assert "partial_" in plan
@@ -46,10 +48,15 @@ def test_routing_reports_read_no_payload(spark, recorded_dir, name):
     assert "payload" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_only_small_inputs_are_spread_cached_or_broadcast(spark):
+def test_only_small_inputs_are_spread_or_cached(spark):
     small, large = spark.range(200_000), spark.range(10**12)
     assert "RoundRobin" in plan_of(sizing.spread(small))
     assert sizing.spread(large) is large
-    assert sizing.broadcast_if_small(large, 10**12) is large
     with sizing.cached_if_small(small, small), sizing.cached_if_small(large, large):
         assert small.is_cached and not large.is_cached
+
+
+def test_a_broadcast_is_bounded_by_bytes_however_few_the_rows(spark):
+    short, long = (spark.range(100).selectExpr(f"repeat(string(id % 10), {length})") for length in (10, 1 << 20))
+    assert sizing.fits_broadcast(short) and sizing.fits_broadcast(short.limit(0))
+    assert sizing.broadcast_if_small(long) is long

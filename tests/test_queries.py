@@ -65,7 +65,8 @@ def test_arrival_lag_quantiles_are_within_the_rank_error(spark, data_dir):
     found = {stream: rest for stream, *rest in rows_of(records.arrival_lag_quantiles(spark, data_dir))}
     assert set(found) == set(STREAMS)
     for stream, (timed, untimed, *quantiles) in found.items():
-        times = [(item.record["arrived_at"], plain.instant_of(item.get("sentAt"))) for item in Data(data_dir).messages(stream)]
+        messages = Data(data_dir).messages(stream)
+        times = [(item.record["arrived_at"], plain.instant_of(item.get("sentAt"))) for item in messages]
         lags = sorted((arrived - sent).total_seconds() for arrived, sent in times if sent)
         assert (timed, untimed) == (len(lags), len(times) - len(lags))
         for share, value in zip((0.5, 0.95, 0.99), quantiles):

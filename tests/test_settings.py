@@ -45,6 +45,7 @@ def test_strict_mode_takes_the_flatten_list_as_typed():
         ({"mode": "merge"}, "bad_mode"),
         ({"mode": "upsert", "database": {"url": "jdbc:example:db"}}, "bad_mode"),
         ({"start_at": "yesterday"}, "bad_start_at"),
+        ({"on_collision": "rename"}, "bad_on_collision"),
         ({"new_columns": "text"}, "bad_new_columns"),
         ({"on_misfit": "quarantine"}, "no_quarantine"),
         ({"tabel": "typo"}, "bad_settings"),

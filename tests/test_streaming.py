@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import logging
 from contextlib import suppress
+from unittest import mock
 
 import pytest
 
-from driftline import IngestJob, Layout, StreamSource
+from driftline import CatalogTable, IngestJob, Layout, StreamSource
 from driftline.errors import DottedNameError, MissingKeyError, NameCollisionError, TableStateError
 from driftline.streaming.fleet import drain_all
 from driftline.streaming.ledger import Ledger
@@ -34,7 +35,11 @@ def inbox(tmp_path) -> Inbox:
 def job(spark, work, inbox):
     """Makes a new job of one application that reads the inbox, as a restart would."""
     table = work.table("events").name
-    return lambda *sources, **changes: IngestJob(spark, work.ingest_settings(table, *sources or [inbox.source], **changes))
+
+    def restarted(*sources: StreamSource, **changes) -> IngestJob:
+        return IngestJob(spark, work.ingest_settings(table, *sources or [inbox.source], **changes))
+
+    return restarted
 
 
 def drain_and_crash(job: IngestJob) -> None:
@@ -94,6 +99,7 @@ def test_a_replayed_batch_counts_once_in_every_output(job, work, inbox):
     assert_same_rows(monitor.read().select("records"), [(2,), (0,)])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_upsert_survives_a_replay_and_ignores_older_messages(job, inbox):
     older = Inbox(inbox.folder.parent, "elsewhere").send(message("a", type="older", context={"x": 1}))
     inbox.send(message("b", type="replaced"), message("a", type="replaced", context={"x": 2}))
@@ -105,6 +111,31 @@ def test_an_upsert_survives_a_replay_and_ignores_older_messages(job, inbox):
     assert cells(job().table.read()) == [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "replaced"}]
 
 
+def test_an_upsert_that_stops_between_its_writes_is_finished_by_the_replay(job, inbox):
+    inbox.send(message("a", type="replaced"), message("b", type="kept"))
+    job(mode="upsert").drain()
+    inbox.send(message("a", type="latest"))
+    with mock.patch.object(CatalogTable, "replace", side_effect=Crash), pytest.raises(Crash):
+        job(mode="upsert").drain()
+    job(mode="upsert").drain()
+    assert cells(job().table.read()) == [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "kept"}]
+
+
+def test_merging_covers_side_outputs_and_journals_and_forgets_nothing(job, work, inbox):
+    ledger = Ledger(work.table("ledger"))
+    outputs = {"ledger_table": ledger.table.name, "drop_redeliveries": True}
+    running, sent = job(**outputs), []
+    with running.unpaced() as query:
+        for key in "abc":
+            sent += inbox.send(message(key))
+            query.processAllAvailable()
+        assert list(job(**outputs).merge_batches().values()) == [2, 2, 2]
+        inbox.deliver(sent)
+        query.processAllAvailable()
+    assert keys(running.table.read()) == ["a", "b", "c"]
+    assert_same_rows(ledger.statement().select("loaded"), [(3,)])
+
+
 def test_rejoin_pairs_an_interval_wherever_the_stream_is_cut(job, inbox):
     for number in range(3):
         inbox.send(message("a", type=number, context={"n": number}), seconds_apart=3)
