@@ -1,7 +1,7 @@
-"""DuckDB SQL that states what some of the queries return, over views named after the data set's tables.
+"""DuckDB SQL that states what queries return, over views named after the data set's tables.
 
-Each file is named after its query. A line ``-- with: a, b`` puts the common table expressions of
-those names, from the folder ``parts``, in front of it.
+Each file is named after its query. A line ``-- with: a, b`` stands for the common table expressions
+of those names from the folder ``parts``, and for those that they name in turn.
 """
 
 from __future__ import annotations
@@ -20,12 +20,19 @@ def stated_queries() -> list[str]:
 
 def statement(query: str) -> str:
     """The SQL of a query as one statement."""
-
-    def common_tables(line: re.Match) -> str:
-        parts = (f"{name} AS (\n{_read(f'parts/{name}')})" for name in line[1].split(", "))
-        return "WITH " + ",\n".join(parts) + "\n"
-
-    return _WITH.sub(common_tables, _read(query))
+    text = _read(query)
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in _parts_of(text).items())
+    return _WITH.sub(lambda line: f"WITH RECURSIVE {parts}\n", text)
+
+
+def _parts_of(text: str) -> dict[str, str]:
+    """The parts that a text needs, each after those that it needs itself."""
+    parts: dict[str, str] = {}
+    for names in _WITH.findall(text):
+        for name in names.split(", "):
+            body = _read(f"parts/{name}")
+            parts |= _parts_of(body) | {name: _WITH.sub("", body)}
+    return parts
 
 
 def _read(name: str) -> str:

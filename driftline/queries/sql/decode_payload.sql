@@ -1,4 +1,4 @@
--- with: records, texts
+-- with: texts
 SELECT
     source AS stream_name, seq_num, sub_seq_num,
     count(*) AS deliveries,

@@ -1,4 +1,4 @@
--- with: records, texts, parsed, messages
+-- with: messages
 SELECT
     messageid, seq_num, sub_seq_num,
     message ->> '$.sentAt' AS sentat,

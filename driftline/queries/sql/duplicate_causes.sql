@@ -1,4 +1,4 @@
--- with: records, texts, parsed, messages
+-- with: messages
 , batches AS (
     SELECT messageid, count(*) AS n, count(DISTINCT (seq_num, sub_seq_num, position)) AS sendings
     FROM messages

@@ -1,4 +1,4 @@
--- with: records, texts, parsed, messages
+-- with: messages
 SELECT
     seq_num, sub_seq_num, position, elements, messageid,
     message ->> '$.type' AS type,

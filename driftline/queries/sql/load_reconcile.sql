@@ -1,4 +1,4 @@
--- with: records, texts, parsed, messages
+-- with: messages
 , counts AS (
     SELECT messageid, count(*) FILTER (in_archive) AS archived, count(*) FILTER (NOT in_archive) AS loaded
     FROM (

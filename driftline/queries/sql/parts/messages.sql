@@ -1,10 +1,2 @@
-SELECT *, message ->> '$.messageId' AS messageid
-FROM (
-    SELECT
-        * EXCLUDE (payload, text, objects),
-        len(objects)::int AS elements,
-        unnest(range(len(objects)))::int AS position,
-        unnest(objects) AS message
-    FROM parsed
-)
-WHERE messageid IS NOT NULL
+-- with: unpacked
+SELECT * FROM unpacked WHERE messageid IS NOT NULL

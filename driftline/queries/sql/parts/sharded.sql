@@ -1,3 +1,4 @@
+-- with: records
 -- Each record with the smallest shard that covered its key when it arrived.
 SELECT
     r.*,

@@ -1,3 +1,4 @@
+-- with: records
 -- The text of every record and archived line. Bytes that are not UTF-8 are cut into the longest
 -- beginnings of characters, and each that is incomplete becomes U+FFFD.
 SELECT

@@ -1,4 +1,4 @@
--- with: records, sharded
+-- with: sharded
 , places AS (
     SELECT DISTINCT shard_id, length(seq_num) AS digits, seq_num, sub_seq_num
     FROM sharded

@@ -1,4 +1,4 @@
--- with: records, sharded
+-- with: sharded
 SELECT
     stream_name, shard_id,
     sum(n)::bigint AS records, sum(size)::bigint AS bytes,

@@ -1,4 +1,4 @@
--- with: records, texts, parsed
+-- with: parsed
 , counted AS (
     SELECT
         floor(epoch_us(arrived_at) / 5000000)::bigint AS batch,

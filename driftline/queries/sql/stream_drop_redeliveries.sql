@@ -1,7 +1,7 @@
--- with: records, texts, parsed, messages
+-- with: flattened
 SELECT DISTINCT
     seq_num, sub_seq_num, position, messageid,
-    message ->> '$.type' AS type,
-    message ->> '$.context.page.path' AS context_page_path
-FROM messages
+    cell['TYPE'].text AS type,
+    cell['CONTEXT_PAGE_PATH'].text AS context_page_path
+FROM flattened
 WHERE source = 'web_records'

@@ -1,4 +1,4 @@
--- with: records, texts
+-- with: texts
 SELECT
     to_timestamp(floor(epoch_us(arrived_at) / 5000000) * 5) AS batch_start,
     row_number() OVER (PARTITION BY batch_start ORDER BY length(seq_num), seq_num, sub_seq_num)::int AS place,

@@ -1,4 +1,4 @@
--- with: records, texts, parsed
+-- with: parsed
 , streamed AS (
     SELECT source AS stream_name, seq_num, sub_seq_num, text AS raw, objects
     FROM parsed

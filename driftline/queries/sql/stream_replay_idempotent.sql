@@ -1,9 +1,5 @@
--- with: records, texts, parsed, messages
-SELECT
-    replace(source, '_records', '') AS run_id,
-    messageid,
-    count(*) AS copies,
-    count(message ->> '$.userId') AS with_user
-FROM messages
+-- with: flattened
+SELECT replace(source, '_records', '') AS run_id, messageid, count(*) AS copies, count(cell['USERID']) AS with_user
+FROM flattened
 WHERE source IN ('web_records', 'app_records')
 GROUP BY ALL

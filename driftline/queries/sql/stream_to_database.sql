@@ -1,10 +1,10 @@
--- with: records, texts, parsed, messages
+-- with: flattened
 SELECT
-    message ->> '$.type' AS type,
+    cell['TYPE'].text AS type,
     count(*) AS table_rows,
     count(DISTINCT messageid) AS message_ids,
-    count(message ->> '$.context.campaign.name') AS with_campaign,
-    count(message ->> '$.properties.revenue') AS with_revenue
-FROM messages
+    count(cell['CONTEXT_CAMPAIGN_NAME']) AS with_campaign,
+    count(cell['PROPERTIES_REVENUE']) AS with_revenue
+FROM flattened
 WHERE source = 'web_records'
 GROUP BY ALL

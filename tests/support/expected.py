@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 from tests.support import plain
@@ -40,11 +42,14 @@ def stream_ingest_declared(data: Data):
 
 
 def stream_ingest_rejoin(data: Data):
-    for (batch, key), rows in group(((item.batch, item.key), row_of(item)) for item in data.messages(WEB)).items():
-        for left in rows:
-            for right in rows:
-                flattened = *texts_of(right, "context_page_path"), number_of(right.get("PROPERTIES_REVENUE"))
-                yield batch, key, *texts_of(left, "sentat", "userid"), *flattened
+    def half(item: plain.Item, flattened: bool) -> dict:
+        return {name: value for name, value in item.body.items() if (name in plain.TRACKING) == flattened}
+
+    for (batch, key), items in group(((item.batch, item.key), item) for item in data.messages(WEB)).items():
+        for left, right in itertools.product(items, items):
+            row = row_of(replace(left, body=half(left, False) | half(right, True)))
+            texts = texts_of(row, "sentat", "userid", "context_page_path")
+            yield batch, key, *texts, number_of(row.get("PROPERTIES_REVENUE"))
 
 
 def stream_upsert(data: Data):

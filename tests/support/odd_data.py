@@ -1,4 +1,4 @@
-"""A small data set of awkward rows. All of it is made up for the tests, the corrupted payloads too."""
+"""A small data set of awkward rows, hand-written and random. All of it is made up, the corrupted payloads too."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import random_data
+
 # Shortly before midnight, so that batches fall on two days.
 START = dt.datetime(2025, 3, 8, 23, 59, 30, tzinfo=dt.UTC)
 
@@ -46,7 +48,8 @@ def write_table(path: Path, schema: pa.Schema, rows: list) -> None:
     pq.write_table(pa.Table.from_pylist(named, schema), path)
 
 
-JUNK = [None, "", " \t\r\n", "[]", "42", "null", '"ok"', "[1]", '[{"messageId":"x"},null]', '[{"messageId":"y"},{', "\x0c"]
+BLANK = [None, "", " \t\r\n"]
+JUNK = [*BLANK, "[]", "42", "null", '"ok"', "[1]", '[{"messageId":"x"},null]', '[{"messageId":"y"},{', "\x0c"]
 BAD_BYTES = [b"\x1f\x8b\x08\xff\xfe", b'{"messageId":"bad-\xed\xa0\x80-\xf0\x9f\x98","type":"\xc3"}']
 
 WEB = [
@@ -59,7 +62,8 @@ WEB = [
     {"message_id": "old-style", "context": {"page": {"path": "/old"}}},
     {"messageid": "wrong-case"},
     [{"messageId": "b", "event": "first"}, {}, {"messageId": "b", "event": "second", "userId": "u"}],
-    '\n {"messageId" : "\\u00e9", "context":{"page":{"title":" a, \\"b\\" ","path":"/é"}},\r\n"properties":{"revenue":1e2}} ',
+    '\n {"messageId" : "\\u00e9", "context":{"page":{"title":" a, \\"b\\" ","path":"/é"}},\r\n'
+    + '"properties":{"revenue":1e2}} ',
     *JUNK,
     *BAD_BYTES,
     {"messageId": "q1", "properties": {"quantity": "3.0", "revenue": 100}, "context": {"screen": {"width": 1e3}}},
@@ -91,7 +95,8 @@ APP = [
     {"messageId": "m8", "context": {"trace": {"id": 10**38}}, "properties": {"duration": 5.0, "tags": ["a", None]}},
     {"messageId": "m9", "context": {"trace": {"id": "5"}}, "properties": {"cards": [{"n": 1}, {"n": 2.5, "s": "x"}]}},
     '{"messageId":"m10","context":{"trace":{"id":12345678901234567890123.0}},"long":12345678901234567890123.00}',
-    '{"messageId":"m11","context":{"trace":{"id":5.0}},"text":"\\"12345678901234567890123.0","properties":{"duration":"9"}}',
+    '{"messageId":"m11","context":{"trace":{"id":5.0}},"text":"\\"12345678901234567890123.0",'
+    + '"properties":{"duration":"9"}}',
     {"messageId": "m12", "properties": {"state": nested(9, "leaf"), "big": -(2**63)}},
 ]
 
@@ -100,7 +105,10 @@ PARTNER = [
     {"messageId": "p2", "UserID": "c", "context": {"geo": {"city": "A"}, "geo.city": "B", "geo_city": "C"}},
     {"messageId": "p3", "context": {"source": "x", "geo": "flat"}, "context_source": "y", "_metadata": {"a": 1}},
     {"messageId": "p4", "properties": {"a/b": 1, "a~b": 2, "a~1b": 3, "it`s": 4, "q\"'": 5, "": 6, "${env:HOME}": 7}},
-    {"messageId": "p5", "properties": {"straße": 1, "STRASSE": 2, "цена": 3, "値段": 4, "a b": 5, "back\\slash": 6}},
+    {
+        "messageId": "p5",
+        "properties": {"straße": 1, "STRASSE": 2, "цена": 3, "値段": 4, "a b": 5, "back\\slash": 6},
+    },
     {"messageId": "p6", "properties": {"_metadata": {"origin": "kept"}, "q\"'": {"deeper": True}}, "": "nameless"},
     {"userId": "no key", "properties": {"list": [{"never": "entered"}]}},
     *JUNK,
@@ -127,6 +135,7 @@ def _archive() -> list[tuple]:
         [{"messageId": "r2", "context": {"region": {"code": "N"}}}, {"messageId": "r1", "context": {"region": ""}}],
         [*WEB, {"messageId": "r3", "context": {"region": {"code": "S"}, "locale": {"a": [1]}, "screen": "wide"}}],
         [json.dumps(json.dumps(wrapped)), json.dumps(json.dumps(json.dumps(wrapped))), '"[]"', '" "', wrapped],
+        random_data.contents(seed=4, count=30),
     ]
     return [
         (day, number, dt.date(2025, 3, 1 + day), line(content))
@@ -139,18 +148,23 @@ def _staged() -> tuple[pa.Schema, list[dict]]:
     device = pa.struct({"model": TEXT, "os": pa.struct({"name": TEXT, "version": TEXT})})
     page = pa.struct({"path": TEXT, "title": TEXT})
     products = pa.list_(pa.struct({"count": LONG, "sku": TEXT}))
+    properties = pa.struct({"gift": pa.bool_(), "products": products, "quantity": LONG, "revenue": pa.float64()})
     schema = pa.schema(
         {
             **{"messageid": TEXT, "type": TEXT, "event": TEXT, "accountid": LONG, "sentat": TIME},
             "context": pa.struct({"device": device, "locale": TEXT, "page": page, "tags": pa.list_(TEXT)}),
-            "properties": pa.struct({"gift": pa.bool_(), "products": products, "quantity": LONG, "revenue": pa.float64()}),
+            "properties": properties,
             "traits": pa.struct({"address": pa.struct({"city": TEXT, "country": TEXT}), "plan": TEXT}),
             "_metadata": pa.struct({"relay": TEXT, "retries": LONG}),
         }
     )
     full = {
         **{"messageid": "s1", "type": "track", "event": " Paid ", "accountid": -(2**63), "sentat": at(0.12)},
-        "context": {"device": {"model": "P", "os": {"name": "N"}}, "page": {"path": "/", "title": ""}, "tags": ["a", None]},
+        "context": {
+            "device": {"model": "P", "os": {"name": "N"}},
+            "page": {"path": "/", "title": ""},
+            "tags": ["a", None],
+        },
         "properties": {"gift": True, "products": [{"count": 2, "sku": "k"}], "quantity": 0, "revenue": 0.1 + 0.2},
         "traits": {"address": {"city": "Å"}, "plan": "null"},
         "_metadata": {"relay": "r", "retries": 1},
@@ -244,16 +258,17 @@ def write(folder: Path) -> Path:
     ]
     settings = dict.fromkeys(("app_name", "stream_name", "batch_interval", "cols", "table_name"), TEXT)
     shard = dict.fromkeys(("shard_id", "stream_name", "hash_from", "hash_to"), TEXT)
+    catalog = {"table_name": TEXT, "ordinal": pa.int32(), "column_name": TEXT, "data_type": TEXT}
     tables = {
-        "web_records": (RECORD_SCHEMA, _records(WEB)),
-        "app_records": (RECORD_SCHEMA, _records(APP)),
-        "partner_records": (RECORD_SCHEMA, _records(PARTNER)),
+        "web_records": (RECORD_SCHEMA, _records([*WEB, *random_data.contents(seed=1, count=40)])),
+        "app_records": (RECORD_SCHEMA, _records([*APP, *random_data.contents(seed=2, count=20)])),
+        "partner_records": (RECORD_SCHEMA, _records([*PARTNER, *random_data.contents(seed=3, count=20)])),
         "archive_lines": ({"file_id": LONG, "line_no": LONG, "archive_date": pa.date32(), "line": TEXT}, _archive()),
         "staged_messages": _staged(),
         "loaded_messages": _loaded(),
         "export_lines": ({"file_id": LONG, "line_no": LONG, "line": TEXT}, _export()),
         "job_settings": (settings, _settings()),
-        "target_columns": ({"table_name": TEXT, "ordinal": pa.int32(), "column_name": TEXT, "data_type": TEXT}, columns),
+        "target_columns": (catalog, columns),
         "shard_ranges": (shard | {"opened_at": TIME, "closed_at": TIME}, ranges),
         "shard_positions": ({"app_name": TEXT, "shard_id": TEXT, "seq_num": TEXT, "sub_seq_num": LONG}, positions),
     }

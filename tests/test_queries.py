@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,19 +23,38 @@ from tests.support.expected import PARTNER, STREAMS, WEB
 from tests.support.plain import Data, group
 
 QUERIES = all_queries()
+EXACT = [name for name in QUERIES if hasattr(expected, name) or name in stated_queries()]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(expected, name) or name in stated_queries()])
-def test_query_returns_exactly_the_expected_rows(spark, data_dir, name):
-    result = QUERIES[name](spark, str(data_dir)).toArrow()
-    if hasattr(expected, name):
-        assert_same_rows(result, getattr(expected, name)(Data(data_dir)))
-    if name in stated_queries():
-        stated = run_sql(statement(name), data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The results of the selected queries. Several run at once, as one alone leaves most cores idle on small data."""
+    selected = {test.callspec.params.get("query") for test in request.session.items if hasattr(test, "callspec")}
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in EXACT if name in selected}
+
+
+@pytest.mark.parametrize("query", EXACT)
+def test_query_returns_exactly_the_expected_rows(results, data_dir, query):
+    result = results[query].result()
+    if hasattr(expected, query):
+        assert_same_rows(result, getattr(expected, query)(Data(data_dir)))
+    if query in stated_queries():
+        stated = run_sql(statement(query), data_dir)
         assert result.column_names == stated.column_names
         assert_same_rows(result, rows_of(stated))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["shard_assign", "resume_from_positions", "table_compaction"])
+def test_query_returns_the_same_rows_when_nothing_can_be_broadcast(spark, odd_dir, name):
+    assert_same_rows(QUERIES[name](spark, str(odd_dir)), getattr(expected, name)(Data(odd_dir)))
+
+
 def test_strings_of_the_flattened_batch_read_back_as_its_values(spark, data_dir):
     typed = flattening.flatten_two(spark, data_dir)
     texts = flattening.cast_all_string(spark, data_dir)
