@@ -4,7 +4,8 @@ from __future__ import annotations
 
 Path = tuple[str, ...]
 
-BOOKKEEPING_PREFIX = "_load_"
+# It starts with a letter, as a Hive metastore cannot filter on partition columns that do not.
+BOOKKEEPING_PREFIX = "driftline_"
 
 
 def to_pointer(path: Path) -> str:
@@ -24,8 +25,8 @@ def flat_name(path: Path) -> str:
 def column_name(path: Path) -> str:
     """The table column of a path: its flat name in upper case.
 
-    A name that could pass for a bookkeeping column gets one more leading underscore, so that
-    no sender can overwrite what the loader records.
+    A name that could pass for a bookkeeping column gets a leading underscore, so that no
+    sender can overwrite what the loader records.
     """
     name = flat_name(path).upper()
     return "_" + name if is_bookkeeping(name) else name

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from driftline.plans.columns import Feed, choose_feeds, shared_columns, suffixed_columns
 from driftline.plans.layout import Layout
-from driftline.plans.names import column_name, fold, from_pointer, is_bookkeeping, to_pointer
+from driftline.plans.names import bookkeeping, column_name, fold, from_pointer, is_bookkeeping, to_pointer
 from driftline.plans.types import Seen, widen
 
 PATHS = st.lists(st.text("aAß_./~012", max_size=4), min_size=1, max_size=3).map(tuple)
@@ -31,7 +31,7 @@ def test_column_names_join_the_path_in_upper_case():
 
 
 def test_senders_cannot_name_a_bookkeeping_column():
-    assert not is_bookkeeping(column_name(("_load_batch",)))
+    assert not is_bookkeeping(column_name((bookkeeping("batch"),)))
 
 
 def test_a_mixed_path_feeds_a_column_per_shape():
