@@ -39,7 +39,7 @@ class Loader:
             becomes ``"null"``, or sends its message to the ``"quarantine"``.
         quarantine: Also receives malformed records and objects without a key, which are otherwise skipped.
         column_map: Gives paths with colliding names a column each, instead of letting them share one.
-        lineage: Columns of the input to keep as bookkeeping columns, such as ``seq_num`` or ``position``.
+        lineage: Columns such as ``seq_num`` or ``position`` to keep as bookkeeping, where the input has them.
         labels: Constants to store in bookkeeping columns with every row.
     """
 
@@ -111,7 +111,7 @@ class Loader:
         return rows
 
     def _with_bookkeeping(self, messages: DataFrame) -> DataFrame:
-        extras = {bookkeeping(name): F.col(name) for name in self.lineage}
+        extras = {bookkeeping(name): F.col(name) for name in self.lineage if name in messages.columns}
         extras |= {bookkeeping(name): F.lit(value) for name, value in self.labels.items()}
         if self.on_misfit == "quarantine":
             extras[ORIGIN] = F.struct(*(quoted(name) for name in messages.columns if name != "message"))

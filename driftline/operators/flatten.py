@@ -12,7 +12,7 @@ from driftline.functions.variants import value_at
 from driftline.operators.discovery import discover_feeds
 from driftline.plans.columns import ColumnPlan, Feed, lies_below, plan_columns
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, bookkeeping, is_bookkeeping, sql_name
+from driftline.plans.names import Path, bookkeeping, column_name, is_bookkeeping, sql_name
 
 Tree = dict[str, "Tree"]
 
@@ -32,8 +32,8 @@ def project_columns(messages: DataFrame, plan: ColumnPlan, key: str | None) -> D
     variants, with SQL null for JSON null.
     """
     carry = [name for name in messages.columns if is_bookkeeping(name)]
-    plan = {name: [feed for feed in feeds if feeds[0].path != (key,)] for name, feeds in plan.items()}
-    paths = {feed.path for feeds in plan.values() for feed in feeds}
+    key_column = None if key is None else column_name((key,))
+    paths = {feed.path for name, feeds in plan.items() if name != key_column for feed in feeds}
 
     # One cast to a struct visits each member once, which is far cheaper than a lookup per column.
     # A second cast renames its fields by position, as names may differ only in case.
@@ -48,7 +48,7 @@ def project_columns(messages: DataFrame, plan: ColumnPlan, key: str | None) -> D
         *(value_at(F.col("message"), path).alias(source[path]) for path in looked_up),
     )
 
-    columns = [_first_value(feeds, source) if feeds else "message_key" for feeds in plan.values()]
+    columns = ["message_key" if name == key_column else _first_value(feeds, source) for name, feeds in plan.items()]
     return cut.selectExpr(*(f"{sql} AS {sql_name(name)}" for name, sql in zip(plan, columns)), *map(sql_name, carry))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import DriftlineError, SettingsError
-from driftline.functions.times import utc_date
 from driftline.functions.variants import as_number
 from driftline.operators.stored import (
     data_fields,
@@ -38,6 +37,7 @@ from driftline.threads import in_parallel
 DATABASE_SETTINGS = "spark.driftline.database."
 
 _MAX_CATALOG_COLUMNS = 1_000_000
+_SPLITS_PER_PARTITION = 8
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +147,9 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the web stream into a copy of the loaded table, and mark each row as kept, updated or inserted."""
     data, work = DataSet(spark, data_dir), Workspace(spark)
     loaded = data.loaded_with_variants()
-    # One partition per day of loading, so that an update rewrites a day and not the whole table.
-    day = F.zeroifnull(F.unix_date(utc_date("loaded_at"))).cast("bigint")
-    table = work.table("events").create_from(loaded.withColumns({RUN: F.lit("import"), BATCH: day}), [RUN, BATCH])
+    # An update rewrites a partition, so these are cut by size. A busy day would make too large a one.
+    imported = {RUN: F.lit("import"), BATCH: F.floor(F.spark_partition_id() / _SPLITS_PER_PARTITION)}
+    table = work.table("events").create_from(loaded.withColumns(imported), [RUN, BATCH])
 
     replay = work.replay_as_stored(WEB, data.table(WEB), slices=3)
     settings = work.ingest_settings(table.name, replay.source, mode="upsert", on_misfit="null")

@@ -64,4 +64,4 @@ def stream_keep_up_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     job.steps.append(monitor)
     with job.unpaced() as query:
         replay.feed(query)
-    return monitor.read()
+    return monitor.read().drop("finished_at")

@@ -71,6 +71,5 @@ class Workspace:
     def ingest_settings(self, table: str, *sources: StreamSource, **changes) -> IngestSettings:
         """Settings that load recorded tracking messages, from the first one on, into a table."""
         usual = {"app_name": "ingest", "start_at": "earliest", "layout": TRACKING}
-        return IngestSettings(
-            table=table, sources=sources, table_dir=self.table_dir, progress_dir=self.progress_dir, **usual | changes
-        )
+        folders = {"table_dir": self.table_dir, "progress_dir": self.progress_dir}
+        return IngestSettings(table=table, sources=sources, **usual | folders | changes)

@@ -19,6 +19,7 @@ from driftline.sinks.database import Database
 from driftline.sources.streams import StreamSource
 
 MODES = ("append", "upsert", "rejoin", "strict")
+LINEAGE_FIELDS = ("stream_name", "seq_num", "sub_seq_num", "partition_key", "arrived_at", "position")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -97,14 +98,18 @@ class IngestSettings(StreamSettings):
             raise SettingsError("no_table", "An application needs a target table")
         if self.mode == "upsert" and self.database:
             raise SettingsError("bad_mode", "Upserts need a catalog table")
+        if self.mode == "upsert" and self.on_misfit == "quarantine":
+            raise SettingsError("bad_mode", "An upsert cannot quarantine misfits, as their keys would lose their rows")
+        for name in self.lineage:
+            require_choice("lineage", name, LINEAGE_FIELDS)
 
     @classmethod
     def from_mapping(cls, entries: Mapping[str, Any]) -> IngestSettings:
         """Build settings from plain data.
 
         The rules of the layout stand at the top level, with ``flatten`` as a list or as
-        comma-separated text. ``$NAME`` in database properties is read from the environment, which
-        keeps passwords out of the file.
+        comma-separated text. ``$NAME`` in options and properties is read from the environment,
+        which keeps passwords out of the file.
         """
         values = dict(entries)
         rules = {rule.name: values.pop(rule.name) for rule in fields(Layout) if rule.name in values}
@@ -113,9 +118,9 @@ class IngestSettings(StreamSettings):
         if "interval_seconds" in values:
             values["interval_seconds"] = parse_interval(str(values["interval_seconds"]))
         try:
-            values["sources"] = [StreamSource(**source) for source in values.get("sources", ())]
+            values["sources"] = [StreamSource(**_expanded(source, "options")) for source in values.get("sources", ())]
             if "database" in values:
-                values["database"] = _database(**values["database"])
+                values["database"] = Database(**_expanded(values["database"], "properties", "bulk_options"))
             return cls(layout=Layout(**rules), **values)
         except TypeError as error:
             raise SettingsError("bad_settings", f"A setting is missing or unknown: {error}") from error
@@ -149,6 +154,10 @@ def _names(names: str | Sequence[str], as_typed: bool) -> tuple[str, ...]:
     return tuple(names.split(",")) if as_typed else split_names(names)
 
 
-def _database(properties: Mapping[str, Any] | None = None, **values: Any) -> Database:
-    expanded = {name: os.path.expandvars(str(value)) for name, value in (properties or {}).items()}
-    return Database(properties=expanded, **values)
+def _expanded(section: Mapping[str, Any], *groups: str) -> dict[str, Any]:
+    """A section of the settings with environment variables filled into some of its groups of options."""
+    return dict(section) | {
+        group: {name: os.path.expandvars(str(value)) for name, value in section[group].items()}
+        for group in groups
+        if group in section
+    }

@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,9 @@ class Database:
         text_type: The SQL type of plain text columns.
         text_columns: Where both types are the same, the columns that hold plain text, not JSON.
         connections: The most connections that one read or write may open.
+        bulk_format: The database's own Spark connector, which then appends the rows in place of
+            JDBC inserts. It gets the table as ``dbtable``, and JSON columns as text.
+        bulk_options: That connector's options. They must make it match columns by name.
     """
 
     url: str = field(repr=False)
@@ -55,6 +58,8 @@ class Database:
     text_type: str = "CLOB"
     text_columns: Sequence[str] = ("MESSAGEID", "TYPE")
     connections: int = 8
+    bulk_format: str | None = None
+    bulk_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 class DatabaseTable:
@@ -127,7 +132,6 @@ class DatabaseTable:
         texts = rows.selectExpr(*(_select(column, "to_json") for column in rows.schema))
         slot = F.pmod(F.monotonically_increasing_id(), F.lit(_SLOTS)).cast("int")
         marked = texts.withColumns({RUN: F.lit(batch.run), BATCH: F.lit(batch.number).cast("bigint"), _SLOT: slot})
-        writer = marked.write.format("jdbc").options(**self._options(), numPartitions=self.database.connections)
 
         of_batch, expected, attempts = self._rows_of(batch), rows.count(), 0
         while (stored := self._count(of_batch)) != expected:
@@ -135,8 +139,7 @@ class DatabaseTable:
                 raise TableStateError(f"{self.name} holds {stored} rows of {batch}, not {expected}")
             if stored:
                 self._execute(f"DELETE FROM {of_batch}")
-            with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-                writer.mode("append").save()
+            self._insert(marked)
             attempts += 1
 
     def read(self) -> DataFrame:
@@ -144,6 +147,15 @@ class DatabaseTable:
         rows = self._reader().options(**slices, numPartitions=self.database.connections).load()
         return rows.selectExpr(*(_select(column, "try_parse_json") for column in self.schema()))
 
+    def _insert(self, rows: DataFrame) -> None:
+        database = self.database
+        if database.bulk_format:
+            writer = rows.write.format(database.bulk_format).options(**database.bulk_options, dbtable=self.name)
+        else:
+            writer = rows.write.format("jdbc").options(**self._options(), numPartitions=database.connections)
+        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            writer.mode("append").save()
+
     def _is_json(self, name: str, sql_type: str) -> bool:
         is_text = is_bookkeeping(name) or fold(name) in map(fold, self.database.text_columns)
         return not is_text and sql_type.upper() == self.database.json_type.partition("(")[0].strip().upper()
@@ -160,7 +172,7 @@ class DatabaseTable:
     def _options(self) -> dict[str, str]:
         return {**self.database.properties, "url": self.database.url, "dbtable": self.name}
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options())
 
     def _count(self, rows: str) -> int:

@@ -27,7 +27,8 @@ class Replay:
         self._waiting, self._live = folder / "waiting", folder / "live"
         self._unreleased = list(range(slices))
         self.source = StreamSource(name, self._live.uri)
-        self.recording = StreamSource(name, folder.uri)
+        # The age of a recording's files says nothing about when its records arrived.
+        self.recording = StreamSource(name, folder.uri, options={"modifiedAfter": "1970-01-01T00:00:00"})
 
         along = F.unix_micros("arrived_at") if along is None else along
         low, high = (bound or 0 for bound in records.agg(F.min(along), F.max(along)).first())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import functools
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -64,9 +65,10 @@ class StreamSource:
                 path = f"{folder}{separator}{{{name}}}"
         return self._as_records(reader.load(path))
 
-    def snapshot(self, spark: SparkSession) -> DataFrame:
-        """All records that the stream holds right now. The format must support batch reads."""
-        return self._as_records(self._configure(spark.read).load(self.path))
+    def arrived_after(self, spark: SparkSession, time: datetime.datetime) -> DataFrame:
+        """The later records that a stream of files holds right now. Files from before that time are not opened."""
+        reader = self._configure(spark.read.option("modifiedAfter", time.isoformat(timespec="seconds")))
+        return self._as_records(reader.load(self.path)).where(F.col("arrived_at") > time)
 
     def _configure(self, reader):
         reader.format(self.format)

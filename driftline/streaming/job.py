@@ -55,6 +55,7 @@ class StreamJob:
         root = SharedPath(spark, settings.progress_dir) if settings.progress_dir else shared_root(spark) / "progress"
         # Percent signs are avoided, as parts of Spark decode them in checkpoint paths.
         self._progress = root / f"app-{quote(settings.app_name, safe='').replace('%', '+')}"
+        # It lies in the checkpoint, so that batch numbers and their run can only be lost together.
         self._run_marker = self._progress / "run-id"
 
     @property
@@ -104,7 +105,7 @@ class StreamJob:
     def _query(self, process: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
         records = union_all(source.read(self.spark) for source in self.settings.sources)
         writer = records.writeStream.foreachBatch(process).trigger(**trigger)
-        return writer.option("checkpointLocation", (self._progress / "checkpoint").uri).start()
+        return writer.option("checkpointLocation", self._progress.uri).start()
 
     def _process(self, records: DataFrame, batch: Batch) -> None:
         started = time.monotonic()

@@ -59,7 +59,8 @@ class RedeliveryFilter:
     journal: ArrivalJournal
 
     def first_deliveries(self, records: DataFrame, batch: Batch) -> DataFrame:
-        distinct = records.dropDuplicates(list(RECORD_ID))
+        complaint = F.raise_error("Redeliveries cannot be told from new records without a seq_num")
+        distinct = records.withColumn("seq_num", F.coalesce("seq_num", complaint)).dropDuplicates(list(RECORD_ID))
         seen = self.journal.earlier(records, "arrived_at", batch)
         return distinct if seen is None else distinct.join(seen, list(RECORD_ID), "left_anti")
 

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+import datetime
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from driftline.plans.sizing import local_frame
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import BATCH, RUN
 from driftline.sources.streams import StreamSource, union_all
 from driftline.streaming.job import MicroBatch
 
 _SCHEMA = """
-    records bigint, newest_arrival timestamp, duration_seconds double, interval_seconds bigint,
-    too_slow boolean, backlog_records bigint, backlog_seconds double
+    records bigint, newest_arrival timestamp, finished_at timestamp, duration_seconds double,
+    interval_seconds bigint, too_slow boolean, backlog_records bigint, backlog_seconds double
 """
+_EPOCH = datetime.datetime.fromtimestamp(0, datetime.UTC)
 
 
 @dataclass(frozen=True)
 class KeepUpMonitor:
     """The last step of a job: records each batch's size, duration and backlog in a table, created if need be.
 
-    A batch is ``too_slow`` if it took longer than the interval. The backlog is what the
-    ``sources`` hold beyond the batch's newest record; only arrival times are read for it.
+    A batch is ``too_slow`` if it took longer than the interval. The backlog is what the ``sources``
+    hold beyond the batch's newest record. It is counted only if all of them are files, as a broker
+    would have to be read from its start; ``finished_at`` less ``newest_arrival`` is the lag of any.
     """
 
     table: CatalogTable
@@ -36,23 +41,25 @@ class KeepUpMonitor:
         self.table.create(_SCHEMA)
 
     def __call__(self, batch: MicroBatch) -> None:
-        duration = time.monotonic() - batch.started
-        records, newest_micros = batch.records.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
-        newest = F.timestamp_micros(F.lit(newest_micros).cast("bigint"))
-        waiting = union_all(source.snapshot(self.table.spark) for source in self.sources)
-        behind = (F.unix_micros(F.max("arrived_at")) - F.unix_micros(newest)) / 1e6
-        reading = waiting.where(F.col("arrived_at") > newest).agg(
-            F.lit(records).cast("bigint").alias("records"),
-            newest.alias("newest_arrival"),
-            F.lit(duration).alias("duration_seconds"),
-            F.lit(self.interval_seconds).cast("bigint").alias("interval_seconds"),
-            F.lit(duration > self.interval_seconds).alias("too_slow"),
-            F.count("*").alias("backlog_records"),
-            F.coalesce(behind, F.lit(0.0)).alias("backlog_seconds"),
-        )
-        self.table.append(reading, batch.id)
+        duration, finished = time.monotonic() - batch.started, datetime.datetime.now(datetime.UTC)
+        records, newest = _count_and_newest(batch.records)
+        too_slow = duration > self.interval_seconds
+        reading = records, newest, finished, duration, self.interval_seconds, too_slow, *self._backlog(newest)
+        self.table.append(local_frame(self.table.spark, [reading], T.DataType.fromDDL(_SCHEMA)), batch.id)
 
     def read(self) -> DataFrame:
         """One row per batch, starting with its ``batch_id``."""
         readings = self.table.read()
         return readings.select(F.col(BATCH).alias("batch_id"), *readings.drop(RUN, BATCH).columns)
+
+    def _backlog(self, newest: datetime.datetime | None) -> tuple[int | None, float | None]:
+        if newest is None or not all(source.path for source in self.sources):
+            return None, None
+        waiting = union_all(source.arrived_after(self.table.spark, newest) for source in self.sources)
+        records, last = _count_and_newest(waiting)
+        return records, ((last or newest) - newest).total_seconds()
+
+
+def _count_and_newest(records: DataFrame) -> tuple[int, datetime.datetime | None]:
+    count, micros = records.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
+    return count, None if micros is None else _EPOCH + datetime.timedelta(microseconds=micros)

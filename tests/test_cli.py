@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from driftline.cli import main
+from driftline.plans.names import bookkeeping
 from driftline.queries import all_queries
-from tests.support.build import Inbox, cells, message
+from tests.support.build import Inbox, cells, keys, message
 
 
 def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, work, tmp_path, capsys):
@@ -16,6 +19,7 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
         app_name = "web"
         start_at = "earliest"
         flatten = "context"
+        lineage = ["arrived_at"]
         table = "{table.name}"
         quarantine_table = "{work.table("quarantine").name}"
         table_dir = "{work.table_dir}"
@@ -59,6 +63,7 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
         {"MESSAGEID": "d"},
         {"MESSAGEID": "e", "MESSAGE_ID": "e"},
     ]
+    assert keys(table.read().where(F.isnull(bookkeeping("arrived_at")))) == ["a", "e"]
     assert "Merged 2 batches" in capsys.readouterr().out
 
 

@@ -44,6 +44,8 @@ def test_strict_mode_takes_the_flatten_list_as_typed():
         ({"table": ""}, "no_table"),
         ({"mode": "merge"}, "bad_mode"),
         ({"mode": "upsert", "database": {"url": "jdbc:example:db"}}, "bad_mode"),
+        ({"mode": "upsert", "on_misfit": "quarantine", "quarantine_table": "rejects"}, "bad_mode"),
+        ({"lineage": ["seq_no"]}, "bad_lineage"),
         ({"start_at": "yesterday"}, "bad_start_at"),
         ({"on_collision": "rename"}, "bad_on_collision"),
         ({"new_columns": "text"}, "bad_new_columns"),
@@ -59,9 +61,12 @@ def test_unusable_settings_are_refused_with_a_code(change, code):
 
 def test_passwords_come_from_the_environment_and_are_never_shown(monkeypatch):
     monkeypatch.setenv("WAREHOUSE_PASSWORD", "made-up")
-    database = {"url": "jdbc:example:db", "properties": {"password": "$WAREHOUSE_PASSWORD"}}
-    settings = IngestSettings.from_mapping(LEAST | {"database": database})
+    secret = {"password": "$WAREHOUSE_PASSWORD"}
+    database = {"url": "jdbc:example:db", "properties": secret, "bulk_options": secret}
+    sources = [{"name": "web", "format": "example", "options": secret}]
+    settings = IngestSettings.from_mapping(LEAST | {"database": database, "sources": sources})
     assert settings.database.properties == {"password": "made-up"}
+    assert settings.database.bulk_options == settings.sources[0].options == {"password": "made-up"}
     assert "made-up" not in repr(settings)
 
 

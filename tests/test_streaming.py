@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import logging
+import os
+import shutil
 from contextlib import suppress
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from driftline import CatalogTable, IngestJob, Layout, StreamSource
 from driftline.errors import DottedNameError, MissingKeyError, NameCollisionError, TableStateError
 from driftline.streaming.fleet import drain_all
 from driftline.streaming.ledger import Ledger
 from driftline.streaming.registry import SchemaRegistry
+from tests.support import odd_data
 from tests.support.build import Inbox, cells, keys, message
 from tests.support.compare import assert_same_rows
 
@@ -177,6 +181,8 @@ def test_any_streaming_format_can_be_mapped_to_records(job, tmp_path):
     lines = job(StreamSource("lines", str(tmp_path / "lines"), format="text", fields=fields))
     lines.drain()
     assert keys(lines.table.read()) == ["é"]
+    with pytest.raises(PySparkException, match="without a seq_num"):
+        job(*lines.settings.sources, app_name="once", drop_redeliveries=True).drain()
 
 
 def test_the_preview_logs_ten_records_per_batch(job, inbox, caplog):
@@ -195,6 +201,24 @@ def test_saved_progress_without_its_table_is_refused(spark, job, inbox):
         job()
 
 
+def test_batches_are_not_taken_for_replays_once_the_checkpoint_is_gone(job, inbox, tmp_path):
+    inbox.send(message("a"))
+    job(progress_dir=str(tmp_path)).drain()
+    (offsets,) = tmp_path.rglob("offsets")
+    shutil.rmtree(offsets.parent)
+    inbox.send(message("b"))
+    job(progress_dir=str(tmp_path)).drain()
+    assert keys(job().table.read()) == ["a", "a", "b"]
+
+
+def test_counting_the_backlog_opens_no_file_from_before_the_batch(spark, inbox):
+    _, *later = inbox.send(*map(message, "abc"))
+    # Made up for the test: a file that would fail any reader.
+    (inbox.folder / "old.parquet").write_text("not Parquet")
+    os.utime(inbox.folder / "old.parquet", (0, odd_data.at(-1).timestamp()))
+    assert_same_rows(inbox.source.arrived_after(spark, odd_data.at(0)).drop("stream_name"), later)
+
+
 def test_a_failing_application_stops_no_other(spark, job, inbox):
     inbox.send(message("a"))
     failing, healthy = job(app_name="failing"), job(app_name="healthy")
