@@ -87,7 +87,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _leftovers(options: argparse.Namespace) -> None:
     """List the files that the application's tables no longer use, so that they can be expired."""
-    tables = [table for table in IngestJob(*_application(options)).catalog_tables if table.exists()]
+    tables = IngestJob(*_application(options)).catalog_tables()
     if not tables:
         raise SettingsError("no_table", "The application has no catalog table")
     age = datetime.timedelta(hours=options.older_than_hours)

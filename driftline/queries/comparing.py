@@ -23,12 +23,21 @@ from driftline.sources.files import parse_csv_lines, read_csv_export, read_json_
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export read from CSV files with headers, every column a string."""
+    """The export read from CSV files with headers, every column a string.
+
+    Nothing is trimmed or converted, so comparisons see exactly what was exported. Empty and missing
+    fields are null.
+    """
     return read_csv_export(spark, Workspace(spark).export(DataSet(spark, data_dir)).uri, EXPORT_COLUMNS)
 
 
 def replay_golden_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regression check: replay the archive through the stream's transform and look for each row in the export."""
+    """The regression check: replay the archive through the stream's transform and look for each row in the export.
+
+    The single row has the size of both sides and the number of distinct replayed rows that are
+    ``unmatched``. Rows that only the export has do not fail the check; :func:`frame_diff` compares
+    both ways.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     messages = read_messages(spread(read_json_lines(spark, work.archive(data).uri)))
     actual = flatten_messages(messages, Layout.parse("context"))
@@ -37,22 +46,37 @@ def replay_golden_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def except_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows of the loaded table that the export lacks."""
+    """The distinct rows of the loaded table that the export lacks.
+
+    Only the exported columns are compared, as text, and nulls equal nulls.
+    """
     return missing_rows(*_table_and_export(spark, data_dir))
 
 
 def frame_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the loaded table (left) and the export (right) do not hold equally often."""
+    """The rows that the loaded table (left) and the export (right) do not hold equally often.
+
+    Unlike a set difference, this shows lost and doubled rows alike. ``side`` is the one with more
+    copies.
+    """
     return differing_rows(*_table_and_export(spark, data_dir))
 
 
 def keyed_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells in which a message differs between the loaded table (left) and the export (right)."""
+    """The cells in which a message differs between the loaded table (left) and the export (right).
+
+    A key with several different rows on one side is left out, as there is no telling which to
+    compare.
+    """
     return differing_cells(*_table_and_export(spark, data_dir), key="messageid")
 
 
 def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the loaded table holds more or less often than the archive."""
+    """The keys that the loaded table holds more or less often than the archive.
+
+    The ``status`` is ``missing`` for a key that was never loaded, ``unsourced`` for one that was
+    never archived, and otherwise ``short`` or ``inflated``.
+    """
     data = DataSet(spark, data_dir)
     archived = read_messages(spread(data.archive())).selectExpr("message_key AS messageid")
     return reconcile_keys(archived, data.table("loaded_messages").select("messageid"))

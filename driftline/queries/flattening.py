@@ -15,33 +15,54 @@ from driftline.sinks.table import string_columns
 
 
 def flatten_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten ``context`` and leave the other attributes nested."""
+    """Flatten ``context`` and leave the other attributes nested.
+
+    Each row with a key gives one row, in which ``context.page.path`` is ``context_page_path``.
+    """
     return flatten_nested(_staged(spark, data_dir), Layout.parse("context", key=STAGED.key))
 
 
 def flatten_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten ``context`` and ``properties``. Arrays of structs stay whole."""
+    """Flatten ``context`` and ``properties``. Arrays of structs stay whole.
+
+    This is the usual layout of tracking messages. Types and values are unchanged, and rows never
+    multiply.
+    """
     return flatten_nested(_staged(spark, data_dir), STAGED)
 
 
 def flatten_loose_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten by a sloppily typed list, of which only ``traits`` names a nested attribute."""
+    """Flatten by a sloppily typed list, of which only ``traits`` names a nested attribute.
+
+    Spaces, repeats and unknown names do no harm, and a listed scalar stays as it is. Case matters,
+    so ``context`` stays nested.
+    """
     flat = flatten_nested(_staged(spark, data_dir), Layout.parse(" traits, type,zzz,Context,traits ,", key=STAGED.key))
     return flat.selectExpr("messageid", "type", "* EXCEPT (messageid, type)")
 
 
 def flatten_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten with a rejoin on the key, so that k rows with one key give k² rows."""
+    """Flatten with a rejoin on the key, so that k rows with one key give k² rows.
+
+    Each row's unflattened columns meet the flattened ones of every row with its key. This
+    reproduces tables that were loaded that way; new ones should use :func:`flatten_two`.
+    """
     return flatten_nested(_staged(spark, data_dir), STAGED, rejoin=True)
 
 
 def cast_all_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flattened batch with every column as text, ready to be compared with a text file."""
+    """The flattened batch with every column as text, ready to be compared with a text file.
+
+    Times are in UTC and nested values are JSON, so the text does not depend on the session.
+    """
     return as_strings(flatten_two(spark, data_dir))
 
 
 def variant_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a number, a time and two structs in variant columns, and read typed values back out of them."""
+    """Store a number, a time and two structs in variant columns, and read typed values back out of them.
+
+    Every value equals the one in the staged row, which shows that variant columns lose nothing.
+    """
     table = Workspace(spark).table("events").create(string_columns("MESSAGEID"))
     evolve_append(_staged(spark, data_dir).select("messageid", "accountid", "sentat", "context", "properties"), table)
     return table.read().select(

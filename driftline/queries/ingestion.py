@@ -43,7 +43,9 @@ _SPLITS_PER_PARTITION = 8
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the web stream into a table that starts with two columns, and show some of each row.
 
-    ``filled`` is how many of all the table's columns a row fills.
+    This is the job as it runs in service. The result is read back from the table, one row per
+    message: a few columns as text, the revenue as a number, and in ``filled`` how many of all the
+    table's columns the row fills.
     """
     work = Workspace(spark)
     table = work.target()
@@ -58,7 +60,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web and app streams, whose messages have little in common, into one table with one job."""
+    """Load the web and app streams, whose messages have little in common, into one table with one job.
+
+    One checkpoint covers both sources. The result has a row per message of either stream, with the
+    ``stream_name`` it came from; columns that only the other stream feeds are null.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     table = work.target()
     settings = work.ingest_settings(table.name, data.stream(WEB), data.stream(APP), lineage=["stream_name"])
@@ -74,7 +80,9 @@ def stream_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the web stream in order of arrival while the table grows, and list the columns it ends with.
 
-    The table starts with one column in lower case and one that nothing feeds; both stay as they are.
+    The table starts with one column in lower case and one that nothing feeds; both stay as they
+    are. Each column is listed with its ``data_type`` and the number of rows that have ``filled``
+    it.
     """
     work = Workspace(spark)
     table = work.table("events").create(string_columns("MESSAGEID", "type", "RETIRED"))
@@ -85,7 +93,11 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load six declared attributes of the web stream into typed columns, in one pass over each batch."""
+    """Load six declared attributes of the web stream into typed columns, in one pass over each batch.
+
+    For a consumer that knows what it needs, this saves finding each batch's schema and keeps the
+    table narrow. The result is the table, one row per message.
+    """
     work = Workspace(spark)
     table = work.target()
     source = DataSet(spark, data_dir).stream(WEB)
@@ -98,7 +110,11 @@ def stream_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web stream in rejoin mode, where k copies of a key within an interval give k² rows."""
+    """Load the web stream in rejoin mode, where k copies of a key within an interval give k² rows.
+
+    Each row combines the whole attributes of one copy with the flattened attributes of another, as
+    tables from a loader with a self-join do. ``batch_start`` is the interval in which both arrived.
+    """
     work = Workspace(spark)
     table = work.target()
     IngestJob(spark, work.ingest_settings(table.name, DataSet(spark, data_dir).stream(WEB), mode="rejoin")).drain()
@@ -114,6 +130,7 @@ def stream_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each stream in strict mode and report how far it gets, to see which streams could be loaded that way.
 
     ``outcome`` is ``completed`` or ``failed``, the latter with the ``error`` and its ``detail``.
+    The other columns describe the table at that point.
     """
     data, work = DataSet(spark, data_dir), Workspace(spark)
 
@@ -144,7 +161,11 @@ def stream_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the web stream into a copy of the loaded table, and mark each row as kept, updated or inserted."""
+    """Merge the web stream into a copy of the loaded table, and mark each row as kept, updated or inserted.
+
+    Every streamed key ends with a single row, from its last message in stream order, even if older
+    messages are delivered later. Rows of other keys stay as they were, repeats included.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     loaded = data.loaded_with_variants()
     # An update rewrites a partition, so these are cut by size. A busy day would make too large a one.
@@ -169,7 +190,12 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_configured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every application in the settings table, run the valid ones side by side, and report on each."""
+    """Check every application in the settings table, run the valid ones side by side, and report on each.
+
+    A refused application has the code of its first failed check as its ``status`` and writes
+    nothing. The others are ``ok`` and each get a table of their own, which the counts describe;
+    ``whole_context`` counts the rows in which ``context`` was not flattened.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     catalog = _columns_by_table(data.table("target_columns"))
     applications = validate_applications(

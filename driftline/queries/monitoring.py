@@ -17,7 +17,12 @@ from driftline.streaming.registry import SchemaRegistry
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web stream and account, interval by interval, for what was loaded and what was skipped."""
+    """Load the web stream and account, interval by interval, for what was loaded and what was skipped.
+
+    ``records``, ``blank`` and ``malformed`` count records; ``loaded`` and ``keyless`` count the
+    objects in them. ``idle_before`` is the number of silent intervals before this one, which shows
+    outages.
+    """
     work = Workspace(spark)
     ledger = Ledger(work.table("ledger"))
     source = DataSet(spark, data_dir).stream(WEB)
@@ -26,7 +31,12 @@ def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web and app streams and show what went to quarantine instead."""
+    """Load the web and app streams and show what went to quarantine instead.
+
+    A record that is no JSON object or array of objects is ``malformed``. An object without a key is
+    ``no_key``, at its ``position``. Both keep the record's ``raw`` text, from which they can be
+    repaired.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     quarantine = work.table("quarantine")
     sources = data.stream(WEB), data.stream(APP)
@@ -35,7 +45,11 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the web stream without loading it, and show the first ten records of every interval."""
+    """Watch the web stream without loading it, and show the first ten records of every interval.
+
+    Records are numbered by their ``place`` in stream order and shown whole, junk included, since
+    that is what someone who debugs a sender is looking for.
+    """
     work = Workspace(spark)
     preview = Preview(work.table("preview"))
     StreamJob(spark, work.stream_settings(DataSet(spark, data_dir).stream(WEB)), [preview]).drain()
@@ -43,7 +57,11 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the partner stream, with a restart halfway, and list every path and JSON kind it carried."""
+    """Watch the partner stream, with a restart halfway, and list every path and JSON kind it carried.
+
+    Each comes with its ``occurrences`` and when it was first and last seen, which tells when a
+    sender began or ceased to use it. Objects without a key count too.
+    """
     work = Workspace(spark)
     registry = SchemaRegistry(work.table("registry"))
     replay = work.replay(PARTNER, DataSet(spark, data_dir).table(PARTNER), slices=2)
@@ -55,7 +73,11 @@ def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keep_up_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the job catch up with the recorded web traffic in several batches, and show how each fared."""
+    """Let the job catch up with the recorded web traffic in several batches, and show how each fared.
+
+    Per batch: its ``records``, how long it took, whether that was ``too_slow`` for the interval,
+    and how many records and seconds of traffic were still waiting afterwards.
+    """
     work = Workspace(spark)
     replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=3)
     settings = work.ingest_settings(work.target().name, replay.source)

@@ -15,54 +15,93 @@ _SAMPLE_SEED = 1
 
 
 def json_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One schema for all app records, with types widened where messages disagree."""
+    """One schema for all app records, with types widened where messages disagree.
+
+    Per ``path``, written as a JSON Pointer, it gives the ``data_type`` and how many objects
+    ``filled`` it. Use it to declare a schema or to design a typed table.
+    """
     return inferred_schema(DataSet(spark, data_dir).objects(APP, for_typing=True))
 
 
 def schema_infer_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A schema from a random tenth of the web records. Only those are parsed; rare attributes may be missed."""
+    """A schema from a random tenth of the web records. Only those are parsed; rare attributes may be missed.
+
+    This is the quick look at a stream that is too large for :func:`json_infer_types`.
+    """
     sample = DataSet(spark, data_dir).records(WEB).sample(fraction=_SAMPLE_SHARE, seed=_SAMPLE_SEED)
     return inferred_schema(read_objects(sample, for_typing=True)).drop("filled")
 
 
 def batch_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intervals in which an attribute of the app stream changed its type."""
+    """The intervals in which an attribute of the app stream changed its type.
+
+    ``old_type`` is from the last interval that had a value there. Such changes break typed columns,
+    and their time points to the release that caused them.
+    """
     return type_changes(DataSet(spark, data_dir).objects(APP, for_typing=True))
 
 
 def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributes that hold different JSON kinds within or between the streams."""
+    """The attributes that hold different JSON kinds within or between the streams.
+
+    Run it before loading several streams into one table. Values are counted per kind; a path that
+    is sometimes an object ``blocks_flatten``, as it cannot always give the same columns.
+    """
     return kind_conflicts(DataSet(spark, data_dir).objects(*STREAMS))
 
 
 def flatten_all_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the app and partner messages as a row of its own."""
+    """Every value of the app and partner messages as a row of its own.
+
+    This narrow form needs no schema, so it suits attributes that are too many or too deep for a
+    wide table. Each row has the value's path, its kind, and its text, number or array length.
+    """
     leaves = leaf_values(DataSet(spark, data_dir).messages(APP, PARTNER), ["stream_name", "message_key"])
     return leaves.withColumnRenamed("message_key", "messageid")
 
 
 def flatten_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stream and top-level attribute, how many columns flattening it would give and how full they would be."""
+    """Per stream and top-level attribute, how many columns flattening it would give and how full they would be.
+
+    Attributes with few ``leaf_paths`` and a ``density`` near 1 belong on the flatten list. The
+    others would give many columns that are mostly null.
+    """
     return attribute_widths(DataSet(spark, data_dir).messages(*STREAMS), ["stream_name"])
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partner attributes that would land in the same column."""
+    """The partner attributes that would land in the same column.
+
+    The ``cause`` is their ``case``, or that names meet when they ``flatten``. ``clashes`` counts
+    the messages that have several of them, and so would lose a value to a shared column.
+    """
     return colliding_paths(DataSet(spark, data_dir).messages(PARTNER), TRACKING)
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the columns of the web stream come and go from interval to interval."""
+    """How the columns of the web stream come and go from interval to interval.
+
+    From its first value on, a column is ``new``, ``present`` or ``absent`` in every interval with
+    messages, with the ``share`` of those that filled it and the JSON ``kinds`` they put there.
+    """
     return drift_by_batch(DataSet(spark, data_dir).messages(WEB), TRACKING)
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each column of the web stream has, which tells identifiers from categories."""
+    """About how many distinct values each column of the web stream has, which tells identifiers from categories.
+
+    Only strings, numbers and booleans count. ``filled`` is exact, and ``distinct_values`` is
+    usually within a few percent.
+    """
     return column_cardinalities(DataSet(spark, data_dir).messages(WEB), TRACKING)
 
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of every application on a known stream: which columns it would match, add, or leave unfed."""
+    """A dry run of every application on a known stream: which columns it would match, add, or leave unfed.
+
+    Added columns can never be dropped again, so run this before changing a flatten list. It only
+    reads.
+    """
     data = DataSet(spark, data_dir)
     applications = data.table("job_settings").where(F.col("stream_name").isin(*STREAMS))
     return diff_against_tables(data.messages(*STREAMS), applications, data.table("target_columns"))

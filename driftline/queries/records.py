@@ -17,30 +17,49 @@ from driftline.queries.workspace import Workspace
 
 
 def record_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The web records as text envelopes, for consumers that take neither bytes nor numbers."""
+    """The web records as text envelopes, for consumers that take neither bytes nor numbers.
+
+    Every row stays, and the payload is only decoded, never parsed. The shard is left empty;
+    :func:`shard_assign` works it out.
+    """
     return envelopes(DataSet(spark, data_dir).records(WEB))
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record of all streams, its size and whether it is valid UTF-8."""
+    """Per record of all streams, its size and whether it is valid UTF-8.
+
+    Decoding replaces invalid bytes without failing, so this is how to find the senders whose text
+    gets changed: their records are not ``lossless``. Redeliveries are counted in ``deliveries``.
+    """
     return decoding_audit(DataSet(spark, data_dir).records(*STREAMS))
 
 
 def shard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard that each record of all streams went through."""
+    """The shard that each record of all streams went through.
+
+    Records do not carry their shard. It follows from the hash of the partition key and from the
+    shards that were open on arrival; a record that fell into a gap keeps a null ``shard_id``.
+    """
     data = DataSet(spark, data_dir)
     assigned = assign_shards(data.records(*STREAMS), data.table("shard_ranges"))
     return assigned.select("stream_name", "seq_num", "sub_seq_num", "partition_key", "hash_key", "shard_id")
 
 
 def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much traffic each shard carried, in total and in its busiest interval."""
+    """How much traffic each shard carried, in total and in its busiest interval.
+
+    The peaks tell which shards to split and how much a batch must be able to take.
+    """
     data = DataSet(spark, data_dir)
     return shard_traffic(assign_shards(data.records(*STREAMS), data.table("shard_ranges")))
 
 
 def resume_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand on the web records that lie beyond each application's saved positions, and advance a copy of those."""
+    """Hand on the web records that lie beyond each application's saved positions, and advance a copy of those.
+
+    This takes over from a consumer that stopped. Per application and shard, the result counts the
+    records that were ``done`` and ``pending``, and gives the position after the last one handed on.
+    """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     positions = work.table("positions").create_from(data.table("shard_positions"))
     shards = data.table("shard_ranges").where(F.col("stream_name") == WEB)
@@ -48,17 +67,27 @@ def resume_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partition keys with a hundredth or more of their stream, which overload a shard."""
+    """The partition keys with a hundredth or more of their stream, which overload a shard.
+
+    ``records`` is an estimate from a sketch of fixed size; ``stream_rows`` is exact.
+    """
     return heavy_partition_keys(DataSet(spark, data_dir).records(*STREAMS))
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late messages reach each stream, which tells how far back a backfill has to look."""
+    """How late messages reach each stream, which tells how far back a backfill has to look.
+
+    The percentiles are estimated, in seconds from ``sentAt`` to arrival, and are negative for
+    senders whose clock is ahead. Messages without a usable time are only counted.
+    """
     return arrival_lags(DataSet(spark, data_dir).messages(*STREAMS))
 
 
 def json_array_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per app message, with its position among the ``elements`` that its record carried."""
+    """One row per app message, with its position among the ``elements`` that its record carried.
+
+    Apps send several messages as one JSON array. An array that is cut off gives none of them.
+    """
     parsed = parse_records(spread(DataSet(spark, data_dir).records(APP)))
     message = F.col("message")
     return unpack_messages(parsed.withColumn("elements", F.array_size("objects"))).select(
@@ -73,7 +102,10 @@ def json_array_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_widened_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app attributes whose JSON kind varies, each under one type that holds all of its values."""
+    """The app attributes whose JSON kind varies, each under one type that holds all of its values.
+
+    The duration is a double. The others are text, with objects and arrays as JSON.
+    """
     messages, message = DataSet(spark, data_dir).messages(APP), F.col("message")
     return messages.select(
         F.col("message_key").alias("messageid"),
@@ -86,7 +118,11 @@ def json_widened_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest web message of each key, and how many copies there were."""
+    """The latest web message of each key, and how many copies there were.
+
+    Latest means last in stream order. All values come from that one message, even where it lacks
+    some.
+    """
     messages, message = DataSet(spark, data_dir).messages(WEB), F.col("message")
     # Picking the attributes first keeps whole messages out of the shuffle.
     narrow = messages.select(
@@ -99,6 +135,10 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why keys repeat in the web stream: the sender sent them again, or the stream delivered them again."""
+    """Why keys repeat in the web stream: the sender sent them again, or the stream delivered them again.
+
+    The two call for different cures. Per repeated key, the extra copies are split into ``resent``
+    and ``redelivered``, and ``rejoin_rows`` is how many rows rejoin mode would make of them.
+    """
     causes = duplicates.duplicate_causes(DataSet(spark, data_dir).messages(WEB))
     return causes.withColumnRenamed("message_key", "messageid")

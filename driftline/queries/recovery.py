@@ -23,7 +23,8 @@ class PlannedCrash(DriftlineError):
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start one application three times: on the first half of the traffic, on all of it, and on nothing new.
 
-    ``start_no`` is the start that loaded a row.
+    The table must end up as after one unbroken run. The result has a row per message, with the
+    ``start_no`` that loaded it, and shows a column that first appears after the restart.
     """
     work = Workspace(spark)
     table = work.target()
@@ -41,7 +42,9 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a new application when the first half of the traffic has passed, and show what it loads.
 
-    Of the second half, one part arrives while it runs and one while it is stopped.
+    The backlog is skipped. Of the second half, one part arrives while the application runs and one
+    while it is stopped; both are loaded, as only the very first start jumps to the end of the
+    stream.
     """
     work = Workspace(spark)
     table = work.target()
@@ -89,7 +92,12 @@ def stream_replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each record of the web stream once, with a restart between any two batches."""
+    """Load each record of the web stream once, with a restart between any two batches.
+
+    A record is known by its sequence numbers, so a message that its sender sent again is still
+    loaded again. The result has a row per loaded message, with its record and its ``position``
+    there.
+    """
     work = Workspace(spark)
     table = work.target()
     replay = work.replay_as_stored(WEB, DataSet(spark, data_dir).table(WEB), slices=3)

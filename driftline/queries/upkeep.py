@@ -21,7 +21,11 @@ _DAY = bookkeeping("day")
 
 
 def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the rows that repeated appends and rejoins doubled, and show how many went for each row that stays."""
+    """Remove the rows that repeated appends and rejoins doubled, and show how many went for each row that stays.
+
+    Rows are duplicates if only ``loaded_at`` differs, and the earliest stays. The removed ones are
+    kept in a side table.
+    """
     work = Workspace(spark)
     table = work.table("events").create_from(_loaded(spark, data_dir))
     kept = remove_duplicates(table, work.table("removed"), stamp="loaded_at")
@@ -29,7 +33,10 @@ def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the loaded table in the small files that hourly appends leave, compact it, and describe each day."""
+    """Store the loaded table in the small files that hourly appends leave, compact it, and describe each day.
+
+    The counts come from the compacted table, beside the number of files before and after.
+    """
     loaded = _loaded(spark, data_dir)
     # Each input split gets a task per hour of the day, so that a busy hour is still written by many.
     splits = max(1, loaded.rdd.getNumPartitions())
@@ -51,7 +58,10 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web stream in three batches, merge all but the last, and count each partition's rows and keys."""
+    """Load the web stream in three batches, merge all but the last, and count each partition's rows and keys.
+
+    A replay-safe stream leaves a partition per batch, which would soon be too many for a catalog.
+    """
     work = Workspace(spark)
     table = work.target()
     replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=3)
@@ -67,7 +77,11 @@ def table_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reflatten_loaded_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the loaded rows to a layout that flattens ``traits``, and show what moved where."""
+    """Migrate the loaded rows to a layout that flattens ``traits``, and show what moved where.
+
+    Objects are split into ``TRAITS_`` columns and leave null behind; any other value stays in
+    ``traits``. ``moved`` counts a row's leaves that went over.
+    """
     table = Workspace(spark).table("events").create_from(_loaded(spark, data_dir))
     reflatten(table, "traits")
     rows = table.read()
@@ -79,12 +93,19 @@ def reflatten_loaded_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_kind_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON kinds in each variant column, which show where a plain type would do."""
+    """The JSON kinds in each variant column, which show where a plain type would do.
+
+    A column is ``uniform`` if all of its values, nulls aside, are valid JSON of one kind.
+    """
     return kind_census(_loaded(spark, data_dir), JSON_TEXT_COLUMNS)
 
 
 def variant_array_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items, messages and amount per product, from the arrays that loading keeps whole."""
+    """Items, messages and amount per product, from the arrays that loading keeps whole.
+
+    A message that was loaded several times counts once. Items without a textual ``sku`` share a
+    row.
+    """
     sku, count, price = (value_at(F.col("item"), (name,)) for name in ("sku", "count", "price"))
     items = array_items(_loaded(spark, data_dir), "messageid", "properties_products")
     return items.groupBy(F.when(type_name(sku) == "STRING", as_text(sku)).alias("sku")).agg(

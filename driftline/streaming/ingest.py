@@ -27,6 +27,9 @@ from driftline.streaming.registry import SchemaRegistry
 from driftline.streaming.strict import StrictAppend
 from driftline.streaming.upsert import UpsertMessages
 
+# The journals are named after the target and these.
+_DELIVERIES, _PARTNERS = "deliveries", "partners"
+
 
 @dataclass(frozen=True)
 class AppendMessages:
@@ -51,24 +54,26 @@ class IngestJob(StreamJob):
             raise TableStateError(f"{settings.app_name} has saved progress, but its table {settings.table} is gone")
         self.table.create(string_columns(settings.layout.key_column))
 
-        self._side_tables: list[CatalogTable] = []
-        self._redeliveries = RedeliveryFilter(self._journal("deliveries")) if settings.drop_redeliveries else None
+        self._redeliveries = RedeliveryFilter(self._journal(_DELIVERIES)) if settings.drop_redeliveries else None
         self.steps += [self._load_step(), *self._side_steps()]
 
-    @property
     def catalog_tables(self) -> list[CatalogTable]:
-        """The tables in Spark's catalog that the job writes its batches to, side outputs and journals included."""
-        quarantine = self.loader.quarantine
-        tables = [self.table, quarantine and quarantine.table, *self._side_tables]
-        return [table for table in tables if isinstance(table, CatalogTable)]
+        """The tables that the application has in Spark's catalog: the target, side outputs and journals."""
+        settings = self.settings
+        outputs = settings.quarantine_table, settings.ledger_table, settings.registry_table, settings.monitor_table
+        journals = (self._journal(purpose).table for purpose in (_DELIVERIES, _PARTNERS))
+        tables = [self.table, *(self._table(name) for name in outputs if name), *journals]
+        return [table for table in tables if isinstance(table, CatalogTable) and table.exists()]
 
     def merge_batches(self, file_bytes: int = FILE_BYTES) -> dict[str, int]:
-        """Merge the past batches in every table that has a partition for each. Returns their number per table."""
+        """Merge the past batches in the tables that have a partition for each. Returns their number per table."""
         runs = [self.run_id, misfit_run(self.run_id)] if self.has_progress else []
+        # A running rejoin would pair twice with the partners that a merge shows twice for a moment.
+        unmerged = self._journal(_PARTNERS).table.name
         return {
             table.name: sum(merge_batches(table, run, file_bytes) for run in runs)
-            for table in self.catalog_tables
-            if table.exists() and table.replay_safe
+            for table in self.catalog_tables()
+            if table.replay_safe and table.name != unmerged
         }
 
     def _parse(self, records: DataFrame, batch: Batch) -> DataFrame:
@@ -83,7 +88,7 @@ class IngestJob(StreamJob):
             case "upsert":
                 return UpsertMessages(self.loader)
             case "rejoin":
-                return RejoinMessages(self.loader, self._journal("partners"), self.settings.interval_seconds)
+                return RejoinMessages(self.loader, self._journal(_PARTNERS), self.settings.interval_seconds)
             case "strict":
                 return StrictAppend(self.table, self.settings.layout)
         return AppendMessages(self.loader)
@@ -96,23 +101,22 @@ class IngestJob(StreamJob):
             quarantine.create(ORIGIN_SCHEMA)
             steps.append(lambda batch: quarantine.keep_rejects(batch.records, key, batch.id))
         if settings.ledger_table:
-            steps.append(Ledger(self._side_table(settings.ledger_table), key, interval))
+            steps.append(Ledger(self._table(settings.ledger_table), key, interval))
         if settings.registry_table:
-            steps.append(SchemaRegistry(self._side_table(settings.registry_table)))
+            steps.append(SchemaRegistry(self._table(settings.registry_table)))
         if self._redeliveries:
             steps.append(self._redeliveries.remember)
         if settings.preview:
             steps.append(log_preview)
         if settings.monitor_table:
-            steps.append(KeepUpMonitor(self._side_table(settings.monitor_table), settings.sources, interval))
+            steps.append(KeepUpMonitor(self._table(settings.monitor_table), settings.sources, interval))
         return steps
 
-    def _side_table(self, name: str) -> CatalogTable:
-        self._side_tables.append(application_table(self.spark, self.settings, name))
-        return self._side_tables[-1]
+    def _table(self, name: str) -> CatalogTable:
+        return application_table(self.spark, self.settings, name)
 
     def _journal(self, purpose: str) -> ArrivalJournal:
-        return ArrivalJournal(self._side_table(f"{self.settings.table}_{purpose}"))
+        return ArrivalJournal(self._table(f"{self.settings.table}_{purpose}"))
 
 
 def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:

@@ -10,6 +10,12 @@ from pathlib import Path
 import driftline
 from tests.support.build import Inbox, message
 
+ENVIRONMENT = os.environ | {
+    "PYTHONPATH": os.pathsep.join([str(Path(driftline.__file__).parents[1]), *sys.path]),
+    # These JVMs end before the optimizing compiler could pay off.
+    "JAVA_TOOL_OPTIONS": os.environ.get("JAVA_TOOL_OPTIONS", "") + " -XX:TieredStopAtLevel=1",
+}
+
 DRAIN_AND_LIST = """
 from pyspark.sql import SparkSession
 from driftline.cli import main
@@ -34,14 +40,14 @@ def test_a_new_process_finds_the_table_the_progress_and_the_journal(tmp_path):
         [spark]
         "spark.master" = "local[2]"
         "spark.ui.enabled" = "false"
+        "spark.sql.shuffle.partitions" = "2"
         "spark.sql.catalogImplementation" = "hive"
         "spark.checkpoint.dir" = "{tmp_path / "shared"}"
     """)
 
     def run_process() -> list[str]:
-        environment = os.environ | {"PYTHONPATH": str(Path(driftline.__file__).parents[1])}
         ended = subprocess.run(
-            [sys.executable, "-c", DRAIN_AND_LIST], cwd=tmp_path, env=environment, capture_output=True, timeout=300
+            [sys.executable, "-c", DRAIN_AND_LIST], cwd=tmp_path, env=ENVIRONMENT, capture_output=True, timeout=300
         )
         assert ended.returncode == 0, ended.stderr.decode()[-3000:]
         return ended.stdout.decode().splitlines()

@@ -18,6 +18,7 @@ from driftline.streaming.fleet import drain_all
 from driftline.streaming.ledger import Ledger
 from driftline.streaming.registry import SchemaRegistry
 from tests.support import odd_data
+from tests.support.broker import Topic
 from tests.support.build import Inbox, cells, keys, message
 from tests.support.compare import assert_same_rows
 
@@ -103,6 +104,22 @@ def test_a_replayed_batch_counts_once_in_every_output(job, work, inbox):
     assert_same_rows(monitor.read().select("records"), [(2,), (0,)])
 
 
+def test_a_batch_that_loses_its_cache_after_every_step_comes_out_the_same(spark, job, inbox):
+    counts = []
+
+    def recount_from_lineage(batch) -> None:
+        spark.catalog.clearCache()
+        counts.append(batch.records.count())
+
+    first = inbox.send(message("a"))
+    job(drop_redeliveries=True).drain()
+    inbox.deliver(first + inbox.send(message("b")))
+    forgetful = job(drop_redeliveries=True)
+    forgetful.steps = [turn for step in forgetful.steps for turn in (step, recount_from_lineage)]
+    forgetful.drain()
+    assert (keys(forgetful.table.read()), counts) == (["a", "b"], [1, 1])
+
+
 @pytest.mark.usefixtures("either_join")
 def test_an_upsert_survives_a_replay_and_ignores_older_messages(job, inbox):
     older = Inbox(inbox.folder.parent, "elsewhere").send(message("a", type="older", context={"x": 1}))
@@ -185,6 +202,15 @@ def test_any_streaming_format_can_be_mapped_to_records(job, tmp_path):
         job(*lines.settings.sources, app_name="once", drop_redeliveries=True).drain()
 
 
+def test_a_broker_is_followed_from_its_latest_offset(spark, job, work, tmp_path):
+    topic, readings = Topic(spark, tmp_path), work.table("readings")
+    for key in ("backlog", "later"):
+        topic.send(message(key))
+        job(topic.source, start_at="latest", monitor_table=readings.name).drain()
+    assert keys(job().table.read()) == ["later"]
+    assert_same_rows(readings.read().select("records", "backlog_records"), [(1, None)])
+
+
 def test_the_preview_logs_ten_records_per_batch(job, inbox, caplog):
     inbox.send(*(message(f"m{number}") for number in range(12)))
     with caplog.at_level(logging.INFO, "driftline"):
