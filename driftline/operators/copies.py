@@ -61,12 +61,11 @@ def pair_within_key(
 
     k rows of one key give k² rows. A plain join would make them all in one task, so frequent keys
     are found first and their squares are cut into tiles that spread over the cluster.
-    Finding them takes one pass, which reads only the keys.
+    Finding them reads only the keys.
     """
     keys = list(keys)
     key_columns = [quoted(name) for name in keys]
-    counted = frame.groupBy(*key_columns).agg(F.ceil(F.count("*") / tile_rows).alias(_TILES))
-    sizes = materialize(counted.where(F.col(_TILES) > 1))
+    sizes = frame.groupBy(*key_columns).agg(F.ceil(F.count("*") / tile_rows).alias(_TILES)).where(F.col(_TILES) > 1)
     (tiles,) = sizes.agg(F.sum(F.col(_TILES) * F.col(_TILES))).first()
 
     def half(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,7 +74,7 @@ def pair_within_key(
     if not tiles:
         return half(frame, left).join(half(frame, right), keys)
 
-    sizes = broadcast_if_small(sizes)
+    sizes = broadcast_if_small(materialize(sizes))
     rare, frequent = frame.join(sizes, keys, "left_anti"), frame.join(sizes, keys)
     tasks = min(tiles, _MAX_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
     # The task count is fixed here, as adaptive execution would merge tasks whose input looks small.

@@ -1,7 +1,9 @@
-"""Comparing results as bags of rows."""
+"""Looking at results: as bags of rows, and by their plans."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 from collections.abc import Iterable
 
@@ -9,6 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values. Going through Arrow keeps timestamps aware of their zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 import pytest
-from pyspark.sql import DataFrame
 
 from driftline import flatten_messages, read_messages
 from driftline.plans import sizing
 from driftline.queries import all_queries
 from driftline.queries.dataset import TRACKING, WEB, DataSet
-
-
-def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+from tests.support.compare import plan_of
 
 
 def test_flattening_messages_is_one_stage_that_reads_and_parses_the_payload_once(spark, recorded_dir):
@@ -42,6 +33,12 @@ def test_frequent_keys_shrink_before_the_shuffle_and_meet_no_join_or_window(spar
     assert "Join" not in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("name", ["type_conflicts", "flatten_width_report"])
+def test_deep_objects_are_walked_only_after_the_values_are_counted(spark, recorded_dir, name):
+    before_counting, _, after = plan_of(all_queries()[name](spark, str(recorded_dir))).partition("partial_count")
+    assert "lambdafunction" not in before_counting and "lambdafunction" in after
+
+
 @pytest.mark.parametrize("name", ["shard_assign", "hot_partition_keys"])
 def test_routing_reports_read_no_payload(spark, recorded_dir, name):
     plan = plan_of(all_queries()[name](spark, str(recorded_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,14 +11,14 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.queries import all_queries, flattening, ingestion, monitoring, profiling, records, upkeep
 from driftline.queries.sql import stated_queries, statement
 from tests.support import expected, plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.duck import run_sql
 from tests.support.expected import PARTNER, STREAMS, WEB
 from tests.support.plain import Data, group
@@ -31,16 +32,18 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """The results of the selected queries. Several run at once, as one alone leaves most cores idle on small data."""
     selected = {test.callspec.params.get("query") for test in request.session.items if hasattr(test, "callspec")}
 
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, str(data_dir)).toArrow()
+    def run(name: str) -> tuple[DataFrame, pa.Table]:
+        frame = QUERIES[name](spark, str(data_dir))
+        return frame, frame.toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in EXACT if name in selected}
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_query_returns_exactly_the_expected_rows(results, data_dir, query):
-    result = results[query].result()
+def test_query_returns_the_expected_rows_without_a_cross_join_or_python(results, data_dir, query):
+    frame, result = results[query].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(frame))
     if hasattr(expected, query):
         assert_same_rows(result, getattr(expected, query)(Data(data_dir)))
     if query in stated_queries():
