@@ -106,6 +106,17 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[SharedPath]:
+    """A new folder below the shared one. It is removed, with all that it holds, when the ``with`` block ends."""
+    folder = shared_root(spark) / f"scratch_{uuid.uuid4().hex}"
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives lost executors."""
     shared_root(frame.sparkSession)
