@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.errors import SettingsError
 from driftline.llm import bpe
 from driftline.llm.frames import in_fold_zero
 from driftline.llm.jaccard_join import similarity_classes
+from driftline.llm.language_id import UNDETERMINED, LanguageIdentifier
+from driftline.llm.language_model import LanguageModel
+from driftline.llm.licenses import scan_licenses
+from driftline.llm.markup import declared_language, visible_text
 from driftline.llm.mixing import Mix, mix_sources
 from driftline.llm.quality import apply_quality_rules
 from driftline.llm.substring_dedup import remove_repeated_substrings
@@ -27,6 +31,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states, with the sentences that they were recognised by."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    lists = (F.array_join(name, " ").alias(name) for name in ("licenses", "sentence_ids"))
+    return scanned.select("doc_id", "license", "license_category", *lists)
+
+
+def detected_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document and every web page, with trigrams learned from labelled documents.
+
+    A page has an address and markup. A document has only its source, which stands in for a host.
+    """
+    docs = _documents(spark, data_dir)
+    pages = DataSet(spark, data_dir).table("pages").select(
+        "page_id",
+        F.col("url").alias("address"),
+        visible_text(F.col("html")).alias("text"),
+        declared_language(F.col("html")).alias("declared"),
+    )
+    both = docs.select("doc_id", F.col("source").alias("address"), "text").unionByName(pages, allowMissingColumns=True)
+    identified = LanguageIdentifier.fit(docs).identify(both, address_col="address", declared_col="declared")
+    verdict = ("language", "confidence", "text_language", has_known_language().alias("kept"))
+    return identified.select("doc_id", "page_id", "declared", *verdict)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the labels of every fifth one."""
     docs = _documents(spark, data_dir).select("doc_id", "text", in_fold_zero("doc_id", 5).alias("held_out"))
@@ -50,7 +79,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
-    return digest_round_trip(bpe.encode(_documents(spark, data_dir), word_tokenizer_file()))
+    encoded = bpe.encode(_documents(spark, data_dir), word_tokenizer_file())
+    return bpe.decode(encoded, word_tokenizer_file()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +99,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent language model that has learned from all but every tenth one."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", in_fold_zero("doc_id", 10).alias("held_out"))
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "perplexity")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, *scores)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources for training, and report how many words of each document the mix takes."""
     return training_mix(_documents(spark, data_dir)).accounts.select("doc_id", "size", "source_size", "target", "taken")
@@ -74,15 +118,9 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
 
 
-def digest_round_trip(encoded: DataFrame, *carried: str) -> DataFrame:
-    """Decode each row's ``token_ids``, and give their number and the SHA-256 of the ids and of the decoded text."""
-    return bpe.decode(encoded, word_tokenizer_file()).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
-        *carried,
-    )
+def has_known_language() -> Column:
+    """Whether an identified row is more likely than not in one particular language of the model."""
+    return (F.col("language") != UNDETERMINED) & (F.col("confidence") >= 0.5)
 
 
 def word_tokenizer_file(folder: str | None = None) -> Path:
