@@ -80,9 +80,8 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge the partitions that the application has left in its tables, one per batch."""
-    for table, batches in IngestJob(*_application(options)).merge_batches(options.file_mb << 20).items():
-        print(f"Merged {batches} batches in {table}")
+    """Merge the small files in the application's tables now, and drop the rows that upserts have superseded."""
+    IngestJob(*_application(options)).merge_batches(options.file_mb << 20)
 
 
 def _leftovers(options: argparse.Namespace) -> None:
@@ -103,7 +102,8 @@ def _repair(options: argparse.Namespace) -> None:
 
 def _reflatten(options: argparse.Namespace) -> None:
     """Split the stored column of an attribute that has been added to the flatten list."""
-    columns = reflatten(_catalog_target(loader_for(*_application(options))), options.attribute)
+    loader = loader_for(*_application(options))
+    columns = reflatten(_catalog_target(loader), options.attribute, loader.layout.keep_whole)
     print(f"Moved {options.attribute} into {len(columns)} columns")
 
 

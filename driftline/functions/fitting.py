@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.functions.text import parse_date, parse_exact, parse_instant, parse_number
-from driftline.functions.variants import NESTED_TYPES, as_text, elements, fields, is_object, type_name, value_at
+from driftline.functions.variants import (
+    NESTED_TYPES,
+    as_text,
+    elements,
+    fields,
+    is_object,
+    sighting,
+    type_name,
+    value_at,
+)
+from driftline.plans.names import member_name
+from driftline.plans.types import WIDENING
 
 
 def to_variant(column: Column, source: T.DataType) -> Column:
@@ -27,7 +39,19 @@ def fit(value: Column, target: T.DataType) -> Column:
     number for a time, and drop the members of an object that a struct has no field for.
     """
     fitted = _fit_members(value, target)
-    return F.when(_all_fit(value, target), fitted) if isinstance(target, NESTED_TYPES) else fitted
+    return F.when(_all_fit(value, target, _fit_scalar), fitted) if isinstance(target, NESTED_TYPES) else fitted
+
+
+def fit_exactly(value: Column, target: T.DataType) -> Column:
+    """Like :func:`fit`, but booleans and numbers must be of the JSON kind that the type would be inferred from."""
+    if isinstance(target, NESTED_TYPES):
+        return F.when(_all_fit(value, target, _fit_kind), cast_variant(value, target))
+    return _fit_kind(value, target)
+
+
+def cast_variant(value: Column, target: T.DataType) -> Column:
+    """A variant that is known to fit, as a value of the target type."""
+    return value.try_cast(_by_member_names(target)).cast(target)
 
 
 def fit_or_fail(value: Column, target: T.StructField) -> Column:
@@ -36,32 +60,42 @@ def fit_or_fail(value: Column, target: T.StructField) -> Column:
     return F.coalesce(fit(value, target.dataType), F.when(value.isNotNull(), complaint))
 
 
-def convert(column: Column, source: T.DataType, target: T.DataType) -> Column:
-    """A column of any type as the target type, by the rules of :func:`fit`."""
+def convert(column: Column, source: T.DataType, target: T.DataType, exact_kinds: bool = False) -> Column:
+    """A column of any type as the target type, by the rules of :func:`fit` or of :func:`fit_exactly`."""
     if source.simpleString() == target.simpleString():
         return column
-    return fit(to_variant(column, source), target)
+    return (fit_exactly if exact_kinds else fit)(to_variant(column, source), target)
 
 
-def _all_fit(value: Column, target: T.DataType) -> Column:
+def _all_fit(value: Column, target: T.DataType, fit_scalar: Callable[[Column, T.DataType], Column]) -> Column:
     """Whether a variant, and all that it holds, has a place in a type."""
     if isinstance(target, T.StructType):
-        entries = F.map_entries(fields(value))
-        has_fields = F.forall(entries, lambda entry: entry.key.isin(*target.names) | F.is_variant_null(entry.value))
-        members = (_all_fit(value_at(value, (field.name,)), field.dataType) for field in target)
+        entries, names = F.map_entries(fields(value)), [member_name(name) for name in target.names]
+        has_fields = F.forall(entries, lambda entry: entry.key.isin(*names) | F.is_variant_null(entry.value))
+        members = (_all_fit(_member(value, field), field.dataType, fit_scalar) for field in target)
         fits = functools.reduce(operator.and_, members, has_fields)
     elif isinstance(target, T.ArrayType):
-        fits = F.forall(elements(value), lambda element: _all_fit(element, target.elementType))
+        fits = F.forall(elements(value), lambda element: _all_fit(element, target.elementType, fit_scalar))
     elif isinstance(target, T.MapType):
-        fits = F.forall(F.map_values(fields(value)), lambda member: _all_fit(member, target.valueType))
+        fits = F.forall(F.map_values(fields(value)), lambda member: _all_fit(member, target.valueType, fit_scalar))
     else:
-        fits = _fit_scalar(value, target).isNotNull()
+        fits = fit_scalar(value, target).isNotNull()
     return value.isNull() | F.is_variant_null(value) | F.coalesce(fits, F.lit(False))
 
 
+def _member(value: Column, field: T.StructField) -> Column:
+    return value_at(value, (member_name(field.name),))
+
+
+def _by_member_names(target: T.DataType) -> T.DataType:
+    if isinstance(target, T.StructType):
+        return T.StructType([T.StructField(member_name(own.name), _by_member_names(own.dataType)) for own in target])
+    return T.ArrayType(_by_member_names(target.elementType)) if isinstance(target, T.ArrayType) else target
+
+
 def _fit_members(value: Column, target: T.DataType) -> Column:
     if isinstance(target, T.StructType):
-        members = (_fit_members(value_at(value, (field.name,)), field.dataType).alias(field.name) for field in target)
+        members = (_fit_members(_member(value, field), field.dataType).alias(field.name) for field in target)
         return F.when(is_object(value), F.struct(*members))
     if isinstance(target, T.ArrayType):
         return F.transform(elements(value), lambda element: _fit_members(element, target.elementType))
@@ -70,6 +104,13 @@ def _fit_members(value: Column, target: T.DataType) -> Column:
     return _fit_scalar(value, target)
 
 
+def _fit_kind(value: Column, target: T.DataType) -> Column:
+    holds = WIDENING.get(target.simpleString().removesuffix("(38,0)"))
+    if holds is None:
+        return _fit_scalar(value, target)
+    return F.when(sighting(type_name(value)).bitwiseAND(int(holds)) != 0, value.try_cast(target))
+
+
 def _fit_scalar(value: Column, target: T.DataType) -> Column:
     if isinstance(target, T.VariantType):
         return value

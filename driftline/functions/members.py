@@ -19,13 +19,15 @@ _USUAL_DEPTH = 12
 _MAX_DEPTH = 1000
 
 # Written as SQL, which takes one call to the JVM where the column API would take dozens.
-_DESCENDANTS_STEP = """
+_NEXT_LEVEL = """
+    flatten(array_compact(transform(walk.level, parent ->
+        transform(map_entries(try_cast(parent.value AS map<string, variant>)), entry -> named_struct(
+            'path', concat(parent.path, '/', replace(replace(entry.key, '~', '~0'), '/', '~1')),
+            'value', entry.value)))))
+"""
+_DESCENDANTS_STEP = f"""
     (walk, turn) -> if(array_size(walk.level) > 0, named_struct(
-        'result', concat(walk.result, walk.level),
-        'level', flatten(array_compact(transform(walk.level, parent ->
-            transform(map_entries(try_cast(parent.value AS map<string, variant>)), entry -> named_struct(
-                'path', concat(parent.path, '/', replace(replace(entry.key, '~', '~0'), '/', '~1')),
-                'value', entry.value)))))), walk)
+        'result', concat(walk.result, walk.level), 'level', {_NEXT_LEVEL}), walk)
 """
 _LEAF_COUNT_STEP = """
     (walk, turn) -> if(array_size(walk.level) > 0, named_struct(
@@ -34,6 +36,11 @@ _LEAF_COUNT_STEP = """
         'level', flatten(array_compact(transform(walk.level, value ->
             map_values(try_cast(value AS map<string, variant>)))))), walk)
 """
+_INNERMOST_STEP = f"""
+    (walk, turn) -> if(array_size(walk.level) > 0, named_struct(
+        'result', concat(walk.result, filter(walk.level, member -> try_cast(member.value AS struct<>) IS NULL)),
+        'level', {_NEXT_LEVEL}), walk)
+"""
 _ONLY_NAMES_AND_NULLS = r'\A(?:[{},]|null|"(?:[^"\\]++|\\.)*+":)*+\z'
 
 
@@ -43,6 +50,11 @@ def self_and_descendants(value: str) -> Column:
     return _walk(nothing, f"array(named_struct('path', '', 'value', {value}))", _DESCENDANTS_STEP)
 
 
+def innermost_members(members: str) -> Column:
+    """All values that are no objects, at or below an array of ``path`` and ``value`` that is given as SQL."""
+    return _walk("CAST(array() AS array<struct<path: string, value: variant>>)", members, _INNERMOST_STEP)
+
+
 def count_leaves(values: str) -> Column:
     """How many leaves the variants in an array, given as SQL, are or hold."""
     return _walk("0", f"array_compact({values})", _LEAF_COUNT_STEP)

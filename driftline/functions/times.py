@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_INTERVAL_SECONDS = 5
+# The column with the start of the interval in which a record arrived.
+BATCH_START = "batch_start"
 
 
 def window_start(time: Column | str, seconds: int = DEFAULT_INTERVAL_SECONDS) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,12 +14,15 @@ from driftline.plans.types import WIDENING, Seen
 
 NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType)
 
+# A number that no text can know, and so cannot end with.
+_END_MARK = str(secrets.randbits(62))
+
 
 def parse_whole_json(text: Column) -> Column:
     """JSON text as a variant; null if it is not JSON or if anything follows the value."""
     # Spark's parser stops after the first value. Inside an array it has to read on to the end.
-    values = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
-    return F.when(F.array_size(values) == 2, F.get(values, 0))
+    values = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))))
+    return F.when(as_text(F.get(values, 1)) == _END_MARK, F.get(values, 0))
 
 
 def fields(value: Column) -> Column:

@@ -28,7 +28,7 @@ def backfill_by_day(archive: SharedPath, loader: Loader, run: str = "backfill")
         raise TableStateError(f"{table.name} is not replay-safe, so a backfill into it could not resume")
     worked_on = []
     for day, folder in archive_days(archive).items():
-        batch = Batch(run, int(day.strftime("%Y%m%d")))
+        batch = Batch(run, int(day.strftime("%Y%m%d")), ordered=False)
         if not table.holds(batch):
             dated = replace(loader, labels={**loader.labels, ARCHIVE_DATE: day})
             dated.load_records(read_json_lines(archive.spark, folder.uri), batch)

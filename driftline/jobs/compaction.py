@@ -1,30 +1,27 @@
-"""Keeping the files and partitions of a table few. The table stays readable, and no file is deleted."""
+"""Keeping the files of a table few. The table stays readable, and no file is deleted."""
 
 from __future__ import annotations
 
 import datetime
-import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.errors import TableStateError
 from driftline.plans.names import bookkeeping, quoted
-from driftline.plans.sizing import broadcast_if_small, collect_bounded, estimated_bytes
-from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable, Partition
-from driftline.sinks.table import BATCH, RUN, Batch
+from driftline.plans.sizing import broadcast_if_small
+from driftline.sinks.catalog import CatalogTable, Partition
 from driftline.storage import materialize
 
 FILE_BYTES = 128 << 20
 
 _PARTITION, _FILES, _FILE = map(bookkeeping, ("partition", "files", "file"))
-# Merged batches are filed as (run + this mark + first batch, last batch).
-_MERGED_FROM = "+merged-from-"
 
 
-def file_statistics(table: CatalogTable) -> DataFrame:
+def file_statistics(table: CatalogTable, partitions: Collection[Partition] | None = None) -> DataFrame:
     """Per ``partition`` that has rows: its ``files``, their ``bytes`` and its ``table_rows``."""
-    rows = table.read()
+    rows = table.read(partitions)
     file = rows.metadataColumn("_metadata")
     per_file = rows.groupBy(*map(quoted, table.partition_columns), file["file_path"], file["file_size"].alias(_FILE))
     return (
@@ -34,22 +31,27 @@ def file_statistics(table: CatalogTable) -> DataFrame:
     )
 
 
-def compact(table: CatalogTable, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact(
+    table: CatalogTable, file_bytes: int = FILE_BYTES, partitions: Collection[Partition] | None = None
+) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for, into files of about ``file_bytes``.
 
     The new files replace the old ones only if they hold as many rows, partition by partition.
 
+    Args:
+        partitions: Closed partitions to look at, instead of all.
+
     Returns:
         The :func:`file_statistics` from before.
     """
-    before = materialize(file_statistics(table))
+    before = materialize(file_statistics(table, table.closed_partitions() if partitions is None else partitions))
     plan = before.withColumn(_FILES, F.ceil(F.col("bytes") / file_bytes)).where(F.col(_FILES) < F.col("files"))
-    fragmented = {tuple(row["partition"]): row for row in collect_bounded(plan, MAX_PARTITIONS, "partitions")}
+    fragmented = {tuple(row["partition"]): row for row in plan.collect()}
     if not fragmented:
         return before
 
     def check(written: DataFrame) -> None:
-        counts = collect_bounded(written.groupBy(table.partition_of_row()).count(), MAX_PARTITIONS, "partitions")
+        counts = written.groupBy(table.partition_of_row()).count().collect()
         expected = {partition: row["table_rows"] for partition, row in fragmented.items()}
         if {tuple(partition): count for partition, count in counts} != expected:
             raise TableStateError(f"Compaction changed the row counts of {table.name}; the old files stay in use")
@@ -67,26 +69,6 @@ def compact(table: CatalogTable, file_bytes: int = FILE_BYTES) -> DataFrame:
     return before
 
 
-def merge_batches(table: CatalogTable, run: str, file_bytes: int = FILE_BYTES) -> int:
-    """Merge the partitions that a streaming run has left, one per batch, and return how many batches that took in.
-
-    The run may go on appending. Its newest batch is left alone, as a restart may still ask for it.
-    Between adding the merged partition and dropping the others, readers see those rows twice; if
-    the job stops there, the next merge finishes its work.
-    """
-    if not table.replay_safe or not table.is_external:
-        raise TableStateError(f"Batches can only be merged in a replay-safe table with a location, unlike {table.name}")
-    batches = set(map(_batch_of, _drop_merged(table, run)))
-    numbers = sorted(batch.number for batch in batches if batch.run == run)[:-1]
-    if len(numbers) < 2:
-        return 0
-    rows = table.read().where((F.col(RUN) == run) & F.col(BATCH).between(numbers[0], numbers[-1]))
-    files = math.ceil(estimated_bytes(rows) / file_bytes)
-    table.append(rows.drop(RUN, BATCH).coalesce(max(files, 1)), Batch(f"{run}{_MERGED_FROM}{numbers[0]}", numbers[-1]))
-    _drop_merged(table, run)
-    return len(numbers)
-
-
 def leftover_files(table: CatalogTable, older_than: datetime.timedelta) -> DataFrame:
     """The ``path`` and ``bytes`` of the files in a table's folders that hold none of its rows.
 
@@ -94,24 +76,10 @@ def leftover_files(table: CatalogTable, older_than: datetime.timedelta) -> DataF
     in use, so age alone cannot tell what to expire. ``older_than`` must exceed the longest write,
     whose files are not yet part of the table.
     """
+    table.finish_appends()
     stored = table.spark.read.load(table.folders(), format="binaryFile", recursiveFileLookup=True)
     old = stored.where(F.col("modificationTime") <= F.now() - F.lit(older_than))
     rows = table.read()
     in_use = rows.select(rows.metadataColumn("_metadata")["file_path"].alias("uri")).distinct()
     files = old.select("path", F.col("length").alias("bytes"), F.col("_metadata.file_path").alias("uri"))
     return files.join(in_use, "uri", "left_anti").drop("uri")
-
-
-def _batch_of(partition: Partition) -> Batch:
-    *_, run, number = partition
-    return Batch(run, int(number))
-
-
-def _drop_merged(table: CatalogTable, run: str) -> list[Partition]:
-    """Drop the partitions of a run whose rows are in a merged one, and return those that remain."""
-    batches = {partition: _batch_of(partition) for partition in table.partitions()}
-    merges = (batch.number for batch in batches.values() if batch.run.startswith(run + _MERGED_FROM))
-    last_merged = max(merges, default=-1)
-    merged = {partition for partition, batch in batches.items() if batch.run == run and batch.number <= last_merged}
-    table.drop_partitions(merged)
-    return [partition for partition in batches if partition not in merged]

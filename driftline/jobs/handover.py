@@ -27,7 +27,7 @@ def hand_over(records: DataFrame, shard_ranges: DataFrame, positions: CatalogTab
     Returns:
         Per position taken over, the records ``done`` and ``pending`` and the new position.
     """
-    partitions = positions.partitions()
+    partitions = positions.closed_partitions()
     saved = positions.read(partitions)
     followed = against_positions(assign_shards(records, shard_ranges), saved)
     # Only pending records are shuffled with their payload. The counts read none.

@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.errors import SettingsError
-from driftline.operators.declared import declared_columns
-from driftline.operators.discovery import discover_paths
+from driftline.functions.fitting import cast_variant
+from driftline.functions.times import BATCH_START
+from driftline.functions.variants import as_text
+from driftline.operators.declared import declared_plan, with_declared_types
+from driftline.operators.discovery import discover_paths_by
 from driftline.operators.flatten import project_columns
 from driftline.operators.inference import InferredTypes
 from driftline.operators.messages import parse_records, unpack_messages
-from driftline.plans.columns import ColumnPlan, choose_feeds, plan_columns
+from driftline.plans.columns import ColumnPlan, Feed, choose_feeds_by_interval, plan_columns
 from driftline.plans.layout import Layout, require_choice
-from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted
+from driftline.plans.names import bookkeeping, fold, quoted
 from driftline.plans.sizing import cached_if_small, spread
+from driftline.plans.types import Paths, Seen
 from driftline.sinks.column_map import ColumnMap
 from driftline.sinks.evolve import MISFIT_POLICIES, NEW_COLUMN_TYPES, ORIGIN, evolve_append
-from driftline.sinks.quarantine import Quarantine
+from driftline.sinks.quarantine import MisfitCells, Quarantine
 from driftline.sinks.table import Batch, Table, current_columns
 
+# In a load with inferred types, the columns in which a row had an empty string that their type cannot hold.
+EMPTIED = bookkeeping("emptied")
+
+# Turns messages into rows, given the plan and the key. See :func:`~driftline.operators.flatten.project_columns`.
+Project = Callable[[DataFrame, ColumnPlan, str | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -34,11 +45,15 @@ class Loader:
     Attributes:
         declared: A nested schema, as DDL, whose leaves are the only columns loaded and give them their
             types. It saves the first pass and takes the place of the layout's flatten list.
-        new_columns: Add missing columns as ``"variant"`` or with ``"inferred"`` types.
-        on_misfit: Whether a value that its typed column cannot hold makes the load ``"fail"``,
-            becomes ``"null"``, or sends its message to the ``"quarantine"``.
+        new_columns: Add missing columns as ``"variant"`` or with ``"inferred"`` types. With the latter, an empty
+            string in a column of another type becomes null, and is noted in :data:`EMPTIED`.
+        exact_kinds: A typed column takes only its own JSON kind: ``"3"``, 3.0 and ``""`` are misfits in a bigint.
+        on_misfit: Whether a value that its typed column cannot hold makes the load ``"fail"``, becomes ``"null"``,
+            becomes null and is kept ``"aside"`` in ``misfit_cells``, or sends its message to the ``"quarantine"``.
         quarantine: Also receives malformed records and objects without a key, which are otherwise skipped.
         column_map: Gives paths with colliding names a column each, instead of letting them share one.
+        by_interval: Messages come with a ``batch_start``, and get the columns and types that they would if each
+            interval were loaded on its own, earliest first. It still takes two passes and one append.
         lineage: Columns such as ``seq_num`` or ``position`` to keep as bookkeeping, where the input has them.
         labels: Constants to store in bookkeeping columns with every row.
     """
@@ -47,14 +62,17 @@ class Loader:
     layout: Layout = Layout()
     declared: str | None = None
     new_columns: str = "variant"
+    exact_kinds: bool = False
     on_misfit: str = "fail"
     quarantine: Quarantine | None = None
+    misfit_cells: MisfitCells | None = None
     column_map: ColumnMap | None = None
+    by_interval: bool = False
     lineage: Sequence[str] = ()
     labels: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        check_policies(self.new_columns, self.on_misfit, has_quarantine=self.quarantine is not None)
+        check_policies(self.new_columns, self.on_misfit, self.quarantine, self.misfit_cells)
 
     @property
     def infers_types(self) -> bool:
@@ -63,75 +81,125 @@ class Loader:
     def load_records(self, records: DataFrame, batch: Batch | None = None) -> list[str]:
         """Load records with a ``payload`` or ``text``. Returns the added columns."""
         parsed = parse_records(spread(records), for_typing=self.infers_types)
-        if self.quarantine is None:
-            parsed = parsed.select("objects", *(name for name in parsed.columns if name in self.lineage))
+        if not (self.quarantine or self.misfit_cells or self.infers_types):
+            parsed = parsed.select("objects", *(name for name in parsed.columns if name in (*self.lineage, BATCH_START)))
         with cached_if_small(parsed, records):
             if self.quarantine is not None:
                 self.quarantine.keep_rejects(parsed, self.layout.key, batch)
-            return self.load_messages(unpack_messages(parsed, self.layout.key), batch)
-
-    def load_messages(self, messages: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Load messages, which are read twice. Without any, nothing is written. Returns the added columns."""
-        known = current_columns(self.table)
-        rows = self._declared_rows(messages) if self.declared else self._discovered_rows(messages, known)
-        if rows is None:
-            return []
+            return self.load_messages(self.unpack(parsed), batch)
+
+    def unpack(self, parsed: DataFrame) -> DataFrame:
+        """The messages in records that were parsed for this loader."""
+        return unpack_messages(parsed, self.layout.key, for_typing=self.infers_types)
+
+    def discover(self, messages: DataFrame, group: Column) -> dict[Hashable, Paths]:
+        """The paths of each group of messages, for loading the groups one by one."""
+        return discover_paths_by(messages, group, self.layout, with_types=self.infers_types)
+
+    def plan(self, feeds: Sequence[Feed]) -> ColumnPlan:
+        return self.column_map.assign(feeds) if self.column_map else plan_columns(feeds, self.layout)
+
+    def load_messages(
+        self,
+        messages: DataFrame,
+        batch: Batch | None = None,
+        *,
+        paths: Paths | None = None,
+        project: Project = project_columns,
+    ) -> list[str]:
+        """Load messages, which are read twice unless their ``paths`` are given. Returns the added columns.
+
+        Without any message, nothing is written.
+        """
+        known, marked, new_types = current_columns(self.table), self.with_bookkeeping(messages), {}
+        if self.declared:
+            if messages.isEmpty():
+                return []
+            schema = T.DataType.fromDDL(self.declared)
+            rows = with_declared_types(project(marked, declared_plan(schema), None), schema)
+        else:
+            found = self.discover(messages, self._interval) if paths is None else {0: paths}
+            if not (feeds := choose_feeds_by_interval(found, self.layout)):
+                return []
+            plan = self.plan(feeds)
+            if self.infers_types:
+                new_types = self._new_types(messages, found, plan, known)
+                rows = self._typed_rows(marked, found, plan, known, new_types, project)
+            else:
+                rows = project(marked, plan, self.layout.key)
         return evolve_append(
             rows,
             self.table,
             batch,
             new_columns="inferred" if self.declared else self.new_columns,
-            on_misfit=self.quarantine if self.on_misfit == "quarantine" else self.on_misfit,
+            new_types=new_types,
+            exact_kinds=self.exact_kinds,
+            on_misfit={"quarantine": self.quarantine, "aside": self.misfit_cells}.get(self.on_misfit, self.on_misfit),
             known=known,
         )
 
-    def _declared_rows(self, messages: DataFrame) -> DataFrame | None:
-        if messages.isEmpty():
-            return None
-        columns = [value.alias(name) for name, value in declared_columns(T.DataType.fromDDL(self.declared)).items()]
-        marked = self._with_bookkeeping(messages)
-        return marked.select(*columns, *filter(is_bookkeeping, marked.columns))
-
-    def _discovered_rows(self, messages: DataFrame, known: T.StructType) -> DataFrame | None:
-        layout = self.layout
-        paths = discover_paths(
-            messages,
-            limit=layout.max_paths,
-            enter=None if self.infers_types else layout.flatten,
-            skip=layout.drop,
-            with_types=self.infers_types,
-        )
-        feeds = choose_feeds(paths, layout)
-        if not feeds:
-            return None
-        plan = self.column_map.assign(feeds, layout.max_paths) if self.column_map else plan_columns(feeds, layout)
-        rows = project_columns(self._with_bookkeeping(messages), plan, layout.key)
-        if self.infers_types:
-            return _type_new_columns(rows, plan, known, InferredTypes(messages, paths, layout.max_paths))
-        return rows
-
-    def _with_bookkeeping(self, messages: DataFrame) -> DataFrame:
+    def with_bookkeeping(self, messages: DataFrame) -> DataFrame:
         extras = {bookkeeping(name): F.col(name) for name in self.lineage if name in messages.columns}
         extras |= {bookkeeping(name): F.lit(value) for name, value in self.labels.items()}
-        if self.on_misfit == "quarantine":
+        if self.on_misfit not in MISFIT_POLICIES:
             extras[ORIGIN] = F.struct(*(quoted(name) for name in messages.columns if name != "message"))
         return messages.withColumns(extras) if extras else messages
 
-
-def check_policies(new_columns: str, on_misfit: str, has_quarantine: bool) -> None:
+    @property
+    def _interval(self) -> Column:
+        return F.zeroifnull(F.unix_seconds(BATCH_START)) if self.by_interval else F.lit(0)
+
+    def _new_types(
+        self, messages: DataFrame, found: Mapping[int, Paths], plan: ColumnPlan, known: T.StructType
+    ) -> dict[str, T.DataType]:
+        """The type of each column that the table lacks, from the first interval that feeds it."""
+        present, intervals = set(map(fold, known.names)), sorted(found)
+
+        @cache
+        def types_in(interval: int) -> InferredTypes:
+            return InferredTypes(messages.where(self._interval == interval), found[interval], not self.exact_kinds)
+
+        def first_type(feeds: Sequence[Feed]) -> T.DataType:
+            for interval in intervals:
+                if fed := [feed.path for feed in feeds if feed.path in found[interval] and feed.applies_in(interval)]:
+                    return types_in(interval).common_type(fed)
+            return T.StringType()
+
+        return {name: first_type(feeds) for name, feeds in plan.items() if fold(name) not in present}
+
+    def _typed_rows(
+        self,
+        messages: DataFrame,
+        found: Mapping[int, Paths],
+        plan: ColumnPlan,
+        known: T.StructType,
+        new_types: Mapping[str, T.DataType],
+        project: Project,
+    ) -> DataFrame:
+        """The rows of a load with inferred types. Values that may still be misfits stay variants."""
+        types = {fold(column.name): column.dataType for column in known}
+        types |= {fold(name): data_type for name, data_type in new_types.items()}
+        choosy = [name for name in plan if not isinstance(types[fold(name)], (T.StringType, T.VariantType))]
+        if self.exact_kinds:
+            return project(messages, plan, None if self.layout.key_column in choosy else self.layout.key)
+
+        rows = project(messages, plan, self.layout.key)
+        with_empty = {path for paths in found.values() for path, seen in paths.items() if Seen.EMPTY_STRING in seen}
+        if emptied := [name for name in choosy if any(feed.path in with_empty for feed in plan[name])]:
+            is_empty = {name: as_text(F.col(quoted(name))) == "" for name in emptied}
+            noted = F.array_compact(F.array(*(F.when(is_empty[name], name) for name in emptied)))
+            nulled = {name: F.when(~is_empty[name], F.col(quoted(name))) for name in emptied}
+            rows = rows.withColumns({EMPTIED: noted, **nulled})
+        if len(found) > 1:
+            return rows
+        return rows.withColumns({name: cast_variant(F.col(quoted(name)), own) for name, own in new_types.items()})
+
+
+def check_policies(new_columns: str, on_misfit: str, quarantine: object, misfit_cells: object) -> None:
     """Refuse those settings of a :class:`Loader` that are unknown or do not go together."""
     require_choice("new_columns", new_columns, NEW_COLUMN_TYPES)
-    require_choice("on_misfit", on_misfit, (*MISFIT_POLICIES, "quarantine"))
-    if on_misfit == "quarantine" and not has_quarantine:
+    require_choice("on_misfit", on_misfit, (*MISFIT_POLICIES, "aside", "quarantine"))
+    if on_misfit == "quarantine" and not quarantine:
         raise SettingsError("no_quarantine", "Misfits cannot be quarantined without a quarantine table")
-
-
-def _type_new_columns(rows: DataFrame, plan: ColumnPlan, known: T.StructType, types: InferredTypes) -> DataFrame:
-    """Give the columns that the table lacks their inferred types. The others will be fitted to the table's."""
-    present = set(map(fold, known.names))
-    typed = {
-        name: F.col(quoted(name)).try_cast(types.common_type([feed.path for feed in feeds]))
-        for name, feeds in plan.items()
-        if fold(name) not in present
-    }
-    return rows.withColumns(typed) if typed else rows
+    if on_misfit == "aside" and not misfit_cells:
+        raise SettingsError("no_misfit_table", "Misfits cannot be kept aside without a misfit table")

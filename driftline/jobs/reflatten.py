@@ -24,13 +24,13 @@ MOVED = bookkeeping("moved")
 _ROW = bookkeeping("row")
 
 
-def reflatten(table: CatalogTable, attribute: str) -> list[str]:
+def reflatten(table: CatalogTable, attribute: str, keep_whole: tuple[str, ...] = ()) -> list[str]:
     """Split the column of an attribute that was kept whole, as if it had been flattened from the start.
 
     Objects move leaf by leaf and leave null behind; other values stay. Each row records how many
     leaves it moved in :data:`MOVED`. Returns the columns that received them.
     """
-    partitions = table.partitions()
+    partitions = table.closed_partitions()
     whole = next((field for field in table.schema() if fold(field.name) == fold(column_name((attribute,)))), None)
     if whole is None:
         raise TableStateError(f"{table.name} has no column for the attribute {attribute!r}")
@@ -41,7 +41,7 @@ def reflatten(table: CatalogTable, attribute: str) -> list[str]:
         message = F.when(is_object(value), F.to_variant_object(F.create_map(F.lit(attribute), value)))
         return parsed.select(_ROW, message.alias("message"))
 
-    plan = shared_columns(discover_feeds(as_messages(), Layout(flatten=(attribute,), drop=())))
+    plan = shared_columns(discover_feeds(as_messages(), Layout((attribute,), drop=(), keep_whole=keep_whole)))
     wanted = [*(T.StructField(name, T.VariantType()) for name in plan), T.StructField(MOVED, T.IntegerType())]
     schema = table.add_columns(missing_fields(wanted, table.schema()))
 

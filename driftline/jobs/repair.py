@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftline.operators.copies import COPIES, group_rows, repeat_copies
 from driftline.operators.stored import data_fields
 from driftline.plans.names import bookkeeping, fold, quoted
+from driftline.plans.sizing import broadcast_if_small
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import missing_fields
 from driftline.storage import materialize
@@ -15,19 +16,22 @@ from driftline.storage import materialize
 REMOVED = bookkeeping("removed")
 
 _ROW = bookkeeping("row")
+# In the side table, the folder that a row was taken from. Every rewrite gives a partition a new one.
+_FOLDER = bookkeeping("removed_from")
 
 
 def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str | None = None) -> DataFrame:
     """Keep one row of those that are equal but for bookkeeping and the column ``stamp``: the one stamped first.
 
     The other rows are appended to the table ``removed`` before they leave ``table``, which stays
-    readable throughout.
+    readable throughout. A repair that stopped midway is simply run again, and appends none of them twice.
 
     Returns:
         The kept rows, each with the number of its duplicates in :data:`REMOVED`.
     """
-    partitions = table.partitions()
-    rows = table.read(partitions)
+    partitions = table.closed_partitions()
+    stored = table.read(partitions)
+    rows = stored.withColumn(_FOLDER, F.regexp_replace(stored.metadataColumn("_metadata")["file_path"], "/[^/]*$", ""))
     columns = [quoted(name) for name in rows.columns]
     content = [field.name for field in data_fields(rows.schema) if stamp is None or fold(field.name) != fold(stamp)]
     others = [quoted(name) for name in rows.columns if name not in content]
@@ -37,11 +41,14 @@ def remove_duplicates(table: CatalogTable, removed: CatalogTable, stamp: str | N
     groups = group_rows(rows, content, first.alias(_ROW), (F.count("*") - 1).alias(REMOVED))
     kept = materialize(groups.select("*", f"{_ROW}.*").select(*columns, REMOVED))
 
-    # All rows less the kept ones. As a sum, this needs no join on the contents of a frequent row.
-    signed = rows.withColumn(COPIES, F.lit(1)).union(kept.select(*columns, F.lit(-1)))
-    surplus = repeat_copies(group_rows(signed, rows.columns, F.sum(COPIES).alias(COPIES)))
     removed.create(rows.schema, replay_safe=False)
     removed.add_columns(missing_fields(rows.schema, removed.schema()))
-    removed.append(surplus)
-    table.replace(partitions, kept.drop(REMOVED))
-    return kept
+    folders = broadcast_if_small(materialize(rows.select(_FOLDER).distinct()))
+    set_aside = removed.read().join(folders, _FOLDER, "left_semi")
+    # All rows less those kept or set aside before. As a sum, this needs no join on the contents of a frequent row.
+    accounted = kept.select(*columns).union(set_aside.select(*columns))
+    signed = rows.withColumn(COPIES, F.lit(1)).union(accounted.withColumn(COPIES, F.lit(-1)))
+    surplus = group_rows(signed, rows.columns, F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    removed.append(repeat_copies(materialize(surplus)))
+    table.replace(partitions, kept.drop(REMOVED, _FOLDER))
+    return kept.drop(_FOLDER)

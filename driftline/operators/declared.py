@@ -12,8 +12,9 @@ from driftline.functions.fitting import fit
 from driftline.functions.members import count_leaves
 from driftline.functions.variants import as_json_integer, as_json_number, value_at
 from driftline.operators.nested import leaf_paths
+from driftline.plans.columns import ColumnPlan, Feed
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, column_name
+from driftline.plans.names import Path, column_name, quoted
 
 
 def declared_columns(schema: T.StructType) -> dict[str, Column]:
@@ -25,6 +26,16 @@ def declared_columns(schema: T.StructType) -> dict[str, Column]:
     return {column_name(path): _read_as(_value(path), _type_at(schema, path)) for path in leaf_paths(schema)}
 
 
+def declared_plan(schema: T.StructType) -> ColumnPlan:
+    return {column_name(path): [Feed(path)] for path in leaf_paths(schema)}
+
+
+def with_declared_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn the variant columns of a :func:`declared_plan` into the :func:`declared_columns`."""
+    plan = declared_plan(schema).items()
+    return rows.withColumns({name: _read_as(F.col(quoted(name)), _type_at(schema, feed.path)) for name, (feed,) in plan})
+
+
 def with_undeclared(messages: DataFrame, schema: T.StructType, layout: Layout = Layout()) -> DataFrame:
     """Add ``undeclared``: how many leaves of each message are neither in the schema nor dropped on purpose."""
     covered = [path for path in leaf_paths(schema) if path[0] not in layout.drop] + [(name,) for name in layout.drop]

@@ -2,112 +2,88 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from driftline.errors import TooLargeError
 from driftline.functions.members import pointer_lies_below, pointer_parent, self_and_descendants
 from driftline.functions.variants import sighting, type_name, value_at
-from driftline.operators.unnest import LEVELS, NAMES, count_members, unnest
+from driftline.operators.unnest import LEVELS, NAMES, unnest
 from driftline.plans.columns import Feed, choose_feeds
 from driftline.plans.layout import Layout
-from driftline.plans.names import Path, from_pointer
-from driftline.plans.sizing import collect_bounded
-from driftline.plans.types import Seen
-from driftline.storage import materialize
+from driftline.plans.names import Path, from_pointer, to_pointer
+from driftline.plans.types import Paths, Seen
 
-logger = logging.getLogger(__name__)
-
-_OBJECT_OR_OTHER = f"""
-    CASE
-        WHEN is_variant_null(value) THEN 0
-        WHEN try_cast(value AS struct<>) IS NOT NULL THEN {Seen.OBJECT:d}
-        ELSE {~Seen.OBJECT:d}
-    END
-"""
+_OBJECT_OR_OTHER = f"if(try_cast(value AS struct<>) IS NOT NULL, {Seen.OBJECT:d}, {~Seen.OBJECT:d})"
 
 
 def discover_feeds(messages: DataFrame, layout: Layout) -> list[Feed]:
     """The paths of a batch that hold a value for some column."""
-    paths = discover_paths(messages, limit=layout.max_paths, enter=layout.flatten, skip=layout.drop)
-    return choose_feeds(paths, layout)
+    return choose_feeds(discover_paths(messages, layout), layout)
 
 
-def discover_paths(
-    messages: DataFrame,
-    *,
-    limit: int,
-    enter: Sequence[str] | None = None,
-    skip: Sequence[str] = (),
-    with_types: bool = False,
-) -> dict[Path, Seen]:
-    """Every path in the ``message`` column with what it holds.
+def discover_paths(messages: DataFrame, layout: Layout, *, with_types: bool = False) -> Paths:
+    """Every path in the ``message`` column that holds more than nulls, with what it holds.
 
     Paths are deduplicated within each task, so only the schema is shuffled and collected. Spark's
     own ``schema_of_variant_agg`` is no substitute: it merges names that differ in case and hides
     the members of a path that is not always an object.
 
     Args:
-        limit: If there are more paths than this, the objects with the most members are not
-            entered and count as :attr:`Seen.MAP`. Too many top-level attributes raise.
-        enter: The top-level attributes to look into; all by default.
-        skip: Top-level attributes to ignore.
-        with_types: Tell all types apart, not only objects from other values.
+        layout: Only its flattened attributes are looked into, and not past the paths that it keeps whole.
+        with_types: Look into all attributes, and tell all types apart, not only objects from other values.
     """
-    try:
-        return _all_paths(messages, unnest(messages, enter=enter, skip=skip), with_types, limit)
-    except TooLargeError:
-        members = count_members(messages, enter=enter, skip=skip, with_types=with_types)
-        return _paths_outside_widest_objects(members, limit)
+    return discover_paths_by(messages, F.lit(0), layout, with_types=with_types).get(0, {})
 
 
-def _all_paths(messages: DataFrame, values: DataFrame, with_types: bool, limit: int) -> dict[Path, Seen]:
-    paths: dict[Path, Seen] = defaultdict(lambda: Seen(0))
+def discover_paths_by(
+    messages: DataFrame, group: Column, layout: Layout, *, with_types: bool = False
+) -> dict[Hashable, Paths]:
+    """What :func:`discover_paths` would find for each value of ``group``, in the same passes."""
+    whole = layout.whole_paths
+    found: dict[Hashable, Paths] = defaultdict(lambda: defaultdict(lambda: Seen(0)))
 
-    def note(path: Path, seen: int) -> None:
-        paths[path] |= Seen(seen)
+    def note(owner: Hashable, path: Path, seen: Seen) -> None:
+        found[owner][path] |= seen & ~Seen.OBJECT | Seen.MAP if Seen.OBJECT in seen and path in whole else seen
         for depth in range(1, len(path)):
-            paths[path[:depth]] |= Seen.OBJECT
+            found[owner][path[:depth]] |= Seen.OBJECT
 
-    for *names, seen in _sightings(values, NAMES, with_types, limit):
-        note(tuple(name for name in names if name is not None), seen)
+    messages = messages.select(group.alias("owner"), "message")
+    values = unnest(messages, ["owner"], enter=None if with_types else layout.flatten, skip=layout.drop, whole=whole)
+    parent = {name: F.expr(f"nvl2({below}, {name}, NULL)") for name, below in zip(NAMES, [*NAMES[1:], "NULL"])}
+    for owner, *names, seen in _sightings(values, parent, with_types):
+        if path := tuple(name for name in names if name is not None):
+            note(owner, path, Seen(seen))
 
     # Unusually deep objects take a second look, which goes straight to them.
-    if roots := [path for path, seen in paths.items() if len(path) == LEVELS and Seen.OBJECT in seen]:
-        at_roots = F.array(*(value_at(F.col("message"), root) for root in roots))
-        found = messages.select(F.posexplode(at_roots).alias("root", "value")).where("value IS NOT NULL")
-        below = found.select("root", F.inline(self_and_descendants("value")))
-        for root, pointer, seen in _sightings(below, ["root", "path"], with_types, limit):
-            note((*roots[root], *from_pointer(pointer)), seen)
-    return dict(paths)
+    objects = {path for paths in found.values() for path, seen in paths.items() if Seen.OBJECT in seen}
+    if roots := sorted(path for path in objects if len(path) == LEVELS):
+        below = _members_of(messages, roots)
+        if closed := [to_pointer(path) for path in whole if len(path) > LEVELS]:
+            below = below.where(~pointer_lies_below(F.col("path"), closed))
+        for owner, pointer, seen in _sightings(below, {"path": pointer_parent(F.col("path"))}, with_types):
+            note(owner, from_pointer(pointer), Seen(seen))
+    return {owner: dict(paths) for owner, paths in found.items()}
+
+
+def _members_of(messages: DataFrame, roots: Sequence[Path]) -> DataFrame:
+    at_roots = F.array(*(value_at(F.col("message"), root) for root in roots))
+    found = messages.select("owner", F.posexplode(at_roots).alias("root", "value")).where("value IS NOT NULL")
+    below = found.select("owner", "root", F.inline(self_and_descendants("value")))
+    return below.withColumn("path", F.concat(F.lit([to_pointer(root) for root in roots])[F.col("root")], "path"))
 
 
-def _sightings(values: DataFrame, keys: Sequence[str], with_types: bool, limit: int) -> Iterable[tuple]:
+def _sightings(values: DataFrame, parent: Mapping[str, Column], with_types: bool) -> list[Row]:
+    """What is seen per owner and path. ``parent`` has the path's columns, each with its value for the path above.
+
+    A null only shows that its parent is an object, so any number of names that hold nulls come to one row.
+    """
+    value = F.col("value")
     if with_types:
-        values = values.withColumn("type_name", type_name(F.col("value")))
-    seen = sighting(F.col("type_name"), F.col("value")) if with_types else F.expr(_OBJECT_OR_OTHER)
-    return collect_bounded(values.groupBy(*keys).agg(F.bit_or(seen)), limit, "attribute paths in one batch")
-
-
-def _paths_outside_widest_objects(members: DataFrame, limit: int) -> dict[Path, Seen]:
-    """Close the widest object and all that are about as wide, again and again, until few enough paths remain."""
-    paths = materialize(members.groupBy("path").agg(F.bit_or("seen")))
-    parent = pointer_parent(F.col("path")).alias("parent")
-    closed: set[str] = set()
-    while len(remaining := paths.take(limit + 1)) > limit:
-        widest = paths.groupBy(parent).count().where("parent != ''").orderBy(F.desc("count"), "parent").take(limit)
-        if not widest:
-            raise TooLargeError(f"Found more than {limit:,} top-level attributes in one batch")
-        closing = [pointer for pointer, width in widest if 2 * width > widest[0]["count"]]
-        paths = paths.where(~pointer_lies_below(F.col("path"), closing))
-        closed.update(closing)
-
-    logger.warning("These objects have too many different members and stay whole: %s", ", ".join(sorted(closed)))
-    return {
-        from_pointer(pointer): Seen(seen) & ~Seen.OBJECT | Seen.MAP if pointer in closed else Seen(seen)
-        for pointer, seen in remaining
-    }
+        values = values.withColumn("type_name", type_name(value))
+    is_null = F.is_variant_null(value)
+    seen = sighting(F.col("type_name"), value) if with_types else F.expr(_OBJECT_OR_OTHER)
+    path = (F.when(is_null, above).otherwise(F.col(name)) for name, above in parent.items())
+    return values.groupBy("owner", *path).agg(F.bit_or(F.when(is_null, int(Seen.OBJECT)).otherwise(seen))).collect()

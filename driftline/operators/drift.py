@@ -1,38 +1,50 @@
 """Reports on the table columns that messages would fill under a layout, without loading anything.
 
 Each message is flattened by its own shape, and only non-null values count. A *cell* is such a value.
-Cells are counted by path in one pass. Only where paths share a column does a second pass look for
-messages that have several of them, so that each message counts once per column.
+Within each message, array functions group the cells that would share a column. One aggregation then counts equal groups,
+so a report parses its stream once, and neither its plan nor what it collects grows with the number of paths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.members import is_leaf, pointer_depth, pointer_flat_name, pointer_head
+from driftline.functions.members import innermost_members, is_leaf, pointer_depth, pointer_flat_name, pointer_head
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
-from driftline.functions.variants import as_text, is_object, type_name, value_at
-from driftline.operators.unnest import count_members, descend, row_flat_name, unnest
+from driftline.functions.variants import as_text, json_kind, type_name
+from driftline.operators.unnest import descend, row_flat_name, unnest
 from driftline.plans.layout import Layout
-from driftline.plans.names import from_pointer
-from driftline.plans.sizing import collect_bounded
+from driftline.plans.names import sql_string, to_pointer
 from driftline.storage import materialize
 
 _SORTED_KINDS = ("array", "boolean", "number", "object", "string")
 _HOUR_SECONDS = 3600
 
+_ATTRIBUTES = """
+    transform(map_entries(try_cast(message AS map<string, variant>)), entry -> named_struct(
+        'path', concat('/', replace(replace(entry.key, '~', '~0'), '/', '~1')), 'value', entry.value))
+"""
+# Where each run of sorted cells with one column starts, from 1, and the runs themselves.
+_STARTS = """
+    filter(sequence(1, array_size(cells) + 1), place ->
+        NOT get(cells, place - 1).column_name <=> get(cells, place - 2).column_name)
+"""
+_RUNS = """
+    transform(slice(starts, 2, array_size(starts)), (next, run) -> slice(cells, starts[run], next - starts[run]))
+"""
+
 
 def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per batch and column seen so far: whether it is new, present or absent, how well filled, and with which kinds."""
     batched = messages.withColumn("batch_start", window_start("arrived_at", interval_seconds))
-    kinds = F.concat_ws(",", *(F.when(F.bool_or(F.col("kind") == kind), kind) for kind in _SORTED_KINDS))
+    groups = _count_cell_groups(batched, ["batch_start"], layout.drop, layout.flatten)
+    groups = groups.withColumn("kinds", F.transform("cells", lambda cell: json_kind(cell.type_name)))
+    kinds = F.concat_ws(",", *(F.when(F.bool_or(F.array_contains("kinds", kind)), kind) for kind in _SORTED_KINDS))
     present = materialize(
-        _count_cells(batched, layout, ["batch_start"])
-        .groupBy("batch_start", "column_name")
-        .agg(_messages_with_column().alias("filled"), kinds.alias("kinds"))
+        groups.groupBy("batch_start", "column_name").agg(F.sum("count").alias("filled"), kinds.alias("kinds"))
     )
     # Every message fills the key's column.
     batches = present.where(F.col("column_name") == layout.key_column).select(
@@ -61,10 +73,12 @@ def drift_by_batch(messages: DataFrame, layout: Layout, interval_seconds: int =
 
 def colliding_paths(messages: DataFrame, layout: Layout) -> DataFrame:
     """The paths that would share a column. ``clashes`` counts the messages that would lose a value by that."""
+    clashing = F.when(F.array_size("cells") > 1, F.col("count")).otherwise(0)
     per_path = (
-        _count_cells(messages, layout)
+        _count_cell_groups(messages, [], layout.drop, layout.flatten)
+        .select("column_name", "count", clashing.alias("clashing"), F.explode("cells.path").alias("path"))
         .groupBy("path", "column_name")
-        .agg(F.sum("count").alias("messages"), F.sum("clashes").alias("clashes"))
+        .agg(F.sum("count").alias("messages"), F.sum("clashing").alias("clashes"))
     )
     same_column = Window.partitionBy("column_name")
     only_case = F.min(F.upper("path")).over(same_column) == F.max(F.upper("path")).over(same_column)
@@ -77,7 +91,10 @@ def colliding_paths(messages: DataFrame, layout: Layout) -> DataFrame:
 
 
 def column_cardinalities(messages: DataFrame, layout: Layout, relative_error: float = 0.02) -> DataFrame:
-    """Per column, the number of scalar values and a HyperLogLog++ estimate of how many differ."""
+    """Per column, the number of scalar values and a HyperLogLog++ estimate of how many differ.
+
+    This counts values, not rows: a message with ``userId`` and ``userid`` brings two to their shared column.
+    """
     value, name = F.col("value"), F.col("type_name")
     leaves = descend(unnest(messages, enter=layout.flatten, skip=layout.drop)).where(is_leaf(value))
     text = as_text(value)
@@ -107,17 +124,14 @@ def diff_against_tables(messages: DataFrame, applications: DataFrame, table_colu
     """
     flatten = F.regexp_extract_all(F.coalesce("cols", F.lit("")), F.lit(r"(?U)[^,\s](?:[^,]*[^,\s])?"), 0)
     readers = applications.select("app_name", "stream_name", flatten.alias("flatten"))
-    reader = ["stream_name", "app_name"]
 
-    members = count_members(messages, ["stream_name"], skip=Layout.drop)
-    cells = materialize(_cells(members.join(readers, "stream_name"), F.col("flatten")))
-    if shared := _shared_paths(cells, reader, Layout.max_paths):
-        affected = messages.where(F.col("stream_name").isin(sorted({row.stream_name for row in shared})))
-        held = _count_combinations(affected, ["stream_name"], {row.path for row in shared})
-        overlaps = _overlaps(_cells(held.join(readers, "stream_name"), F.col("flatten")), reader)
-        cells = cells.unionByName(overlaps, allowMissingColumns=True)
+    def is_loaded(cell: Column) -> Column:
+        is_flattened = F.array_contains("flatten", pointer_head(cell.path))
+        return F.when(is_flattened, cell.type_name != "OBJECT").otherwise(pointer_depth(cell.path) == 1)
 
-    in_stream = cells.groupBy("app_name", "column_name").agg(_messages_with_column().alias("messages"))
+    groups = _count_cell_groups(messages, ["stream_name"], Layout.drop).join(readers, "stream_name")
+    loaded = groups.where(F.exists("cells", is_loaded))
+    in_stream = loaded.groupBy("app_name", "column_name").agg(F.sum("count").alias("messages"))
     in_table = (
         applications.join(table_columns.withColumnRenamed("column_name", "spelling"), "table_name")
         .groupBy("app_name", F.upper("spelling").alias("column_name"))
@@ -133,58 +147,34 @@ def diff_against_tables(messages: DataFrame, applications: DataFrame, table_colu
     )
 
 
-def _count_cells(messages: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`_cells` and of :func:`_overlaps` under one layout."""
-    flatten = F.lit(list(layout.flatten)).cast("array<string>")
-    cells = materialize(_cells(count_members(messages, by, enter=layout.flatten, skip=layout.drop), flatten))
-    if shared := _shared_paths(cells, [], layout.max_paths):
-        held = _count_combinations(messages, by, {row.path for row in shared})
-        return cells.unionByName(_overlaps(_cells(held, flatten), by), allowMissingColumns=True)
-    return cells
-
-
-def _cells(members: DataFrame, flatten: Column) -> DataFrame:
-    """Of counted members, those that go into a column, with its ``column_name`` and no overlaps as yet."""
-    path, kind = F.col("path"), F.col("kind")
-    is_flattened = F.array_contains(flatten, pointer_head(path))
-    is_cell = F.when(is_flattened, kind != "object").otherwise(pointer_depth(path) == 1)
-    none = F.lit(0).cast("bigint")
-    return members.where(is_cell & (kind != "null")).withColumns(
-        {"column_name": F.upper(pointer_flat_name(path)), "clashes": none, "repeats": none}
-    )
-
-
-def _shared_paths(cells: DataFrame, within: Sequence[str], limit: int) -> list[Row]:
-    paths = cells.groupBy(*within, "column_name").agg(F.collect_set("path").alias("paths")).where(F.size("paths") > 1)
-    return collect_bounded(paths.select(*within, F.explode("paths").alias("path")), limit, "paths that share a column")
-
-
-def _count_combinations(messages: DataFrame, by: Sequence[str], pointers: Collection[str]) -> DataFrame:
-    """Per ``combination`` of two or more of the paths that messages hold together, a counted member for each."""
-
-    def member(pointer: str) -> Column:
-        value = value_at(F.col("message"), from_pointer(pointer))
-        kind = F.when(is_object(value), "object").otherwise("other")
-        is_filled = value.isNotNull() & ~F.is_variant_null(value)
-        return F.when(is_filled, F.struct(F.lit(pointer).alias("path"), kind.alias("kind")))
+def _count_cell_groups(
+    messages: DataFrame, by: Sequence[str], drop: Sequence[str], flatten: Sequence[str] | None = None
+) -> DataFrame:
+    """How many messages have exactly these ``cells``, each a ``path`` and a ``type_name``, for a ``column_name``.
 
-    combination = F.array_compact(F.array(*map(member, sorted(pointers)))).alias("combination")
-    counted = messages.groupBy(*by, combination).count().where(F.size("combination") > 1)
-    return counted.select("*", F.inline("combination"))
+    Without a ``flatten`` list, each attribute counts both whole and flattened.
+    """
 
+    def is_one_of(names: Sequence[str]) -> str:
+        return f"own.path IN ({', '.join(sql_string(to_pointer((name,))) for name in names)})" if names else "false"
 
-def _overlaps(cells: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per path, the cells that share a column within their message (``clashes``) and come later (``repeats``)."""
-    same_column = Window.partitionBy(*within, "combination", "column_name")
-    count, path = F.col("count"), F.col("path")
-    return cells.select(
-        *within,
-        "path",
-        "column_name",
-        F.when(F.count("*").over(same_column) > 1, count).alias("clashes"),
-        F.when(path > F.min(path).over(same_column), count).alias("repeats"),
+    is_object = "try_cast(own.value AS struct<>) IS NOT NULL"
+    whole, entered = (is_object, "true") if flatten is None else (f"NOT {is_one_of(flatten)}", is_one_of(flatten))
+    members = F.concat(
+        F.expr(f"filter(attributes, own -> {whole})"), innermost_members(f"filter(attributes, own -> {entered})")
     )
 
+    def as_cell(member: Column) -> Column:
+        column = F.upper(pointer_flat_name(member.path)).alias("column_name")
+        return F.struct(column, member.path.alias("path"), type_name(member.value).alias("type_name"))
 
-def _messages_with_column() -> Column:
-    return F.sum("count") - F.sum("repeats")
+    cells = F.sort_array(F.transform(F.filter(members, lambda member: ~F.is_variant_null(member.value)), as_cell))
+    return (
+        messages.selectExpr(*by, f"filter({_ATTRIBUTES}, own -> NOT {is_one_of(drop)}) AS attributes")
+        .select(*by, cells.alias("cells"))
+        .selectExpr("*", f"{_STARTS} AS starts")
+        .selectExpr(*by, f"explode({_RUNS}) AS cells")
+        .groupBy(*by, "cells")
+        .count()
+        .withColumn("column_name", F.col("cells")[0]["column_name"])
+    )

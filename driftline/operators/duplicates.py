@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.ordering import stream_order
 from driftline.functions.times import DEFAULT_INTERVAL_SECONDS, window_start
-from driftline.functions.variants import fields
 from driftline.operators.copies import pair_within_key
+from driftline.operators.flatten import project_columns
+from driftline.plans.columns import ColumnPlan
 from driftline.plans.layout import Layout
-from driftline.plans.names import quoted
+from driftline.plans.names import bookkeeping, column_name, is_bookkeeping, quoted, sql_name
 from driftline.plans.sizing import broadcast_if_small
+from driftline.storage import materialize
 
 MESSAGE_PLACE = ("seq_num", "sub_seq_num", "position")
 
+# Marks the messages that an earlier call of :func:`project_rejoined` has paired with each other.
+WAS_PAIRED = bookkeeping("was_paired")
+_PARTNER_WAS_PAIRED = bookkeeping("partner_was_paired")
+
 
 def latest_per_key(messages: DataFrame) -> DataFrame:
     """Per ``message_key``, the row that is last in stream order, and in ``copies`` how many there were."""
@@ -49,37 +57,41 @@ def duplicate_causes(messages: DataFrame, interval_seconds: int = DEFAULT_INTERV
     return causes.where(F.col("copies") > 1)
 
 
-def rejoin_messages(
-    messages: DataFrame, layout: Layout, within: Sequence[str] = (), earlier: DataFrame | None = None
+def project_rejoined(
+    messages: DataFrame, plan: ColumnPlan, key: str | None, *, layout: Layout, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Combine each message's whole attributes with the flattened ones of every message with its key.
+    """Like :func:`project_columns`, but each message's whole attributes meet the flattened ones of all with its key.
+
+    The k messages are flattened first and only their columns are paired. Messages that are alone with their key,
+    as most are, take no part in the join. Two that are both marked :data:`WAS_PAIRED` give no row.
 
     Args:
         within: Further columns that partners must agree on.
-        earlier: Messages that were already paired with each other, and are now only paired with
-            the new ones. The pairs of all calls then add up to those of a single call.
     """
     keys = ["message_key", *within]
-    pool = messages.withColumn("is_new", F.lit(True))
-    if earlier is not None:
-        partners = earlier.join(broadcast_if_small(messages.select(*keys).distinct()), keys, "left_semi")
-        pool = pool.unionByName(partners.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-
-    attributes = fields(F.col("message"))
-    halves = pool.withColumns(
-        {
-            "whole": F.map_filter(attributes, lambda name, _: ~name.isin(*layout.flatten)),
-            "flattened": F.map_filter(attributes, lambda name, _: name.isin(*layout.flatten)),
-            "partner_is_new": F.col("is_new"),
-        }
-    )
-    carried = [name for name in pool.columns if name not in (*keys, "message")]
-    pairs = pair_within_key(halves, keys, [*carried, "whole"], ["flattened", "partner_is_new"])
-    return (
-        pairs.where(F.col("is_new") | F.col("partner_is_new"))
-        .withColumn("message", F.to_variant_object(F.map_concat("whole", "flattened")))
-        .select(*messages.columns)
-    )
+    if WAS_PAIRED not in messages.columns:
+        messages = messages.withColumn(WAS_PAIRED, F.lit(False))
+    carried = [name for name in messages.columns if is_bookkeeping(name)]
+    repeated = broadcast_if_small(materialize(messages.groupBy(*keys).count().where("count > 1").select(*keys)))
+    lone = project_columns(messages.join(repeated, keys, "left_anti"), plan, key)
+
+    # A column that both halves feed is cut into parts, whose first value wins once they are paired.
+    parts: ColumnPlan = {}
+    sources = defaultdict(list, {} if key is None else {column_name((key,)): [bookkeeping("pair_message_key")]})
+    for name, feeds in plan.items():
+        for _, run in groupby(() if name in sources else feeds, lambda feed: feed.path[0] in layout.flatten):
+            sources[name].append(f"part_{len(parts)}")
+            parts[sources[name][-1]] = list(run)
+    flattened = [name for name, feeds in parts.items() if feeds[0].path[0] in layout.flatten]
+    whole = [name for name, feeds in parts.items() if feeds[0].path[0] not in layout.flatten]
+
+    shared = {bookkeeping(f"pair_{name}"): F.col(name) for name in keys}
+    partners = messages.join(repeated, keys, "left_semi").withColumns(shared | {_PARTNER_WAS_PAIRED: F.col(WAS_PAIRED)})
+    halves = [*whole, *carried], [*flattened, _PARTNER_WAS_PAIRED]
+    pairs = pair_within_key(project_columns(partners, parts, None), list(shared), *halves)
+    pairs = pairs.where(~(F.col(WAS_PAIRED) & F.col(_PARTNER_WAS_PAIRED)))
+    columns = (f"coalesce({', '.join(sources[name])})" for name in plan)
+    return lone.union(pairs.selectExpr(*columns, *map(sql_name, carried))).drop(WAS_PAIRED)
 
 
 def _rest(messages: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.times import BATCH_START
 from driftline.functions.variants import value_at
 from driftline.operators.discovery import discover_feeds
 from driftline.plans.columns import ColumnPlan, Feed, lies_below, plan_columns
@@ -18,6 +19,8 @@ Tree = dict[str, "Tree"]
 
 # Deeper paths are looked up one by one, as a struct type nested that far is slow to compile.
 _MAX_STRUCT_DEPTH = 8
+# Planning a field of a struct takes time in proportion to the whole struct, so many paths are cut in several casts.
+_PATHS_PER_STRUCT = 256
 
 
 def flatten_messages(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -38,15 +41,14 @@ def project_columns(messages: DataFrame, plan: ColumnPlan, key: str | None) -> D
     # One cast to a struct visits each member once, which is far cheaper than a lookup per column.
     # A second cast renames its fields by position, as names may differ only in case.
     looked_up = sorted(path for path in paths if len(path) > _MAX_STRUCT_DEPTH or lies_below(path, paths))
-    tree = _tree(sorted(paths.difference(looked_up)))
-    parts = bookkeeping("parts")
-    source = dict(_accessors(tree, parts))
-    source.update({path: bookkeeping(f"part_{number}") for number, path in enumerate(looked_up)})
-    cut = messages.select(
-        "*",
-        F.col("message").try_cast(_struct(tree)).cast(_struct(tree, by_position=True)).alias(parts),
-        *(value_at(F.col("message"), path).alias(source[path]) for path in looked_up),
-    )
+    source = {path: bookkeeping(f"part_{number}") for number, path in enumerate(looked_up)}
+    cuts = [value_at(F.col("message"), path).alias(name) for path, name in source.items()]
+    in_structs = sorted(paths.difference(looked_up))
+    for start in range(0, len(in_structs), _PATHS_PER_STRUCT):
+        tree, parts = _tree(in_structs[start : start + _PATHS_PER_STRUCT]), bookkeeping(f"parts_{start}")
+        source.update(_accessors(tree, parts))
+        cuts.append(F.col("message").try_cast(_struct(tree)).cast(_struct(tree, by_position=True)).alias(parts))
+    cut = messages.select("*", *cuts)
 
     columns = ["message_key" if name == key_column else _first_value(feeds, source) for name, feeds in plan.items()]
     return cut.selectExpr(*(f"{sql} AS {sql_name(name)}" for name, sql in zip(plan, columns)), *map(sql_name, carry))
@@ -56,8 +58,12 @@ def _first_value(feeds: list[Feed], source: dict[Path, str]) -> str:
     candidates = []
     for feed in feeds:
         value = source[feed.path]
-        no_object = f" AND try_cast({value} AS struct<>) IS NULL" if feed.skips_objects else ""
-        candidates.append(f"CASE WHEN NOT is_variant_null({value}){no_object} THEN {value} END")
+        conditions = [f"NOT is_variant_null({value})"]
+        if feed.skips_objects:
+            conditions.append(f"try_cast({value} AS struct<>) IS NULL")
+        if feed.intervals is not None:
+            conditions.append(f"zeroifnull(unix_seconds({BATCH_START})) IN ({', '.join(map(str, sorted(feed.intervals)))})")
+        candidates.append(f"CASE WHEN {' AND '.join(conditions)} THEN {value} END")
     return f"coalesce({', '.join(candidates)})"
 
 

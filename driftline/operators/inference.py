@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 
 from driftline.functions.variants import elements, value_at
 from driftline.operators.discovery import discover_paths
-from driftline.plans.names import Path, fold
-from driftline.plans.types import Seen, widen
+from driftline.plans.layout import Layout
+from driftline.plans.names import Path, bookkeeping, field_names
+from driftline.plans.types import Paths, Seen, widen
 
-_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
 _PLAIN_TYPES = {
-    "map": _ANY_OBJECT,
+    "map": T.MapType(T.StringType(), T.VariantType()),
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
     "decimal": T.DecimalType(38, 0),
@@ -26,51 +26,49 @@ _PLAIN_TYPES = {
     "string": T.StringType(),
     None: T.StringType(),
 }
-
-# What is nested deeper than this stays a variant, which loses nothing. Each level of arrays
-# costs a pass over the batch.
-_TYPED_ARRAY_LEVELS = 3
-_TYPED_OBJECT_LEVELS = 32
+# A stored struct needs at least one field.
+_NO_MEMBERS = T.StructType([T.StructField(bookkeeping("nothing"), T.BooleanType())])
 
 
 class InferredTypes:
-    """The types of the ``paths`` that :func:`discover_paths` found in ``messages``, types included."""
+    """The types of the ``paths`` that :func:`discover_paths` found in ``messages``, types included, at any depth.
+
+    Each level of arrays costs a pass over the messages. Empty strings never widen the type of a column. Within one,
+    they make a member or element a string if ``keep_empty_strings`` is set, so that none is lost there.
+    """
 
-    def __init__(
-        self, messages: DataFrame, paths: Mapping[Path, Seen], limit: int, array_levels: int = _TYPED_ARRAY_LEVELS
-    ) -> None:
+    def __init__(self, messages: DataFrame, paths: Paths, keep_empty_strings: bool = True) -> None:
         self._messages = messages
         self._paths = paths
-        self._limit = limit
-        self._array_levels = array_levels
+        self._keep_empty_strings = keep_empty_strings
         self._children: dict[Path, list[Path]] = defaultdict(list)
         for path in paths:
             self._children[path[:-1]].append(path)
 
     def common_type(self, paths: Sequence[Path]) -> T.DataType:
         """The narrowest type that holds the values of all given paths."""
-        kind = widen(functools.reduce(operator.or_, (self._paths.get(path, Seen(0)) for path in paths), Seen(0)))
+        kind = widen(self._seen(paths))
         if kind == "struct":
             return self._object_type(paths)
         if kind == "array":
-            return T.ArrayType(self._element_type(paths))
+            slots = [(self._slots[path],) for path in paths if path in self._slots]
+            return T.ArrayType(self._elements._inner_type(slots))
         return _PLAIN_TYPES[kind]
 
+    def _seen(self, paths: Sequence[Path]) -> Seen:
+        return functools.reduce(operator.or_, (self._paths.get(path, Seen(0)) for path in paths), Seen(0))
+
+    def _inner_type(self, paths: Sequence[Path]) -> T.DataType:
+        is_text = self._keep_empty_strings and Seen.EMPTY_STRING in self._seen(paths)
+        return T.StringType() if is_text else self.common_type(paths)
+
     def _object_type(self, paths: Sequence[Path]) -> T.DataType:
         members: dict[str, list[Path]] = defaultdict(list)
         for path in paths:
             for child in self._children[path]:
                 members[child[-1]].append(child)
-        # A stored struct needs at least one field, and no two that differ only in case.
-        storable = 0 < len(members) == len(set(map(fold, members)))
-        if not storable or len(paths[0]) > _TYPED_OBJECT_LEVELS:
-            return _ANY_OBJECT
-        return T.StructType([T.StructField(name, self.common_type(members[name])) for name in sorted(members)])
-
-    def _element_type(self, paths: Sequence[Path]) -> T.DataType:
-        if not self._array_levels:
-            return T.VariantType()
-        return self._elements.common_type([(self._slots[path],) for path in paths if path in self._slots])
+        fields = [T.StructField(field, self._inner_type(members[name])) for name, field in field_names(members).items()]
+        return T.StructType(fields) if fields else _NO_MEMBERS
 
     @functools.cached_property
     def _slots(self) -> dict[Path, str]:
@@ -89,5 +87,5 @@ class InferredTypes:
             .select("slot", F.explode("items").alias("item"))
             .select(F.to_variant_object(F.create_map("slot", "item")).alias("message"))
         )
-        paths = discover_paths(wrapped, limit=self._limit, with_types=True)
-        return InferredTypes(wrapped, paths, self._limit, self._array_levels - 1)
+        paths = discover_paths(wrapped, Layout(drop=()), with_types=True)
+        return InferredTypes(wrapped, paths, self._keep_empty_strings)

@@ -6,11 +6,13 @@ A record's text is *blank*, *well-formed* (one JSON object, or an array of only
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.text import decode_utf8, is_blank
-from driftline.functions.variants import text_at
+from driftline.functions.variants import as_json_number, as_text, text_at
 from driftline.plans.layout import Layout
 
 MALFORMED = "malformed"
@@ -28,7 +30,10 @@ _OBJECTS_OF_DOCUMENT = """
 
 # A whole number too long for 64 bits that is written with a fraction, like 1234567890123456789012.0.
 _LONG_FRACTION = r"(?<![\d.])\d{19,}+\.0++(?![\deE])"
-_UP_TO_LONG_FRACTION = rf'\G(?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_FRACTION})[^"])*+{_LONG_FRACTION}'
+# An integer too long for a variant, which would round it to a double.
+_LONG_INTEGER = r"(?<![\d.eE+-])-?[1-9]\d{38,}+(?![.eE]|\s*+:)"
+# Where a string stands for such an integer, it starts with this, as it is written in JSON.
+_INTEGER_MARK = r"\u0000integer:"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -41,10 +46,11 @@ def decode_records(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame, *, for_typing: bool = False) -> DataFrame:
     """Add ``objects``, each record's JSON objects as variants; null if it is blank or malformed.
 
-    A variant does not remember whether a number beyond 64 bits ended in ``.0``. Jobs that must
-    tell integers from fractions pass ``for_typing`` to have such numbers read as doubles.
+    An integer of more than 38 digits is read as the string of its digits, since no number can hold them.
+    Jobs that go by the kinds of values pass ``for_typing`` to have it read as a double instead. So is then
+    a number beyond 64 bits that ends in ``.0``, which a variant would take for an integer.
     """
-    text = _mark_long_fractions(F.col("text")) if for_typing else F.col("text")
+    text = _mark_long_fractions(F.col("text")) if for_typing else _quote_long_integers(F.col("text"))
     parsed = decode_records(records).withColumn("document", F.try_parse_json(text))
     return parsed.withColumn("objects", F.expr(_OBJECTS_OF_DOCUMENT)).drop("document")
 
@@ -56,15 +62,41 @@ def unpack_objects(parsed: DataFrame) -> DataFrame:
     return unpacked.where("position IS NOT NULL")
 
 
-def unpack_messages(parsed: DataFrame, key: str = Layout.key) -> DataFrame:
-    """The objects that have a key, with its text as ``message_key``. An integer key equals its digits."""
+def unpack_messages(parsed: DataFrame, key: str = Layout.key, *, for_typing: bool = False) -> DataFrame:
+    """The objects that have a key, with its text as ``message_key``. An integer key equals its digits.
+
+    Records that were parsed ``for_typing`` must still have their ``text``, from which a rounded key is read again.
+    """
     keyed = unpack_objects(parsed).withColumn("message_key", text_at(F.col("message"), key))
-    return keyed.where("message_key IS NOT NULL")
+    keyed = keyed.where("message_key IS NOT NULL")
+    if not for_typing:
+        return keyed
+    is_rounded = F.col("message_key").rlike(r"E\d\d|Infinity")
+    document = F.when(is_rounded, F.try_parse_json(_quote_long_integers(F.col("text"))))
+    exact = F.expr("coalesce(get(try_cast(document AS array<variant>), position), document)")
+    reread = keyed.withColumn("document", document)
+    return reread.withColumn("message_key", F.coalesce(text_at(exact, key), "message_key")).drop("document")
 
 
 def read_messages(records: DataFrame, key: str = Layout.key, *, for_typing: bool = False) -> DataFrame:
     """The messages in records that have a ``payload`` or a ``text``. Other columns are carried along."""
-    return unpack_messages(parse_records(records, for_typing=for_typing), key)
+    return unpack_messages(parse_records(records, for_typing=for_typing), key, for_typing=for_typing)
+
+
+def mark_long_integers(records: DataFrame) -> DataFrame:
+    """Prepare records for :func:`exact_text` and :func:`exact_number`, which keep both digits and kind of any integer."""
+    return decode_records(records).withColumn("text", _quote_long_integers(F.col("text"), _INTEGER_MARK))
+
+
+def exact_text(value: Column) -> Column:
+    """A string without its quotes and any other value as JSON text, with all digits of its marked integers."""
+    written = re.escape(_INTEGER_MARK)
+    return F.regexp_replace(as_text(value), rf'\A{_INTEGER_MARK}|"{written}(-?\d++)"', "$1")
+
+
+def exact_number(value: Column) -> Column:
+    """A JSON number, marked or not, as a double; null for all else."""
+    return F.coalesce(as_json_number(value), F.regexp_extract(as_text(value), rf"\A{_INTEGER_MARK}(.+)", 1).try_cast("double"))
 
 
 def read_objects(records: DataFrame, *, for_typing: bool = False) -> DataFrame:
@@ -90,5 +122,15 @@ def rejected_items(parsed: DataFrame, key: str = Layout.key) -> DataFrame:
 
 
 def _mark_long_fractions(text: Column) -> Column:
-    marked = F.regexp_replace(text, _UP_TO_LONG_FRACTION, "$0e0")
+    marked = _replace_outside_strings(text, _LONG_FRACTION, "$2e0")
     return F.when(text.rlike(r"\.0(?<=\d{19}\.0)"), marked).otherwise(text)
+
+
+def _quote_long_integers(text: Column, mark: str = "") -> Column:
+    quoted = _replace_outside_strings(text, _LONG_INTEGER, '"' + mark.replace("\\", r"\\") + '$2"')
+    return F.when(text.rlike(r"\d{39}"), quoted).otherwise(text)
+
+
+def _replace_outside_strings(text: Column, number: str, replacement: str) -> Column:
+    """Replace the numbers in JSON text that match a pattern. In the replacement, ``$2`` is the number."""
+    return F.regexp_replace(text, rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{number})[^"])*+)({number})', "$1" + replacement)

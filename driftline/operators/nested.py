@@ -25,20 +25,27 @@ def flatten_nested(frame: DataFrame, layout: Layout, *, rejoin: bool = False) ->
     joined on the key instead, so that k rows with the same key give k² rows. That is only of use
     for reproducing tables that were loaded that way.
     """
+    key, columns = layout.key, nested_columns(frame.schema, layout)
+    flat = frame.where(F.col(quoted(key)).isNotNull()).select(
+        *(F.col(".".join(map(quoted, path))).alias(name) for name, path in columns.items())
+    )
+    flattened = [name for name, path in columns.items() if path[0] in layout.flatten]
+    untouched = [name for name, path in columns.items() if path[0] not in (key, *layout.flatten)]
+    return pair_within_key(flat, [key], untouched, flattened) if rejoin else flat
+
+
+def nested_columns(schema: T.StructType, layout: Layout) -> dict[str, Path]:
+    """The columns of :func:`flatten_nested` with their paths. Raises if names collide or the key is missing."""
     key = layout.key
-    if key not in frame.columns or isinstance(frame.schema[key].dataType, T.StructType):
+    if key not in schema.names or isinstance(schema[key].dataType, T.StructType):
         raise MissingKeyError(f"The batch has no plain column {key!r} to use as the key")
 
-    others = [field for field in frame.schema if field.name != key and field.name not in layout.drop]
+    others = [field for field in schema if field.name != key and field.name not in layout.drop]
     untouched = [field.name for field in others if field.name not in layout.flatten]
-    leaves = list(leaf_paths(field for field in others if field.name in layout.flatten))
+    leaves = leaf_paths(field for field in others if field.name in layout.flatten)
     columns = [(name, (name,)) for name in (key, *untouched)] + [(flat_name(path), path) for path in leaves]
     refuse_collisions(columns)
-
-    flat = frame.where(F.col(quoted(key)).isNotNull()).select(
-        *(F.col(".".join(map(quoted, path))).alias(name) for name, path in columns)
-    )
-    return pair_within_key(flat, [key], untouched, [flat_name(path) for path in leaves]) if rejoin else flat
+    return dict(columns)
 
 
 def leaf_paths(fields: Iterable[T.StructField]) -> Iterator[Path]:

@@ -8,8 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.members import is_leaf, pointer_step
 from driftline.functions.text import decimal_places
-from driftline.functions.variants import as_text, elements, is_object, json_kind, parse_whole_json, type_name
+from driftline.functions.variants import (
+    as_json_number,
+    as_text,
+    elements,
+    is_object,
+    json_kind,
+    parse_whole_json,
+    type_name,
+)
+from driftline.operators.unnest import NAMES, PATH_PARTS, descend, unnest
 from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted, sql_name, sql_string
 
 
@@ -61,9 +71,25 @@ def filled_by_column(rows: DataFrame, **by: Column) -> DataFrame:
     )
 
 
+def leaf_totals(rows: DataFrame, key: str) -> DataFrame:
+    """Per data column and ``path`` to a leaf within its cells, as a JSON Pointer that is empty for the cell itself.
+
+    Gives the rows that ``filled`` it, the least of their keys as ``first_id``, and the ``total`` of its numbers.
+    """
+    cells = ", ".join(sql_name(field.name) for field in data_fields(rows.schema))
+    whole_rows = rows.select(stored_text(rows, key).alias("key"), F.expr(f"to_variant_object(struct({cells})) AS message"))
+    value = F.col("value")
+    leaves = descend(unnest(whole_rows, ["key"])).where(is_leaf(value))
+    totals = leaves.groupBy(*PATH_PARTS).agg(
+        F.count("*").alias("filled"), F.min("key").alias("first_id"), F.sum(as_json_number(value)).alias("total")
+    )
+    path = F.concat_ws("", *(pointer_step(F.col(name)) for name in NAMES[1:]), "deeper")
+    return totals.select(F.col(NAMES[0]).alias("column_name"), path.alias("path"), "filled", "first_id", "total")
+
+
 def kind_census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the JSON kinds in variant or JSON text columns. A ``uniform`` column could take a plain type."""
-    texts = rows.select(*(_json_text(rows.schema[name]).alias(name) for name in columns))
+    texts = rows.select(*(stored_json(rows.schema[name]).alias(name) for name in columns))
     cells = texts.unpivot([], [quoted(name) for name in columns], "column_name", "text")
     typed = cells.withColumn("value", parse_whole_json(F.col("text"))).withColumn("type", type_name(F.col("value")))
     broad = json_kind(F.col("type"))
@@ -82,7 +108,7 @@ def kind_census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def array_items(rows: DataFrame, key: str, column: str) -> DataFrame:
     """Each object in the arrays of a variant or JSON text column as an ``item``. Repeated loads count once."""
-    distinct = rows.select(quoted(key), _json_text(rows.schema[column]).alias("text")).dropna(subset="text").distinct()
+    distinct = rows.select(quoted(key), stored_json(rows.schema[column]).alias("text")).dropna(subset="text").distinct()
     items = distinct.select(quoted(key), F.explode(elements(parse_whole_json(F.col("text")))).alias("item"))
     return items.where(is_object(F.col("item")))
 
@@ -90,10 +116,11 @@ def array_items(rows: DataFrame, key: str, column: str) -> DataFrame:
 def stored_variant(field: T.StructField) -> Column:
     """A variant or JSON text column as a variant. Text that is not JSON gives null."""
     column = F.col(quoted(field.name))
-    return column if isinstance(field.dataType, T.VariantType) else parse_whole_json(_json_text(field))
+    return column if isinstance(field.dataType, T.VariantType) else parse_whole_json(stored_json(field))
 
 
-def _json_text(field: T.StructField) -> Column:
+def stored_json(field: T.StructField) -> Column:
+    """A variant or JSON text column as JSON text."""
     column = F.col(quoted(field.name))
     return column if isinstance(field.dataType, T.StringType) else F.to_json(column)
 

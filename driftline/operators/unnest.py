@@ -7,14 +7,14 @@ values like any other and are never entered.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.members import pointer_depth, pointer_flat_name, pointer_step, self_and_descendants
 from driftline.functions.variants import sighting, sighting_kind, type_name
-from driftline.plans.names import sql_string
+from driftline.plans.names import Path, sql_string
 from driftline.plans.types import Seen
 
 LEVELS = 6
@@ -25,10 +25,17 @@ PATH_PARTS = (*NAMES, "deeper")
 
 _VALUES = tuple(f"value_{level}" for level in range(1, LEVELS + 1))
 _PLACES = tuple(f"place_{level}" for level in range(1, LEVELS + 1))
+# In compact JSON: a name, or else the quotes of a string or the first digit of a number.
+_NAME_OR_SCALAR = r'("(?:[^"\\]++|\\.)*+":)|(")(?:[^"\\]++|\\.)*+(")|-?(\d)[\d.eE+-]*+'
 
 
 def unnest(
-    messages: DataFrame, carry: Sequence[str] = (), *, enter: Sequence[str] | None = None, skip: Sequence[str] = ()
+    messages: DataFrame,
+    carry: Sequence[str] = (),
+    *,
+    enter: Sequence[str] | None = None,
+    skip: Sequence[str] = (),
+    whole: Collection[Path] = (),
 ) -> DataFrame:
     """One row per innermost ``value`` of each ``message`` within the first levels, with its :data:`NAMES`.
 
@@ -39,9 +46,16 @@ def unnest(
     Args:
         enter: The top-level attributes to look into; all by default.
         skip: Top-level attributes to leave out.
+        whole: Objects not to look into.
     """
-    entered = "true" if enter is None else _is_one_of(NAMES[0], enter)
-    parents = ["message", f"if({entered}, {_VALUES[0]}, NULL)", *_VALUES[1:-1]]
+
+    def entered(depth: int) -> str:
+        closed = [" AND ".join(map("{} <=> {}".format, NAMES, map(sql_string, path))) for path in whole if len(path) == depth]
+        if depth == 1 and enter is not None:
+            closed.append(f"NOT {_is_one_of(NAMES[0], enter)}")
+        return f"if({' OR '.join(sorted(closed)) or 'false'}, NULL, {_VALUES[depth - 1]})"
+
+    parents = ["message", *map(entered, range(1, LEVELS))]
     frame = messages.select(*carry, "message")
     for parent, place, name, value in zip(parents, _PLACES, NAMES, _VALUES):
         members = f"posexplode_outer(try_cast({parent} AS map<string, variant>))"
@@ -79,11 +93,13 @@ def row_flat_name() -> Column:
 def tally_kinds(unnested: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate the rows of :func:`unnest` by path and by the JSON kind ``seen`` there, down to any depth.
 
-    Objects that lie deeper pass through the aggregation as JSON text and are walked after it, which
-    keeps the walk out of the stage that handles every value. Their members inherit their measures.
+    Objects that lie deeper pass through the aggregation as JSON text, their values blanked so that equal shapes
+    meet, and are walked after it. That keeps the walk out of the stage that handles every value. Their members
+    inherit their measures.
     """
     value, name = F.col("value"), F.col("type_name")
-    deep_text = F.when(F.isnotnull(NAMES[-1]) & (name == "OBJECT"), F.to_json(value)).alias("deep_text")
+    shape = F.regexp_replace(F.to_json(value), _NAME_OR_SCALAR, "$1$2$3$4")
+    deep_text = F.when(F.isnotnull(NAMES[-1]) & (name == "OBJECT"), shape).alias("deep_text")
     tallied = (
         unnested.withColumn("type_name", type_name(value))
         .groupBy(*by, *NAMES, "opens", "type_name", deep_text)

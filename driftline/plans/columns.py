@@ -17,11 +17,16 @@ from driftline.plans.types import Seen
 class Feed:
     """A path whose values go into a column.
 
-    ``skips_objects`` is set where the path also holds objects that have columns of their own.
+    ``skips_objects`` is set where the path also holds objects that have columns of their own. ``intervals`` is set
+    where it feeds the column only in some intervals, each given by its start in seconds.
     """
 
     path: Path
     skips_objects: bool = False
+    intervals: frozenset[int] | None = None
+
+    def applies_in(self, interval: int) -> bool:
+        return self.intervals is None or interval in self.intervals
 
     @property
     def pointer(self) -> str:
@@ -49,6 +54,20 @@ def choose_feeds(paths: Mapping[Path, Seen], layout: Layout) -> list[Feed]:
     return sorted(feeds, key=lambda feed: feed.pointer)
 
 
+def choose_feeds_by_interval(found: Mapping[int, Mapping[Path, Seen]], layout: Layout) -> list[Feed]:
+    """The feeds that :func:`choose_feeds` gives for the paths of each interval, as one list."""
+    chosen: dict[Path, dict[int, Feed]] = defaultdict(dict)
+    for interval, paths in found.items():
+        for feed in choose_feeds(paths, layout):
+            chosen[feed.path][interval] = feed
+
+    def merged(path: Path, feeds: dict[int, Feed]) -> Feed:
+        always = len(feeds) == sum(path in paths for paths in found.values())
+        return Feed(path, any(feed.skips_objects for feed in feeds.values()), None if always else frozenset(feeds))
+
+    return sorted(itertools.starmap(merged, chosen.items()), key=lambda feed: feed.pointer)
+
+
 def lies_below(path: Path, others: Mapping[Path, object] | set[Path]) -> bool:
     return any(path[:depth] in others for depth in range(1, len(path)))
 

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from driftline.errors import SettingsError
-from driftline.plans.names import column_name
+from driftline.plans.names import Path, column_name, from_pointer
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class Layout:
             column for that batch, as a single schema per batch would.
         on_collision: Whether paths that give the same column name, such as ``userId`` and
             ``userid``, ``"share"`` that column or ``"fail"`` the batch before anything is written.
-        max_paths: The most paths that are told apart in one batch. More mean that a sender uses
-            data as attribute names; the objects with the most members then stay whole.
+        keep_whole: Objects within the flattened attributes that stay whole in one column, such as
+            those whose member names are data. Each is a dotted path or a JSON Pointer.
     """
 
     flatten: tuple[str, ...] = ()
@@ -33,7 +33,7 @@ class Layout:
     drop: tuple[str, ...] = ("_metadata",)
     mixed_paths: str = "split"
     on_collision: str = "share"
-    max_paths: int = 20_000
+    keep_whole: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.key in self.flatten:
@@ -46,11 +46,20 @@ class Layout:
         """The table column that holds the key."""
         return column_name((self.key,))
 
+    @property
+    def whole_paths(self) -> frozenset[Path]:
+        return frozenset(from_pointer(path) if path.startswith("/") else tuple(path.split(".")) for path in self.keep_whole)
+
     @classmethod
     def parse(cls, flatten: str | None, **rules) -> Layout:
         """Build a layout from a hand-typed list such as ``"context, properties"``."""
         return cls(flatten=split_names(flatten), **rules)
 
+    @classmethod
+    def as_typed(cls, flatten: str, **rules) -> Layout:
+        """Like :meth:`parse` without the trimming, as strict mode reads its list: ``" properties"`` matches nothing."""
+        return cls(flatten=tuple(flatten.split(",")), **rules)
+
 
 def split_names(text: str | None) -> tuple[str, ...]:
     """The distinct, trimmed, non-empty names of a comma-separated list."""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable
+
 Path = tuple[str, ...]
 
 # It starts with a letter, as a Hive metastore cannot filter on partition columns that do not.
 BOOKKEEPING_PREFIX = "driftline_"
+_TWIN_MARK = f"__{BOOKKEEPING_PREFIX}twin_"
 
 
 def to_pointer(path: Path) -> str:
@@ -37,6 +42,21 @@ def fold(name: str) -> str:
     return "".join(letter.lower()[0] for letter in name.upper())
 
 
+def field_names(members: Iterable[str]) -> dict[str, str]:
+    """The struct field of each member, in order. Of names that differ only in case, the later ones are numbered."""
+    met: Counter[str] = Counter()
+    fields = {}
+    for name in sorted(members):
+        met[fold(name)] += 1
+        fields[name] = name if met[fold(name)] == 1 and _TWIN_MARK not in name else f"{name}{_TWIN_MARK}{met[fold(name)]}"
+    return fields
+
+
+def member_name(field: str) -> str:
+    """Undo :func:`field_names`."""
+    return re.sub(rf"{_TWIN_MARK}\d+\Z", "", field)
+
+
 def bookkeeping(name: str) -> str:
     """The column in which the loader records ``name``, such as where a row came from."""
     return BOOKKEEPING_PREFIX + name

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import enum
 
+from driftline.plans.names import Path
+
 
 class Seen(enum.IntFlag):
     """What a path was seen to hold. As bit flags, sightings combine in a plain ``bit_or``."""
@@ -16,10 +18,12 @@ class Seen(enum.IntFlag):
     FRACTION = enum.auto()
     STRING = enum.auto()
     EMPTY_STRING = enum.auto()
-    # An object whose names are data, and which is therefore not entered.
+    # An object that the layout keeps whole, and which is therefore not entered.
     MAP = enum.auto()
 
 
+Paths = dict[Path, Seen]
+
 # Each type with the values it can hold, narrowest first. A string column holds anything.
 # Senders write "" for "no value", so empty strings do not widen a type.
 WIDENING = {

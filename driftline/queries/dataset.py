@@ -14,12 +14,17 @@ from driftline.plans.sizing import spread
 from driftline.sources.streams import RECORD_SCHEMA, StreamSource, union_all
 
 WEB, APP, PARTNER = STREAMS = ("web_records", "app_records", "partner_records")
+GAME = "game_records"
 
 # The usual layout of tracking messages, the same with one schema per batch, and the same for the
 # staged batch, whose column names are in lower case.
 TRACKING = Layout.parse("context,properties")
 TRACKING_PER_BATCH = Layout.parse("context,properties", mixed_paths="whole")
 STAGED = Layout.parse("context,properties", key="messageid")
+# Game messages name the members of three objects after items, players and experiments.
+GAME_TRACKING = Layout.parse(
+    "context,properties", keep_whole=("properties.inventory", "properties.match.scores", "context.experiments")
+)
 
 # The part of a tracking message that reports on page views need.
 PAGE_VIEW_SCHEMA = """
@@ -52,7 +57,7 @@ class DataSet:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(RECORD_SCHEMA) if name in STREAMS else self.spark.read
+        reader = self.spark.read.schema(RECORD_SCHEMA) if name in (*STREAMS, GAME) else self.spark.read
         return reader.parquet(self.path(name))
 
     def stream(self, name: str) -> StreamSource:
@@ -63,8 +68,8 @@ class DataSet:
         """The records of some streams as one batch, each with its ``stream_name``."""
         return union_all(self.table(name).select(F.lit(name).alias("stream_name"), "*") for name in streams)
 
-    def messages(self, *streams: str) -> DataFrame:
-        return read_messages(spread(self.records(*streams)))
+    def messages(self, *streams: str, for_typing: bool = False) -> DataFrame:
+        return read_messages(spread(self.records(*streams)), for_typing=for_typing)
 
     def objects(self, *streams: str, for_typing: bool = False) -> DataFrame:
         return read_objects(spread(self.records(*streams)), for_typing=for_typing)

@@ -10,20 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.errors import DriftlineError, SettingsError
+from driftline.errors import SettingsError
 from driftline.functions.variants import as_number
 from driftline.operators.stored import (
     data_fields,
     filled_by_column,
     filled_in_row,
+    leaf_totals,
     stored_column,
     stored_lineage,
     stored_text,
     stored_texts,
 )
+from driftline.plans.layout import Layout
 from driftline.plans.names import fold
 from driftline.plans.sizing import collect_bounded, local_frame
-from driftline.queries.dataset import APP, PAGE_VIEW_SCHEMA, STREAMS, WEB, DataSet
+from driftline.queries.dataset import (
+    APP,
+    GAME,
+    GAME_TRACKING,
+    JSON_TEXT_COLUMNS,
+    PAGE_VIEW_SCHEMA,
+    STREAMS,
+    TRACKING_PER_BATCH,
+    WEB,
+    DataSet,
+)
 from driftline.queries.workspace import STARTING_COLUMNS, Workspace
 from driftline.session import is_single_process
 from driftline.sinks.database import Database, DatabaseTable
@@ -33,7 +45,7 @@ from driftline.streaming.fleet import Application, drain_all, validate_applicati
 from driftline.streaming.ingest import IngestJob
 from driftline.threads import in_parallel
 
-# Session settings that name the database for stream_to_database: url, table, and connection properties.
+# Session settings that name the database to load into: url, table, and connection properties.
 DATABASE_SETTINGS = "spark.driftline.database."
 
 _MAX_CATALOG_COLUMNS = 1_000_000
@@ -109,6 +121,68 @@ def stream_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_ingest_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the game stream, whose objects use data as member names, and total every leaf of the table.
+
+    The layout keeps those objects whole, each in one column, so the table stays narrow however many names arrive.
+    The result has a row per column and ``path`` within it.
+    """
+    work = Workspace(spark)
+    table = work.table("events").create(string_columns("MESSAGEID"))
+    replay = work.replay(GAME, DataSet(spark, data_dir).table(GAME), slices=3)
+    with IngestJob(spark, work.ingest_settings(table.name, replay.source, layout=GAME_TRACKING)).unpaced() as query:
+        replay.feed(query)
+    return leaf_totals(table.read(), "MESSAGEID")
+
+
+def stream_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the app stream into columns that keep the type of the first interval to fill them, and list them.
+
+    A later value that its column cannot hold becomes null and is kept whole in a side table. Per column, the result
+    has that ``first_batch``, and counts the cells that are ``filled`` and the ``misfits``.
+    """
+    work = Workspace(spark)
+    table = work.table("events")
+    aside = work.table("misfits").create("batch_start timestamp, message_key string, column_name string, value variant")
+    replay = work.replay_in_batches(APP, DataSet(spark, data_dir).table(APP), at_least=1)
+    typing = {"new_columns": "inferred", "exact_kinds": True, "on_misfit": "aside", "misfit_table": aside.name}
+    settings = work.ingest_settings(
+        table.name, replay.source_by_slice, layout=TRACKING_PER_BATCH, lineage=["batch_start"], **typing
+    )
+    with IngestJob(spark, settings).unpaced() as query:
+        replay.feed(query)
+
+    # Without any message the load has not created the table.
+    rows = table.create(string_columns("MESSAGEID")).read()
+    (interval,) = stored_lineage(rows, batch_start="timestamp")
+    misfits = aside.read().select("batch_start", "column_name", F.lit(1).alias("misfit"))
+    cells = filled_by_column(rows, batch_start=interval).unionByName(misfits, allowMissingColumns=True)
+    columns = cells.groupBy("column_name").agg(
+        F.max("data_type").alias("data_type"),
+        F.min(F.when(F.coalesce("misfit", "filled") > 0, F.col("batch_start"))).alias("first_batch"),
+        F.sum("filled").alias("filled"),
+        F.count("misfit").alias("misfits"),
+    )
+    return columns.where(F.col("first_batch").isNotNull())
+
+
+def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the web stream into a table per message type, and list the columns that each table has come to fill.
+
+    Each table is far narrower than one for all types. Messages without a textual type share one, with a null ``type``.
+    """
+    work = Workspace(spark)
+    replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=2)
+    job = IngestJob(spark, work.ingest_settings(work.table("events").name, replay.source, mode="fan_out", route_by="type"))
+    with job.unpaced() as query:
+        replay.feed(query)
+    columns = (
+        filled_by_column(table.read()).select(F.lit(route).cast("string").alias("type"), "*").drop("data_type")
+        for route, table in job.routed_tables().items()
+    )
+    return union_all(columns).where(F.col("filled") > 0)
+
+
 def stream_ingest_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the web stream in rejoin mode, where k copies of a key within an interval give k² rows.
 
@@ -127,35 +201,42 @@ def stream_ingest_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each stream in strict mode and report how far it gets, to see which streams could be loaded that way.
+    """Run each stream in strict mode, interval by interval, to see which streams could be loaded that way.
 
-    ``outcome`` is ``completed`` or ``failed``, the latter with the ``error`` and its ``detail``.
-    The other columns describe the table at that point.
+    An interval that fails is recorded and passed over, as after a restart. ``outcome`` is ``completed`` if there were
+    no ``failed_batches``, and else ``failed``, with the first one's ``error`` and its ``detail``. The other columns
+    describe the table that the remaining ``batches`` have made.
     """
     data, work = DataSet(spark, data_dir), Workspace(spark)
+    layout = Layout.as_typed("context,properties")
 
     def attempt(stream: str) -> DataFrame:
-        table = work.table(stream).create(STARTING_COLUMNS)
-        replay = work.replay(stream, data.table(stream), slices=2)
-        settings = work.ingest_settings(table.name, replay.source, app_name=stream, mode="strict")
-        failure = None
-        try:
-            with IngestJob(spark, settings).unpaced() as query:
-                replay.feed(query)
-        except DriftlineError as error:
-            failure = error
-        rows = table.read()
-        return rows.agg(
-            F.lit(stream).alias("stream_name"),
-            F.lit("failed" if failure else "completed").alias("outcome"),
-            F.lit(failure and type(failure).__name__).cast("string").alias("error"),
-            F.lit(failure and str(failure)).cast("string").alias("detail"),
-            F.lit(len(table.partitions())).alias("batches"),
+        table, failures = work.table(stream).create(STARTING_COLUMNS), work.table(f"{stream}_failures")
+        replay = work.replay_in_batches(stream, data.table(stream), at_least=1)
+        strict = {"mode": "strict", "layout": layout, "failure_table": failures.name, "lineage": ["batch_start"]}
+        settings = work.ingest_settings(table.name, replay.source_by_slice, app_name=stream, **strict)
+        with IngestJob(spark, settings).unpaced() as query:
+            replay.feed(query)
+
+        rows, name = table.read(), F.lit(stream).alias("stream_name")
+        loaded = rows.agg(
+            name,
+            F.count_distinct(*stored_lineage(rows, batch_start="timestamp")).alias("batches"),
             F.count("*").alias("table_rows"),
             F.count_distinct("MESSAGEID").alias("message_ids"),
             F.lit(len(data_fields(rows.schema))).alias("table_columns"),
             F.lit("_CORRUPT_RECORD" in rows.columns).alias("has_corrupt_column"),
         )
+        first = F.min_by(F.struct("error", "detail"), "batch_start")
+        n_failed, error, detail = failures.read().agg(F.count("*"), first["error"], first["detail"]).first()
+        return loaded.select(
+            "stream_name",
+            F.lit("failed" if n_failed else "completed").alias("outcome"),
+            F.lit(error).cast("string").alias("error"),
+            F.lit(detail).cast("string").alias("detail"),
+            F.lit(n_failed).cast("bigint").alias("failed_batches"),
+            *loaded.columns[1:],
+        )
 
     return union_all(in_parallel(spark, attempt, STREAMS))
 
@@ -168,16 +249,16 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, work = DataSet(spark, data_dir), Workspace(spark)
     loaded = data.loaded_with_variants()
-    # An update rewrites a partition, so these are cut by size. A busy day would make too large a one.
+    # Dropping a superseded row rewrites its partition, so these are cut by size and not by day.
     imported = {RUN: F.lit("import"), BATCH: F.floor(F.spark_partition_id() / _SPLITS_PER_PARTITION)}
     table = work.table("events").create_from(loaded.withColumns(imported), [RUN, BATCH])
 
     replay = work.replay_as_stored(WEB, data.table(WEB), slices=3)
-    settings = work.ingest_settings(table.name, replay.source, mode="upsert", on_misfit="null")
-    with IngestJob(spark, settings).unpaced() as query:
+    job = IngestJob(spark, work.ingest_settings(table.name, replay.source, mode="upsert", on_misfit="null"))
+    with job.unpaced() as query:
         replay.feed(query)
 
-    rows = table.read()
+    rows = job.read()
     shown = rows.select(
         *stored_texts(rows, "messageid", "userid", "context_page_path", "context_campaign_name"),
         as_number(stored_text(rows, "properties_revenue")).alias("properties_revenue"),
@@ -239,13 +320,7 @@ def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     embedded Derby database in the workspace stands in, which only a single-process session can reach.
     """
     work = Workspace(spark)
-    named = {
-        key.removeprefix(DATABASE_SETTINGS): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(DATABASE_SETTINGS)
-    }
-    name = named.pop("table", work.table("events").name.upper())
-    database = Database(named.pop("url", None) or _embedded_database(work), named)
+    database, name = _named_database(work)
     table = DatabaseTable(spark, database, name).create(STARTING_COLUMNS)
     IngestJob(spark, work.ingest_settings(name, DataSet(spark, data_dir).stream(WEB), database=database)).drain()
     rows = table.read()
@@ -257,6 +332,48 @@ def stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_mapped_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the web stream, interval by interval, to a database table that starts as the loaded one.
+
+    The appends are plain: each names its own columns, and the table gains none for bookkeeping. Per final column, the
+    result has when it was ``added_at``, how many ``maps`` named it, and the database's own counts. The database is
+    named as for :func:`stream_to_database`.
+    """
+    data, work = DataSet(spark, data_dir), Workspace(spark)
+    loaded = data.table("loaded_messages")
+    texts = [name for name, data_type in loaded.dtypes if data_type == "string" and name not in JSON_TEXT_COLUMNS]
+    database, name = _named_database(work)
+    database = replace(database, text_columns=texts, bookkeeping=False, column_map_option="columnmap")
+    table, starting = DatabaseTable(spark, database, name), loaded.toDF(*map(str.upper, loaded.columns))
+    if not table.exists():
+        table.create(starting.schema).append(starting)
+
+    replay = work.replay_in_batches(WEB, data.table(WEB), at_least=1)
+    log = work.table("appends")
+    mapped = {"mode": "mapped", "database": database, "on_misfit": "null", "append_log_table": log.name}
+    with IngestJob(spark, work.ingest_settings(name, replay.source_by_slice, **mapped)).unpaced() as query:
+        replay.feed(query)
+
+    named = log.read().groupBy("column_name").agg(
+        F.min(F.when(F.col("added"), F.col("batch_start"))).alias("added_at"), F.count("*").alias("maps")
+    )
+    columns = table.filled_by_column().join(named, "column_name", "left").fillna({"maps": 0})
+    return columns.select("column_name", "added_at", "maps", "filled", "table_rows")
+
+
+def _named_database(work: Workspace) -> tuple[Database, str]:
+    """The database and the table that the session names, or else an embedded database and a new name."""
+    named = {
+        key.removeprefix(DATABASE_SETTINGS): value
+        for key, value in work.spark.conf.getAll.items()
+        if key.startswith(DATABASE_SETTINGS)
+    }
+    name = named.pop("table", work.table("events").name.upper())
+    if url := named.pop("url", None):
+        return Database(url, named), name
+    return Database(_embedded_database(work), connections=2), name
+
+
 def _embedded_database(work: Workspace) -> str:
     folder = urlparse(work.folder.qualified_uri())
     if folder.scheme != "file" or not is_single_process(work.spark):

@@ -15,6 +15,9 @@ from driftline.streaming.monitor import KeepUpMonitor
 from driftline.streaming.preview import Preview
 from driftline.streaming.registry import SchemaRegistry
 
+# The recording is played in this time and in this many deliveries, however long it took to record.
+_PLAYING_SECONDS, _DELIVERIES = 14, 28
+
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the web stream and account, interval by interval, for what was loaded and what was skipped.
@@ -68,22 +71,21 @@ def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = work.stream_settings(replay.source)
     for _ in range(2):
         replay.release()
-        StreamJob(spark, settings, [registry], lambda records, batch: parse_records(spread(records))).drain()
+        StreamJob(spark, settings, [registry], lambda records, batch: parse_records(spread(records), for_typing=True)).drain()
     return registry.read()
 
 
 def stream_keep_up_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the job catch up with the recorded web traffic in several batches, and show how each fared.
+    """Play the web traffic at high speed against a job on its five-second trigger, and show how each batch fared.
 
-    Per batch: its ``records``, how long it took, whether that was ``too_slow`` for the interval,
-    and how many records and seconds of traffic were still waiting afterwards.
+    Records keep arriving whether or not the job is done with the earlier ones. Per batch: its ``records``, how long
+    it took, whether that was ``too_slow`` for the interval, and how many records and seconds of traffic had piled up
+    by its end. A job that keeps up here has room to spare at the recorded speed.
     """
     work = Workspace(spark)
-    replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=3)
-    settings = work.ingest_settings(work.target().name, replay.source)
-    monitor = KeepUpMonitor(work.table("readings"), [replay.recording], settings.interval_seconds)
-    job = IngestJob(spark, settings)
-    job.steps.append(monitor)
-    with job.unpaced() as query:
-        replay.feed(query)
-    return monitor.read().drop("finished_at")
+    replay = work.replay_in_batches(WEB, DataSet(spark, data_dir).table(WEB), at_least=_DELIVERIES)
+    readings = work.table("readings")
+    settings = work.ingest_settings(work.target().name, replay.source_by_slice, monitor_table=readings.name)
+    with IngestJob(spark, settings).paced() as query:
+        replay.play(query, _PLAYING_SECONDS)
+    return KeepUpMonitor(readings, settings.sources, settings.interval_seconds).read().drop("run_id", "finished_at")

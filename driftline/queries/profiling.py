@@ -47,7 +47,7 @@ def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it before loading several streams into one table. Values are counted per kind; a path that
     is sometimes an object ``blocks_flatten``, as it cannot always give the same columns.
     """
-    return kind_conflicts(DataSet(spark, data_dir).objects(*STREAMS))
+    return kind_conflicts(DataSet(spark, data_dir).objects(*STREAMS, for_typing=True))
 
 
 def flatten_all_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def flatten_all_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     This narrow form needs no schema, so it suits attributes that are too many or too deep for a
     wide table. Each row has the value's path, its kind, and its text, number or array length.
     """
-    leaves = leaf_values(DataSet(spark, data_dir).messages(APP, PARTNER), ["stream_name", "message_key"])
+    messages = DataSet(spark, data_dir).messages(APP, PARTNER, for_typing=True)
+    leaves = leaf_values(messages, ["stream_name", "message_key"])
     return leaves.withColumnRenamed("message_key", "messageid")
 
 
@@ -84,7 +85,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     From its first value on, a column is ``new``, ``present`` or ``absent`` in every interval with
     messages, with the ``share`` of those that filled it and the JSON ``kinds`` they put there.
     """
-    return drift_by_batch(DataSet(spark, data_dir).messages(WEB), TRACKING)
+    return drift_by_batch(DataSet(spark, data_dir).messages(WEB, for_typing=True), TRACKING)
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Only strings, numbers and booleans count. ``filled`` is exact, and ``distinct_values`` is
     usually within a few percent.
     """
-    return column_cardinalities(DataSet(spark, data_dir).messages(WEB), TRACKING)
+    return column_cardinalities(DataSet(spark, data_dir).messages(WEB, for_typing=True), TRACKING)
 
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:

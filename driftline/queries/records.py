@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.variants import as_json_number, text_at, value_at
+from driftline.functions.variants import text_at, value_at
 from driftline.jobs.handover import hand_over
 from driftline.operators import duplicates
-from driftline.operators.messages import parse_records, unpack_messages
+from driftline.operators.messages import (
+    exact_number,
+    exact_text,
+    mark_long_integers,
+    parse_records,
+    read_messages,
+    unpack_messages,
+)
 from driftline.operators.records import arrival_lags, decoding_audit, envelopes, heavy_partition_keys
 from driftline.operators.shards import assign_shards, shard_traffic
 from driftline.plans.sizing import spread
@@ -106,14 +113,16 @@ def json_widened_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The duration is a double. The others are text, with objects and arrays as JSON.
     """
-    messages, message = DataSet(spark, data_dir).messages(APP), F.col("message")
+    messages = read_messages(mark_long_integers(spread(DataSet(spark, data_dir).records(APP))))
+
+    def at(path: str) -> Column:
+        return value_at(F.col("message"), tuple(path.split(".")))
+
+    widened = ("context.app.build", "context.network.wifi", "context.os", "properties.tags")
     return messages.select(
-        F.col("message_key").alias("messageid"),
-        as_json_number(value_at(message, ("properties", "duration"))).alias("properties_duration"),
-        text_at(message, "context", "app", "build").alias("context_app_build"),
-        text_at(message, "context", "network", "wifi").alias("context_network_wifi"),
-        text_at(message, "context", "os").alias("context_os"),
-        text_at(message, "properties", "tags").alias("properties_tags"),
+        exact_text(F.col("message_key")).alias("messageid"),
+        exact_number(at("properties.duration")).alias("properties_duration"),
+        *(exact_text(at(path)).alias(path.replace(".", "_")) for path in widened),
     )
 
 

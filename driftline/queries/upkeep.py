@@ -10,14 +10,16 @@ from driftline.functions.variants import as_json_number, as_text, type_name, val
 from driftline.jobs.compaction import compact
 from driftline.jobs.reflatten import reflatten
 from driftline.jobs.repair import REMOVED, remove_duplicates
+from driftline.jobs.retype import misfit_column, retype_columns
 from driftline.operators.stored import array_items, filled_in_row, kind_census, stored_lineage, stored_texts
 from driftline.plans.names import bookkeeping
 from driftline.queries.dataset import JSON_TEXT_COLUMNS, WEB, DataSet
 from driftline.queries.workspace import Workspace
-from driftline.sinks.table import BATCH, RUN
+from driftline.sinks.table import BATCH
 from driftline.streaming.ingest import IngestJob
 
 _DAY = bookkeeping("day")
+_SETTLED_TYPES = {"context_locale": "string", "properties_revenue": "double", "properties_gift": "boolean"}
 
 
 def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +60,34 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web stream in three batches, merge all but the last, and count each partition's rows and keys.
+    """Load the web stream in three batches with a merge after every two, and describe each partition.
 
-    A replay-safe stream leaves a partition per batch, which would soon be too many for a catalog.
+    Batches share a partition until the job closes it and merges its small files, while the stream goes on.
     """
     work = Workspace(spark)
     table = work.target()
     replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=3)
-    job = IngestJob(spark, work.ingest_settings(table.name, replay.source))
-    with job.unpaced() as query:
+    with IngestJob(spark, work.ingest_settings(table.name, replay.source, merge_every=2)).unpaced() as query:
         replay.feed(query)
-    job.merge_batches()
-    return (
-        table.read()
-        .groupBy((F.col(RUN) != job.run_id).alias("merged"), F.col(BATCH).alias("last_batch"))
-        .agg(F.count("*").alias("table_rows"), F.count_distinct("MESSAGEID").alias("message_ids"))
+    rows = table.read()
+    return rows.groupBy(F.col(BATCH).alias("first_batch")).agg(
+        F.count("*").alias("table_rows"),
+        F.count_distinct("MESSAGEID").alias("message_ids"),
+        F.count_distinct(rows.metadataColumn("_metadata")["file_name"]).alias("files"),
     )
 
 
+def retype_variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the locale, the revenue and the gift flag plain types, and show each row's values and misfits.
+
+    A cell that does not fit its new type becomes null, and its former text is kept beside it.
+    """
+    table = Workspace(spark).table("events").create_from(_loaded(spark, data_dir))
+    retype_columns(table, _SETTLED_TYPES)
+    misfits = (F.col(misfit_column(name)).alias(f"{name.partition('_')[2]}_misfit") for name in _SETTLED_TYPES)
+    return table.read().select("messageid", "loaded_at", *_SETTLED_TYPES, *misfits)
+
+
 def reflatten_loaded_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the loaded rows to a layout that flattens ``traits``, and show what moved where.
 

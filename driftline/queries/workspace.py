@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.plans.sizing import spread
+from driftline.plans.sizing import BATCH_BYTES_PER_CORE, estimated_bytes, spread
 from driftline.queries.dataset import EXPORT_COLUMNS, TRACKING, DataSet
 from driftline.session import WIDE_ROW_SETTINGS, session_defaults
 from driftline.settings import IngestSettings, StreamSettings
@@ -60,6 +62,11 @@ class Workspace:
         """A replay in order of arrival."""
         return Replay(name, records, self.folder / name, slices)
 
+    def replay_in_batches(self, name: str, records: DataFrame, at_least: int) -> Replay:
+        """A replay in order of arrival, with slices of no more than the size of a good batch."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.replay(name, records, max(at_least, math.ceil(estimated_bytes(records) / batch_bytes)))
+
     def replay_as_stored(self, name: str, records: DataFrame, slices: int) -> Replay:
         """A replay in the order of the rows in their Parquet files, where redeliveries come late."""
         numbered = records.withColumn("row_no", records.metadataColumn("_metadata")["row_index"])

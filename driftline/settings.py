@@ -16,10 +16,11 @@ from driftline.functions.times import DEFAULT_INTERVAL_SECONDS
 from driftline.jobs.loader import check_policies
 from driftline.plans.layout import Layout, require_choice, split_names
 from driftline.sinks.database import Database
+from driftline.sinks.evolve import MISFIT_POLICIES
 from driftline.sources.streams import StreamSource
 
-MODES = ("append", "upsert", "rejoin", "strict")
-LINEAGE_FIELDS = ("stream_name", "seq_num", "sub_seq_num", "partition_key", "arrived_at", "position")
+MODES = ("append", "upsert", "fan_out", "mapped", "rejoin", "strict")
+LINEAGE_FIELDS = ("stream_name", "seq_num", "sub_seq_num", "partition_key", "arrived_at", "position", "batch_start")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -60,10 +61,16 @@ class IngestSettings(StreamSettings):
         table_dir: The folder for catalog tables that the job creates; the warehouse folder if unset.
         layout: Which attributes are flattened.
         mode: ``"append"`` loads a row per message. ``"upsert"`` keeps the latest message per key.
-            ``"rejoin"`` pairs the messages of a key within each interval, and ``"strict"`` does so
-            with one rigid schema per batch; both exist to continue tables that were loaded that way.
+            ``"fan_out"`` loads a table for each string in the attribute ``route_by``. ``"mapped"`` appends each
+            interval to a database on its own, with only the columns that it fills. ``"rejoin"`` pairs the messages
+            of a key within each interval, and ``"strict"`` does so with one rigid schema per interval; both exist
+            to continue tables that were loaded that way.
         drop_redeliveries: Load each record once, however often the stream delivers it.
-        declared, new_columns, on_misfit, lineage, labels: See :class:`~driftline.jobs.loader.Loader`.
+        merge_every: After this many batches the job starts new partitions and merges the files of the old ones.
+        declared, new_columns, exact_kinds, on_misfit, lineage, labels: See :class:`~driftline.jobs.loader.Loader`.
+        misfit_table: Receives the values that are kept aside.
+        append_log_table: In mapped mode, receives the columns that each append named and added.
+        failure_table: In strict mode, receives the intervals that fail, which then do not stop the job.
         quarantine_table: Receives what cannot be loaded.
         column_map_table: Gives colliding paths a column each and remembers which.
         ledger_table: Receives per interval the counts of loaded and skipped records.
@@ -77,13 +84,19 @@ class IngestSettings(StreamSettings):
     table_dir: str | None = None
     layout: Layout = Layout()
     mode: str = "append"
+    route_by: str = "type"
     drop_redeliveries: bool = False
+    merge_every: int = 720
     declared: str | None = None
     new_columns: str = "variant"
+    exact_kinds: bool = False
     on_misfit: str = "fail"
     lineage: Sequence[str] = ()
     labels: Mapping[str, object] = field(default_factory=dict)
     quarantine_table: str | None = None
+    misfit_table: str | None = None
+    failure_table: str | None = None
+    append_log_table: str | None = None
     column_map_table: str | None = None
     ledger_table: str | None = None
     registry_table: str | None = None
@@ -93,16 +106,42 @@ class IngestSettings(StreamSettings):
     def __post_init__(self) -> None:
         super().__post_init__()
         require_choice("mode", self.mode, MODES)
-        check_policies(self.new_columns, self.on_misfit, has_quarantine=bool(self.quarantine_table))
+        check_policies(self.new_columns, self.on_misfit, self.quarantine_table, self.misfit_table)
         if not self.table:
             raise SettingsError("no_table", "An application needs a target table")
-        if self.mode == "upsert" and self.database:
-            raise SettingsError("bad_mode", "Upserts need a catalog table")
-        if self.mode == "upsert" and self.on_misfit == "quarantine":
-            raise SettingsError("bad_mode", "An upsert cannot quarantine misfits, as their keys would lose their rows")
+        if not isinstance(self.merge_every, int) or self.merge_every <= 0:
+            raise SettingsError("bad_merge_every", f"merge_every must be a number of batches, not {self.merge_every!r}")
+        if conflict := self._mode_conflict():
+            raise SettingsError("bad_mode", f"The mode {self.mode} {conflict}")
         for name in self.lineage:
             require_choice("lineage", name, LINEAGE_FIELDS)
 
+    @property
+    def side_tables(self) -> list[str]:
+        """The tables that batches are appended to beside the target."""
+        kept_aside = self.quarantine_table, self.misfit_table, self.failure_table
+        records = self.append_log_table, self.ledger_table, self.registry_table, self.monitor_table
+        return [name for name in (*kept_aside, *records) if name]
+
+    def _mode_conflict(self) -> str | None:
+        is_typed = self.declared or self.new_columns == "inferred"
+        match self.mode:
+            case "upsert" | "fan_out" if self.database:
+                return "needs a catalog table"
+            case "upsert" if self.on_misfit == "quarantine":
+                return "cannot quarantine misfits, as their keys would keep outdated rows"
+            case "fan_out" if self.column_map_table:
+                return "cannot share one column map between its tables"
+            case "mapped" if not self.database:
+                return "needs a database"
+            case "mapped" if self.on_misfit not in MISFIT_POLICIES:
+                return "can only fail on a misfit or store null for it"
+            case "mapped" | "strict" if is_typed:
+                return "adds only variant columns"
+            case "strict" if self.layout.keep_whole or self.layout.mixed_paths == "whole":
+                return "leaves it to each interval's schema what stays whole"
+        return None
+
     @classmethod
     def from_mapping(cls, entries: Mapping[str, Any]) -> IngestSettings:
         """Build settings from plain data.
@@ -113,7 +152,7 @@ class IngestSettings(StreamSettings):
         """
         values = dict(entries)
         rules = {rule.name: values.pop(rule.name) for rule in fields(Layout) if rule.name in values}
-        for rule in {"flatten", "drop"} & set(rules):
+        for rule in {"flatten", "drop", "keep_whole"} & set(rules):
             rules[rule] = _names(rules[rule], as_typed=values.get("mode") == "strict")
         if "interval_seconds" in values:
             values["interval_seconds"] = parse_interval(str(values["interval_seconds"]))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +18,20 @@ from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
 from driftline.plans.names import sql_name, sql_string
-from driftline.plans.sizing import collect_bounded
 from driftline.session import WIDE_ROW_SETTINGS, session_defaults
+from driftline.sinks.run_log import Mark, Phase, RunLog
 from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
 from driftline.storage import SharedPath, unique_token
 
 # The values of the partition columns as text. An unpartitioned table has the one partition ().
 Partition = tuple[str, ...]
 
-MAX_PARTITIONS = 1_000_000
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_MARK = ".version-"
 # A Hive metastore has no variant type, and lets a table gain one only if Spark keeps its schema from the start.
 _SPARK_KEEPS_SCHEMA = "skipHiveMetadata"
+# A property that tells a table from an earlier one in the same folder, whose record of runs must not count.
+_IDENTITY = "driftline.id"
 _NOT_FOR_PLUGGED_IN_CATALOGS = "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE"
 _ALTER_ATTEMPTS = 5
 # The catalog adds a column by reading the schema and writing it back, so threads take turns.
@@ -38,13 +41,14 @@ _ALTER_LOCK = threading.Lock()
 class CatalogTable:
     """A table in the session's catalog. It is created at ``location``, or else in the warehouse folder.
 
-    A table is *replay-safe* if it is partitioned by run and batch. Each batch is then written to a
-    new folder and becomes visible in a single catalog change: readers never see half a batch, a
-    replayed batch is skipped, and several writers can append at once. Any other table, of any
-    format or catalog, gets a plain insert.
+    A table is *replay-safe* if it is partitioned by run and batch. Each batch is then written to a new folder first,
+    so that a failed write leaves no row behind, a replayed batch is skipped, and several runs can append at once. The
+    batches of an ordered run share a partition, named after the first of them, until that is closed: renaming the
+    run's marker commits a batch, and its files are then moved in. Any other table, of any format or catalog, gets a
+    plain insert.
 
-    No method deletes or overwrites a file. :func:`~driftline.jobs.compaction.leftover_files` lists
-    what rewrites leave behind.
+    No method deletes or overwrites a file of rows. :func:`~driftline.jobs.compaction.leftover_files` lists what
+    rewrites leave behind.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -71,7 +75,7 @@ class CatalogTable:
         if self._new_location:
             SharedPath(self.spark, self._new_location).make_folder()
             statement += f" LOCATION {sql_string(self._new_location)}"
-        self.spark.sql(statement)
+        self.spark.sql(f"{statement} TBLPROPERTIES ('{_IDENTITY}' = '{unique_token()}')")
         return self
 
     def create_from(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> CatalogTable:
@@ -90,8 +94,14 @@ class CatalogTable:
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
-        wanted = ", ".join(f"array({', '.join(map(sql_string, partition))})" for partition in partitions)
-        return rows.where(f"{self._partition_sql} IN ({wanted})" if partitions else "false")
+        return rows.where(self._lies_in(partitions, rows.schema))
+
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def set_property(self, name: str, value: str) -> None:
+        with _ALTER_LOCK:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({sql_string(name)} = {sql_string(value)})")
 
     def add_columns(self, fields: Sequence[T.StructField]) -> T.StructType:
         """Add columns in one statement. Those that another writer got in first are left as they are."""
@@ -119,11 +129,6 @@ class CatalogTable:
     def replay_safe(self) -> bool:
         return self.partition_columns[-2:] == [RUN, BATCH]
 
-    @property
-    def is_external(self) -> bool:
-        """Whether the table has a location of its own, from which the catalog never deletes files."""
-        return self._details.get("type") == "EXTERNAL"
-
     def folders(self) -> list[str]:
         """All folders that the table has been written to. Each rewrite of an unpartitioned table adds one."""
         parent, name = self._first_location()
@@ -132,17 +137,41 @@ class CatalogTable:
     def partitions(self) -> list[Partition]:
         if not self.partition_columns:
             return [()]
-        listed = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {self.name}"), MAX_PARTITIONS, "partitions")
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [tuple(map(_partition_value, row[0].split("/"))) for row in listed]
 
+    def closed_partitions(self, run_prefix: str = "") -> list[Partition]:
+        """The partitions of all runs, or of those whose names start alike, made safe to rewrite.
+
+        In a replay-safe table none of them gains a row from now on, as later batches start new ones.
+        """
+        if not self.replay_safe:
+            return self.partitions()
+        self.finish_appends()
+        listed = [partition for partition in self.partitions() if partition[-2].startswith(run_prefix)]
+        for log in RunLog.all_in(self._logs):
+            while log.run.startswith(run_prefix) and (mark := self._settled(log)) and mark.phase == Phase.OPEN:
+                log.advance(mark, dataclasses.replace(mark, phase=Phase.CLOSED))
+        return listed
+
+    def finish_appends(self) -> None:
+        """Move in what is left of the batches that were committed just before a crash."""
+        for log in RunLog.all_in(self._logs) if self.replay_safe else ():
+            self._settled(log)
+
     def partition_of_row(self) -> Column:
         """The :data:`Partition` of each row of :meth:`read`, as an array named ``partition``."""
         return F.expr(self._partition_sql).alias("partition")
 
     def holds(self, batch: Batch) -> bool:
         """Whether a batch is known to be in the table. Only a replay-safe table can tell."""
+        if not self.replay_safe:
+            return False
+        if batch.ordered:
+            mark = self._settled(RunLog(self._logs, batch.run))
+            return mark is not None and batch.number <= mark.last
         spec = f"{RUN} = {sql_string(batch.run)}, {BATCH} = {batch.number:d}"
-        return self.replay_safe and bool(self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({spec})").head())
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({spec})").head())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.replay_safe:
@@ -153,17 +182,21 @@ class CatalogTable:
             return
         folder = self._location() / f"batch-{batch.number:06d}-{unique_token()}"
         written = self._write(rows, folder, self.partition_columns[:-2])
-        clauses = [
-            f"{self._clause((*values, batch.run, str(batch.number)))} LOCATION {sql_string(path.uri)}"
-            for values, path in written.items()
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        if not batch.ordered:
+            self._add_partitions(written, batch.run, batch.number)
+            return
+        log, committed = RunLog(self._logs, batch.run), False
+        while not committed:
+            mark = self._settled(log)
+            first = mark.first if mark and mark.phase == Phase.OPEN else batch.number
+            committed = log.advance(mark, Mark(batch.number, Phase.ADDING, first, folder.name))
+        self._settled(log)
+        folder.delete()
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Make ``rows`` the new content of some partitions. They may be derived from the old content.
+        """Make ``rows`` the new content of some :meth:`closed_partitions`. They may be derived from the old content.
 
         All rows are written to a new folder first, and ``check`` may refuse what was written by
         raising. Each partition then moves over in one catalog change, so a failure at any point
@@ -185,12 +218,68 @@ class CatalogTable:
         for partition, path in written.items():
             self.spark.sql(f"ALTER TABLE {self.name} {self._clause(partition)} SET LOCATION {sql_string(path.uri)}")
 
-    def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Take partitions out of an external table. Their files stay where they are."""
-        if not self.is_external:
-            raise TableStateError(f"Dropping partitions of the managed table {self.name} would delete their files")
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
+    def replace_whole(self, rows: DataFrame) -> None:
+        """Make ``rows``, whose columns may have other types, the new table. Writers must pause meanwhile.
+
+        A catalog cannot change the type of a column, so the rows are written to a new table, which then takes over
+        the name. The old one stays, as ``<name>_former_<token>``; it gets its name back if the change fails.
+        """
+        parent, folder = self._first_location()
+        token = unique_token()
+        successor = CatalogTable(self.spark, f"{self.name}_next_{token}", (parent / f"{folder}{_VERSION_MARK}{token}").uri)
+        successor.create_from(rows, self.partition_columns)
+        for log in RunLog.all_in(self._logs):
+            RunLog(successor._logs, log.run).advance(None, dataclasses.replace(log.mark(), phase=Phase.CLOSED))
+
+        former = f"{self.name}_former_{token}"
+        self._rename(self.name, former)
+        try:
+            self._rename(successor.name, self.name)
+        except Exception:
+            self._rename(former, self.name)
+            raise
+        finally:
+            del self._details
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    @property
+    def _logs(self) -> SharedPath:
+        return self._location() / f"_runs{self._details.get('table_properties', {}).get(_IDENTITY, '')}"
+
+    def _settled(self, log: RunLog) -> Mark | None:
+        """A run's mark once all files of its last batch are in place. Whoever finds them astray moves them."""
+        while (mark := log.mark()) and mark.phase == Phase.ADDING:
+            staging, home = self._location() / mark.staging, self._home(log, mark.first)
+            try:
+                self._add_partitions(self._move_files(staging, home), log.run, mark.first)
+            except Py4JJavaError:
+                # The batch's own writer may have finished meanwhile, and removed the staging folder.
+                if log.mark() == mark:
+                    raise
+            log.advance(mark, dataclasses.replace(mark, phase=Phase.OPEN))
+        return mark
+
+    def _home(self, log: RunLog, first: int) -> SharedPath:
+        return self._location() / f"{log.logs.name.lstrip('_')}-{log.safe_name}-{first:06d}"
+
+    def _move_files(self, staging: SharedPath, home: SharedPath) -> dict[Partition, SharedPath]:
+        moved = {}
+        for values, folder in _partition_folders(staging, len(self.partition_columns) - 2).items():
+            moved[values] = SharedPath(self.spark, home.uri + folder.uri.removeprefix(staging.uri))
+            moved[values].make_folder()
+            for name in folder.names("part-*"):
+                (folder / name).move_unless_gone(moved[values] / name)
+        return moved
+
+    def _add_partitions(self, folders: dict[Partition, SharedPath], run: str, number: int) -> None:
+        clauses = [
+            f"{self._clause((*values, run, str(number)))} LOCATION {sql_string(path.uri)}"
+            for values, path in folders.items()
+        ]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def _insert(self, rows: DataFrame) -> None:
         given = set(rows.columns)
@@ -207,14 +296,25 @@ class CatalogTable:
     def _write(self, rows: DataFrame, folder: SharedPath, by: Sequence[str]) -> dict[Partition, SharedPath]:
         with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
             rows.write.save(folder.uri, format=self._details["provider"], partitionBy=list(by) or None)
-        written: dict[Partition, SharedPath] = {(): folder}
-        for _ in by:
-            written = {
-                (*values, _partition_value(child.name)): child
-                for values, path in written.items()
-                for child in path.folders("*=*")
-            }
-        return written
+        return _partition_folders(folder, len(by))
+
+    def _lies_in(self, partitions: Collection[Partition], schema: T.StructType) -> str:
+        """A condition made of plain comparisons of the partition columns, by which a metastore can prune."""
+
+        def is_among(name: str, values: Sequence[str]) -> str:
+            data_type = _type_sql(schema[name].dataType)
+            known = [f"CAST({sql_string(value)} AS {data_type})" for value in values if value != _NULL_PARTITION]
+            tests = [f"IN ({', '.join(known)})"] * bool(known) + ["IS NULL"] * (_NULL_PARTITION in values)
+            return "(" + " OR ".join(f"{sql_name(name)} {test}" for test in tests) + ")"
+
+        last_values = defaultdict(list)
+        for partition in partitions:
+            last_values[partition[:-1]] += partition[-1:]
+        alternatives = (
+            " AND ".join(map(is_among, self.partition_columns, [*([value] for value in leading), last])) or "true"
+            for leading, last in last_values.items()
+        )
+        return " OR ".join(alternatives) or "false"
 
     def _clause(self, partition: Partition) -> str:
         values = ("NULL" if value == _NULL_PARTITION else sql_string(value) for value in partition)
@@ -246,6 +346,15 @@ class CatalogTable:
             return {}
 
 
+def _partition_folders(folder: SharedPath, depth: int) -> dict[Partition, SharedPath]:
+    found: dict[Partition, SharedPath] = {(): folder}
+    for _ in range(depth):
+        found = {
+            (*values, _partition_value(child.name)): child for values, path in found.items() for child in path.folders("*=*")
+        }
+    return found
+
+
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from driftline.plans.columns import ColumnPlan, Feed, suffixed_columns
-from driftline.plans.sizing import collect_bounded, local_frame
+from driftline.plans.sizing import local_frame
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import string_columns
 
@@ -30,9 +30,9 @@ class ColumnMap:
     def read(self) -> DataFrame:
         return self.table.read().select(*_SCHEMA.names)
 
-    def assign(self, feeds: Sequence[Feed], limit: int) -> ColumnPlan:
+    def assign(self, feeds: Sequence[Feed]) -> ColumnPlan:
         """The columns for a batch's paths. New assignments are stored before any row can use them."""
-        assigned = dict(collect_bounded(self.read(), limit, f"columns in {self.table.name}"))
+        assigned = dict(self.read().collect())
         plan = suffixed_columns(feeds, assigned)
         new = [(feed.pointer, name) for name, (feed,) in plan.items() if feed.pointer not in assigned]
         if new:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -13,14 +13,19 @@ from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
 from driftline.plans.names import bookkeeping, fold, is_bookkeeping, sql_name
+from driftline.plans.sizing import local_frame
 from driftline.session import WIDE_ROW_SETTINGS, session_defaults
 from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
+from driftline.storage import unique_token
 
 # Rows are spread evenly over this many slots, by which the table is read in parallel.
 _SLOT = bookkeeping("slot")
 _SLOTS = 1024
 _BOOKKEEPING = {RUN: "VARCHAR(512)", BATCH: "BIGINT", _SLOT: "INTEGER"}
+_DONE = bookkeeping("done")
+_COMMIT_COLUMNS = {RUN: "VARCHAR(512) NOT NULL", BATCH: "BIGINT NOT NULL", _DONE: "INTEGER"}
 _WRITE_ATTEMPTS = 3
+_COUNTED_AT_ONCE = 200
 _NO_PARTITION = -1
 
 # Standard SQL for the Spark types that keep their type in a database.
@@ -48,7 +53,11 @@ class Database:
         connections: The most connections that one read or write may open.
         bulk_format: The database's own Spark connector, which then appends the rows in place of
             JDBC inserts. It gets the table as ``dbtable``, and JSON columns as text.
-        bulk_options: That connector's options. They must make it match columns by name.
+        bulk_options: That connector's fixed options.
+        column_map_option: The option under which the writer gets the columns of each append, as
+            ``Map(A -> A, B -> B)``. A connector that matches columns by position needs it.
+        bookkeeping: Whether rows carry their run and batch, which makes appends safe to repeat. Without it,
+            appends are plain: no column or table is added for the loader, and no stored row is read or deleted.
     """
 
     url: str = field(repr=False)
@@ -60,43 +69,38 @@ class Database:
     connections: int = 8
     bulk_format: str | None = None
     bulk_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    column_map_option: str | None = None
+    bookkeeping: bool = True
 
 
 class DatabaseTable:
     """A database table to which executors append in parallel. JSON columns appear as variants.
 
-    Rows carry their run and batch. A batch that is there in part or more than once, after a crash
-    or a task that was lost between its commit and its report, is taken out and written again.
+    With bookkeeping, a small table ``<name>_COMMITS`` says which batches were begun and which are done. The target's
+    rows are looked at only after a crash or a failed task, either of which may have left a batch there in part or
+    twice. It is then taken out and written again.
     """
 
-    replay_safe = True
-
     def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
         self.spark = spark
         self.database = database
+        self.replay_safe = database.bookkeeping
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
         self._quoted = self._dialect.quoteIdentifier
-        self.name = ".".join(self._quoted(part) for part in (database.schema, name) if part)
-        self._plain_name = name
+        self._plain_name, self._commits_name = name, f"{name}_COMMITS"
+        self.name, self._commits = self._qualified(name), self._qualified(self._commits_name)
 
     def exists(self) -> bool:
-        with self._statement() as statement:
-            connection = statement.getConnection()
-            schema = self.database.schema or connection.getSchema()
-            with closing(connection.getMetaData().getTables(None, schema, self._plain_name, None)) as tables:
-                # The name is taken as a pattern, in which an underscore matches anything.
-                return any(tables.getString("TABLE_NAME") == self._plain_name for _ in iter(tables.next, False))
+        return self._has_table(self._plain_name)
 
     def create(self, columns: T.StructType) -> DatabaseTable:
-        """Create the table unless it exists, and give it the bookkeeping columns unless it has them."""
-        if not self.exists():
-            types = {column.name: self._sql_type(column) for column in columns} | _BOOKKEEPING
-            definitions = ", ".join(f"{self._quoted(name)} {sql_type}" for name, sql_type in types.items())
-            self._execute(f"CREATE TABLE {self.name} ({definitions})")
-        present = {fold(name) for name in self.schema().names}
-        for name, sql_type in _BOOKKEEPING.items():
-            if fold(name) not in present:
-                self._execute(self._dialect.getAddColumnQuery(self.name, name, sql_type))
+        """Create the table unless it exists, and what bookkeeping needs unless it is there."""
+        own = _BOOKKEEPING if self.replay_safe else {}
+        self._create(self._plain_name, {column.name: self._sql_type(column) for column in columns} | own)
+        if self.replay_safe:
+            self._create(self._commits_name, _COMMIT_COLUMNS, f"PRIMARY KEY ({self._quoted(RUN)}, {self._quoted(BATCH)})")
+            for name in own.keys() - set(map(fold, self.schema().names)):
+                self._execute(self._dialect.getAddColumnQuery(self.name, name, own[name]))
         return self
 
     def schema(self) -> T.StructType:
@@ -124,38 +128,81 @@ class DatabaseTable:
         return self.schema()
 
     def holds(self, batch: Batch) -> bool:
-        """Never known in advance: only :meth:`append` has the row count that tells a whole batch from a part."""
-        return False
+        done = f"{self._of_batch(batch, '>=' if batch.ordered else '=')} AND {self._quoted(_DONE)} = 1"
+        return self.replay_safe and self._count(f"{self._commits} WHERE {done}") > 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        batch = batch or Batch.one_off()
         texts = rows.selectExpr(*(_select(column, "to_json") for column in rows.schema))
+        if not self.replay_safe:
+            self._insert(texts)
+            return
+        batch = batch or Batch.one_off()
+        if self.holds(batch):
+            return
         slot = F.pmod(F.monotonically_increasing_id(), F.lit(_SLOTS)).cast("int")
         marked = texts.withColumns({RUN: F.lit(batch.run), BATCH: F.lit(batch.number).cast("bigint"), _SLOT: slot})
 
-        of_batch, expected, attempts = self._rows_of(batch), rows.count(), 0
-        while (stored := self._count(of_batch)) != expected:
-            if attempts == _WRITE_ATTEMPTS:
-                raise TableStateError(f"{self.name} holds {stored} rows of {batch}, not {expected}")
-            if stored:
-                self._execute(f"DELETE FROM {of_batch}")
-            self._insert(marked)
-            attempts += 1
+        of_batch = self._of_batch(batch)
+        if self._count(f"{self._commits} WHERE {of_batch}"):
+            self._execute(f"DELETE FROM {self.name} WHERE {of_batch}")
+        else:
+            self._execute(f"INSERT INTO {self._commits} VALUES ({self._dialect.compileValue(batch.run)}, {batch.number:d}, 0)")
+        self._insert_once(marked, f"{self.name} WHERE {of_batch}")
+        self._execute(f"UPDATE {self._commits} SET {self._quoted(_DONE)} = 1 WHERE {of_batch}")
+        if batch.ordered:
+            self._execute(f"DELETE FROM {self._commits} WHERE {self._of_batch(batch, '<')}")
 
     def read(self) -> DataFrame:
-        slices = {"partitionColumn": _SLOT, "lowerBound": 0, "upperBound": _SLOTS}
-        rows = self._reader().options(**slices, numPartitions=self.database.connections).load()
+        """The rows. Without bookkeeping they are read in parallel only if the ``properties`` say by what."""
+        slots = {"partitionColumn": _SLOT, "lowerBound": 0, "upperBound": _SLOTS, "numPartitions": self.database.connections}
+        rows = self._reader().options(**slots if self.replay_safe else {}).load()
         return rows.selectExpr(*(_select(column, "try_parse_json") for column in self.schema()))
 
+    def filled_by_column(self) -> DataFrame:
+        """Each ``column_name`` with its non-null cells as ``filled``, and the ``table_rows``. The database counts."""
+        names, counted = self.schema().names, []
+        for start in range(0, len(names), _COUNTED_AT_ONCE):
+            some = names[start : start + _COUNTED_AT_ONCE]
+            counts = (f"COUNT(CASE WHEN {self._quoted(name)} IS NOT NULL THEN 1 END)" for name in some)
+            table_rows, *filled = self._numbers(["COUNT(*)", *counts], self.name)
+            counted += [(name, count, table_rows) for name, count in zip(some, filled)]
+        return local_frame(self.spark, counted, T.DataType.fromDDL("column_name string, filled long, table_rows long"))
+
+    def _insert_once(self, rows: DataFrame, stored: str) -> None:
+        """Insert rows. A task that runs twice may commit twice, so only then are the ``stored`` rows counted."""
+        for _ in range(_WRITE_ATTEMPTS):
+            if _ran_smoothly(self.spark, lambda: self._insert(rows)) or self._count(stored) == rows.count():
+                return
+            self._execute(f"DELETE FROM {stored}")
+        raise TableStateError(f"Failing tasks keep doubling rows in {self.name}")
+
     def _insert(self, rows: DataFrame) -> None:
         database = self.database
         if database.bulk_format:
             writer = rows.write.format(database.bulk_format).options(**database.bulk_options, dbtable=self.name)
         else:
-            writer = rows.write.format("jdbc").options(**self._options(), numPartitions=database.connections)
+            writer = rows.write.format("jdbc").options(**self._options() | {"numPartitions": database.connections})
+        if database.column_map_option:
+            writer.option(database.column_map_option, f"Map({', '.join(f'{name} -> {name}' for name in rows.columns)})")
         with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
             writer.mode("append").save()
 
+    def _qualified(self, name: str) -> str:
+        return ".".join(self._quoted(part) for part in (self.database.schema, name) if part)
+
+    def _has_table(self, name: str) -> bool:
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            schema = self.database.schema or connection.getSchema()
+            with closing(connection.getMetaData().getTables(None, schema, name, None)) as tables:
+                # The name is taken as a pattern, in which an underscore matches anything.
+                return any(tables.getString("TABLE_NAME") == name for _ in iter(tables.next, False))
+
+    def _create(self, name: str, types: Mapping[str, str], *constraints: str) -> None:
+        if not self._has_table(name):
+            definitions = [f"{self._quoted(column)} {sql_type}" for column, sql_type in types.items()]
+            self._execute(f"CREATE TABLE {self._qualified(name)} ({', '.join([*definitions, *constraints])})")
+
     def _is_json(self, name: str, sql_type: str) -> bool:
         is_text = is_bookkeeping(name) or fold(name) in map(fold, self.database.text_columns)
         return not is_text and sql_type.upper() == self.database.json_type.partition("(")[0].strip().upper()
@@ -165,9 +212,9 @@ class DatabaseTable:
             return self.database.text_type
         return _SQL_TYPES.get(column.dataType.simpleString(), self.database.json_type)
 
-    def _rows_of(self, batch: Batch) -> str:
+    def _of_batch(self, batch: Batch, comparison: str = "=") -> str:
         run = self._dialect.compileValue(batch.run)
-        return f"{self.name} WHERE {self._quoted(RUN)} = {run} AND {self._quoted(BATCH)} = {batch.number:d}"
+        return f"{self._quoted(RUN)} = {run} AND {self._quoted(BATCH)} {comparison} {batch.number:d}"
 
     def _options(self) -> dict[str, str]:
         return {**self.database.properties, "url": self.database.url, "dbtable": self.name}
@@ -176,10 +223,13 @@ class DatabaseTable:
         return self.spark.read.format("jdbc").options(**self._options())
 
     def _count(self, rows: str) -> int:
+        return self._numbers(["COUNT(*)"], rows)[0]
+
+    def _numbers(self, aggregates: Sequence[str], rows: str) -> list[int]:
         with self._statement() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {rows}")
+            result = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {rows}")
             result.next()
-            return result.getLong(1)
+            return [result.getLong(number) for number in range(1, len(aggregates) + 1)]
 
     def _execute(self, sql: str) -> None:
         with self._statement() as statement:
@@ -197,6 +247,22 @@ class DatabaseTable:
                 yield statement
 
 
+def _ran_smoothly(spark: SparkSession, action: Callable[[], None]) -> bool:
+    """Run an action, and say whether each of its tasks is known to have run just once."""
+    context, tag = spark.sparkContext, f"write-{unique_token()}"
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in context._jsc.sc().statusTracker().getJobIdsForTag(tag)]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
+    return bool(stages) and not speculates and all(own and not (own.numFailedTasks or own.currentAttemptId) for own in stages)
+
+
 def _select(column: T.StructField, for_variants: str) -> str:
     name = sql_name(column.name)
     return f"{for_variants}({name}) AS {name}" if isinstance(column.dataType, T.VariantType) else name

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.fitting import convert
+from driftline.functions.fitting import convert, to_variant
 from driftline.plans.layout import require_choice
 from driftline.plans.names import bookkeeping, fold, is_bookkeeping, quoted
-from driftline.sinks.quarantine import Quarantine
+from driftline.sinks.quarantine import MisfitCells, Quarantine
 from driftline.sinks.table import Batch, Table, current_columns, missing_fields
 
 NEW_COLUMN_TYPES = ("variant", "inferred")
 MISFIT_POLICIES = ("fail", "null")
 
+OnMisfit = str | Quarantine | MisfitCells
+
 # An optional struct column with what a quarantine should record about a row. It is never stored.
 ORIGIN = bookkeeping("origin")
 
@@ -27,7 +29,9 @@ def evolve_append(
     batch: Batch | None = None,
     *,
     new_columns: str = "variant",
-    on_misfit: str | Quarantine = "fail",
+    new_types: Mapping[str, T.DataType] | None = None,
+    exact_kinds: bool = False,
+    on_misfit: OnMisfit = "fail",
     known: T.StructType | None = None,
 ) -> list[str]:
     """Add the columns that the table lacks, or create it, then append the rows by column name.
@@ -39,67 +43,77 @@ def evolve_append(
         batch: Makes the append safe to repeat, where the table supports that.
         new_columns: ``"variant"`` adds columns that take any later value. ``"inferred"`` adds them
             with the types they have in ``rows``.
-        on_misfit: What to do with a value that its typed column cannot hold: ``"fail"`` the append,
-            store ``"null"`` instead, or send the whole row to the given quarantine.
+        new_types: The types to add some columns with instead.
+        exact_kinds, on_misfit: See :func:`fit_rows`.
         known: The table's columns, if the caller has just looked them up. They may be stale.
 
     Returns:
         The names of the columns that were missing.
     """
     require_choice("new_columns", new_columns, NEW_COLUMN_TYPES)
-    if not isinstance(on_misfit, Quarantine):
+    if isinstance(on_misfit, str):
         require_choice("on_misfit", on_misfit, MISFIT_POLICIES)
 
     fields = [field for field in rows.schema if field.name != ORIGIN]
     schema = current_columns(table) if known is None else known
-    added = [_new_column(field, new_columns) for field in missing_fields(fields, schema)]
+    added = [_new_column(field, new_columns, new_types or {}) for field in missing_fields(fields, schema)]
     if not schema.fields:
         schema = table.create(T.StructType(added)).schema()
     if missing := missing_fields(added, schema):
         schema = table.add_columns(missing)
 
-    by_name = {fold(field.name): field for field in schema}
-    pairs = [(field, by_name[fold(field.name)]) for field in fields]
-    retyped = [(source, target) for source, target in pairs if source.dataType != target.dataType]
-    at_risk = [pair for pair in retyped if not isinstance(pair[1].dataType, (T.StringType, T.VariantType))]
-    if at_risk and on_misfit != "null":
-        rows = _without_misfits(rows, _misfits(at_risk), on_misfit, table, batch)
-
-    fitted = rows.withColumns({source.name: _converted(source, target) for source, target in retyped})
-    table.append(fitted.drop(ORIGIN).toDF(*(target.name for _, target in pairs)), batch)
+    fitted = fit_rows(rows, schema, on_misfit, batch, exact_kinds=exact_kinds)
+    spelling = {fold(name): name for name in schema.names}
+    names = [spelling[fold(field.name)] for field in fields]
+    table.append(fitted if fitted.columns == names else fitted.drop(ORIGIN).toDF(*names), batch)
     return [field.name for field in added]
 
 
-def _new_column(field: T.StructField, new_columns: str) -> T.StructField:
+def fit_rows(
+    rows: DataFrame, schema: T.StructType, on_misfit: OnMisfit, batch: Batch | None = None, *, exact_kinds: bool = False
+) -> DataFrame:
+    """Give those columns of the rows that a table's schema has the types that they have there.
+
+    Args:
+        on_misfit: What to do with a value that its typed column cannot hold: ``"fail"`` the write, store ``"null"``
+            instead, do that and keep the value among the given misfit cells, or send the row to the given quarantine.
+        exact_kinds: Take no value of another JSON kind for a number or a boolean, even if nothing would be lost.
+    """
+    targets = {fold(field.name): field for field in schema}
+    converted, lost = {}, {}
+    for source in rows.schema:
+        target = targets.get(fold(source.name), source)
+        if source.dataType != target.dataType:
+            value = F.col(quoted(source.name))
+            converted[source.name] = convert(value, source.dataType, target.dataType, exact_kinds)
+            if not isinstance(target.dataType, (T.StringType, T.VariantType)):
+                lost[target.name.upper()] = F.when(converted[source.name].isNull(), to_variant(value, source.dataType))
+    if lost and on_misfit != "null":
+        rows = _handle_misfits(rows, lost, on_misfit, batch)
+    return rows.withColumns(converted) if converted else rows
+
+
+def _new_column(field: T.StructField, new_columns: str, new_types: Mapping[str, T.DataType]) -> T.StructField:
     if is_bookkeeping(field.name):
         return T.StructField(field.name, field.dataType)
-    return T.StructField(field.name.upper(), field.dataType if new_columns == "inferred" else T.VariantType())
+    usual = field.dataType if new_columns == "inferred" else T.VariantType()
+    return T.StructField(field.name.upper(), new_types.get(field.name, usual))
 
 
-def _converted(source: T.StructField, target: T.StructField) -> Column:
-    return convert(F.col(quoted(source.name)), source.dataType, target.dataType)
-
-
-def _misfits(pairs: Sequence[tuple[T.StructField, T.StructField]]) -> Column:
-    """The sorted, comma-separated names of the columns in which a row would lose a value."""
-    lost = {
-        target.name.upper(): F.col(quoted(source.name)).isNotNull() & _converted(source, target).isNull()
-        for source, target in pairs
-    }
-    return F.concat_ws(",", *(F.when(lost[name], name) for name in sorted(lost)))
-
-
-def _without_misfits(
-    rows: DataFrame, misfits: Column, policy: str | Quarantine, table: Table, batch: Batch | None
-) -> DataFrame:
-    """The rows that fit. The others go to the quarantine now, or else will fail the write."""
-    if not isinstance(policy, Quarantine):
-        complaint = F.concat(F.lit(f"A value does not fit these columns of {table.name}: "), misfits)
-        return _filter_in_place(rows, F.when(misfits == "", True).otherwise(F.raise_error(complaint)))
+def _handle_misfits(rows: DataFrame, lost: Mapping[str, Column], policy: OnMisfit, batch: Batch | None) -> DataFrame:
+    """The rows to write, given each column's value where it would be lost. Side tables are written now."""
     origin = F.col(f"{ORIGIN}.*") if ORIGIN in rows.columns else F.to_json(F.struct("*")).alias("text")
-    described = rows.select(origin, misfits.alias("misfits"))
-    policy.keep_misfits(_filter_in_place(described, F.col("misfits") != ""), batch)
-    return _filter_in_place(rows, misfits == "")
+    if isinstance(policy, MisfitCells):
+        cells = F.array(*(F.struct(F.lit(name).alias("column_name"), own.alias("value")) for name, own in lost.items()))
+        policy.keep(rows.select(origin, F.inline(F.filter(cells, lambda cell: cell.value.isNotNull()))), batch)
+        return rows
+    misfits = F.concat_ws(",", *(F.when(lost[name].isNotNull(), name) for name in sorted(lost)))
+    if isinstance(policy, Quarantine):
+        described = rows.select(origin, misfits.alias("misfits"))
+        policy.keep_misfits(_filter_in_place(described, F.col("misfits") != ""), batch)
+        return _filter_in_place(rows, misfits == "")
+    complaint = F.concat(F.lit("A value does not fit these columns: "), misfits)
+    return _filter_in_place(rows, F.when(misfits == "", True).otherwise(F.raise_error(complaint)))
 
 
 def _filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:

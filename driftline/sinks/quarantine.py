@@ -57,3 +57,18 @@ class Quarantine:
         if not rows.isEmpty():
             self.table.add_columns(missing_fields(rows.schema, self.table.schema()))
             self.table.append(rows, batch)
+
+
+@dataclass(frozen=True)
+class MisfitCells:
+    """Values that their typed column could not hold, while the rest of their message was loaded.
+
+    Each row has the ``column_name``, the whole ``value`` as a variant, and the columns of its message.
+    """
+
+    table: CatalogTable
+
+    def keep(self, cells: DataFrame, batch: Batch | None = None) -> None:
+        rows = cells.drop("text", *filter(is_bookkeeping, cells.columns))
+        self.table.create(rows.schema).add_columns(missing_fields(rows.schema, self.table.schema()))
+        self.table.append(rows, batch)

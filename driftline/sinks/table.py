@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from driftline.plans.names import bookkeeping, fold
@@ -20,20 +20,23 @@ BATCH = bookkeeping("batch")
 class Batch:
     """The identity of one append, under which repeating it does no harm.
 
-    Every new run numbers its batches from zero, so the number alone would not do.
+    Every new run numbers its batches from zero, so the number alone would not do. A run is ``ordered`` if it appends
+    them by rising number, as a stream does, so that a table need only remember the last.
     """
 
     run: str
     number: int = 0
+    ordered: bool = True
 
     @classmethod
-    def one_off(cls) -> Batch:
-        return cls(f"append-{unique_token()}")
+    def one_off(cls, prefix: str = "append-") -> Batch:
+        return cls(prefix + unique_token(), ordered=False)
 
 
 class Table(Protocol):
     """A table whose columns are matched by name, whatever the case."""
 
+    spark: SparkSession
     name: str
     # Whether appending the same batch again leaves no second copy.
     replay_safe: bool

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from driftline.storage import SharedPath
 class Replay:
     """Records cut into slices, which enter the stream :attr:`source` when they are released.
 
-    :attr:`recording` holds all of them from the start, released or not.
+    :attr:`source_by_slice` is the same stream without a rate limit, so that no batch ends within a slice.
 
     Args:
         folder: A new folder for the slices and the stream.
@@ -27,13 +29,12 @@ class Replay:
         self._waiting, self._live = folder / "waiting", folder / "live"
         self._unreleased = list(range(slices))
         self.source = StreamSource(name, self._live.uri)
-        # The age of a recording's files says nothing about when its records arrived.
-        self.recording = StreamSource(name, folder.uri, options={"modifiedAfter": "1970-01-01T00:00:00"})
+        self.source_by_slice = StreamSource(name, self._live.uri, options={"maxFilesPerTrigger": str(2**31 - 1)})
 
         along = F.unix_micros("arrived_at") if along is None else along
         low, high = (bound or 0 for bound in records.agg(F.min(along), F.max(along)).first())
-        cuts_passed = (((along - low) * slices >= (high - low) * cut).cast("int") for cut in range(1, slices))
-        sliced = records.select(*RECORD_FIELDS, sum(cuts_passed, F.lit(0)).alias("slice"))
+        passed = F.call_function("div", (along - low).cast("decimal(20,0)") * slices, F.lit(high - low or None))
+        sliced = records.select(*RECORD_FIELDS, F.least(passed, F.lit(slices - 1)).alias("slice"))
         sliced.write.partitionBy("slice").parquet(self._waiting.uri)
         self._live.make_folder()
 
@@ -50,3 +51,11 @@ class Replay:
         for _ in self._unreleased[:count]:
             self.release()
             query.processAllAvailable()
+
+    def play(self, query: StreamingQuery, seconds: float) -> None:
+        """Release the remaining slices evenly over some time, whether or not a running query keeps up."""
+        pause = seconds / max(len(self._unreleased), 1)
+        while self._unreleased and query.isActive:
+            self.release()
+            time.sleep(pause)
+        query.processAllAvailable()

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime
-import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.errors import SettingsError
@@ -65,10 +65,15 @@ class StreamSource:
                 path = f"{folder}{separator}{{{name}}}"
         return self._as_records(reader.load(path))
 
-    def arrived_after(self, spark: SparkSession, time: datetime.datetime) -> DataFrame:
-        """The later records that a stream of files holds right now. Files from before that time are not opened."""
+    def files_since(self, spark: SparkSession, time: datetime.datetime) -> list[str]:
+        """The files of a stream that were written after a time. None is opened."""
         reader = self._configure(spark.read.option("modifiedAfter", time.isoformat(timespec="seconds")))
-        return self._as_records(reader.load(self.path)).where(F.col("arrived_at") > time)
+        return reader.load(self.path).inputFiles()
+
+    def read_files(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
+        """The records in some of the :meth:`files_since`, each with its ``file``."""
+        frame = self._configure(spark.read).load([unquote(file) for file in files])
+        return self._as_records(frame, frame.metadataColumn("_metadata")["file_path"].alias("file"))
 
     def _configure(self, reader):
         reader.format(self.format)
@@ -78,11 +83,14 @@ class StreamSource:
             reader.schema(self.schema or RECORD_SCHEMA)
         return reader.options(**self.options)
 
-    def _as_records(self, frame: DataFrame) -> DataFrame:
+    def _as_records(self, frame: DataFrame, *more: Column) -> DataFrame:
         fields = (F.expr(self.fields.get(name, name)).cast(kind).alias(name) for name, kind in RECORD_FIELDS.items())
-        return frame.select(F.lit(self.name).alias("stream_name"), *fields)
+        return frame.select(F.lit(self.name).alias("stream_name"), *fields, *more)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several batch or streaming frames with the same columns. Nothing is deduplicated."""
-    return functools.reduce(DataFrame.unionByName, frames)
+    frames = list(frames)
+    # In halves, because each step analyses all that has been united so far.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if half else frames[0]

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.errors import SettingsError
@@ -55,10 +56,29 @@ class SharedPath:
         names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [self / name for name in names]
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path, matches)]
+
     def move_to(self, target: SharedPath) -> None:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri} to {target.uri}")
 
+    def move_unless_gone(self, target: SharedPath) -> bool:
+        """Move a file or folder. Returns false if someone else has moved it away first."""
+        try:
+            self.move_to(target)
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
+            return False
+        return True
+
+    def delete(self) -> None:
+        """Remove a folder with all that it holds. Only for folders that the caller has made itself."""
+        self._file_system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -114,7 +134,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[SharedPath]:
     try:
         yield folder
     finally:
-        folder._file_system.delete(folder._path, True)
+        folder.delete()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

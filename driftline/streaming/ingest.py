@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import Future
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.errors import TableStateError
-from driftline.jobs.compaction import FILE_BYTES, merge_batches
+from driftline.jobs.compaction import FILE_BYTES, compact
 from driftline.jobs.loader import Loader
-from driftline.operators.messages import parse_records, unpack_messages
+from driftline.jobs.versions import current_rows, fold_versions
+from driftline.operators.messages import decode_records, parse_records
 from driftline.plans.sizing import spread
 from driftline.settings import IngestSettings
-from driftline.sinks.catalog import CatalogTable
+from driftline.sinks.catalog import CatalogTable, Partition
 from driftline.sinks.column_map import ColumnMap
 from driftline.sinks.database import DatabaseTable
-from driftline.sinks.quarantine import Quarantine, misfit_run
+from driftline.sinks.quarantine import MisfitCells, Quarantine
 from driftline.sinks.table import Batch, string_columns
 from driftline.sources.streams import ORIGIN_SCHEMA
+from driftline.streaming.clock import WholeIntervals
+from driftline.streaming.fan_out import FanOut
 from driftline.streaming.job import MicroBatch, Step, StreamJob
 from driftline.streaming.journal import ArrivalJournal, RedeliveryFilter, RejoinMessages
 from driftline.streaming.ledger import Ledger
+from driftline.streaming.mapped import MappedAppends
 from driftline.streaming.monitor import KeepUpMonitor
 from driftline.streaming.preview import log_preview
 from driftline.streaming.registry import SchemaRegistry
 from driftline.streaming.strict import StrictAppend
 from driftline.streaming.upsert import UpsertMessages
+from driftline.threads import in_background
 
-# The journals are named after the target and these.
-_DELIVERIES, _PARTNERS = "deliveries", "partners"
+# The tables that a mode keeps for itself are named after the target and one of these.
+_DELIVERIES, _PARTNERS, _ROUTES = _COMPANIONS = "deliveries", "partners", "routes"
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class AppendMessages:
     loader: Loader
 
     def __call__(self, batch: MicroBatch) -> None:
-        self.loader.load_messages(unpack_messages(batch.records, self.loader.layout.key), batch.id)
+        self.loader.load_messages(self.loader.unpack(batch.records), batch.id)
 
 
 class IngestJob(StreamJob):
@@ -50,48 +56,101 @@ class IngestJob(StreamJob):
         super().__init__(spark, settings, [], self._parse)
         self.loader = loader_for(spark, settings)
         self.table = self.loader.table
-        if self.has_progress and not self.table.exists():
-            raise TableStateError(f"{settings.app_name} has saved progress, but its table {settings.table} is gone")
-        self.table.create(string_columns(settings.layout.key_column))
-
-        self._redeliveries = RedeliveryFilter(self._journal(_DELIVERIES)) if settings.drop_redeliveries else None
-        self.steps += [self._load_step(), *self._side_steps()]
+        # With exact kinds even the key takes its type from the data, so the first message makes the table.
+        if not (self.loader.infers_types and settings.exact_kinds and settings.mode == "append"):
+            if self.has_progress and not self.table.exists():
+                raise TableStateError(f"{settings.app_name} has saved progress, but its table {settings.table} is gone")
+            self.table.create(string_columns(settings.layout.key_column))
+
+        journal = ArrivalJournal(self._companion(_DELIVERIES))
+        self._redeliveries = RedeliveryFilter(journal) if settings.drop_redeliveries else None
+        self._load = self._load_step()
+        self._merged: set[tuple[str, Partition]] = set()
+        self._merging: Future | None = None
+        self.steps += [self._load, *self._side_steps()]
+
+    def read(self) -> DataFrame:
+        """The rows of the target, without those that an upsert has superseded."""
+        is_upsert = self.settings.mode == "upsert"
+        return current_rows(self.table, self.settings.layout.key_column) if is_upsert else self.table.read()
+
+    def routed_tables(self) -> dict[str | None, CatalogTable]:
+        """In fan-out mode, the table of each route."""
+        return self._load.tables() if isinstance(self._load, FanOut) else {}
 
     def catalog_tables(self) -> list[CatalogTable]:
-        """The tables that the application has in Spark's catalog: the target, side outputs and journals."""
-        settings = self.settings
-        outputs = settings.quarantine_table, settings.ledger_table, settings.registry_table, settings.monitor_table
-        journals = (self._journal(purpose).table for purpose in (_DELIVERIES, _PARTNERS))
-        tables = [self.table, *(self._table(name) for name in outputs if name), *journals]
+        """The tables that the application has in Spark's catalog: targets, side outputs and journals."""
+        targets = self.routed_tables().values() or [self.table]
+        tables = [*targets, *map(self._table, self.settings.side_tables), *map(self._companion, _COMPANIONS)]
         return [table for table in tables if isinstance(table, CatalogTable) and table.exists()]
 
-    def merge_batches(self, file_bytes: int = FILE_BYTES) -> dict[str, int]:
-        """Merge the past batches in the tables that have a partition for each. Returns their number per table."""
-        runs = [self.run_id, misfit_run(self.run_id)] if self.has_progress else []
-        # A running rejoin would pair twice with the partners that a merge shows twice for a moment.
-        unmerged = self._journal(_PARTNERS).table.name
-        return {
-            table.name: sum(merge_batches(table, run, file_bytes) for run in runs)
-            for table in self.catalog_tables()
-            if table.replay_safe and table.name != unmerged
-        }
+    def merge_batches(self, file_bytes: int = FILE_BYTES) -> None:
+        """Start new partitions, merge the small files in the earlier ones, and drop rows that upserts have superseded.
+
+        The job does this by itself after ``merge_every`` batches. It may go on appending meanwhile, and each partition
+        changes over in one step, so readers see every row once.
+        """
+        self._await_merge()
+        self._merge(self._close_partitions(), file_bytes)
+
+    def _close_partitions(self) -> list[tuple[CatalogTable, list[Partition]]]:
+        tables = (table for table in self.catalog_tables() if table.replay_safe and self.has_progress)
+        return [(table, table.closed_partitions(self.run_id)) for table in tables]
+
+    def _merge(self, closed: list[tuple[CatalogTable, list[Partition]]], file_bytes: int = FILE_BYTES) -> None:
+        if self.settings.mode == "upsert":
+            fold_versions(self.table, self.settings.layout.key_column)
+        for table, partitions in closed:
+            if due := [partition for partition in partitions if (table.name, partition) not in self._merged]:
+                compact(table, file_bytes, due)
+                self._merged.update((table.name, partition) for partition in due)
+
+    def _merge_when_due(self, batch: MicroBatch) -> None:
+        if (batch.id.number + 1) % self.settings.merge_every == 0:
+            self._await_merge()
+            closed = self._close_partitions()
+            self._merging = in_background(lambda: self._merge(closed))
+
+    def _await_merge(self) -> None:
+        merging, self._merging = self._merging, None
+        if merging:
+            merging.result()
+
+    def _finish(self) -> None:
+        if isinstance(self._load, WholeIntervals):
+            self._load.finish(self.run_id)
+        self._await_merge()
 
     def _parse(self, records: DataFrame, batch: Batch) -> DataFrame:
-        settings = self.settings
+        settings, for_typing = self.settings, self.loader.infers_types
         records = self._redeliveries.first_deliveries(records, batch) if self._redeliveries else spread(records)
-        parsed = parse_records(records, for_typing=self.loader.infers_types)
-        needs_text = settings.quarantine_table or settings.ledger_table or settings.preview or settings.mode == "strict"
-        return parsed if needs_text else parsed.drop("text")
+        accounts = settings.quarantine_table or settings.ledger_table
+        if settings.mode == "strict":
+            return parse_records(records) if accounts or settings.registry_table else decode_records(records)
+        parsed = parse_records(records, for_typing=for_typing)
+        return parsed if accounts or settings.preview or for_typing else parsed.drop("text")
 
     def _load_step(self) -> Step:
-        match self.settings.mode:
+        settings, loader = self.settings, self.loader
+        match settings.mode:
             case "upsert":
-                return UpsertMessages(self.loader)
+                return UpsertMessages(loader)
             case "rejoin":
-                return RejoinMessages(self.loader, self._journal(_PARTNERS), self.settings.interval_seconds)
+                return RejoinMessages(loader, ArrivalJournal(self._companion(_PARTNERS)), settings.interval_seconds)
+            case "fan_out":
+                return FanOut(loader, settings.route_by, self._companion(_ROUTES), self._table)
+            case "mapped":
+                log = self._table(settings.append_log_table) if settings.append_log_table else None
+                return self._by_the_clock(MappedAppends(loader, log))
             case "strict":
-                return StrictAppend(self.table, self.settings.layout)
-        return AppendMessages(self.loader)
+                failures = self._table(settings.failure_table) if settings.failure_table else None
+                return self._by_the_clock(StrictAppend(loader, failures))
+        if loader.infers_types or settings.layout.mixed_paths == "whole":
+            return self._by_the_clock(AppendMessages(replace(loader, by_interval=True)))
+        return AppendMessages(loader)
+
+    def _by_the_clock(self, step: Step) -> Step:
+        return WholeIntervals(step, self._progress / "intervals", self.settings.interval_seconds)
 
     def _side_steps(self) -> list[Step]:
         settings, quarantine = self.settings, self.loader.quarantine
@@ -108,16 +167,19 @@ class IngestJob(StreamJob):
             steps.append(self._redeliveries.remember)
         if settings.preview:
             steps.append(log_preview)
+        steps.append(self._merge_when_due)
         if settings.monitor_table:
-            steps.append(KeepUpMonitor(self._table(settings.monitor_table), settings.sources, interval))
+            monitor = KeepUpMonitor(self._table(settings.monitor_table), settings.sources, interval)
+            self.progress_listeners.append(monitor.note_progress)
+            steps.append(monitor)
         return steps
 
+    def _companion(self, purpose: str) -> CatalogTable:
+        return self._table(f"{self.settings.table}_{purpose}")
+
     def _table(self, name: str) -> CatalogTable:
         return application_table(self.spark, self.settings, name)
 
-    def _journal(self, purpose: str) -> ArrivalJournal:
-        return ArrivalJournal(self._table(f"{self.settings.table}_{purpose}"))
-
 
 def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:
     """The loader of an application. Backfills and redrives use it too, so that all rows are made alike."""
@@ -130,8 +192,10 @@ def loader_for(spark: SparkSession, settings: IngestSettings) -> Loader:
         settings.layout,
         declared=settings.declared,
         new_columns=settings.new_columns,
+        exact_kinds=settings.exact_kinds,
         on_misfit=settings.on_misfit,
         quarantine=Quarantine(table(settings.quarantine_table)) if settings.quarantine_table else None,
+        misfit_cells=MisfitCells(table(settings.misfit_table)) if settings.misfit_table else None,
         column_map=ColumnMap(table(settings.column_map_table)) if settings.column_map_table else None,
         lineage=settings.lineage,
         labels=settings.labels,

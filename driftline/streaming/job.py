@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -29,6 +30,8 @@ class MicroBatch:
 
 Step = Callable[[MicroBatch], None]
 Prepare = Callable[[DataFrame, Batch], DataFrame]
+# Gets a finished batch, and what Spark reports about each source for it.
+ProgressListener = Callable[[Batch, Sequence[Mapping]], None]
 
 
 class StreamJob:
@@ -49,7 +52,10 @@ class StreamJob:
         self.spark = spark
         self.settings = settings
         self.steps = list(steps)
+        self.progress_listeners: list[ProgressListener] = []
         self._prepare = prepare
+        self._running: StreamingQuery | None = None
+        self._unreported: Batch | None = None
         self._failure: Exception | None = None
 
         root = SharedPath(spark, settings.progress_dir) if settings.progress_dir else shared_root(spark) / "progress"
@@ -74,7 +80,7 @@ class StreamJob:
 
     def run(self) -> None:
         """Start, and block until the query is stopped or fails."""
-        with self._supervised(self.start()) as query:
+        with self.paced() as query:
             query.awaitTermination()
 
     def drain(self) -> None:
@@ -82,16 +88,22 @@ class StreamJob:
         with self._supervised(self._start(availableNow=True)) as query:
             query.awaitTermination()
 
-    @contextmanager
-    def unpaced(self) -> Iterator[StreamingQuery]:
+    def paced(self) -> AbstractContextManager[StreamingQuery]:
+        """Run inside a ``with`` block, cutting a batch every interval."""
+        return self._supervised(self.start())
+
+    def unpaced(self) -> AbstractContextManager[StreamingQuery]:
         """Run inside a ``with`` block, cutting a batch as soon as there are records. Meant for replays."""
-        with self._supervised(self._start(processingTime="0 seconds")) as query:
-            yield query
+        return self._supervised(self._start(processingTime="0 seconds"))
+
+    def _finish(self) -> None:
+        """Called once the job has stopped without a failure and between two batches."""
 
     def _start(self, **trigger) -> StreamingQuery:
         run = self._begin_run()
         self._failure = None
-        return self._query(lambda records, number: self._process(records, Batch(run, number)), **trigger)
+        self._running = self._query(lambda records, number: self._process(records, Batch(run, number)), **trigger)
+        return self._running
 
     def _begin_run(self) -> str:
         """The identity of the saved progress. If that is ever lost, batches are numbered under a new one."""
@@ -110,12 +122,26 @@ class StreamJob:
     def _process(self, records: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
         try:
+            self._report_progress()
             with cached(self._prepare(records, batch)) as prepared:
                 for step in self.steps:
                     step(MicroBatch(batch, prepared, started))
         except Exception as error:
             self._failure = error
             raise
+        self._unreported = batch
+
+    def _report_progress(self) -> None:
+        """Tell the listeners about the last batch. Spark has its report only once the batch is over."""
+        batch, self._unreported = self._unreported, None
+        if batch and self.progress_listeners and (progress := self._running.lastProgress):
+            for listener in self.progress_listeners:
+                listener(batch, json.loads(progress.json)["sources"])
+
+    def _is_between_batches(self) -> bool:
+        """Whether every batch that was begun is also saved as done, so that none will be replayed."""
+        begun, done = (self._progress / log for log in ("offsets", "commits"))
+        return max(map(int, begun.names("[0-9]*")), default=-1) == max(map(int, done.names("[0-9]*")), default=-1)
 
     @contextmanager
     def _supervised(self, query: StreamingQuery) -> Iterator[StreamingQuery]:
@@ -128,3 +154,6 @@ class StreamJob:
             raise self._failure from None
         finally:
             query.stop()
+        if self._is_between_batches():
+            self._report_progress()
+            self._finish()

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.times import window_start
+from driftline.functions.times import BATCH_START, window_start
 from driftline.jobs.loader import Loader
-from driftline.operators.duplicates import rejoin_messages
-from driftline.operators.messages import unpack_messages
+from driftline.operators.duplicates import WAS_PAIRED, project_rejoined
 from driftline.operators.records import RECORD_ID
 from driftline.plans.names import bookkeeping
-from driftline.plans.sizing import collect_bounded
-from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable
+from driftline.plans.sizing import broadcast_if_small
+from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import BATCH, RUN, Batch
-from driftline.storage import cached
+from driftline.storage import materialize
 from driftline.streaming.job import MicroBatch
 
-_SLOT = bookkeeping("slot")
+_SLOT, _NOTED_IN = bookkeeping("slot"), bookkeeping("noted_in")
 _SLOT_SECONDS = 600
 
 
@@ -39,16 +39,17 @@ class ArrivalJournal:
             return None
         micros = F.unix_micros(time)
         spans = rows.groupBy(_slot(time)).agg(F.min(micros), F.max(micros))
-        if not (found := collect_bounded(spans, MAX_PARTITIONS, "time slots in one batch")):
+        if not (found := spans.collect()):
             return None
         slots, firsts, lasts = zip(*found)
         # The slots choose the partitions, and the span lets the scan skip most files within them.
         in_span = F.col(time).between(F.timestamp_micros(F.lit(min(firsts))), F.timestamp_micros(F.lit(max(lasts))))
-        is_this_batch = (F.col(RUN) == batch.run) & (F.col(BATCH) == batch.number)
-        return self.table.read().where(F.col(_SLOT).isin(*slots) & in_span & ~is_this_batch).drop(_SLOT, RUN, BATCH)
+        is_this_batch = (F.col(RUN) == batch.run) & (F.col(_NOTED_IN) == batch.number)
+        around = self.table.read().where(F.col(_SLOT).isin(*slots) & in_span & ~is_this_batch)
+        return around.drop(_SLOT, _NOTED_IN, RUN, BATCH)
 
     def record(self, rows: DataFrame, time: str, batch: Batch) -> None:
-        filed = rows.withColumn(_SLOT, _slot(time))
+        filed = rows.withColumns({_NOTED_IN: F.lit(batch.number).cast("bigint"), _SLOT: _slot(time)})
         self.table.create(filed.schema, partition_by=[_SLOT]).append(filed, batch)
 
 
@@ -82,13 +83,14 @@ class RejoinMessages:
     interval_seconds: int
 
     def __call__(self, batch: MicroBatch) -> None:
-        loader = replace(self.loader, lineage=[*self.loader.lineage, "batch_start"])
-        messages = unpack_messages(batch.records, loader.layout.key)
-        messages = messages.withColumn("batch_start", window_start("arrived_at", self.interval_seconds))
-        earlier = self.journal.earlier(messages, "batch_start", batch.id)
-        with cached(rejoin_messages(messages, loader.layout, ["batch_start"], earlier)) as pairs:
-            loader.load_messages(pairs, batch.id)
-        self.journal.record(messages.select("message_key", "batch_start", "message"), "batch_start", batch.id)
+        loader, keys = replace(self.loader, lineage=[*self.loader.lineage, BATCH_START]), ["message_key", BATCH_START]
+        messages = loader.unpack(batch.records).withColumn(BATCH_START, window_start("arrived_at", self.interval_seconds))
+        pool = messages.withColumn(WAS_PAIRED, F.lit(False))
+        if (earlier := self.journal.earlier(messages, BATCH_START, batch.id)) is not None:
+            partners = materialize(earlier.join(broadcast_if_small(messages.select(*keys).distinct()), keys, "left_semi"))
+            pool = pool.unionByName(partners.withColumn(WAS_PAIRED, F.lit(True)), allowMissingColumns=True)
+        loader.load_messages(pool, batch.id, project=partial(project_rejoined, layout=loader.layout, within=[BATCH_START]))
+        self.journal.record(messages.select(*keys, "message"), BATCH_START, batch.id)
 
 
 def _slot(time: str) -> Column:

@@ -4,62 +4,106 @@ from __future__ import annotations
 
 import datetime
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.plans.sizing import local_frame
 from driftline.sinks.catalog import CatalogTable
-from driftline.sinks.table import BATCH, RUN
-from driftline.sources.streams import StreamSource, union_all
+from driftline.sinks.table import Batch
+from driftline.sources.streams import StreamSource
 from driftline.streaming.job import MicroBatch
 
 _SCHEMA = """
-    records bigint, newest_arrival timestamp, finished_at timestamp, duration_seconds double,
-    interval_seconds bigint, too_slow boolean, backlog_records bigint, backlog_seconds double
+    run_id string, batch_id bigint, records bigint, newest_arrival timestamp, finished_at timestamp,
+    duration_seconds double, interval_seconds bigint, too_slow boolean, backlog_records bigint, backlog_seconds double
 """
 _EPOCH = datetime.datetime.fromtimestamp(0, datetime.UTC)
 
 
-@dataclass(frozen=True)
 class KeepUpMonitor:
     """The last step of a job: records each batch's size, duration and backlog in a table, created if need be.
 
-    A batch is ``too_slow`` if it took longer than the interval. The backlog is what the ``sources``
-    hold beyond the batch's newest record. It is counted only if all of them are files, as a broker
-    would have to be read from its start; ``finished_at`` less ``newest_arrival`` is the lag of any.
+    A batch is ``too_slow`` if it took longer than the interval. The backlog of a stream of files is what has arrived
+    after the batch's newest record. That of any other source is the distance from the batch's end to the latest
+    offset, which Spark reports once the batch is over and :meth:`note_progress` adds.
     """
 
-    table: CatalogTable
-    sources: Sequence[StreamSource]
-    interval_seconds: int
-
-    def __post_init__(self) -> None:
-        self.table.create(_SCHEMA)
+    def __init__(self, table: CatalogTable, sources: Sequence[StreamSource], interval_seconds: int) -> None:
+        self.table = table.create(_SCHEMA)
+        self._interval_seconds = interval_seconds
+        self._files = [FileBacklog(table.spark, source) for source in sources if source.path]
+        self._has_offsets = len(self._files) < len(sources)
+        self._newest: datetime.datetime | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
         duration, finished = time.monotonic() - batch.started, datetime.datetime.now(datetime.UTC)
-        records, newest = _count_and_newest(batch.records)
-        too_slow = duration > self.interval_seconds
-        reading = records, newest, finished, duration, self.interval_seconds, too_slow, *self._backlog(newest)
-        self.table.append(local_frame(self.table.spark, [reading], T.DataType.fromDDL(_SCHEMA)), batch.id)
+        records, micros = batch.records.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
+        reading = {
+            "records": records,
+            "finished_at": finished,
+            "duration_seconds": duration,
+            "interval_seconds": self._interval_seconds,
+            "too_slow": duration > self._interval_seconds,
+        }
+        if micros is not None:
+            reading["newest_arrival"] = _time_of(micros)
+            self._newest = max(self._newest or _EPOCH, _time_of(micros))
+        if self._files and self._newest:
+            waiting = [file for backlog in self._files for file in backlog.waiting_after(self._newest)]
+            last = max((arrival for _, arrival in waiting), default=self._newest)
+            reading["backlog_records"] = sum(count for count, _ in waiting)
+            reading["backlog_seconds"] = (last - self._newest).total_seconds()
+        self._record(batch.id, batch.id, reading)
+
+    def note_progress(self, batch: Batch, sources: Sequence[Mapping]) -> None:
+        """Add the backlog of the sources that count in offsets, from their entries in a batch's progress report."""
+        if self._has_offsets:
+            behind = sum(offsets_behind(source.get("endOffset"), source.get("latestOffset")) for source in sources)
+            self._record(batch, replace(batch, run=f"{batch.run}-offsets"), {"backlog_records": behind})
 
     def read(self) -> DataFrame:
-        """One row per batch, starting with its ``batch_id``."""
-        readings = self.table.read()
-        return readings.select(F.col(BATCH).alias("batch_id"), *readings.drop(RUN, BATCH).columns)
+        """One row per batch, starting with its ``run_id`` and ``batch_id``."""
+        names = T.DataType.fromDDL(_SCHEMA).names
+        measures = ((F.sum if name == "backlog_records" else F.max)(name).alias(name) for name in names[2:])
+        return self.table.read().groupBy(*names[:2]).agg(*measures)
+
+    def _record(self, batch: Batch, filed_as: Batch, reading: Mapping[str, object]) -> None:
+        schema = T.DataType.fromDDL(_SCHEMA)
+        row = [batch.run, batch.number, *map(reading.get, schema.names[2:])]
+        self.table.append(local_frame(self.table.spark, [row], schema), filed_as)
+
+
+class FileBacklog:
+    """The files of a stream that a job has yet to get through. Each is counted once, when it is first listed."""
+
+    def __init__(self, spark: SparkSession, source: StreamSource) -> None:
+        self._spark = spark
+        self._source = source
+        self._listed: set[str] = set()
+        self._waiting: list[tuple[int, datetime.datetime]] = []
+
+    def waiting_after(self, newest: datetime.datetime) -> list[tuple[int, datetime.datetime]]:
+        """For each file with records that arrived after a time, which must never go back: their number and the last."""
+        listed = set(self._source.files_since(self._spark, newest))
+        if new := sorted(listed - self._listed):
+            later = self._source.read_files(self._spark, new).where(F.col("arrived_at") > newest)
+            per_file = later.groupBy("file").agg(F.count("*"), F.unix_micros(F.max("arrived_at")))
+            self._waiting += [(count, _time_of(micros)) for _, count, micros in per_file.collect()]
+        self._listed, self._waiting = listed, [(count, last) for count, last in self._waiting if last > newest]
+        return self._waiting
+
 
-    def _backlog(self, newest: datetime.datetime | None) -> tuple[int | None, float | None]:
-        if newest is None or not all(source.path for source in self.sources):
-            return None, None
-        waiting = union_all(source.arrived_after(self.table.spark, newest) for source in self.sources)
-        records, last = _count_and_newest(waiting)
-        return records, ((last or newest) - newest).total_seconds()
+def offsets_behind(reached: object, latest: object) -> int:
+    """The distance between two offsets, which are numbers or hold one for each partition at any depth."""
+    if isinstance(latest, Mapping):
+        known = reached if isinstance(reached, Mapping) else {}
+        return sum(offsets_behind(known.get(name), offset) for name, offset in latest.items())
+    return max(latest - (reached or 0), 0) if isinstance(latest, int) else 0
 
 
-def _count_and_newest(records: DataFrame) -> tuple[int, datetime.datetime | None]:
-    count, micros = records.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
-    return count, None if micros is None else _EPOCH + datetime.timedelta(microseconds=micros)
+def _time_of(micros: int) -> datetime.datetime:
+    return _EPOCH + datetime.timedelta(microseconds=micros)

@@ -1,37 +1,89 @@
-"""Strict mode: one rigid schema per batch, and failure on whatever does not fit into it.
+"""Strict mode: one rigid schema per interval of arrival time, and failure on whatever does not fit into it.
 
 It continues tables from loaders that were built on Spark's JSON reader and a self-join, row for
-row. Values are widened to one type per batch, a malformed record brings a ``_CORRUPT_RECORD``
+row. Values are widened to one type per interval, a malformed record brings a ``_CORRUPT_RECORD``
 column, and k messages with one key give k² rows. New tables are better off in the other modes.
 """
 
 from __future__ import annotations
 
+import datetime
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from driftline.errors import DottedNameError
-from driftline.operators.nested import flatten_nested, leaf_paths
+from driftline.errors import DottedNameError, DriftlineError
+from driftline.functions.times import BATCH_START
+from driftline.jobs.loader import Loader
+from driftline.operators.duplicates import project_rejoined
+from driftline.operators.nested import leaf_paths, nested_columns
 from driftline.plans.layout import Layout
-from driftline.plans.names import to_pointer
-from driftline.sinks.evolve import evolve_append
-from driftline.sinks.table import Table
-from driftline.storage import cached
+from driftline.plans.names import Path, sql_name, to_pointer
+from driftline.plans.sizing import local_frame
+from driftline.plans.types import Paths, Seen
+from driftline.sinks.catalog import CatalogTable
+from driftline.sources.streams import union_all
+from driftline.storage import SharedPath, materialize, scratch_folder
 from driftline.streaming.job import MicroBatch
+from driftline.threads import in_parallel
+
+_FAILURES = f"{BATCH_START} timestamp, error string, detail string"
+
+
+class _Typed(NamedTuple):
+    """The messages of an interval with their values widened to its schema, and the paths of its columns."""
+
+    messages: DataFrame
+    paths: list[Path]
+
+
+class _Failed(NamedTuple):
+    start: datetime.datetime
+    error: DriftlineError
 
 
 @dataclass(frozen=True)
 class StrictAppend:
-    """A step that loads each batch in strict mode. Only a batch without any record is skipped."""
+    """A step that loads whole intervals in strict mode. They are typed side by side and appended together.
+
+    The first interval that fails stops the job, once those before it are loaded. With a ``failures`` table, which is
+    created if need be, it is recorded there instead and left out.
+    """
+
+    loader: Loader
+    failures: CatalogTable | None = None
 
-    table: Table
-    layout: Layout
+    def __post_init__(self) -> None:
+        if self.failures:
+            self.failures.create(_FAILURES)
 
     def __call__(self, batch: MicroBatch) -> None:
-        if not batch.records.isEmpty():
-            with cached(read_with_inferred_schema(batch.records)) as messages:
-                evolve_append(flatten_strictly(messages, self.layout), self.table, batch.id)
+        spark, layout = self.loader.table.spark, self.loader.layout
+        texts = batch.records.select(F.zeroifnull(F.unix_seconds(BATCH_START)).alias("start"), "text")
+        with scratch_folder(spark) as scratch:
+            # Filed by interval, so that typing one does not read the others.
+            texts.hint("rebalance", "start").write.partitionBy("start").parquet((scratch / "texts").uri)
+            intervals = sorted((scratch / "texts").folders("start=*"), key=_start_of)
+            outcomes = in_parallel(spark, partial(_read_interval, layout=layout), intervals)
+            reached = outcomes if self.failures else takewhile(lambda outcome: isinstance(outcome, _Typed), outcomes)
+            if typed := [outcome for outcome in reached if isinstance(outcome, _Typed)]:
+                messages = union_all(own.messages for own in typed).hint("rebalance")
+                paths = _as_sightings(path for own in typed for path in own.paths)
+                rejoined = partial(project_rejoined, layout=layout, within=[BATCH_START])
+                self.loader.load_messages(materialize(messages), batch.id, paths=paths, project=rejoined)
+
+        if failed := [outcome for outcome in outcomes if isinstance(outcome, _Failed)]:
+            if not self.failures:
+                raise failed[0].error
+            rows = [(start, type(error).__name__, str(error)) for start, error in failed]
+            self.failures.append(local_frame(spark, rows, T.DataType.fromDDL(_FAILURES)).coalesce(1), batch.id)
 
 
 def read_with_inferred_schema(records: DataFrame) -> DataFrame:
@@ -43,10 +95,38 @@ def read_with_inferred_schema(records: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.read().json(texts), spark)
 
 
-def flatten_strictly(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Flatten and rejoin. Raises on dotted names, on colliding names and on a batch without the key."""
-    paths = leaf_paths(field for field in messages.schema if field.name in layout.flatten)
+def strict_columns(schema: T.StructType, layout: Layout) -> dict[str, Path]:
+    """The columns of a nested schema. Raises on dotted names, on colliding names and without the key."""
+    paths = leaf_paths(field for field in schema if field.name in layout.flatten)
     dotted = [to_pointer(path) for path in paths if any("." in name or "`" in name for name in path)]
     if dotted:
         raise DottedNameError(f"Names with a dot or backtick cannot be flattened strictly: {', '.join(dotted)}")
-    return flatten_nested(messages, layout, rejoin=True)
+    return nested_columns(schema, layout)
+
+
+def _start_of(folder: SharedPath) -> int:
+    return int(folder.name.partition("=")[2])
+
+
+def _read_interval(folder: SharedPath, layout: Layout) -> _Typed | _Failed:
+    nested = read_with_inferred_schema(folder.spark.read.schema("text string").parquet(folder.uri))
+    try:
+        columns = strict_columns(nested.schema, layout)
+    except DriftlineError as error:
+        return _Failed(datetime.datetime.fromtimestamp(_start_of(folder), datetime.UTC), error)
+    messages = nested.selectExpr(
+        f"timestamp_seconds({_start_of(folder)}) AS {BATCH_START}",
+        f"CAST({sql_name(layout.key)} AS string) AS message_key",
+        "to_variant_object(struct(*)) AS message",
+    )
+    return _Typed(messages.where("message_key IS NOT NULL"), list(columns.values()))
+
+
+def _as_sightings(paths: Iterable[Path]) -> Paths:
+    """Sightings by which each of the paths gets a column, even one that holds only nulls."""
+    sightings: Paths = defaultdict(lambda: Seen(0))
+    for path in set(paths):
+        sightings[path] |= ~Seen.OBJECT
+        for depth in range(1, len(path)):
+            sightings[path[:depth]] |= Seen.OBJECT
+    return dict(sightings)

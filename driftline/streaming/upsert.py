@@ -4,83 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from driftline.functions.ordering import stream_order
 from driftline.jobs.loader import Loader
 from driftline.operators.duplicates import MESSAGE_PLACE, latest_per_key
-from driftline.operators.messages import unpack_messages
-from driftline.operators.stored import stored_text
-from driftline.plans.names import bookkeeping
-from driftline.plans.sizing import broadcast_if_small, collect_bounded, fits_broadcast
-from driftline.sinks.catalog import MAX_PARTITIONS, CatalogTable
-from driftline.sinks.table import Batch, missing_fields
-from driftline.storage import cached, materialize
+from driftline.storage import cached
 from driftline.streaming.job import MicroBatch
 
-_STORED_PLACE = tuple(map(bookkeeping, MESSAGE_PLACE))
-_IDENTITY = _KEY, _VERSION, _FILE = tuple(map(bookkeeping, ("key", "version", "file")))
-
 
 @dataclass(frozen=True)
 class UpsertMessages:
-    """A step that runs :func:`upsert_messages` on each batch."""
-
-    loader: Loader
-
-    def __call__(self, batch: MicroBatch) -> None:
-        upsert_messages(unpack_messages(batch.records, self.loader.layout.key), self.loader, batch.id)
-
-
-def upsert_messages(messages: DataFrame, loader: Loader, batch: Batch | None = None) -> None:
-    """Let each key's latest message replace all rows of that key in a catalog table, unless one is newer.
+    """A step that appends the batch's latest message of each key, with its place in the stream as its version.
 
-    Rows store their place in the stream as their version; rows without one are older than any
-    message. Winners are appended first. Then only the partitions that hold a superseded row are
-    rewritten, so of all others just the key and version columns are read. Running a batch again
-    changes nothing, or finishes what a crash left undone.
+    It reads no stored row. See :mod:`driftline.jobs.versions` for reading the table.
     """
-    table, key_column = loader.table, loader.layout.key_column
-    place = [T.StructField(bookkeeping(name), messages.schema[name].dataType) for name in MESSAGE_PLACE]
-    table.add_columns(missing_fields(place, table.schema()))
-
-    with cached(latest_per_key(messages).drop("copies")) as latest:
-        # Written down before the table changes, so that a retried task sees the same matches.
-        matches = materialize(_matches(table, key_column, latest))
-        settled = matches.where("NOT superseded").select(F.col(_KEY).alias("message_key"))
-        winners = latest.join(broadcast_if_small(settled), "message_key", "left_anti")
-        replace(loader, lineage=[*loader.lineage, *MESSAGE_PLACE]).load_messages(winners, batch)
-    _take_out(table, key_column, matches.where("superseded"))
-
-
-def _matches(table: CatalogTable, key_column: str, latest: DataFrame) -> DataFrame:
-    """The stored versions of the incoming keys: where they lie, and whether they are ``superseded``."""
-    rows = table.read()
-    stored = rows.withColumns(_identity(rows, key_column)).select(*_IDENTITY, table.partition_of_row())
-    incoming = latest.select(F.col("message_key").alias(_KEY), stream_order(*MESSAGE_PLACE).alias("incoming"))
-    if fits_broadcast(incoming):
-        matched = stored.join(F.broadcast(incoming), _KEY).distinct()
-    else:
-        # A frequent key shrinks to one row per file before it is sent to one task.
-        matched = stored.distinct().join(incoming, _KEY)
-    return matched.select(*_IDENTITY, "partition", (F.col(_VERSION) < F.col("incoming")).alias("superseded"))
-
-
-def _take_out(table: CatalogTable, key_column: str, superseded: DataFrame) -> None:
-    listed = collect_bounded(superseded.select("partition").distinct(), MAX_PARTITIONS, "partitions")
-    if partitions := [tuple(values) for (values,) in listed]:
-        rows = table.read(partitions)
-        outdated = broadcast_if_small(superseded.select(*_IDENTITY))
-        kept = rows.withColumns(_identity(rows, key_column)).join(outdated, list(_IDENTITY), "left_anti")
-        table.replace(partitions, kept.drop(*_IDENTITY))
 
+    loader: Loader
 
-def _identity(rows: DataFrame, key_column: str) -> dict[str, Column]:
-    """What a stored row is matched by. The file is part of it, so that a shuffle splits a frequent key."""
-    return {
-        _KEY: stored_text(rows, key_column),
-        _VERSION: stream_order(*_STORED_PLACE),
-        _FILE: F.xxhash64(rows.metadataColumn("_metadata")["file_path"]),
-    }
+    def __call__(self, batch: MicroBatch) -> None:
+        loader = replace(self.loader, lineage=[*self.loader.lineage, *MESSAGE_PLACE])
+        with cached(latest_per_key(loader.unpack(batch.records)).drop("copies")) as latest:
+            loader.load_messages(latest, batch.id)

@@ -57,6 +57,8 @@ def either_join(request) -> None:
 
 @pytest.fixture(scope="session")
 def recorded_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

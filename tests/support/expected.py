@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import re
 from collections import Counter
 from dataclasses import replace
@@ -41,6 +42,47 @@ def stream_ingest_declared(data: Data):
     return [row[:-1] for row in load_declared_schema(data, WEB)]
 
 
+def stream_ingest_wide(data: Data):
+    whole = {("properties", "inventory"), ("properties", "match", "scores"), ("context", "experiments")}
+    leaves = group(
+        ((path[0], pointer_of(path[1:])), (item.key, value))
+        for item in data.messages("game_records")
+        for path, value in plain.leaves_of(row_of(item, whole=whole) | {"MESSAGEID": item.key})
+    )
+    for place, found in leaves.items():
+        numbers = [number_of(value) for _, value in found if kind_of(value) == "number"]
+        yield *place, len(found), min(key for key, _ in found), sum(numbers) if numbers else None
+
+
+def stream_ingest_inferred(data: Data):
+    firsts, fits = {}, Counter()
+    for batch, items in sorted(group((item.batch, item) for item in data.messages(APP)).items()):
+        whole = plain.mixed_paths(items)
+        cells = (cell for item in items for cell in plain.cells_of(item.body, whole=whole))
+        for name, values in group((column_of(path), value) for path, value in cells).items():
+            firsts.setdefault(name, (plain.shape_of(values), batch))
+        for row in plain.batch_rows(items):
+            fits.update((name, plain.has_shape(value, firsts[name][0])) for name, value in row.items())
+    return [(name, shape[0], batch, fits[name, True], fits[name, False]) for name, (shape, batch) in firsts.items()]
+
+
+def stream_fan_out(data: Data):
+    routed = ((item.get("type") if kind_of(item.get("type")) == "string" else None, item) for item in data.messages(WEB))
+    for route, items in group(routed).items():
+        yield from ((route, name, count, len(items)) for name, count in _filled(map(row_of, items)).items())
+
+
+def warehouse_mapped_append(data: Data):
+    loaded, items = data.rows("loaded_messages"), data.messages(WEB)
+    filled = Counter(name.upper() for row in loaded for name, value in row.items() if value is not None)
+    readers = _TYPED_READERS | {"LOADED_AT": plain.instant_of}
+    filled.update(name for item in items for name, value in row_of(item).items() if readers.get(name, repr)(value) is not None)
+    batches, starting = group((name, item.batch) for item in items for name in row_of(item)), set(map(str.upper, loaded[0]))
+    for name in starting | set(batches):
+        added_at = None if name in starting else min(batches[name])
+        yield name, added_at, len(set(batches.get(name, ()))), filled[name], len(loaded) + len(items)
+
+
 def stream_ingest_rejoin(data: Data):
     def half(item: plain.Item, flattened: bool) -> dict:
         return {name: value for name, value in item.body.items() if (name in plain.TRACKING) == flattened}
@@ -52,6 +94,35 @@ def stream_ingest_rejoin(data: Data):
             yield batch, key, *texts, number_of(row.get("PROPERTIES_REVENUE"))
 
 
+def strict_intervals(data: Data, stream: str) -> list[Counter | str]:
+    """For each interval in order, the copies of each key, or the error that strict mode meets there."""
+
+    def columns_of(values: list, path: tuple) -> list[tuple]:
+        if plain.type_of(values) != "struct":
+            return [path]
+        members = group(member for value in values if value for member in value.items())
+        below = [column for name, own in members.items() for column in columns_of(own, (*path, name))]
+        return below if not path or path[0] in plain.TRACKING else [path] * bool(below)
+
+    def outcome(records: list[dict]) -> Counter | str:
+        items = [item for record in records for item in plain.items_of(record, record["text"])]
+        # An array with a null among its objects gives no row, but Spark's reader takes their columns.
+        values = [plain.parse(record["text"]) for record in records]
+        arrays = [value if isinstance(value, list) else [value] for value in values if value is not plain.NOT_JSON]
+        bodies = [body for array in arrays if plain.type_of(array) == "struct" for body in array]
+        columns = [path for path in columns_of([{}, *bodies], ()) if path[0] != "_metadata"]
+        if any(re.search("[.`]", "".join(path)) for path in columns if path[0] in plain.TRACKING):
+            return "DottedNameError"
+        if ("messageId",) not in columns:
+            return "MissingKeyError"
+        if len(set(map(column_of, columns))) < len(columns):
+            return "NameCollisionError"
+        return Counter(item.key for item in items if item.key is not None)
+
+    intervals = group((plain.batch_of(record), record) for record in data.records(stream))
+    return [outcome(intervals[start]) for start in sorted(intervals)]
+
+
 def stream_upsert(data: Data):
     loaded, latest = data.rows("loaded_messages"), _latest(data)
     known = {row["messageid"] for row in loaded}
@@ -194,18 +265,15 @@ def concurrent_evolve(data: Data):
 
 def load_inferred_types(data: Data):
     for name, values in group(cell for row in plain.batch_rows(data.messages(APP)) for cell in row.items()).items():
-        yield name, plain.type_of(values) or "string", len(values)
+        data_type = plain.type_of(values) or "string"
+        emptied = 0 if data_type == "string" else values.count("")
+        yield name, data_type, len(values) - emptied, emptied
 
 
 def load_typed_columns(data: Data):
-    def whole_number(value):
-        exact = plain.exact_number_of(value)
-        return int(exact) if exact is not None and plain.fits_64_bits(exact) and exact == int(exact) else None
-
-    readers = {"SENTAT": plain.instant_of, "CONTEXT_SCREEN_WIDTH": whole_number, "PROPERTIES_QUANTITY": whole_number}
     for item in data.messages(WEB):
         row = row_of(item)
-        stored = {name: read(row.get(name)) for name, read in readers.items()}
+        stored = {name: read(row.get(name)) for name, read in _TYPED_READERS.items()}
         misfits = ",".join(sorted(name for name, value in stored.items() if name in row and value is None))
         yield (item.key, misfits, None, None, None) if misfits else (item.key, None, *stored.values())
 
@@ -468,6 +536,19 @@ def reflatten_loaded_column(data: Data):
         yield row["messageid"], None if isinstance(traits, dict) else row["traits"], *moved, len(leaves)
 
 
+def retype_variant_columns(data: Data):
+    readers = {
+        "context_locale": lambda value: value if isinstance(value, str) else None,
+        "properties_revenue": lambda value: number_of(value) if math.isfinite(number_of(value) or 0) else None,
+        "properties_gift": lambda value: value if isinstance(value, bool) else None,
+    }
+    for row in data.rows("loaded_messages"):
+        values = {name: None if row[name] is None else plain.parse(row[name]) for name in readers}
+        typed = {name: None if values[name] is plain.NOT_JSON else read(values[name]) for name, read in readers.items()}
+        misfits = (row[name] if typed[name] is None and values[name] is not None else None for name in readers)
+        yield row["messageid"], row["loaded_at"], *typed.values(), *misfits
+
+
 def variant_kind_census(data: Data):
     def kind(text: str | None) -> str:
         value = plain.parse(text)
@@ -494,6 +575,14 @@ def variant_array_items(data: Data):
         yield sku, len(entries), len({key for key, _ in entries}), sum(amounts) if amounts else None
 
 
+def _whole_number(value) -> int | None:
+    exact = plain.exact_number_of(value)
+    return int(exact) if exact is not None and plain.fits_64_bits(exact) and exact == int(exact) else None
+
+
+_TYPED_READERS = {"SENTAT": plain.instant_of, "CONTEXT_SCREEN_WIDTH": _whole_number, "PROPERTIES_QUANTITY": _whole_number}
+
+
 def _filled(rows) -> Counter:
     return Counter(name for row in rows for name in row)
 

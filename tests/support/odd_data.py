@@ -51,6 +51,7 @@ def write_table(path: Path, schema: pa.Schema, rows: list) -> None:
 BLANK = [None, "", " \t\r\n"]
 JUNK = [*BLANK, "[]", "42", "null", '"ok"', "[1]", '[{"messageId":"x"},null]', '[{"messageId":"y"},{', "\x0c"]
 BAD_BYTES = [b"\x1f\x8b\x08\xff\xfe", b'{"messageId":"bad-\xed\xa0\x80-\xf0\x9f\x98","type":"\xc3"}']
+FORTY_DIGITS = int("1" * 40)
 
 WEB = [
     {"messageId": "a", "type": "page", "sentAt": "2025-03-08T23:59:00Z", "context": {"page": {"path": "/1"}, "old": 1}},
@@ -77,6 +78,8 @@ WEB = [
     {"messageId": "loaded-1", "context": {"page": {"path": "/new"}}, "properties": {"note": "n" * 40_000}},
     {"messageId": "loaded-2", "properties": {"products": [{"sku": "s"}], "error": {"code": None}}},
     {"messageId": "a", "type": "page", "context": {"page": {"path": "/latest"}}},
+    {"messageId": FORTY_DIGITS, "type": "Page"},
+    {"messageId": FORTY_DIGITS + 1, "type": "page ", "userId": -FORTY_DIGITS, "event": f'"{FORTY_DIGITS}'},
 ]
 
 APP = [
@@ -98,6 +101,10 @@ APP = [
     '{"messageId":"m11","context":{"trace":{"id":5.0}},"text":"\\"12345678901234567890123.0",'
     + '"properties":{"duration":"9"}}',
     {"messageId": "m12", "properties": {"state": nested(9, "leaf"), "big": -(2**63)}},
+    {"messageId": "m13", "n": 1, "cube": [[[[1]]]], "context": {"trace_id": 7, "app": {"build": FORTY_DIGITS}}},
+    {"messageId": FORTY_DIGITS, "n": "", "properties": {"duration": FORTY_DIGITS, "tags": [FORTY_DIGITS, "1"]}},
+    {"messageId": "m14", "hollow": {"late": 1}, "traits": {"plan": 1, "Plan": []}, "lists": [["1"]], "empty": {}},
+    {"messageId": "m15", "hollow": {"late": None}, "traits": {"PLAN": "c"}, "lists": [[None, 7]], "cube": [[[[1.0]]]]},
 ]
 
 PARTNER = [
@@ -115,6 +122,16 @@ PARTNER = [
     *BAD_BYTES,
 ]
 
+GAME = [
+    {"messageId": "g1", "properties": {"inventory": {"Axe": 1, "axe": 2.5, "a/b~": None, "": {"deep": [1]}}, "level": 3}},
+    {"messageId": "g2", "properties": {"inventory": {}, "match": {"scores": {"p.1": {"points": 4}}, "arena": "A"}}},
+    {"messageId": 3, "properties": {"inventory": "none", "shop": {"inventory": {"left": 1}}}, "userid": "u"},
+    {"messageId": "g4", "context": {"experiments": nested(9, True), "locale": "de"}, "userId": 5, "traits": {"n": 1}},
+    {"messageId": "g5", "properties": {"inventory": {f"item-{number}": number for number in range(300)}}},
+    {"messageId": "g6", **dict.fromkeys(map(str, range(300))), "properties": dict.fromkeys(map(str, range(300)))},
+    *JUNK,
+]
+
 
 def _records(contents: list) -> list[tuple]:
     rows = record_rows(contents)
@@ -197,6 +214,9 @@ def _loaded() -> tuple[pa.Schema, list[dict]]:
         {"messageid": "kept-2", "traits": '{"plan":', "properties_revenue": "12 EUR", "loaded_at": at(0)},
         {"messageid": "kept-3", "traits": "[1]", "properties_revenue": '"4"', "properties_gift": "null"},
         {"messageid": "kept-4", "event": "E", "context_screen_width": 7, "properties_products": '[{"sku":"a"}]'},
+        {"messageid": "closed-1", "traits": '{"plan":"a"},{"plan":"b"}]', "properties_products": '[{"sku":"z"}],0]'},
+        {"messageid": "typed-1", "context_locale": '""', "properties_revenue": '"1e999"', "properties_gift": '"true"'},
+        {"messageid": "typed-2", "context_locale": '"d\\u00e9"', "properties_revenue": "true", "properties_gift": " false"},
         {"messageid": "a", "context_page_path": "/1", "type": "page"},
         {"messageid": ""},
         {"messageid": ""},
@@ -263,6 +283,7 @@ def write(folder: Path) -> Path:
         "web_records": (RECORD_SCHEMA, _records([*WEB, *random_data.contents(seed=1, count=40)])),
         "app_records": (RECORD_SCHEMA, _records([*APP, *random_data.contents(seed=2, count=20)])),
         "partner_records": (RECORD_SCHEMA, _records([*PARTNER, *random_data.contents(seed=3, count=20)])),
+        "game_records": (RECORD_SCHEMA, _records([*GAME, *random_data.contents(seed=5, count=10)])),
         "archive_lines": ({"file_id": LONG, "line_no": LONG, "archive_date": pa.date32(), "line": TEXT}, _archive()),
         "staged_messages": _staged(),
         "loaded_messages": _loaded(),

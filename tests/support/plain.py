@@ -177,6 +177,27 @@ def type_of(values) -> str | None:
     return "string" if kinds else None
 
 
+def shape_of(values) -> tuple:
+    """The type of some values, with the types of their members or elements."""
+    kind = type_of(values) or "string"
+    if kind == "struct":
+        members = group(member for value in values if value for member in value.items() if member[1] is not None)
+        return kind, {name: shape_of(below) for name, below in members.items()}
+    return kind, shape_of([element for value in values if value for element in value]) if kind == "array" else None
+
+
+def has_shape(value, shape: tuple) -> bool:
+    kind, below = shape
+    if value is None or kind == "string":
+        return True
+    if kind == "struct" and isinstance(value, dict):
+        return all(member is None or name in below and has_shape(member, below[name]) for name, member in value.items())
+    if kind == "array" and isinstance(value, list):
+        return all(has_shape(element, below) for element in value)
+    numbers = ["bigint", "decimal", "double"]
+    return type_of([value]) in (numbers[: numbers.index(kind) + 1] if kind in numbers else [kind])
+
+
 def members_of(body: dict, above: tuple = ()):
     for name, value in body.items():
         yield (*above, name), value
@@ -213,11 +234,15 @@ def row_of(item: Item, flatten=TRACKING, whole=frozenset()) -> dict:
     return {column_of(path): value for path, value in cells} | {"MESSAGEID": item.body["messageId"]}
 
 
-def batch_rows(items: list[Item], flatten=TRACKING) -> list[dict]:
-    """The rows of one batch in which paths that mix objects with other values stay whole."""
+def mixed_paths(items: list[Item]) -> set[tuple]:
     members = (member for item in items for member in members_of(item.body))
     kinds = group((path, kind_of(value)) for path, value in members if value is not None)
-    mixed = {path for path, seen in kinds.items() if "object" in seen and len(set(seen)) > 1}
+    return {path for path, seen in kinds.items() if "object" in seen and len(set(seen)) > 1}
+
+
+def batch_rows(items: list[Item], flatten=TRACKING) -> list[dict]:
+    """The rows of one batch in which paths that mix objects with other values stay whole."""
+    mixed = mixed_paths(items)
     return [row_of(item, flatten, mixed) for item in items]
 
 

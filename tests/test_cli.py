@@ -8,12 +8,13 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from driftline.cli import main
+from driftline.jobs.compaction import file_statistics
 from driftline.plans.names import bookkeeping
 from driftline.queries import all_queries
 from tests.support.build import Inbox, cells, keys, message
 
 
-def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, work, tmp_path, capsys):
+def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, work, tmp_path):
     inbox, table, file = Inbox(tmp_path), work.table("events"), tmp_path / "web.toml"
     file.write_text(f"""
         app_name = "web"
@@ -47,6 +48,7 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
     run("backfill", str(day.parent))
     run("redrive")
     run("merge")
+    assert [row.files for row in file_statistics(table).collect() if row.partition[0].startswith("web@")] == [1]
     run("compact")
     run("repair", work.table("removed").name)
     run("reflatten", "traits")
@@ -64,7 +66,6 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
         {"MESSAGEID": "e", "MESSAGE_ID": "e"},
     ]
     assert keys(table.read().where(F.isnull(bookkeeping("arrived_at")))) == ["a", "e"]
-    assert "Merged 2 batches" in capsys.readouterr().out
 
 
 def test_bad_settings_end_with_one_line(tmp_path, capsys):

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftline import Layout, flatten_messages, flatten_nested
-from driftline.errors import MissingKeyError, NameCollisionError, TooLargeError
+from driftline.errors import MissingKeyError, NameCollisionError
 from driftline.operators.copies import pair_within_key
-from driftline.operators.drift import drift_by_batch
+from driftline.operators.discovery import discover_paths
+from driftline.operators.drift import colliding_paths, diff_against_tables, drift_by_batch
 from driftline.operators.paths import attribute_widths, kind_sightings
 from tests.support import build, plain
 from tests.support.build import cells, message
@@ -66,20 +67,39 @@ def test_depth_has_no_limit(spark):
     assert cells(rows) == [{"MESSAGEID": "a", "CONTEXT" + "_D" * 60: 1}]
 
 
-def test_an_object_that_uses_data_as_names_stays_whole_beside_flattened_ones(spark):
+def test_the_objects_that_a_layout_names_stay_whole_at_any_depth(spark):
     visits = {f"user/{number}": {"count": number} for number in range(30)}
-    wide = message("a", context={"visits": visits, "page": {"path": "/"}})
-    messages = build.messages(spark, wide, message("b", context={"visits": "none", "deep": nested(8)}))
-    assert cells(flatten_messages(messages, Layout.parse("context", max_paths=20))) == [
-        {"MESSAGEID": "a", "CONTEXT_PAGE_PATH": "/", "CONTEXT_VISITS": visits},
-        {"MESSAGEID": "b", "CONTEXT_DEEP" + "_D" * 8: 1, "CONTEXT_VISITS": "none"},
+    wide = message("a", context={"visits": visits, "page": {"path": "/"}, "a.b": {"c": 1}})
+    messages = build.messages(spark, wide, message("b", context={"visits": "none", "deep": nested(9)}))
+    layout = Layout.parse("context", keep_whole=("context.visits", "/context/a.b", "context.deep" + ".d" * 7))
+    assert cells(flatten_messages(messages, layout)) == [
+        {"MESSAGEID": "a", "CONTEXT_A_B": {"c": 1}, "CONTEXT_PAGE_PATH": "/", "CONTEXT_VISITS": visits},
+        {"MESSAGEID": "b", "CONTEXT_DEEP" + "_D" * 7: nested(2), "CONTEXT_VISITS": "none"},
     ]
 
 
-def test_data_used_as_top_level_names_is_refused_not_cut(spark):
-    wide = build.messages(spark, message("a", context={"n": 1}, **{f"user-{number}": 1 for number in range(30)}))
-    with pytest.raises(TooLargeError):
-        flatten_messages(wide, Layout.parse("context", max_paths=20))
+def test_no_number_of_names_changes_the_paths_of_other_messages(spark):
+    wide = message("wide", context={f"name-{number}": number for number in range(20_001)})
+    paths = discover_paths(build.messages(spark, wide, message("usual", context={"revenue": 5.0})), CONTEXT)
+    assert ("context", "revenue") in paths and len(paths) == 20_004
+
+
+def test_names_that_hold_only_nulls_are_neither_collected_nor_given_columns(spark):
+    nulls = dict.fromkeys(f"name-{number}" for number in range(20_001))
+    messages = build.messages(spark, message("a", context=nulls | {"n": 1, "deep": nested(7, nulls)}, **nulls))
+    assert len(discover_paths(messages, CONTEXT)) == 11
+    assert cells(flatten_messages(messages, CONTEXT)) == [{"MESSAGEID": "a", "CONTEXT_N": 1}]
+
+
+def test_column_reports_take_any_number_of_colliding_paths(spark):
+    twins = {name: number for number in range(10_001) for name in (f"n{number}", f"N{number}")}
+    messages = build.messages(spark, message("a", context=twins), message("b", context={"n0": 1}))
+    assert_same_rows(colliding_paths(messages, CONTEXT).agg(F.count("*"), F.sum("clashes")), [(20_002, 20_002)])
+    assert_same_rows(drift_by_batch(messages, CONTEXT).agg(F.count("*"), F.sum("filled")), [(10_002, 10_004)])
+    applications = spark.sql("SELECT 'app' AS app_name, 's' AS stream_name, 't' AS table_name, 'context' AS cols")
+    columns = spark.sql("SELECT 't' AS table_name, 1 AS ordinal, 'context_n0' AS column_name")
+    diff = diff_against_tables(messages.withColumn("stream_name", F.lit("s")), applications, columns)
+    assert_same_rows(diff.groupBy("status").agg(F.sum("messages")), [("matched", 2), ("new", 10_002)])
 
 
 def test_a_shared_column_takes_whichever_of_its_paths_has_a_value(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 from pathlib import Path
 from unittest import mock
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 
 from driftline import Batch, CatalogTable, Layout, Loader, Quarantine
 from driftline.jobs.backfill import backfill_by_day, insert_missing
-from driftline.jobs.compaction import compact, file_statistics, leftover_files, merge_batches
+from driftline.jobs.compaction import compact, file_statistics, leftover_files
 from driftline.jobs.handover import hand_over
 from driftline.jobs.redrive import redrive
 from driftline.jobs.reflatten import reflatten
 from driftline.jobs.repair import REMOVED, remove_duplicates
+from driftline.jobs.retype import misfit_column, retype_columns
 from driftline.queries.dataset import WEB, DataSet
 from driftline.sinks.table import BATCH
-from driftline.storage import SharedPath
+from driftline.storage import SharedPath, unique_token
 from tests.support import build
 from tests.support.build import cells, keys, message
 from tests.support.compare import assert_same_rows
@@ -30,8 +32,20 @@ class Crash(Exception):
     """Stands for the loss of the process."""
 
 
-def crashing_at(method: str, **options):
-    return mock.patch.object(CatalogTable, method, **options or {"side_effect": Crash})
+def crashing_at(method: str):
+    return mock.patch.object(CatalogTable, method, side_effect=Crash)
+
+
+def crashing_after(spark, count: int, kind: str):
+    """Lets some SQL statements of a kind through, and crashes on the next one."""
+    run, seen = spark.sql, itertools.count()
+
+    def run_or_crash(statement: str):
+        if kind in statement and next(seen) == count:
+            raise Crash
+        return run(statement)
+
+    return mock.patch.object(spark, "sql", run_or_crash)
 
 
 def test_a_backfill_loads_no_day_twice(spark, work, tmp_path):
@@ -85,13 +99,23 @@ def test_a_repair_moves_duplicates_aside_and_a_second_finds_none(spark, work):
     table, removed = work.target(), work.table("removed")
     repeated, other = message("a", traits={"n": 1}), message("a", traits={"n": 2})
     for number, contents in enumerate([[repeated] * 3, [repeated, other]]):
-        Loader(table).load_records(build.records(spark, *contents), Batch("run", number))
+        Loader(table).load_records(build.records(spark, *contents), Batch("run", number, ordered=False))
     assert_same_rows(remove_duplicates(table, removed, stamp=BATCH).select(BATCH, REMOVED), [(0, 3), (1, 0)])
     assert_same_rows(remove_duplicates(table, removed, stamp=BATCH).select(REMOVED), [(0,), (0,)])
     assert [row["TRAITS"] for row in cells(table.read())] == [{"n": 1}, {"n": 2}]
     assert_same_rows(removed.read().select(BATCH), [(0,), (0,), (1,)])
 
 
+@pytest.mark.parametrize("swaps", [0, 1])
+def test_a_repair_that_is_run_again_after_a_crash_sets_each_row_aside_once(spark, work, swaps):
+    rows = spark.createDataFrame([("a", 1)] * 3 + [("b", 2)] * 2, "MESSAGEID string, day int")
+    table, removed = work.table("events").create_from(rows, ["day"]), work.table("removed")
+    with crashing_after(spark, swaps, "SET LOCATION"), pytest.raises(Crash):
+        remove_duplicates(table, removed)
+    remove_duplicates(table, removed)
+    assert (keys(table.read()), keys(removed.read())) == (["a", "b"], ["a", "a", "b"])
+
+
 def test_a_repair_needs_neither_a_stamp_nor_bookkeeping(spark, work):
     table = work.table("events").create_from(build.texts(spark, "a", "a", None, None).toDF("MESSAGEID"))
     remove_duplicates(table, work.table("removed"))
@@ -108,16 +132,31 @@ def test_compaction_sizes_files_by_bytes_and_keeps_every_row(spark, work):
     assert_same_rows(table.read(), rows.collect())
 
 
-def test_a_merge_that_stops_before_dropping_is_finished_by_the_next(spark, work):
-    table = work.target()
-    for batch in [Batch("other", 1), *(Batch("live", number) for number in range(4))]:
-        Loader(table).load_records(build.records(spark, message(f"{batch.run}-{batch.number}", n=1)), batch)
+@pytest.mark.parametrize("swaps", [0, 1])
+def test_any_reader_of_a_managed_table_sees_each_row_once_wherever_a_merge_stops(spark, swaps):
+    table = CatalogTable(spark, f"managed_{unique_token()}").create("MESSAGEID string")
+    batches = [Batch(run, number) for run in ("one", "two") for number in range(2)]
+    for key, batch in zip("abcd", batches):
+        table.append(spark.sql(f"SELECT '{key}' AS MESSAGEID"), batch)
+    with crashing_after(spark, swaps, "SET LOCATION"), pytest.raises(Crash):
+        compact(table)
+    assert keys(spark.newSession().table(table.name)) == list("abcd")
+    compact(table)
+    assert keys(spark.newSession().table(table.name)) == list("abcd")
+    assert [row.files for row in file_statistics(table).collect()] == [1, 1] and all(map(table.holds, batches))
+
+
+def test_retyping_survives_a_failure_remembers_the_batches_and_happens_once(spark, work):
+    table, batch, types = work.target(), Batch("run", 4), {"n": "bigint", "locale": "string"}
+    Loader(table).load_records(build.records(spark, message("a", n="2", locale="de"), message("b", n=1.5)), batch)
     before = cells(table.read())
-    with crashing_at("drop_partitions", side_effect=[None, Crash]), pytest.raises(Crash):
-        merge_batches(table, "live")
-    merge_batches(table, "live")
-    assert (cells(table.read()), len(table.partitions())) == (before, 3)
-    assert table.holds(Batch("live", 3)) and table.holds(Batch("other", 1))
+    with crashing_after(spark, 1, "RENAME TO"), pytest.raises(Crash):
+        retype_columns(table, types)
+    assert cells(table.read()) == before
+    assert (retype_columns(table, types), retype_columns(table, types)) == (["N", "LOCALE"], [])
+    stored = table.read().select("MESSAGEID", "N", "LOCALE", misfit_column("n"))
+    assert_same_rows(stored, [("a", 2, "de", None), ("b", None, None, "1.5")])
+    assert table.holds(batch)
 
 
 @pytest.mark.parametrize("partition_by", [[], ["day"]])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from driftline import flatten_messages, read_messages
+from driftline.operators import drift
 from driftline.plans import sizing
 from driftline.queries import all_queries
 from driftline.queries.dataset import TRACKING, WEB, DataSet
+from driftline.storage import materialize
 from tests.support.compare import plan_of
 
 
@@ -39,6 +41,15 @@ def test_deep_objects_are_walked_only_after_the_values_are_counted(spark, record
     assert "lambdafunction" not in before_counting and "lambdafunction" in after
 
 
+@pytest.mark.parametrize("name", ["name_collisions", "schema_diff", "drift_report"])
+def test_column_reports_parse_their_records_once_and_collect_nothing(spark, recorded_dir, monkeypatch, name):
+    stored = []
+    monkeypatch.setattr(drift, "materialize", lambda frame: stored.append(plan_of(frame)) or materialize(frame))
+    monkeypatch.setattr(type(spark.range(0)), "collect", None)
+    report = all_queries()[name](spark, str(recorded_dir))
+    assert "".join([plan_of(report), *stored]).count("parseJson") == 1
+
+
 @pytest.mark.parametrize("name", ["shard_assign", "hot_partition_keys"])
 def test_routing_reports_read_no_payload(spark, recorded_dir, name):
     plan = plan_of(all_queries()[name](spark, str(recorded_dir)))

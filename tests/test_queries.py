@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.operators.drift import column_cardinalities
 from driftline.queries import all_queries, flattening, ingestion, monitoring, profiling, records, upkeep
+from driftline.queries.dataset import TRACKING
 from driftline.queries.sql import stated_queries, statement
-from tests.support import expected, plain
+from tests.support import build, expected, plain
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.duck import run_sql
-from tests.support.expected import PARTNER, STREAMS, WEB
+from tests.support.expected import STREAMS, WEB
 from tests.support.plain import Data, group
 
 QUERIES = all_queries()
@@ -126,29 +128,36 @@ def test_sampled_schema_has_the_common_paths_and_invents_none(spark, data_dir):
         assert path in found or data_type == "struct" or len(set(holders.get(path, ()))) < 200
 
 
-def test_keep_up_monitor_accounts_for_every_record(spark, data_dir):
-    readings = monitoring.stream_keep_up_monitor(spark, data_dir).orderBy("batch_id").collect()
-    left = len(Data(data_dir).rows(WEB))
+def test_values_that_share_a_column_all_count_towards_its_cardinality(spark):
+    counted = column_cardinalities(build.messages(spark, build.message("a", userId=1, userid=2)), TRACKING)
+    assert_same_rows(counted, [("MESSAGEID", 1, 1), ("USERID", 2, 2)])
+
+
+def test_keep_up_monitor_accounts_for_every_record_on_its_trigger(spark, recorded_dir):
+    readings = monitoring.stream_keep_up_monitor(spark, recorded_dir).orderBy("batch_id").collect()
+    left = len(Data(recorded_dir).rows(WEB))
     assert len(readings) > 1
-    for reading in readings:
+    for reading, following in zip(readings, [*readings[1:], None]):
         left -= reading.records
-        assert reading.backlog_records == left
-        assert (reading.backlog_seconds > 0) == (left > 0)
+        assert reading.backlog_records <= (following.records if following else 0)
+        assert (reading.backlog_seconds > 0) == (reading.backlog_records > 0)
         assert reading.too_slow == (reading.duration_seconds > 5)
     assert left == 0
 
 
 def test_merged_batches_hold_every_message_once(spark, data_dir):
-    partitions = upkeep.table_merge_batches(spark, data_dir).collect()
-    assert sum(row.table_rows for row in partitions) == len(Data(data_dir).messages(WEB))
-    assert len(partitions) == 2
-
-
-def test_strict_mode_loads_tidy_streams_and_refuses_the_partner(spark, recorded_dir):
-    outcomes = {row.stream_name: row for row in ingestion.stream_ingest_strict(spark, recorded_dir).collect()}
-    assert (outcomes[PARTNER].error, outcomes.pop(PARTNER).table_rows) == ("DottedNameError", 0)
-    for stream, row in outcomes.items():
-        messages = Data(recorded_dir).messages(stream)
-        assert (row.outcome, row.batches, row.has_corrupt_column) == ("completed", 2, True)
-        assert row.table_rows > len(messages)
-        assert row.message_ids >= len({item.key for item in messages})
+    merged, *later = upkeep.table_merge_batches(spark, data_dir).orderBy("first_batch").collect()
+    assert sum(row.table_rows for row in (merged, *later)) == len(Data(data_dir).messages(WEB))
+    assert (merged.files, [row.first_batch for row in later]) == (1, [2])
+
+
+def test_strict_mode_pairs_within_each_interval_and_records_those_that_fail(spark, data_dir):
+    outcomes = {row.stream_name: row for row in ingestion.stream_ingest_strict(spark, data_dir).collect()}
+    for stream in STREAMS:
+        intervals = expected.strict_intervals(Data(data_dir), stream)
+        errors = [outcome for outcome in intervals if isinstance(outcome, str)]
+        loaded = [outcome for outcome in intervals if isinstance(outcome, Counter) and outcome]
+        row = outcomes[stream]
+        assert (row.outcome, row.error) == (("failed", errors[0]) if errors else ("completed", None))
+        assert (row.failed_batches, row.batches) == (len(errors), len(loaded))
+        assert row.table_rows == sum(copies**2 for keys in loaded for copies in keys.values())

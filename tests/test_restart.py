@@ -22,6 +22,7 @@ from driftline.cli import main
 
 assert main(["ingest", "web.toml", "--drain"]) == main(["merge", "web.toml"]) == 0
 rows = SparkSession.active().sql("SELECT concat(MESSAGEID, string(CONTEXT_N)) FROM events WHERE driftline_batch >= 0")
+print(len(SparkSession.active().table("events").inputFiles()), "file")
 print(*sorted(text for (text,) in rows.collect()))
 """
 
@@ -57,5 +58,4 @@ def test_a_new_process_finds_the_table_the_progress_and_the_journal(tmp_path):
     inbox.send(message("b", context={"n": 2, "new": True}))
     inbox.deliver(first)
     inbox.send(message("c", context={"n": 3}))
-    printed = run_process()
-    assert "Merged 2 batches in events" in printed and printed[-1] == "a1 b2 c3"
+    assert run_process()[-2:] == ["1 file", "a1 b2 c3"]

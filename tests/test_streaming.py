@@ -7,6 +7,7 @@ import logging
 import os
 import shutil
 from contextlib import suppress
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -14,8 +15,11 @@ from pyspark.errors import PySparkException
 
 from driftline import CatalogTable, IngestJob, Layout, StreamSource
 from driftline.errors import DottedNameError, MissingKeyError, NameCollisionError, TableStateError
+from driftline.jobs.compaction import file_statistics
+from driftline.sinks.table import RUN
 from driftline.streaming.fleet import drain_all
 from driftline.streaming.ledger import Ledger
+from driftline.streaming.monitor import FileBacklog, KeepUpMonitor, offsets_behind
 from driftline.streaming.registry import SchemaRegistry
 from tests.support import odd_data
 from tests.support.broker import Topic
@@ -47,6 +51,10 @@ def job(spark, work, inbox):
     return restarted
 
 
+def file_by_file(inbox: Inbox) -> StreamSource:
+    return replace(inbox.source, options={"maxBytesPerTrigger": "1"})
+
+
 def drain_and_crash(job: IngestJob) -> None:
     job.steps.append(crash)
     with suppress(Crash):
@@ -117,7 +125,7 @@ def test_a_batch_that_loses_its_cache_after_every_step_comes_out_the_same(spark,
     forgetful = job(drop_redeliveries=True)
     forgetful.steps = [turn for step in forgetful.steps for turn in (step, recount_from_lineage)]
     forgetful.drain()
-    assert (keys(forgetful.table.read()), counts) == (["a", "b"], [1, 1])
+    assert (keys(forgetful.table.read()), counts) == (["a", "b"], [1, 1, 1])
 
 
 @pytest.mark.usefixtures("either_join")
@@ -129,32 +137,77 @@ def test_an_upsert_survives_a_replay_and_ignores_older_messages(job, inbox):
     drain_and_crash(job(mode="upsert"))
     inbox.deliver(older)
     job(mode="upsert").drain()
-    assert cells(job().table.read()) == [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "replaced"}]
+    current = [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "replaced"}]
+    assert cells(job(mode="upsert").read()) == current
+    job(mode="upsert").merge_batches()
+    assert cells(job().table.read()) == current
 
 
-def test_an_upsert_that_stops_between_its_writes_is_finished_by_the_replay(job, inbox):
-    inbox.send(message("a", type="replaced"), message("b", type="kept"))
+def test_superseded_rows_stay_hidden_until_a_merge_has_dropped_them(job, inbox):
+    current = [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "kept"}]
+    first = inbox.send(message("a", type="replaced"), message("b", type="kept"))
+    job(mode="upsert", merge_every=1).drain()
+    inbox.deliver(first + inbox.send(message("a", type="latest")))
     job(mode="upsert").drain()
-    inbox.send(message("a", type="latest"))
     with mock.patch.object(CatalogTable, "replace", side_effect=Crash), pytest.raises(Crash):
-        job(mode="upsert").drain()
-    job(mode="upsert").drain()
-    assert cells(job().table.read()) == [{"MESSAGEID": "a", "TYPE": "latest"}, {"MESSAGEID": "b", "TYPE": "kept"}]
+        job(mode="upsert").merge_batches()
+    assert cells(job(mode="upsert").read()) == current
+    job(mode="upsert").merge_batches()
+    assert cells(job().table.read()) == cells(job(mode="upsert").read()) == current
+
+
+@pytest.mark.parametrize("table_rows", [100, 1000])
+def test_an_upsert_writes_only_its_batch_however_large_the_table(spark, job, inbox, table_rows):
+    upsert = job(mode="upsert")
+    upsert.table.append(spark.range(table_rows).selectExpr("string(id) AS MESSAGEID"))
+    old_files = set(upsert.table.read().inputFiles())
+    inbox.send(*map(message, ["7", "7", "99", "new"]))
+    upsert.drain()
+    stored = upsert.table.read()
+    assert old_files < set(stored.inputFiles())
+    assert (stored.where(stored[RUN] == upsert.run_id).count(), upsert.read().count()) == (3, table_rows + 1)
 
 
-def test_merging_covers_side_outputs_and_journals_and_forgets_nothing(job, work, inbox):
+def test_the_job_keeps_partitions_and_files_few_by_itself_and_forgets_nothing(job, work, inbox):
     ledger = Ledger(work.table("ledger"))
-    outputs = {"ledger_table": ledger.table.name, "drop_redeliveries": True}
-    running, sent = job(**outputs), []
+    running, sent = job(ledger_table=ledger.table.name, drop_redeliveries=True, merge_every=3), []
     with running.unpaced() as query:
-        for key in "abc":
+        for key in "abcde":
             sent += inbox.send(message(key))
             query.processAllAvailable()
-        assert list(job(**outputs).merge_batches().values()) == [2, 2, 2]
         inbox.deliver(sent)
         query.processAllAvailable()
-    assert keys(running.table.read()) == ["a", "b", "c"]
-    assert_same_rows(ledger.statement().select("loaded"), [(3,)])
+    assert keys(running.table.read()) == list("abcde")
+    assert_same_rows(ledger.statement().groupBy().sum("loaded"), [(5,)])
+    files = [[row.files for row in file_statistics(table).collect()] for table in running.catalog_tables()]
+    assert files == [[1, 1]] * 3
+
+
+def test_fan_out_gives_each_exact_type_a_table_and_survives_a_replay(job, inbox):
+    inbox.send(message("a", type="page", n=1), message("b", type="Page"), message("c", type=5), message("d"))
+    drain_and_crash(job(mode="fan_out"))
+    inbox.send(message("e", type="page"))
+    job(mode="fan_out").drain()
+    tables = job(mode="fan_out").routed_tables()
+    assert {route: keys(table.read()) for route, table in tables.items()} == {None: ["c", "d"], "Page": ["b"], "page": ["a", "e"]}
+    assert [route for route, table in tables.items() if "N" in table.schema().names] == ["page"]
+
+
+def test_an_interval_fixes_types_and_shapes_wherever_the_stream_is_cut_or_crashes(job, work, inbox):
+    aside = work.table("aside")
+    typed = {"new_columns": "inferred", "exact_kinds": True, "on_misfit": "aside", "misfit_table": aside.name}
+    typed["layout"] = Layout.parse("context", mixed_paths="whole")
+    for key, n, system in (("a", 1, {"name": "x"}), ("b", 1.5, "y"), ("c", "2", {"name": "z"})):
+        inbox.send(message(key, n=n, context={"os": system}), seconds_apart=3)
+    drain_and_crash(job(file_by_file(inbox), **typed))
+    for _ in range(2):
+        job(file_by_file(inbox), **typed).drain()
+    assert cells(job().table.read()) == [
+        {"MESSAGEID": "a", "CONTEXT_OS": '{"name":"x"}', "N": 1.0},
+        {"MESSAGEID": "b", "CONTEXT_OS": "y", "N": 1.5},
+        {"MESSAGEID": "c", "CONTEXT_OS_NAME": "z"},
+    ]
+    assert_same_rows(aside.read().selectExpr("message_key", "column_name", "to_json(value)"), [("c", "N", '"2"')])
 
 
 def test_rejoin_pairs_an_interval_wherever_the_stream_is_cut(job, inbox):
@@ -166,10 +219,26 @@ def test_rejoin_pairs_an_interval_wherever_the_stream_is_cut(job, inbox):
 
 
 class TestStrictMode:
+    @pytest.mark.parametrize("rate_limited", [False, True])
+    def test_the_clock_and_not_the_rate_limit_decides_pairs_and_types(self, job, inbox, rate_limited):
+        for n in (1, "two", 3, 4, 5.5, 6):
+            inbox.send(message("a", context={"n": n}), seconds_apart=2)
+        strict = job(file_by_file(inbox) if rate_limited else inbox.source, mode="strict")
+        strict.drain()
+        stored = strict.table.read().selectExpr("to_json(CONTEXT_N)")
+        assert_same_rows(stored, zip(['"1"', '"two"', '"3"'] * 3 + ["4.0", "5.5"] * 2 + ["6"]))
+
+    def test_the_intervals_before_a_failing_one_are_loaded_once(self, job, inbox):
+        inbox.send(message("before"), "junk", message("after"), message("last"), seconds_apart=10)
+        for _ in range(2):
+            with pytest.raises(MissingKeyError):
+                job(mode="strict").drain()
+        assert keys(job().table.read()) == ["before"]
+
     def test_values_widen_keys_pair_and_junk_leaves_a_column(self, job, inbox):
         first, second = message("a", n=1, context={"os": "v1"}), message("a", n=1.5, context={"os": {"name": "v2"}})
         inbox.send(first, second | {"_metadata": 1, "properties": {"p": 1}}, {"n": 2}, "junk")
-        strict = job(mode="strict", layout=Layout(flatten=("context", " properties")))
+        strict = job(mode="strict", layout=Layout.as_typed("context, properties"))
         strict.drain()
         rows = strict.table.read()
         assert {"_CORRUPT_RECORD", "PROPERTIES"} <= set(rows.columns) and "_METADATA" not in rows.columns
@@ -208,7 +277,12 @@ def test_a_broker_is_followed_from_its_latest_offset(spark, job, work, tmp_path)
         topic.send(message(key))
         job(topic.source, start_at="latest", monitor_table=readings.name).drain()
     assert keys(job().table.read()) == ["later"]
-    assert_same_rows(readings.read().select("records", "backlog_records"), [(1, None)])
+    assert_same_rows(KeepUpMonitor(readings, [topic.source], 5).read().select("records", "backlog_records"), [(1, 0)])
+
+
+def test_the_backlog_of_a_broker_is_summed_over_its_partitions():
+    assert offsets_behind({"topic": {"0": 5, "1": 7}}, {"topic": {"0": 9, "1": 7, "2": 3}}) == 7
+    assert offsets_behind({"logOffset": 1}, None) == 0
 
 
 def test_the_preview_logs_ten_records_per_batch(job, inbox, caplog):
@@ -237,12 +311,17 @@ def test_batches_are_not_taken_for_replays_once_the_checkpoint_is_gone(job, inbo
     assert keys(job().table.read()) == ["a", "a", "b"]
 
 
-def test_counting_the_backlog_opens_no_file_from_before_the_batch(spark, inbox):
-    _, *later = inbox.send(*map(message, "abc"))
-    # Made up for the test: a file that would fail any reader.
+def test_the_backlog_opens_each_new_file_once_and_no_old_one(spark, inbox):
+    inbox.send(*map(message, "abc"))
+    # Made up for the test: contents that would fail any reader.
     (inbox.folder / "old.parquet").write_text("not Parquet")
     os.utime(inbox.folder / "old.parquet", (0, odd_data.at(-1).timestamp()))
-    assert_same_rows(inbox.source.arrived_after(spark, odd_data.at(0)).drop("stream_name"), later)
+    backlog = FileBacklog(spark, inbox.source)
+    assert backlog.waiting_after(odd_data.at(0)) == [(2, odd_data.at(3))]
+    (inbox.folder / "0.parquet").write_text("not Parquet")
+    inbox.send(message("d"))
+    assert backlog.waiting_after(odd_data.at(0)) == [(2, odd_data.at(3)), (1, odd_data.at(4.5))]
+    assert backlog.waiting_after(odd_data.at(3)) == [(1, odd_data.at(4.5))]
 
 
 def test_a_failing_application_stops_no_other(spark, job, inbox):

@@ -65,7 +65,7 @@ def test_typed_values_keep_their_times_in_a_wider_struct(spark):
 
 
 def test_text_after_a_value_is_not_json(spark):
-    is_json = {" 12 ": True, "null": True, "12 EUR": False, "1,2": False, "1],[2": False, "": False}
+    is_json = {" 12 ": True, "null": True, "12 EUR": False, "1,2": False, "1],[2": False, "1,0]": False, "": False}
     parsed = build.texts(spark, *is_json).select("text", parse_whole_json(F.col("text")).isNotNull())
     assert dict(rows_of(parsed)) == is_json
 
