@@ -45,7 +45,7 @@ SENTENCES = {
     "APACHE": rf"{_GRANT} apache(?! software foundation){_VERSION}",
     "MPL": rf"{_GRANT} (?:mozilla public license|mpl){_VERSION}",
     "EPL": rf"{_GRANT} (?:eclipse public license|epl){_VERSION}",
-    "MIT": rf"{_GRANT} mit(?: style)?(?: licenses?\b| or\b| and\b|$)",
+    "MIT": rf"{_GRANT} mit(?: style)?(?: licenses?\b| or\b| and\b|$)|license identifier(?:(?: \S+){{1,6}} or)? mit\b",
     "ISC": rf"{_GRANT} isc\b",
     "BSD_3": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "BSD_2": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
