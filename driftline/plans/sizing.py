@@ -69,8 +69,14 @@ def spread(frame: DataFrame) -> DataFrame:
     A few megabytes of compressed records make one or two file splits but seconds of work.
     Inputs large enough to fill the cluster are returned as they are, without a shuffle.
     """
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, _source_bytes(frame)
     tasks = min(cores, math.ceil(size / _MIN_TASK_INPUT))
     if tasks <= 1 or size >= cores * _SMALL_INPUT_PER_CORE:
         return frame
     return frame.repartition(tasks)
+
+
+def _source_bytes(frame: DataFrame) -> int:
+    """The size of what a frame reads. Its own estimate takes all texts to be short, and shrinks with each projection."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
