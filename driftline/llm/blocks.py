@@ -32,13 +32,18 @@ class Words(NamedTuple):
         return owners_of(self.counts)
 
 
+def word_list(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in a row, split at ASCII white space, and the bounds of each text's. A null text has none."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    pieces = pc.ascii_split_whitespace(pc.if_else(sizes_of(trimmed) > 0, trimmed, None))
+    return pieces.flatten(), bounds_of(sizes_of(pieces))
+
+
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. A null text has no words."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = pieces.flatten()
-    filled = pc.binary_length(flat).to_numpy() > 0
-    coded = flat.filter(filled).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), bounds_of(filled)[pieces.offsets.to_numpy()])
+    """The :func:`word_list` with each distinct word stored once."""
+    words, bounds = word_list(texts)
+    coded = words.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

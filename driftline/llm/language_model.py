@@ -36,7 +36,7 @@ SMOOTHING = 0.1
 
 _OTHER, _FIRST_WORD = END + 1, END + 2
 _LISTED_WORD_BYTES = 64
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 16 << 20
 _WEIGHTS_PER_ROW = 1 << 10
 _LOTS = 1 << 16
 
@@ -45,7 +45,7 @@ _LOTS = 1 << 16
 class RecurrentTraining:
     """The size of the model and how it is trained.
 
-    The network predicts ``network_words`` words. Tasks get the counts of the ``listed_words`` most frequent ones, and
+    The network predicts ``network_words`` words. Tasks get the counts of up to ``listed_words`` frequent ones, and
     all others are looked up by a join. ``rounds`` has the share of the texts and the learning rate of each round.
     """
 
@@ -65,12 +65,18 @@ class Lexicon(NamedTuple):
     counts: np.ndarray
     n_predicted: int
 
-    def read(self, texts: pa.Array) -> tuple[blocks.Words, np.ndarray, np.ndarray]:
-        """The words of some texts, the rank of each distinct one (-1 if unlisted), and the symbols of all tokens."""
-        words = blocks.split_words(pc.ascii_lower(texts))
-        ranks = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
-        symbols = np.where((ranks >= 0) & (ranks < self.n_predicted), ranks + _FIRST_WORD, _OTHER)
-        return words, ranks, np.insert(symbols[words.codes], words.bounds[1:], END)
+    @property
+    def predicted(self) -> Lexicon:
+        """Only the words that the network has symbols for."""
+        return Lexicon(self.words.take(np.arange(self.n_predicted)), self.counts[: self.n_predicted], self.n_predicted)
+
+    def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The words of some texts, the bounds of each text's, their ranks (-1 if unlisted), and all tokens' symbols."""
+        words, bounds = blocks.word_list(pc.ascii_lower(texts))
+        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        symbols = np.full(len(self.words) + 1, _OTHER, np.int32)
+        symbols[: self.n_predicted] = np.arange(self.n_predicted) + _FIRST_WORD
+        return words, bounds, ranks, np.insert(symbols.take(ranks), bounds[1:], END)
 
 
 @dataclass(frozen=True)
@@ -92,22 +98,22 @@ class LanguageModel:
         texts = spread(docs.select(F.coalesce(text_col, F.lit("")).alias("text")))
         tallies = map_batches(texts, _count_tokens, "word string, count long")
         counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-        is_end = F.col("word").isNull()
-        totals = counts.agg(F.sum(F.when(is_end, F.col("count"))), F.sum(F.when(~is_end, F.col("count"))), F.count("word"))
+        is_end, count = F.col("word").isNull(), F.col("count")
+        totals = counts.agg(F.sum(F.when(is_end, count)), F.sum(F.when(~is_end, count)), F.count("word"))
         n_texts, n_words, n_distinct = (total or 0 for total in totals.first())
 
-        short = counts.where(F.octet_length("word") <= _LISTED_WORD_BYTES)
-        listed = short.orderBy(F.desc("count"), "word").limit(training.listed_words).toArrow()
+        listed = _most_frequent(counts.where(F.octet_length("word") <= _LISTED_WORD_BYTES), training)
         n_predicted = min(training.network_words, len(listed))
         lexicon = Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy(), n_predicted)
-        predicted = lexicon.counts[:n_predicted]
+        predicted = lexicon.predicted.counts
         frequencies = np.append([n_texts, n_words - predicted.sum()], predicted) + SMOOTHING
         network = Network.initial(frequencies, training.hidden, training.n_classes, training.seed)
 
         shares = np.cumsum([0, *(share for share, _ in training.rounds)])
         edges, lot = (shares / shares[-1] * _LOTS).astype(int).tolist(), F.pmod(F.xxhash64("text"), F.lit(_LOTS))
         for low, high, (_, rate) in zip(edges, edges[1:], training.rounds):
-            network = _trained(network, texts.where((lot >= low) & (lot < high)), lexicon, rate, training.window)
+            of_round = texts.where((lot >= low) & (lot < high))
+            network = _trained(network, of_round, lexicon.predicted, rate, training.window)
         return cls(network, lexicon, counts.where(~is_end), n_texts, n_words, n_distinct)
 
     @property
@@ -148,7 +154,7 @@ class LanguageModel:
         n_found = F.expr("coalesce(n_found, 0) div copies")
         other_logs = F.col("other_logs") + F.coalesce("found_logs", F.lit(0.0)) / F.col("copies")
         all_mass = self.n_tokens + SMOOTHING * (self.n_distinct + bool(self.n_texts) + 1)
-        predicted = self.lexicon.counts[: self.lexicon.n_predicted]
+        predicted = self.lexicon.predicted.counts
         other_mass = self.n_words - int(predicted.sum()) + SMOOTHING * (self.n_distinct - len(predicted) + 1)
         all_logs = F.col("predicted_logs") + other_logs + math.log10(self.n_texts + SMOOTHING)
         score = F.col("network") / math.log(10) + other_logs - F.col("n_other") * math.log10(other_mass)
@@ -164,12 +170,23 @@ class LanguageModel:
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Counts by word for each block of texts. The ends are counted under null."""
-    for block in blocks.in_blocks(batches, "text", 2 * _BLOCK_BYTES):
-        words = blocks.split_words(pc.ascii_lower(block["text"]))
-        yield words.vocabulary, np.bincount(words.codes)
+    for block in blocks.in_blocks(batches, "text", _BLOCK_BYTES):
+        words, _ = blocks.word_list(pc.ascii_lower(block["text"]))
+        yield words.value_counts().flatten()
         yield [None], [len(block)]
 
 
+def _most_frequent(counts: DataFrame, training: RecurrentTraining) -> pa.Table:
+    """The network's words and as many others as may be listed, in order. Of equal counts, all are listed or none."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    levels = histogram.orderBy(F.desc("count")).limit(training.listed_words + 1).toArrow()
+    too_low = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > training.listed_words]
+    listed = counts.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+    if len(too_low) and len(listed) < training.network_words:
+        listed = counts.orderBy(F.desc("count"), "word").limit(training.network_words).toArrow()
+    return listed.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _trained(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float, window: int) -> Network:
     """The mean of the tasks' copies after one round, each weighted by the tokens that it has learned from."""
 
@@ -177,7 +194,7 @@ def _trained(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float,
         own, n_tokens = network.with_flattened(network.flattened()), 0
         optimizer = Adam(own.weights)
         for block in blocks.in_blocks(batches, "text", _BLOCK_BYTES):
-            _, _, symbols = lexicon.read(block["text"])
+            *_, symbols = lexicon.read(block["text"])
             own.train(symbols, optimizer, rate, window)
             n_tokens += len(symbols)
         if n_tokens:
@@ -192,14 +209,15 @@ def _trained(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float,
 
 
 def _read_texts(batches: Iterable[pa.RecordBatch], network: Network, lexicon: Lexicon) -> Iterator[tuple]:
+    # By rank, with a last entry for the unlisted words.
     logs = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
-    for block in blocks.in_blocks(batches, "text", 2 * _BLOCK_BYTES):
-        words, ranks, symbols = lexicon.read(block["text"])
-        is_listed = ranks >= 0
-        is_other = ~is_listed | (ranks >= lexicon.n_predicted)
-        of_words = (is_listed, is_other, logs[ranks] * ~is_other, logs[ranks] * is_other)
-        n_listed, n_other, *log_sums = (blocks.sum_runs(values[words.codes], words.bounds) for values in of_words)
-        unlisted = words.vocabulary.take(words.codes[~is_listed[words.codes]])
-        unlisted = pa.ListArray.from_arrays(blocks.bounds_of(words.counts - n_listed), unlisted)
-        likelihoods = network.log_likelihoods(symbols, blocks.bounds_of(words.counts + 1))
-        yield *(block[name] for name in KEY), words.counts + 1, n_listed, n_other, likelihoods, *log_sums, unlisted
+    is_other = np.arange(len(logs)) >= lexicon.n_predicted
+    for block in blocks.in_blocks(batches, "text", _BLOCK_BYTES):
+        words, bounds, ranks, symbols = lexicon.read(block["text"])
+        by_rank = (is_other, logs * ~is_other, logs * is_other)
+        n_other, *log_sums = (blocks.sum_runs(values.take(ranks), bounds) for values in by_rank)
+        n_words, n_unlisted = np.diff(bounds), blocks.sum_runs(ranks < 0, bounds)
+        unlisted = pa.ListArray.from_arrays(blocks.bounds_of(n_unlisted), words.take(np.flatnonzero(ranks < 0)))
+        likelihoods = network.log_likelihoods(symbols, blocks.bounds_of(n_words + 1))
+        keys = (block[name] for name in KEY)
+        yield *keys, n_words + 1, n_words - n_unlisted, n_other, likelihoods, *log_sums, unlisted

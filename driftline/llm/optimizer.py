@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-7
 
 
 class Adam:
@@ -18,8 +18,16 @@ class Adam:
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self._steps += 1
-        rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        for (values, mean, square), gradient in zip(self._state, gradients, strict=True):
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            values -= rate * mean / (np.sqrt(square) + _EPSILON)
+        # The sums are kept unscaled, and the factors that make averages of them go into the rate.
+        rate *= (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
+        rate /= ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self._steps)) ** 0.5
+        for (values, total, squares), gradient in zip(self._state, gradients, strict=True):
+            total *= _MEAN_DECAY
+            total += gradient
+            squares *= _SQUARE_DECAY
+            squares += (change := gradient * gradient)
+            np.sqrt(squares, out=change)
+            change += _EPSILON
+            np.divide(total, change, out=change)
+            change *= rate
+            values -= change

@@ -2,10 +2,12 @@
 
 Texts run side by side in *lanes* and advance in *windows* of steps. Each lane's state is carried from one window to the
 next and cleared where a text ends. Arrays have their lanes last, so that every step works on contiguous rows.
+The gates are hard sigmoids.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,7 +23,10 @@ END = 0
 _MIN_LANES, _MAX_LANES = 16, 512
 _WANTED_UPDATES = 64
 _SCORED_AT_ONCE = 1 << 13
+_CLASSIFIED_AT_ONCE = 1 << 10
 _MAX_GRADIENT_NORM = 1.0
+# States lie within ±1, so these bounds on an output row keep its exponential in range without a shift by the maximum.
+_MAX_ROW_WEIGHT, _MAX_BIAS = 48.0, 32.0
 
 
 class Weights(NamedTuple):
@@ -58,16 +63,16 @@ class Network(NamedTuple):
         """
         shares = np.cumsum(np.sqrt(counts)) - np.sqrt(counts)
         starts = np.flatnonzero(blocks.run_starts((shares * n_classes / np.sqrt(counts).sum()).astype(np.int64)))
-        random = np.random.default_rng(seed)
+        random, spread = np.random.default_rng(seed), np.repeat([0.25, 0.25, 1], hidden)[:, None] * hidden**-0.5
 
         def with_bias(layer: np.ndarray, bias: np.ndarray) -> np.ndarray:
             return np.column_stack((layer, bias))
 
         weights = Weights(
             random.normal(0, 0.1, (len(counts), hidden)),
-            # The update gates start out leaning towards keeping the state.
-            with_bias(random.normal(0, hidden**-0.5, (3 * hidden, hidden)), np.repeat([0, 1, 0], hidden)),
-            random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
+            # The reset gates start half open, and the update gates lean towards keeping the state.
+            with_bias(random.normal(0, spread, (3 * hidden, hidden)), np.repeat([0.5, 0.7, 0], hidden)),
+            random.normal(0, spread / 2, (3 * hidden, hidden)),
             with_bias(np.zeros((len(starts), hidden)), np.log(np.add.reduceat(counts, starts) / counts.sum())),
             with_bias(np.zeros((len(counts), hidden)), np.log(counts / counts.mean())),
         )
@@ -89,12 +94,16 @@ class Network(NamedTuple):
         inputs = np.pad(symbols[:-1], (1, padding), constant_values=END).reshape(lanes, -1).T
         targets = np.pad(symbols, (0, padding), constant_values=-1).reshape(lanes, -1).T
         state = self._empty_state(lanes)
+        limits = np.append(np.full(len(state), _MAX_ROW_WEIGHT / len(state)), _MAX_BIAS).astype(state.dtype)
         for start in range(0, len(inputs), window):
-            gradients, state = self.gradients(inputs[start : start + window], targets[start : start + window], state)
+            steps = slice(start, start + window)
+            gradients, state = self.gradients(inputs[steps], targets[steps], state, rough=True)
             norm = sum(float(np.vdot(own, own)) for own in gradients) ** 0.5
             if norm > _MAX_GRADIENT_NORM:
                 gradients = [own * (_MAX_GRADIENT_NORM / norm) for own in gradients]
             optimizer.step(gradients, rate)
+            for layer in (self.weights.to_class, self.weights.to_symbol):
+                np.minimum(np.maximum(layer, -limits, out=layer), limits, out=layer)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each whole text, every symbol given all before it in that text."""
@@ -102,6 +111,7 @@ class Network(NamedTuple):
         starts, lengths = bounds[:-1][order], np.diff(bounds)[order]
         inputs = np.append(END, symbols[:-1])
         totals, state, done = np.zeros(len(order)), self._empty_state(len(order)), 0
+        layers, picking = [layer / math.log(2) for layer in self._output_layers], self._picking()
         # The longest texts come first, so lanes retire from the right and windows lengthen as they do.
         while lanes := np.count_nonzero(lengths > done):
             steps = np.arange(done, min(done + max(1, _SCORED_AT_ONCE // lanes), lengths[lanes // 2]))[:, None]
@@ -109,76 +119,115 @@ class Network(NamedTuple):
             states = self._forward(inputs.take(places, mode="clip"), state[:, :lanes]).states
             targets = np.where(steps < lengths[:lanes], symbols.take(places, mode="clip"), -1)
             cells, features, wanted = _by_target(states, targets)
-            logs = np.zeros(len(cells))
-            for layer, rows, columns, chosen in self._factors(wanted):
-                logs[columns] += _softmax(getattr(self.weights, layer)[rows], features[columns], chosen)[1]
+            sums = np.empty((2, len(cells)), features.dtype)
+            for level, rows, columns in self._softmaxes(wanted):
+                odds = layers[level][rows] @ features[columns].T
+                np.add.reduce(np.exp2(odds, out=odds), out=sums[level, columns])
+            logs = np.einsum("ij,ij->i", features, picking.take(wanted, axis=0)) - np.log(sums).sum(axis=0)
             totals[order[:lanes]] += np.bincount(cells % lanes, logs, lanes)
             state, done = states[-1], done + len(steps)
         return totals
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
-        """The gradients of a window's mean loss, and its last state. A negative target is padding."""
+    def gradients(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, rough: bool = False
+    ) -> tuple[Weights, np.ndarray]:
+        """The gradients of a window's mean loss, and its last state. A negative target is padding.
+
+        ``rough`` takes exponentials by Schraudolph's method, as the bits of a scaled integer. They are then off by a
+        few percent, which is far below the noise of a batch.
+        """
         trace = self._forward(inputs, state)
         found = Weights(*map(np.zeros_like, self.weights))
         cells, features, wanted = _by_target(trace.states, targets)
-        by_feature = np.zeros_like(features)
-        for layer, rows, columns, chosen in self._factors(wanted):
-            weights = getattr(self.weights, layer)[rows]
-            error = _softmax(weights, features[columns], chosen)[0]
-            error[chosen, np.arange(len(chosen))] -= 1
-            getattr(found, layer)[rows] = error @ features[columns] / len(cells)
-            by_feature[columns] += error.T @ (weights / len(cells))
-        by_cell = np.zeros((targets.size, features.shape[1]), features.dtype)
-        by_cell[cells] = by_feature
-        by_state = np.ascontiguousarray(by_cell.reshape(*targets.shape, -1).transpose(0, 2, 1)[:, :-1])
-        self._backward(inputs, trace, by_state, found)
-        return found, trace.states[-1]
+
+        # The loss is what the softmaxes expect less what was observed. The latter comes first.
+        firsts = np.flatnonzero(blocks.run_starts(wanted))
+        found.to_symbol[wanted[firsts]] = -np.add.reduceat(features, firsts)
+        found.to_class[:] = np.add.reduceat(found.to_symbol, self.class_bounds[:-1])
+        by_feature = (-self._picking()[:, :-1]).take(wanted, axis=0)
+        layers, by_layer = self._output_layers, (found.to_class, found.to_symbol)
+        exponents = [_as_float_bits(layer) if rough else layer for layer in layers]
+        for level, rows, columns in self._softmaxes(wanted):
+            own = features[columns]
+            logits = exponents[level][rows] @ own.T
+            odds = logits.astype(np.int32).view(np.float32) if rough else np.exp(logits)
+            odds *= np.reciprocal(np.add.reduce(odds))
+            by_rows, by_own = by_layer[level][rows], by_feature[columns]
+            by_rows += odds @ own
+            by_own += odds.T @ layers[level][rows, :-1]
+
+        # Padding takes the row of zeros at the end.
+        sources = np.full(targets.size, len(cells))
+        sources[cells] = np.arange(len(cells))
+        by_cell = np.concatenate((by_feature, np.zeros_like(by_feature[:1]))).take(sources, axis=0)
+        self._backward(inputs, trace, by_cell.reshape(*targets.shape, -1).transpose(0, 2, 1), found)
+        return Weights(*(layer * (1 / len(cells)) for layer in found)), trace.states[-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, hidden = self.weights, len(state)
         embedded = weights.embeddings.take(inputs, axis=0)
-        gates = weights.from_input[:, :-1] @ embedded.transpose(0, 2, 1)
-        gates += weights.from_input[:, -1:]
-        previous, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, goes_on in enumerate((inputs != END).astype(state.dtype)):
+        from_input, bias = weights.from_input[:, :-1], weights.from_input[:, -1:].repeat(inputs.shape[1], axis=1)
+        gates, memories = np.empty((2, len(inputs), *bias.shape), state.dtype)
+        previous, states = np.empty((2, len(inputs), *state.shape), state.dtype)
+        zeros, ones = np.zeros_like(bias[hidden:]), np.ones_like(bias[hidden:])
+        for step, goes_on in enumerate((inputs != END).astype(state.dtype, order="C")):
             state = np.multiply(state, goes_on, out=previous[step])
-            memory = weights.from_state @ state
-            both, candidate, recalled[step] = gates[step, : 2 * hidden], gates[step, 2 * hidden :], memory[2 * hidden :]
+            given = np.matmul(from_input, embedded[step].T, out=gates[step])
+            memory = np.matmul(weights.from_state, state, out=memories[step])
+            given += bias
+            both, candidate = given[: 2 * hidden], given[2 * hidden :]
             both += memory[: 2 * hidden]
-            both[:] = 0.5 + 0.5 * np.tanh(0.5 * both)
-            np.tanh(candidate + both[:hidden] * recalled[step], out=candidate)
-            state = np.add(candidate, both[hidden:] * (state - candidate), out=states[step])
-        return _Trace(embedded, previous, recalled, gates, states)
+            np.minimum(np.maximum(both, zeros, out=both), ones, out=both)
+            candidate += both[:hidden] * memory[2 * hidden :]
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(state, candidate, out=states[step])
+            state *= both[hidden:]
+            state += candidate
+        return _Trace(embedded, previous, memories[:, 2 * hidden :], gates, states)
 
     def _backward(self, inputs: np.ndarray, trace: _Trace, by_state: np.ndarray, found: Weights) -> None:
-        hidden = by_state.shape[1]
-        by_gate, flowing = np.empty_like(trace.gates), np.zeros_like(by_state[0])
-        goes_on = (inputs != END).astype(flowing.dtype)
+        _, hidden, lanes = by_state.shape
+        by_gate, flowing = np.empty_like(trace.gates[0]), self._empty_state(lanes)
+        by_reset, by_update, by_candidate = by_gate.reshape(3, hidden, lanes)
+        by_input = np.empty((len(inputs), lanes, hidden), flowing.dtype)
+        goes_on, ones = (inputs != END).astype(flowing.dtype, order="C"), np.ones(lanes, flowing.dtype)
         for step in reversed(range(len(inputs))):
-            reset, update, candidate = trace.gates[step].reshape(3, hidden, -1)
-            by_reset, by_update, by_candidate = by_gate[step].reshape(3, hidden, -1)
+            reset, update, candidate = trace.gates[step].reshape(3, hidden, lanes)
+            both = trace.gates[step, : 2 * hidden]
             flowing += by_state[step]
             kept = flowing * update
             np.multiply(flowing - kept, 1 - candidate * candidate, out=by_candidate)
-            np.multiply(kept * (1 - update), trace.previous[step] - candidate, out=by_update)
-            by_recalled = by_candidate * reset
-            np.multiply(by_recalled * (1 - reset), trace.recalled[step], out=by_reset)
-            by_memory = np.concatenate((by_reset, by_update, by_recalled))
-            found.from_state[:] += by_memory @ trace.previous[step].T
-            flowing = (kept + self.weights.from_state.T @ by_memory) * goes_on[step]
-        found.from_input[:, :-1] = (by_gate @ trace.inputs).sum(axis=0)
-        found.from_input[:, -1] = by_gate.sum(axis=0).sum(axis=1)
-        by_input, symbols = self.weights.from_input[:, :-1].T @ by_gate, inputs.ravel().astype(np.intp)
-        for column in range(hidden):
-            found.embeddings[:, column] = np.bincount(symbols, by_input[:, column].ravel(), len(found.embeddings))
-
-    def _factors(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """The softmaxes that sorted targets pass: the layer, its rows, the targets concerned and the row of each."""
+            np.multiply(flowing, trace.previous[step] - candidate, out=by_update)
+            np.multiply(by_candidate, trace.recalled[step], out=by_reset)
+            by_gate[: 2 * hidden] *= np.ceil(both) - np.floor(both)
+            found.from_input[:, :-1] += by_gate @ trace.inputs[step]
+            found.from_input[:, -1] += by_gate @ ones
+            np.matmul(by_gate.T, self.weights.from_input[:, :-1], out=by_input[step])
+            # The candidate hears the state only through the reset gate.
+            by_candidate *= reset
+            found.from_state[:] += by_gate @ trace.previous[step].T
+            flowing = self.weights.from_state.T @ by_gate
+            flowing += kept
+            flowing *= goes_on[step]
+        places = np.arange(found.embeddings.size).reshape(-1, hidden).take(inputs, axis=0)
+        np.add.at(found.embeddings.ravel(), places.ravel(), by_input.ravel())
+
+    @property
+    def _output_layers(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.weights.to_class, self.weights.to_symbol
+
+    def _picking(self) -> np.ndarray:
+        """For each symbol, the row that gives its logit plus that of its class."""
+        return self.weights.to_symbol + self.weights.to_class.repeat(np.diff(self.class_bounds), axis=0)
+
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """The softmaxes that sorted targets pass: which of the output layers, its rows, and the targets concerned."""
+        for start in range(0, len(targets), _CLASSIFIED_AT_ONCE):
+            yield 0, slice(None), slice(start, start + _CLASSIFIED_AT_ONCE)
         firsts = np.searchsorted(targets, self.class_bounds)
-        yield "to_class", slice(None), slice(None), blocks.owners_of(np.diff(firsts))
-        for (low, high), (first, last) in zip(pairwise(self.class_bounds.tolist()), pairwise(firsts.tolist())):
-            if high - low > 1 and last > first:
-                yield "to_symbol", slice(low, high), slice(first, last), targets[first:last] - low
+        for symbols, (first, last) in zip(pairwise(self.class_bounds.tolist()), pairwise(firsts.tolist())):
+            if last > first:
+                yield 1, slice(*symbols), slice(first, last)
 
     def _empty_state(self, lanes: int) -> np.ndarray:
         return np.zeros((self.weights.from_state.shape[1], lanes), self.weights.from_state.dtype)
@@ -193,11 +242,8 @@ def _by_target(states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.
     return cells, features.reshape(targets.size, -1).take(cells, axis=0), raised[cells] - 1
 
 
-def _softmax(layer: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A column of probabilities for each row of features, and the log of the chosen one."""
-    odds = layer @ features.T
-    odds -= odds.max(axis=0)
-    picked = odds[chosen, np.arange(len(chosen))]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    odds /= totals
-    return odds, picked - np.log(totals)
+def _as_float_bits(layer: np.ndarray) -> np.ndarray:
+    """A layer whose outputs, cut to integers, are about the bits of the exponentials of this one's as 32-bit floats."""
+    scaled = layer * (2**23 / math.log(2))
+    scaled[:, -1] += 127 * 2**23
+    return scaled

@@ -22,7 +22,8 @@ SMALL = RecurrentTraining(hidden=8, network_words=30, n_classes=5, listed_words=
 
 
 def random_network() -> Network:
-    start, dice = Network.initial(np.array([30.0, 9, 5, 3, 2, 1, 1]), hidden=3, n_classes=3, seed=0), np.random.default_rng(1)
+    start = Network.initial(np.array([30.0, 9, 5, 3, 2, 1, 1]), hidden=3, n_classes=3, seed=0)
+    dice = np.random.default_rng(1)
     return start._replace(weights=Weights(*(dice.normal(size=layer.shape) for layer in start.weights)))
 
 
@@ -37,7 +38,7 @@ def plain_log_likelihood(network: Network, text: list[int]) -> float:
     for previous, symbol in zip([END, *text], text):
         given = (weights.from_input @ np.append(weights.embeddings[previous], 1)).reshape(3, -1)
         recalled = (weights.from_state @ state).reshape(3, -1)
-        reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+        reset, update = np.clip(given[:2] + recalled[:2], 0, 1)
         state = (1 - update) * np.tanh(given[2] + reset * recalled[2]) + update * state
         own = np.searchsorted(bounds, symbol, "right") - 1
         total += log_softmax(weights.to_class, state)[own]
@@ -91,7 +92,8 @@ def test_training_learns_what_only_memory_can_tell():
     optimizer = Adam(network.weights)
     for _ in range(4):
         network.train(symbols, optimizer, rate=0.03, window=16)
-    right, wrong = np.exp(network.log_likelihoods(np.array([2, 1, 1, 1, 2, END, 2, 1, 1, 1, 3, END]), np.array([0, 6, 12])))
+    texts = np.array([2, 1, 1, 1, 2, END, 2, 1, 1, 1, 3, END])
+    right, wrong = np.exp(network.log_likelihoods(texts, np.array([0, 6, 12])))
     assert right > 0.4 and wrong < 0.02
 
 
@@ -112,7 +114,8 @@ def test_words_outside_the_network_share_its_one_symbol_by_their_counts(spark):
     model = LanguageModel.fit(corpus.frame(spark, [(0, "a a a b b c")]), training)
     scored = model.score(corpus.frame(spark, list(enumerate(["b", "c", "unseen"])))).orderBy("doc_id")
     (any_other,) = np.exp(model.network.log_likelihoods(np.array([1, END]), np.array([0, 2])))
-    assert [10**row.score / any_other for row in scored.collect()] == pytest.approx([21 / 33, 11 / 33, 1 / 33], rel=1e-4)
+    shares = [10**row.score / any_other for row in scored.collect()]
+    assert shares == pytest.approx([21 / 33, 11 / 33, 1 / 33], rel=1e-4)
 
 
 def test_an_empty_table_trains_and_scores(spark):
@@ -127,5 +130,6 @@ def test_the_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark,
     result = queries.document_likelihoods(spark, recorded_dir)
     assert_same_rows(counted(result), brute_force(training, rows))
     held_out = result.where("held_out").collect()
-    assert (len(held_out), held_out[0].train_tokens) == (len(rows) - len(training), sum(map(len, map(tokens_of, training))))
+    assert len(held_out) == len(rows) - len(training)
+    assert held_out[0].train_tokens == sum(len(tokens_of(text)) for text in training)
     assert sum(row.score for row in held_out) > 0.97 * sum(row.base_score for row in held_out)
