@@ -9,10 +9,18 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # From the most to the least binding. A document has the first category that one of its licences has.
-CATEGORIES = ("non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain", "reserved")
+CATEGORIES = (
+    "non_commercial",
+    "no_derivatives",
+    "copyleft",
+    "weak_copyleft",
+    "permissive",
+    "public_domain",
+    "reserved",
+)
 
 # Every known sentence holds one of these, so other sentences need no closer look.
-CUES = ("licen", "right", "permi", "warrant", "redistribut", "public", "software", "liable", "under", "version", "advert")
+CUES = tuple("advert governed liable licen permi public redistribut right software terms under version warrant".split())
 
 
 class Rule(NamedTuple):

@@ -1,7 +1,7 @@
 """Finding licences by their sentences, with built-in functions only and without a shuffle.
 
-A text is cut into sentences, and each is normalised and mapped to the identifiers of the known licence sentences that it
-matches. The sequence of identifiers is then held against an ordered list of rules.
+A text is cut into sentences, and each is normalised and mapped to the identifiers of the known licence sentences that
+it matches. The sequence of identifiers is then held against an ordered list of rules.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what each whole text says about its licence, in place of any columns of these names:
 
-    - ``sentence_ids``: the identifiers of its licence sentences in order, with a colon and the version if one is stated;
+    - ``sentence_ids``: the identifiers of its licence sentences in order, with a colon and any stated version;
     - ``licenses``: the distinct names of the rules that match, in the order of the rules, and the first as ``license``;
     - ``license_category``: the most binding of their categories, else ``unknown`` if there are licence sentences, else
       ``none``. "All rights reserved" beside a grant does not take that grant back.

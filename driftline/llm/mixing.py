@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source is a queue of its documents in shuffled order. A document *finishes* at the words that its source has sent up
-to and including it, divided by the source's target. Sorting all documents by that time interleaves the sources so that
-every stretch of the mix has the target shares, and the mix ends where the budget is spent. All running totals are taken
-over ranges of a global sort, so no task holds a whole source.
+Each source is a queue of its documents in shuffled order. A document *finishes* at the words that its source has sent
+up to and including it, divided by the source's target. Sorting all documents by that time interleaves the sources so
+that every stretch of the mix has the target shares, and the mix ends where the budget is spent. All running totals are
+taken over ranges of a global sort, so no task holds a whole source.
 """
 
 from __future__ import annotations

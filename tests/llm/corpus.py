@@ -51,7 +51,8 @@ def with_clashes(docs: DataFrame, *outputs: str) -> DataFrame:
 
 
 def assert_clashes_survive(result: DataFrame) -> None:
-    assert {tuple(row) for row in result.select(*(f"`{name}`" for name in CLASHING)).collect()} == {("mine",) * len(CLASHING)}
+    values = result.select(*(f"`{name}`" for name in CLASHING)).collect()
+    assert {value for row in values for value in row} == {"mine"}
 
 
 def table(folder: Path, name: str = "documents") -> list[dict]:

@@ -39,7 +39,7 @@ NOTICES = {
     ),
     comment(GNU.format("General", 2)): (["GPL-2.0-or-later"], "copyleft"),
     comment(GNU.format("Lesser General", 2.1)): (["LGPL-2.1-or-later"], "weak_copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "This Source Code is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "# SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "// SPDX-License-Identifier: AGPL-3.0-only\nint main();": (["AGPL-3.0"], "copyleft"),
     "// SPDX-License-Identifier: MIT\nint main();": (["MIT"], "permissive"),

@@ -64,9 +64,11 @@ def test_sources_come_near_their_capped_targets_in_any_partitioning(spark):
 
 def test_every_stretch_of_the_mix_has_the_named_weights(spark):
     rows = [(number, "five words in each text", "abc"[number % 3]) for number in range(900)]
-    mix = mix_sources(documents(spark, rows), {"a": 3, "b": 1}, budget_share=0.4).documents.orderBy("word_offset").collect()
+    mixed = mix_sources(documents(spark, rows), {"a": 3, "b": 1}, budget_share=0.4)
+    mix = mixed.documents.orderBy("word_offset").collect()
     assert [row.word_offset for row in mix] == list(accumulate([5] * 359, initial=0))
-    assert all(Counter(row.source for row in mix[start : start + 40]) == {"a": 30, "b": 10} for start in range(0, 360, 40))
+    for start in range(0, 360, 40):
+        assert Counter(row.source for row in mix[start : start + 40]) == {"a": 30, "b": 10}
     assert (ids := [row.doc_id for row in mix if row.source == "a"]) != sorted(ids)
 
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from driftline.llm.suffix_arrays import common_prefixes, suffix_array
 
-SYMBOLS = st.lists(st.sampled_from([0, 0, 1, 2, 255]), max_size=60) | st.lists(st.sampled_from([0, 7, 2**61]), max_size=20)
+BYTES = st.lists(st.sampled_from([0, 0, 1, 2, 255]), max_size=60)
+SYMBOLS = BYTES | st.lists(st.sampled_from([0, 7, 2**61]), max_size=20)
 
 
 @settings(deadline=None, max_examples=300)
