@@ -2,6 +2,7 @@
 
 from driftline.errors import DriftlineError, SettingsError
 from driftline.jobs.loader import Loader
+from driftline.jobs.versions import current_rows
 from driftline.operators.flatten import flatten_messages
 from driftline.operators.messages import read_messages
 from driftline.operators.nested import flatten_nested
@@ -28,6 +29,7 @@ __all__ = [
     "Quarantine",
     "SettingsError",
     "StreamSource",
+    "current_rows",
     "evolve_append",
     "flatten_messages",
     "flatten_nested",

@@ -18,6 +18,7 @@ from driftline.jobs.loader import Loader
 from driftline.jobs.redrive import redrive
 from driftline.jobs.reflatten import reflatten
 from driftline.jobs.repair import remove_duplicates
+from driftline.jobs.retype import retype_columns
 from driftline.operators.records import RECORD_ID
 from driftline.queries import all_queries
 from driftline.session import start_session
@@ -107,6 +108,12 @@ def _reflatten(options: argparse.Namespace) -> None:
     print(f"Moved {options.attribute} into {len(columns)} columns")
 
 
+def _retype(options: argparse.Namespace) -> None:
+    """Give variant columns of the application's table plain types. Stop the application first."""
+    types = dict(change.rpartition("=")[::2] for change in options.changes)
+    print(f"Retyped {len(retype_columns(_catalog_target(loader_for(*_application(options))), types))} columns")
+
+
 def _list_queries(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -168,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--stamp", help="a column in which duplicates may differ; the row with the least value stays")
 
     add("reflatten", _reflatten).add_argument("attribute")
+    add("retype", _retype).add_argument("changes", nargs="+", metavar="COLUMN=TYPE")
     add("queries", _list_queries, on_application=False)
 
     query = add("query", _query, on_application=False)

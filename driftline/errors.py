@@ -26,7 +26,7 @@ class DottedNameError(DriftlineError):
 
 
 class TooLargeError(DriftlineError):
-    """Something that must stay small, such as a list of columns, outgrew its bound."""
+    """Something that must stay small, such as a table of settings, outgrew its bound."""
 
 
 class TableStateError(DriftlineError):

@@ -82,7 +82,8 @@ class Loader:
         """Load records with a ``payload`` or ``text``. Returns the added columns."""
         parsed = parse_records(spread(records), for_typing=self.infers_types)
         if not (self.quarantine or self.misfit_cells or self.infers_types):
-            parsed = parsed.select("objects", *(name for name in parsed.columns if name in (*self.lineage, BATCH_START)))
+            carried = (*self.lineage, BATCH_START)
+            parsed = parsed.select("objects", *(name for name in parsed.columns if name in carried))
         with cached_if_small(parsed, records):
             if self.quarantine is not None:
                 self.quarantine.keep_rejects(parsed, self.layout.key, batch)

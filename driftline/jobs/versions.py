@@ -77,7 +77,8 @@ def _contests(table: CatalogTable, rows: DataFrame, key_column: str) -> DataFram
     fresh = identified.where(_is_fresh(table)).select(_KEY).distinct()
 
     def per_file(some: DataFrame) -> DataFrame:
-        return some.groupBy(_KEY, _FILE, table.partition_of_row()).agg(F.count("*").alias("n"), F.max(_RANK).alias(_RANK))
+        grouped = some.groupBy(_KEY, _FILE, table.partition_of_row())
+        return grouped.agg(F.count("*").alias("n"), F.max(_RANK).alias(_RANK))
 
     if fits_broadcast(fresh):
         files = per_file(identified.join(F.broadcast(fresh), _KEY, "left_semi"))

@@ -32,8 +32,8 @@ def declared_plan(schema: T.StructType) -> ColumnPlan:
 
 def with_declared_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn the variant columns of a :func:`declared_plan` into the :func:`declared_columns`."""
-    plan = declared_plan(schema).items()
-    return rows.withColumns({name: _read_as(F.col(quoted(name)), _type_at(schema, feed.path)) for name, (feed,) in plan})
+    types = {column_name(path): _type_at(schema, path) for path in leaf_paths(schema)}
+    return rows.withColumns({name: _read_as(F.col(quoted(name)), data_type) for name, data_type in types.items()})
 
 
 def with_undeclared(messages: DataFrame, schema: T.StructType, layout: Layout = Layout()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports on the table columns that messages would fill under a layout, without loading anything.
 
 Each message is flattened by its own shape, and only non-null values count. A *cell* is such a value.
-Within each message, array functions group the cells that would share a column. One aggregation then counts equal groups,
-so a report parses its stream once, and neither its plan nor what it collects grows with the number of paths.
+Within each message, array functions group the cells that would share a column. One aggregation then counts equal
+groups, so a report parses its stream once, collects nothing, and has the same plan for any number of paths.
 """
 
 from __future__ import annotations

@@ -62,7 +62,8 @@ def _first_value(feeds: list[Feed], source: dict[Path, str]) -> str:
         if feed.skips_objects:
             conditions.append(f"try_cast({value} AS struct<>) IS NULL")
         if feed.intervals is not None:
-            conditions.append(f"zeroifnull(unix_seconds({BATCH_START})) IN ({', '.join(map(str, sorted(feed.intervals)))})")
+            starts = ", ".join(map(str, sorted(feed.intervals)))
+            conditions.append(f"zeroifnull(unix_seconds({BATCH_START})) IN ({starts})")
         candidates.append(f"CASE WHEN {' AND '.join(conditions)} THEN {value} END")
     return f"coalesce({', '.join(candidates)})"
 

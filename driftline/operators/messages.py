@@ -84,7 +84,7 @@ def read_messages(records: DataFrame, key: str = Layout.key, *, for_typing: bool
 
 
 def mark_long_integers(records: DataFrame) -> DataFrame:
-    """Prepare records for :func:`exact_text` and :func:`exact_number`, which keep both digits and kind of any integer."""
+    """Prepare records for :func:`exact_text` and :func:`exact_number`, which keep any integer's digits and kind."""
     return decode_records(records).withColumn("text", _quote_long_integers(F.col("text"), _INTEGER_MARK))
 
 
@@ -96,7 +96,8 @@ def exact_text(value: Column) -> Column:
 
 def exact_number(value: Column) -> Column:
     """A JSON number, marked or not, as a double; null for all else."""
-    return F.coalesce(as_json_number(value), F.regexp_extract(as_text(value), rf"\A{_INTEGER_MARK}(.+)", 1).try_cast("double"))
+    marked_digits = F.regexp_extract(as_text(value), rf"\A{_INTEGER_MARK}(.+)", 1)
+    return F.coalesce(as_json_number(value), marked_digits.try_cast("double"))
 
 
 def read_objects(records: DataFrame, *, for_typing: bool = False) -> DataFrame:

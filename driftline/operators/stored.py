@@ -77,7 +77,8 @@ def leaf_totals(rows: DataFrame, key: str) -> DataFrame:
     Gives the rows that ``filled`` it, the least of their keys as ``first_id``, and the ``total`` of its numbers.
     """
     cells = ", ".join(sql_name(field.name) for field in data_fields(rows.schema))
-    whole_rows = rows.select(stored_text(rows, key).alias("key"), F.expr(f"to_variant_object(struct({cells})) AS message"))
+    as_object = F.expr(f"to_variant_object(struct({cells}))")
+    whole_rows = rows.select(stored_text(rows, key).alias("key"), as_object.alias("message"))
     value = F.col("value")
     leaves = descend(unnest(whole_rows, ["key"])).where(is_leaf(value))
     totals = leaves.groupBy(*PATH_PARTS).agg(

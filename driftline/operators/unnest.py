@@ -50,7 +50,7 @@ def unnest(
     """
 
     def entered(depth: int) -> str:
-        closed = [" AND ".join(map("{} <=> {}".format, NAMES, map(sql_string, path))) for path in whole if len(path) == depth]
+        closed = [_is_at(path) for path in whole if len(path) == depth]
         if depth == 1 and enter is not None:
             closed.append(f"NOT {_is_one_of(NAMES[0], enter)}")
         return f"if({' OR '.join(sorted(closed)) or 'false'}, NULL, {_VALUES[depth - 1]})"
@@ -157,3 +157,7 @@ def count_members(
 
 def _is_one_of(column: str, names: Sequence[str]) -> str:
     return f"({column} IN ({', '.join(map(sql_string, names))}))" if names else "false"
+
+
+def _is_at(path: Path) -> str:
+    return " AND ".join(f"{column} <=> {sql_string(name)}" for column, name in zip(NAMES, path))

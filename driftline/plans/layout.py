@@ -48,7 +48,7 @@ class Layout:
 
     @property
     def whole_paths(self) -> frozenset[Path]:
-        return frozenset(from_pointer(path) if path.startswith("/") else tuple(path.split(".")) for path in self.keep_whole)
+        return frozenset(from_pointer(own) if own[:1] == "/" else tuple(own.split(".")) for own in self.keep_whole)
 
     @classmethod
     def parse(cls, flatten: str | None, **rules) -> Layout:

@@ -48,7 +48,8 @@ def field_names(members: Iterable[str]) -> dict[str, str]:
     fields = {}
     for name in sorted(members):
         met[fold(name)] += 1
-        fields[name] = name if met[fold(name)] == 1 and _TWIN_MARK not in name else f"{name}{_TWIN_MARK}{met[fold(name)]}"
+        is_plain = met[fold(name)] == 1 and _TWIN_MARK not in name
+        fields[name] = name if is_plain else f"{name}{_TWIN_MARK}{met[fold(name)]}"
     return fields
 
 

@@ -77,6 +77,6 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def _source_bytes(frame: DataFrame) -> int:
-    """The size of what a frame reads. Its own estimate takes all texts to be short, and shrinks with each projection."""
+    """The size of what a frame reads. Its own estimate takes texts to be short, and shrinks with each projection."""
     sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))

@@ -173,7 +173,8 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     replay = work.replay(WEB, DataSet(spark, data_dir).table(WEB), slices=2)
-    job = IngestJob(spark, work.ingest_settings(work.table("events").name, replay.source, mode="fan_out", route_by="type"))
+    settings = work.ingest_settings(work.table("events").name, replay.source, mode="fan_out", route_by="type")
+    job = IngestJob(spark, settings)
     with job.unpaced() as query:
         replay.feed(query)
     columns = (

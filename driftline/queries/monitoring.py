@@ -8,6 +8,7 @@ from driftline.operators.messages import parse_records
 from driftline.plans.sizing import spread
 from driftline.queries.dataset import APP, PARTNER, WEB, DataSet
 from driftline.queries.workspace import Workspace
+from driftline.sinks.table import Batch
 from driftline.streaming.ingest import IngestJob
 from driftline.streaming.job import StreamJob
 from driftline.streaming.ledger import Ledger
@@ -69,9 +70,13 @@ def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = SchemaRegistry(work.table("registry"))
     replay = work.replay(PARTNER, DataSet(spark, data_dir).table(PARTNER), slices=2)
     settings = work.stream_settings(replay.source)
+
+    def parse(records: DataFrame, batch: Batch) -> DataFrame:
+        return parse_records(spread(records), for_typing=True)
+
     for _ in range(2):
         replay.release()
-        StreamJob(spark, settings, [registry], lambda records, batch: parse_records(spread(records), for_typing=True)).drain()
+        StreamJob(spark, settings, [registry], parse).drain()
     return registry.read()
 
 

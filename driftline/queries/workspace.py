@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.plans.sizing import BATCH_BYTES_PER_CORE, estimated_bytes, spread
 from driftline.queries.dataset import EXPORT_COLUMNS, TRACKING, DataSet
-from driftline.session import WIDE_ROW_SETTINGS, session_defaults
+from driftline.session import session_defaults, settings_for_rows
 from driftline.settings import IngestSettings, StreamSettings
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import string_columns
@@ -44,7 +44,7 @@ class Workspace:
 
     def write_and_read(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet files in a folder, and read them from there."""
-        with session_defaults(self.spark, WIDE_ROW_SETTINGS):
+        with session_defaults(self.spark, settings_for_rows(len(rows.columns))):
             rows.write.parquet((self.folder / name).uri)
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).uri)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,6 +28,23 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.variant.inferShreddingSchema": "false",
 }
 
+# Beyond this many columns, compiling a projection and reasoning about its parts takes longer than it saves.
+_COMPILED_COLUMNS = 2000
+_UNCOMPILED = {
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.subexpressionElimination.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+# How many ``with`` blocks rely on each default of each session. Threads that share a session may overlap.
+_holders: Counter[tuple[int, str]] = Counter()
+_HOLDERS_LOCK = threading.Lock()
+
+
+def settings_for_rows(n_columns: int) -> dict[str, str]:
+    """The settings for writing rows of some width. They change only how the rows are computed."""
+    return WIDE_ROW_SETTINGS | (_UNCOMPILED if n_columns > _COMPILED_COLUMNS else {})
+
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. What is not in ``settings`` comes from ``spark-submit`` and its defaults."""
@@ -41,11 +60,17 @@ def is_single_process(spark: SparkSession) -> bool:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside a ``with`` block, apply those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _HOLDERS_LOCK:
+        held = [name for name in settings if (id(spark), name) in _holders or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _holders[id(spark), name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _HOLDERS_LOCK:
+            for name in held:
+                _holders[id(spark), name] -= 1
+                if not _holders[id(spark), name]:
+                    del _holders[id(spark), name]
+                    spark.conf.unset(name)

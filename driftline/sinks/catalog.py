@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
 from driftline.plans.names import sql_name, sql_string
-from driftline.session import WIDE_ROW_SETTINGS, session_defaults
+from driftline.session import session_defaults, settings_for_rows
 from driftline.sinks.run_log import Mark, Phase, RunLog
 from driftline.sinks.table import BATCH, RUN, Batch, missing_fields
 from driftline.storage import SharedPath, unique_token
@@ -81,12 +81,17 @@ class CatalogTable:
     def create_from(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> CatalogTable:
         """Create the table with the given rows. It must not exist."""
         options = {_SPARK_KEEPS_SCHEMA: True} | ({"path": self._new_location} if self._new_location else {})
-        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        with session_defaults(rows.sparkSession, settings_for_rows(len(rows.columns))):
             rows.write.saveAsTable(self.name, format="parquet", partitionBy=list(partition_by) or None, **options)
         return self
 
     def schema(self) -> T.StructType:
-        return self.read().schema
+        if not self._details:
+            return self.read().schema
+        # A full refresh would compare the table with every cached plan, at a cost of the square of its width.
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(self.name))
+        return self.spark.table(self.name).schema
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions."""
@@ -226,7 +231,8 @@ class CatalogTable:
         """
         parent, folder = self._first_location()
         token = unique_token()
-        successor = CatalogTable(self.spark, f"{self.name}_next_{token}", (parent / f"{folder}{_VERSION_MARK}{token}").uri)
+        location = parent / f"{folder}{_VERSION_MARK}{token}"
+        successor = CatalogTable(self.spark, f"{self.name}_next_{token}", location.uri)
         successor.create_from(rows, self.partition_columns)
         for log in RunLog.all_in(self._logs):
             RunLog(successor._logs, log.run).advance(None, dataclasses.replace(log.mark(), phase=Phase.CLOSED))
@@ -253,7 +259,9 @@ class CatalogTable:
         while (mark := log.mark()) and mark.phase == Phase.ADDING:
             staging, home = self._location() / mark.staging, self._home(log, mark.first)
             try:
-                self._add_partitions(self._move_files(staging, home), log.run, mark.first)
+                moved = self._move_files(staging, home)
+                if mark.first == mark.last or len(self.partition_columns) > 2:
+                    self._add_partitions(moved, log.run, mark.first)
             except Py4JJavaError:
                 # The batch's own writer may have finished meanwhile, and removed the staging folder.
                 if log.mark() == mark:
@@ -290,11 +298,11 @@ class CatalogTable:
         aligned = rows.selectExpr(*in_table_order)
         # The rows of a streaming batch belong to a session of their own, which caches the old schema.
         rows.sparkSession.catalog.refreshTable(self.name)
-        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        with session_defaults(rows.sparkSession, settings_for_rows(len(rows.columns))):
             aligned.write.insertInto(self.name)
 
     def _write(self, rows: DataFrame, folder: SharedPath, by: Sequence[str]) -> dict[Partition, SharedPath]:
-        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        with session_defaults(rows.sparkSession, settings_for_rows(len(rows.columns))):
             rows.write.save(folder.uri, format=self._details["provider"], partitionBy=list(by) or None)
         return _partition_folders(folder, len(by))
 
@@ -350,7 +358,9 @@ def _partition_folders(folder: SharedPath, depth: int) -> dict[Partition, Shared
     found: dict[Partition, SharedPath] = {(): folder}
     for _ in range(depth):
         found = {
-            (*values, _partition_value(child.name)): child for values, path in found.items() for child in path.folders("*=*")
+            (*values, _partition_value(child.name)): child
+            for values, path in found.items()
+            for child in path.folders("*=*")
         }
     return found
 

@@ -98,7 +98,8 @@ class DatabaseTable:
         own = _BOOKKEEPING if self.replay_safe else {}
         self._create(self._plain_name, {column.name: self._sql_type(column) for column in columns} | own)
         if self.replay_safe:
-            self._create(self._commits_name, _COMMIT_COLUMNS, f"PRIMARY KEY ({self._quoted(RUN)}, {self._quoted(BATCH)})")
+            key = f"PRIMARY KEY ({self._quoted(RUN)}, {self._quoted(BATCH)})"
+            self._create(self._commits_name, _COMMIT_COLUMNS, key)
             for name in own.keys() - set(map(fold, self.schema().names)):
                 self._execute(self._dialect.getAddColumnQuery(self.name, name, own[name]))
         return self
@@ -146,7 +147,8 @@ class DatabaseTable:
         if self._count(f"{self._commits} WHERE {of_batch}"):
             self._execute(f"DELETE FROM {self.name} WHERE {of_batch}")
         else:
-            self._execute(f"INSERT INTO {self._commits} VALUES ({self._dialect.compileValue(batch.run)}, {batch.number:d}, 0)")
+            run = self._dialect.compileValue(batch.run)
+            self._execute(f"INSERT INTO {self._commits} VALUES ({run}, {batch.number:d}, 0)")
         self._insert_once(marked, f"{self.name} WHERE {of_batch}")
         self._execute(f"UPDATE {self._commits} SET {self._quoted(_DONE)} = 1 WHERE {of_batch}")
         if batch.ordered:
@@ -154,8 +156,10 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The rows. Without bookkeeping they are read in parallel only if the ``properties`` say by what."""
-        slots = {"partitionColumn": _SLOT, "lowerBound": 0, "upperBound": _SLOTS, "numPartitions": self.database.connections}
-        rows = self._reader().options(**slots if self.replay_safe else {}).load()
+        reader, connections = self._reader(), self.database.connections
+        if self.replay_safe:
+            reader.options(partitionColumn=_SLOT, lowerBound=0, upperBound=_SLOTS, numPartitions=connections)
+        rows = reader.load()
         return rows.selectExpr(*(_select(column, "try_parse_json") for column in self.schema()))
 
     def filled_by_column(self) -> DataFrame:
@@ -255,12 +259,16 @@ def _ran_smoothly(spark: SparkSession, action: Callable[[], None]) -> bool:
         action()
     finally:
         context.removeJobTag(tag)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
+    try:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+    except Py4JJavaError:
+        return False
     tracker = context.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in context._jsc.sc().statusTracker().getJobIdsForTag(tag)]
     stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
     speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
-    return bool(stages) and not speculates and all(own and not (own.numFailedTasks or own.currentAttemptId) for own in stages)
+    had_trouble = any(not stage or stage.numFailedTasks or stage.currentAttemptId for stage in stages)
+    return bool(stages) and not speculates and not had_trouble
 
 
 def _select(column: T.StructField, for_variants: str) -> str:

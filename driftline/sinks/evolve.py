@@ -117,6 +117,9 @@ def _handle_misfits(rows: DataFrame, lost: Mapping[str, Column], policy: OnMisfi
 
 
 def _filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
-    """``where`` for computed columns. A real filter would be pushed down and flatten a message once per mention."""
+    """``where`` for computed columns. A plain filter would be pushed down and flatten a message once per mention.
+
+    Nothing is pushed past a column that depends on the task.
+    """
     kept = bookkeeping("kept")
-    return rows.withColumn(kept, F.explode(F.when(condition, F.array(F.lit(True))))).drop(kept)
+    return rows.withColumn(kept, condition & (F.spark_partition_id() >= 0)).where(kept).drop(kept)

@@ -17,11 +17,6 @@ from driftline.streaming.job import MicroBatch, Step
 _HELD, _CLOSING, _LOADED = "held", "closing", "loaded"
 
 
-def closing_run(run: str) -> str:
-    """The run under which an interval is loaded when the stream ends, as no batch of the stream follows it."""
-    return f"{run}-end"
-
-
 class WholeIntervals:
     """Hands a step only whole intervals of arrival time, each record with its ``batch_start``.
 
@@ -59,7 +54,9 @@ class WholeIntervals:
 
     def _load_closing(self, run: str, number: int) -> None:
         closing = self._path(_CLOSING, number)
-        self._step(MicroBatch(Batch(closing_run(run), number), closing.spark.read.parquet(closing.uri), time.monotonic()))
+        records = closing.spark.read.parquet(closing.uri)
+        # No batch of the stream comes with these, so they get a run of their own.
+        self._step(MicroBatch(Batch(f"{run}-end", number), records, time.monotonic()))
         closing.move_to(self._path(_LOADED, number))
 
     def _hold(self, records: DataFrame, number: int) -> None:

@@ -47,7 +47,8 @@ class FanOut:
             self.routes.append(local_frame(self.routes.spark, new, _ROUTES).coalesce(1), batch.id)
 
         def load(route: str | None) -> None:
-            loader = replace(self.loader, table=self._table(route).create(string_columns(self.loader.layout.key_column)))
+            table = self._table(route).create(string_columns(self.loader.layout.key_column))
+            loader = replace(self.loader, table=table)
             loader.load_messages(messages.where(route_of_message.eqNullSafe(route)), batch.id, paths=found[route])
 
         in_parallel(self.routes.spark, load, found)

@@ -84,12 +84,15 @@ class RejoinMessages:
 
     def __call__(self, batch: MicroBatch) -> None:
         loader, keys = replace(self.loader, lineage=[*self.loader.lineage, BATCH_START]), ["message_key", BATCH_START]
-        messages = loader.unpack(batch.records).withColumn(BATCH_START, window_start("arrived_at", self.interval_seconds))
+        start = window_start("arrived_at", self.interval_seconds)
+        messages = loader.unpack(batch.records).withColumn(BATCH_START, start)
         pool = messages.withColumn(WAS_PAIRED, F.lit(False))
         if (earlier := self.journal.earlier(messages, BATCH_START, batch.id)) is not None:
-            partners = materialize(earlier.join(broadcast_if_small(messages.select(*keys).distinct()), keys, "left_semi"))
+            wanted = broadcast_if_small(messages.select(*keys).distinct())
+            partners = materialize(earlier.join(wanted, keys, "left_semi"))
             pool = pool.unionByName(partners.withColumn(WAS_PAIRED, F.lit(True)), allowMissingColumns=True)
-        loader.load_messages(pool, batch.id, project=partial(project_rejoined, layout=loader.layout, within=[BATCH_START]))
+        rejoined = partial(project_rejoined, layout=loader.layout, within=[BATCH_START])
+        loader.load_messages(pool, batch.id, project=rejoined)
         self.journal.record(messages.select(*keys, "message"), BATCH_START, batch.id)
 
 

@@ -26,7 +26,7 @@ def in_parallel(
 
 
 def in_background(work: Callable[[], Result]) -> Future[Result]:
-    """Start ``work`` on a thread of its own. It is in no job group, so stopping the caller's stream does not cancel it."""
+    """Start ``work`` on a thread of its own. It is in no job group, so stopping a stream does not cancel it."""
     pool = ThreadPoolExecutor(1)
     started = pool.submit(work)
     pool.shutdown(wait=False)

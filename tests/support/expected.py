@@ -67,7 +67,7 @@ def stream_ingest_inferred(data: Data):
 
 
 def stream_fan_out(data: Data):
-    routed = ((item.get("type") if kind_of(item.get("type")) == "string" else None, item) for item in data.messages(WEB))
+    routed = ((own if isinstance(own := item.get("type"), str) else None, item) for item in data.messages(WEB))
     for route, items in group(routed).items():
         yield from ((route, name, count, len(items)) for name, count in _filled(map(row_of, items)).items())
 
@@ -76,8 +76,9 @@ def warehouse_mapped_append(data: Data):
     loaded, items = data.rows("loaded_messages"), data.messages(WEB)
     filled = Counter(name.upper() for row in loaded for name, value in row.items() if value is not None)
     readers = _TYPED_READERS | {"LOADED_AT": plain.instant_of}
-    filled.update(name for item in items for name, value in row_of(item).items() if readers.get(name, repr)(value) is not None)
-    batches, starting = group((name, item.batch) for item in items for name in row_of(item)), set(map(str.upper, loaded[0]))
+    cells = [(name, value, item.batch) for item in items for name, value in row_of(item).items()]
+    filled.update(name for name, value, _ in cells if name not in readers or readers[name](value) is not None)
+    batches, starting = group((name, batch) for name, _, batch in cells), set(map(str.upper, loaded[0]))
     for name in starting | set(batches):
         added_at = None if name in starting else min(batches[name])
         yield name, added_at, len(set(batches.get(name, ()))), filled[name], len(loaded) + len(items)
@@ -580,7 +581,11 @@ def _whole_number(value) -> int | None:
     return int(exact) if exact is not None and plain.fits_64_bits(exact) and exact == int(exact) else None
 
 
-_TYPED_READERS = {"SENTAT": plain.instant_of, "CONTEXT_SCREEN_WIDTH": _whole_number, "PROPERTIES_QUANTITY": _whole_number}
+_TYPED_READERS = {
+    "SENTAT": plain.instant_of,
+    "CONTEXT_SCREEN_WIDTH": _whole_number,
+    "PROPERTIES_QUANTITY": _whole_number,
+}
 
 
 def _filled(rows) -> Counter:

@@ -123,7 +123,7 @@ PARTNER = [
 ]
 
 GAME = [
-    {"messageId": "g1", "properties": {"inventory": {"Axe": 1, "axe": 2.5, "a/b~": None, "": {"deep": [1]}}, "level": 3}},
+    {"messageId": "g1", "properties": {"inventory": {"Axe": 1, "axe": 2.5, "a/b~": None, "": {"d": [1]}}, "level": 3}},
     {"messageId": "g2", "properties": {"inventory": {}, "match": {"scores": {"p.1": {"points": 4}}, "arena": "A"}}},
     {"messageId": 3, "properties": {"inventory": "none", "shop": {"inventory": {"left": 1}}}, "userid": "u"},
     {"messageId": "g4", "context": {"experiments": nested(9, True), "locale": "de"}, "userId": 5, "traits": {"n": 1}},
@@ -216,7 +216,7 @@ def _loaded() -> tuple[pa.Schema, list[dict]]:
         {"messageid": "kept-4", "event": "E", "context_screen_width": 7, "properties_products": '[{"sku":"a"}]'},
         {"messageid": "closed-1", "traits": '{"plan":"a"},{"plan":"b"}]', "properties_products": '[{"sku":"z"}],0]'},
         {"messageid": "typed-1", "context_locale": '""', "properties_revenue": '"1e999"', "properties_gift": '"true"'},
-        {"messageid": "typed-2", "context_locale": '"d\\u00e9"', "properties_revenue": "true", "properties_gift": " false"},
+        {"messageid": "t-2", "context_locale": '"d\\u00e9"', "properties_revenue": "true", "properties_gift": " false"},
         {"messageid": "a", "context_page_path": "/1", "type": "page"},
         {"messageid": ""},
         {"messageid": ""},

@@ -52,6 +52,7 @@ def test_an_application_is_run_and_looked_after_from_its_settings_file(spark, wo
     run("compact")
     run("repair", work.table("removed").name)
     run("reflatten", "traits")
+    run("retype", "context_n=bigint")
     run("leftovers", str(tmp_path / "leftovers"), "--older-than-hours", "0")
     leftovers = spark.read.text(str(tmp_path / "leftovers")).collect()
     assert leftovers

@@ -22,7 +22,7 @@ from driftline.cli import main
 
 assert main(["ingest", "web.toml", "--drain"]) == main(["merge", "web.toml"]) == 0
 rows = SparkSession.active().sql("SELECT concat(MESSAGEID, string(CONTEXT_N)) FROM events WHERE driftline_batch >= 0")
-print(len(SparkSession.active().table("events").inputFiles()), "file")
+print(len(SparkSession.active().table("events").inputFiles()), "files")
 print(*sorted(text for (text,) in rows.collect()))
 """
 
@@ -58,4 +58,5 @@ def test_a_new_process_finds_the_table_the_progress_and_the_journal(tmp_path):
     inbox.send(message("b", context={"n": 2, "new": True}))
     inbox.deliver(first)
     inbox.send(message("c", context={"n": 3}))
-    assert run_process()[-2:] == ["1 file", "a1 b2 c3"]
+    # Each process has merged its own batches into one file.
+    assert run_process()[-2:] == ["2 files", "a1 b2 c3"]

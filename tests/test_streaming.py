@@ -189,7 +189,8 @@ def test_fan_out_gives_each_exact_type_a_table_and_survives_a_replay(job, inbox)
     inbox.send(message("e", type="page"))
     job(mode="fan_out").drain()
     tables = job(mode="fan_out").routed_tables()
-    assert {route: keys(table.read()) for route, table in tables.items()} == {None: ["c", "d"], "Page": ["b"], "page": ["a", "e"]}
+    routed = {route: keys(table.read()) for route, table in tables.items()}
+    assert routed == {None: ["c", "d"], "Page": ["b"], "page": ["a", "e"]}
     assert [route for route, table in tables.items() if "N" in table.schema().names] == ["page"]
 
 
