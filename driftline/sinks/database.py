@@ -133,7 +133,7 @@ class DatabaseTable:
         return self.replay_safe and self._count(f"{self._commits} WHERE {done}") > 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        texts = rows.selectExpr(*(_select(column, "to_json") for column in rows.schema))
+        texts = with_json_text(rows)
         if not self.replay_safe:
             self._insert(texts)
             return
@@ -251,6 +251,12 @@ class DatabaseTable:
                 yield statement
 
 
+def with_json_text(rows: DataFrame) -> DataFrame:
+    """The rows as a database takes them: with variants as JSON text."""
+    has_variants = any(isinstance(column.dataType, T.VariantType) for column in rows.schema)
+    return rows.selectExpr(*(_select(column, "to_json") for column in rows.schema)) if has_variants else rows
+
+
 def _ran_smoothly(spark: SparkSession, action: Callable[[], None]) -> bool:
     """Run an action, and say whether each of its tasks is known to have run just once."""
     context, tag = spark.sparkContext, f"write-{unique_token()}"

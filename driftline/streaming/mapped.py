@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,11 +13,12 @@ from driftline.functions.times import BATCH_START
 from driftline.jobs.loader import Loader
 from driftline.operators.flatten import project_columns
 from driftline.plans.columns import choose_feeds_by_interval
-from driftline.plans.names import bookkeeping, is_bookkeeping, sql_name
+from driftline.plans.names import bookkeeping, fold, is_bookkeeping, sql_name
 from driftline.plans.sizing import local_frame
 from driftline.sinks.catalog import CatalogTable
-from driftline.sinks.evolve import evolve_append, fit_rows
-from driftline.sinks.table import Batch
+from driftline.sinks.database import with_json_text
+from driftline.sinks.evolve import fit_rows
+from driftline.sinks.table import Batch, missing_fields
 from driftline.storage import cached
 from driftline.streaming.job import MicroBatch
 
@@ -49,17 +51,30 @@ class MappedAppends:
         carried = [name for name in flattened.columns if is_bookkeeping(name) and name != _INTERVAL]
         fitted = fit_rows(flattened, table.schema(), loader.on_misfit, exact_kinds=loader.exact_kinds)
 
-        entries = []
-        with cached(fitted.sortWithinPartitions(_INTERVAL)) as rows:
+        entries, types = [], {field.name: field for field in fitted.schema}
+        # Cached as text, because a cache sets aside megabytes for each variant column.
+        with cached(with_json_text(fitted).sortWithinPartitions(_INTERVAL)) as rows:
             for turn, (interval, paths) in enumerate(sorted(found.items())):
                 names = [
                     name
                     for name, feeds in plan.items()
                     if any(feed.path in paths and feed.applies_in(interval) for feed in feeds)
                 ]
-                own = rows.where(F.col(_INTERVAL) == interval).selectExpr(*map(sql_name, names + carried))
-                added = evolve_append(own, table, Batch(batch.id.run, batch.id.number << 32 | turn))
+                own = rows.where(F.col(_INTERVAL) == interval)
+                fields = [types[name] for name in names + carried]
+                added = self._append(own, fields, Batch(batch.id.run, batch.id.number << 32 | turn))
                 start = datetime.datetime.fromtimestamp(interval, datetime.UTC)
                 entries += [(start, name, name in added) for name in names]
         if self.log:
             self.log.append(local_frame(self.log.spark, entries, T.DataType.fromDDL(_LOG)).coalesce(1), batch.id)
+
+    def _append(self, rows: DataFrame, fields: list[T.StructField], batch: Batch) -> list[str]:
+        """Probe the table, add the columns that it lacks, append just these columns, and name the added ones."""
+        table = self.loader.table
+        schema = table.schema()
+        if missing := missing_fields(fields, schema):
+            schema = table.add_columns(missing)
+        spelling = {fold(name): name for name in schema.names}
+        columns = (f"{sql_name(field.name)} AS {sql_name(spelling[fold(field.name)])}" for field in fields)
+        table.append(rows.selectExpr(*columns), batch)
+        return [field.name for field in missing]
