@@ -33,19 +33,28 @@ _WORDS_AT_ONCE = 1 << 13
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str | Path, leaf_chars: int = 1 << 15, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    leaf_chars: int = 1 << 15,
+    round_trip: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``token_ids``, in place of any column of that name: each whole text's ids, with no special tokens added.
 
+    ``round_trip`` also adds the ``decoded_text`` that :func:`decode` would, without a second Python process per task.
+
     Truncation and padding in the file are ignored. Every row comes back once, also if its id is null or repeated. A
     null or empty text gives no ids, and an empty table an empty result. Only texts of over ``leaf_chars`` are shuffled.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
     codec = Codec(Path(tokenizer_file).read_text(encoding="utf-8"))
+    ids_only = "token_ids array<int>"
+    outputs = f"{ids_only}, decoded_text string" if round_trip else ids_only
 
-    def encoded(frame: DataFrame, column: str) -> DataFrame:
-        return with_computed(frame, [column], "token_ids array<int>", lambda texts: [codec.encode(texts)])
+    def finished(ids: pa.Array) -> list[pa.Array]:
+        return [ids, codec.decode(ids)] if round_trip else [ids]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for block in blocks.in_blocks(batches, "text"):
@@ -59,16 +68,18 @@ def encode(
             for row in range(len(batch)):
                 _, texts, ids = batch["leaves"][row].values.flatten()
                 whole = codec.concatenate(texts.to_pylist(), [own.values.to_numpy() for own in ids])
-                yield *(batch[name][row : row + 1] for name in KEY), [whole]
+                yield *(batch[name][row : row + 1] for name in KEY), *finished(pa.array([whole], pa.list_(pa.int32())))
 
     is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > leaf_chars
     long_texts = keyed_texts(docs.where(is_long), id_col, text_col)
     key = key_schema(long_texts)
     leaves = map_batches(long_texts, cut, f"{key}, leaf int, text string").repartition(*KEY, "leaf")
-    leaves = encoded(leaves.dropDuplicates([*KEY, "leaf"]), "text")
-    trees = leaves.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "token_ids"))).alias("leaves"))
-    joined = attach(docs.where(is_long), map_batches(trees, join, f"{key}, token_ids array<int>"), id_col, text_col)
-    return encoded(spread(docs.where(~is_long)), text_col).union(joined)
+    leaves = with_computed(leaves.dropDuplicates([*KEY, "leaf"]), ["text"], ids_only, lambda own: [codec.encode(own)])
+    in_order = F.sort_array(F.collect_list(F.struct("leaf", "text", "token_ids")))
+    trees = leaves.groupBy(*KEY).agg(in_order.alias("leaves"))
+    long = attach(docs.where(is_long), map_batches(trees, join, f"{key}, {outputs}"), id_col, text_col)
+    short = with_computed(spread(docs.where(~is_long)), [text_col], outputs, lambda own: finished(codec.encode(own)))
+    return short.union(long)
 
 
 def decode(

@@ -79,8 +79,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
-    encoded = bpe.encode(_documents(spark, data_dir), word_tokenizer_file())
-    return bpe.decode(encoded, word_tokenizer_file()).select(
+    return bpe.encode(_documents(spark, data_dir), word_tokenizer_file(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -13,12 +13,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from driftline.llm import bpe, queries
+from driftline.storage import materialize
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PIECES = [*"aaeths'1.!Σİ値🙂 \n ̣́̂각", "'re", "the", "<|endoftext|>", "<|", "ing "]
-TEXTS = st.lists(st.builds(str.__mul__, st.sampled_from(PIECES), st.sampled_from([1, 1, 1, 2, 3, 70, 333])), max_size=25)
+RUNS = st.builds(str.__mul__, st.sampled_from(PIECES), st.sampled_from([1, 1, 1, 2, 3, 70, 333]))
+TEXTS = st.lists(RUNS, max_size=25)
 
 
 def file_of(name: str):
@@ -60,10 +62,11 @@ def test_odd_and_very_long_rows_get_the_ids_and_text_of_the_library(spark, name)
     long, unsplit = corpus.prose(dice, 20_000), corpus.prose(dice, 8000).replace(" ", "")
     rows = [*enumerate([*corpus.ODD_TEXTS, unsplit, "a" * 9001]), (50, long), (50, long), (50, long[9:]), (None, long)]
     docs = corpus.with_clashes(corpus.frame(spark, rows), "token_ids", "decoded_text")
-    result = bpe.decode(bpe.encode(docs, file_of(name), leaf_chars=2000), file_of(name))
-    expected = ((doc_id, *round_trip(name, text)) for doc_id, text in rows)
-    assert_same_rows(result.select("doc_id", "token_ids", "decoded_text"), expected)
-    corpus.assert_clashes_survive(result)
+    expected = [(doc_id, *round_trip(name, text)) for doc_id, text in rows]
+    encoded = materialize(bpe.encode(docs, file_of(name), leaf_chars=2000, round_trip=True))
+    for result in (encoded, bpe.decode(encoded, file_of(name))):
+        assert_same_rows(result.select("doc_id", "token_ids", "decoded_text"), expected)
+        corpus.assert_clashes_survive(result)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
