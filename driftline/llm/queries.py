@@ -59,8 +59,7 @@ def detected_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the labels of every fifth one."""
     docs = _documents(spark, data_dir).select("doc_id", "text", in_fold_zero("doc_id", 5).alias("held_out"))
-    labels = DataSet(spark, data_dir).table("labels").select("doc_id", "toxic")
-    model = ToxicityModel.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = ToxicityModel.fit(docs.where(~F.col("held_out")), DataSet(spark, data_dir).table("labels"))
     scored = model.score(docs, output_col="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

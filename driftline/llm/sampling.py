@@ -6,20 +6,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.storage import materialize
 
-def labelled_sample(examples: DataFrame, rows_per_label: int, bytes_per_label: int) -> pa.Table:
-    """Collect distinct pairs of ``text`` and ``label``, drawn by a hash of both. Neither may be null or empty.
+
+def labelled_sample(
+    examples: DataFrame, rows_per_label: int, bytes_per_label: int, labels: DataFrame | None = None
+) -> pa.Table:
+    """Collect distinct pairs of ``text`` and ``label``, drawn by a hash of the text. Neither may be null or empty.
 
     Texts stay whole. For each label, they are taken in the order of their hash until either bound would be passed; a
-    text that passes the bound on bytes by itself is left out. The lots are drawn without moving any text, and each
-    task sends ``rows_per_label`` of them for each label at most.
+    text that passes the bound on bytes by itself is left out. The lots are drawn without moving any text.
+
+    Args:
+        labels: Has the ``label`` if the examples do not. It is joined to them on the columns that both have.
     """
     size = F.octet_length("text")
-    usable = examples.where(F.col("label").isNotNull() & size.between(1, bytes_per_label))
-    usable = usable.select("text", "label", F.xxhash64("text", "label").alias("lot"), size.alias("size"))
+    texts = examples.where(size.between(1, bytes_per_label)).withColumns({"lot": F.xxhash64("text"), "size": size})
+    lots = texts.drop("text")
+    if labels is not None:
+        lots = lots.join(labels, [name for name in labels.columns if name != "label"])
+    lots = materialize(lots.select("label", "lot", "size").dropna().distinct())
+
+    # Lots are uniform, so those that can be drawn lie well within a known share of their range.
+    in_reach = (F.col("lot") / 2.0**64 + 0.5) * F.col("count") <= 2 * rows_per_label + 100
+    lots = lots.join(F.broadcast(lots.groupBy("label").count()), "label").where(in_reach)
     in_turn = Window.partitionBy("label").orderBy("lot")
-    lots = usable.drop("text").distinct().withColumn("turn", F.row_number().over(in_turn))
+    lots = lots.withColumn("turn", F.row_number().over(in_turn))
     lots = lots.where(F.col("turn") <= rows_per_label).withColumn("spent", F.sum("size").over(in_turn))
-    drawn = F.broadcast(lots.where(F.col("spent") <= bytes_per_label).select("lot"))
-    sample = usable.join(drawn, "lot", "left_semi").dropDuplicates(["lot"]).toArrow()
-    return sample.sort_by("lot").select(["text", "label"]).combine_chunks()
+    drawn = F.broadcast(lots.where(F.col("spent") <= bytes_per_label).select("lot", "label"))
+    sample = texts.select("lot", "text").join(drawn, "lot").dropDuplicates(["lot", "label"]).toArrow()
+    return sample.sort_by([("lot", "ascending"), ("label", "ascending")]).select(["text", "label"]).combine_chunks()

@@ -59,17 +59,22 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls,
-        examples: DataFrame,
+        docs: DataFrame,
+        labels: DataFrame,
         training: ToxicityTraining = ToxicityTraining(),
+        id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
     ) -> ToxicityModel:
-        """Learn from a bounded sample of the rows labelled 0 or 1. Empty texts and repeated rows add nothing.
+        """Learn from a bounded sample of the documents whose id has the label 0 or 1.
 
-        Without examples of both labels there is nothing to tell apart, and every text gets the same score.
+        Null ids, empty texts and repeated rows add nothing. Without examples of both labels there is nothing to tell
+        apart, and every text gets the same score.
         """
-        labelled = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-        sample = labelled_sample(labelled.where("label IN (0, 1)"), training.rows_per_label, training.bytes_per_label)
+        texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
+        labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        labels = labels.where("label IN (0, 1)")
+        sample = labelled_sample(texts, training.rows_per_label, training.bytes_per_label, labels)
         return cls.fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
 
     @classmethod
@@ -89,7 +94,7 @@ class ToxicityModel:
         # All is linear up to the softmax, so each vector can pass through it before the averaging.
         margins, offset = self.embeddings @ np.diff(self.weights)[:, 0], float(np.diff(self.bias)[0])
         compute = partial(_probabilities, buckets=self.buckets, margins=margins, offset=offset)
-        return with_computed(spread(docs), [text_col], f"`{output_col}` double", compute)
+        return with_computed(spread(docs), [F.make_valid_utf8(text_col)], f"`{output_col}` double", compute)
 
 
 def _probabilities(texts: pa.Array, buckets: np.ndarray, margins: np.ndarray, offset: float) -> list[np.ndarray]:
@@ -128,7 +133,8 @@ def _subwords(vocabulary: pa.Array) -> _Subwords:
             fitting = np.flatnonzero(room >= length)
             found.append((owners[fitting], (hashes[fitting] >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)))
     owners, buckets = map(np.concatenate, zip(*found))
-    return _Subwords(bare.indices.to_numpy(), np.maximum(np.bincount(owners, minlength=len(lengths)), 1), owners, buckets)
+    counts = np.maximum(np.bincount(owners, minlength=len(lengths)), 1)
+    return _Subwords(bare.indices.to_numpy(), counts, owners, buckets)
 
 
 def _bags(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +148,8 @@ def _bags(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray,
     pairs, times = np.unique(words.owners << 32 | forms[words.codes], return_counts=True)
     rows, own = pairs >> 32, pairs & 0xFFFFFFFF
     entries = kept[blocks.ranges(blocks.bounds_of(n_kept)[own], n_kept[own])]
-    return np.repeat(rows, n_kept[own]), buckets[entries], np.repeat(times / counts[own] / words.counts[rows], n_kept[own])
+    weights = times / counts[own] / words.counts[rows]
+    return np.repeat(rows, n_kept[own]), buckets[entries], np.repeat(weights, n_kept[own])
 
 
 def _telling_subwords(parts: list, n_texts: np.ndarray, training: ToxicityTraining) -> np.ndarray:

@@ -16,13 +16,21 @@ from tests.llm import corpus
 INSULTS = ("blorptwaddle", "snurfgoblin", "quaxpuddler")
 
 
+def fitted(spark, examples: list[tuple]) -> ToxicityModel:
+    rows = [(number, *example) for number, example in enumerate(examples)]
+    rows += rows[:5] + [(None, "no id", 1)] * bool(rows)
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return ToxicityModel.fit(both.drop("toxic"), both.drop("text"))
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     dice = random.Random(1)
-    toxic = [(" ".join([corpus.prose(dice, 60, own), *dice.choices(INSULTS, k=2)]), 1) for own in [*corpus.SYLLABLES] * 27]
+    languages = [*corpus.SYLLABLES] * 27
+    toxic = [(" ".join([corpus.prose(dice, 60, own), *dice.choices(INSULTS, k=2)]), 1) for own in languages]
     clean = [(corpus.prose(dice, 60, language), int(dice.random() < 0.03)) for language in [*corpus.SYLLABLES] * 130]
     odd = [(None, 1), ("", 0), ("no label", None), ("odd label", 7)]
-    return ToxicityModel.fit(spark.createDataFrame(toxic + clean + odd, "text string, toxic int"))
+    return fitted(spark, toxic + clean + odd)
 
 
 def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
@@ -43,7 +51,7 @@ def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
 
 
 def test_without_examples_nothing_is_toxic(spark):
-    untaught = ToxicityModel.fit(spark.createDataFrame([], "text string, toxic int"))
+    untaught = fitted(spark, [])
     assert untaught.score(corpus.frame(spark, [])).collect() == []
     assert 0 < untaught.score(corpus.frame(spark, [(1, INSULTS[0])])).first().toxicity < 0.5
 
