@@ -1,37 +1,45 @@
 """From raw documents to token ids: keep known languages, remove copies and repeats, mix the sources and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the data set. All but the last
-return the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the data set. All but the
+last return the columns that they were given, further ones too, whatever their names. All read whole texts, and turn an
+empty table into an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import bpe
-from driftline.llm.jaccard_join import similarity_classes
+from driftline.llm.jaccard_join import drop_near_duplicates
 from driftline.llm.language_id import LanguageIdentifier
 from driftline.llm.queries import has_known_language, training_mix, word_tokenizer_file
 from driftline.llm.substring_dedup import remove_repeated_substrings
-from driftline.storage import shared_root, unique_token
+from driftline.plans.names import quoted
+from driftline.queries.dataset import DataSet
+from driftline.queries.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus' languages. A source stands in for a host."""
-    identified = LanguageIdentifier.fit(docs).identify(_boxed(docs, "text", "source"), address_col="source")
-    return identified.where(has_known_language()).select("row.*")
+    """Drop the documents that are in none of the languages which ``lang`` labels, and those without a letter.
 
+    Only the text and the source, which stands in for a host, decide. So a null or wrong ``lang`` costs no document.
+    """
+    identified = LanguageIdentifier.fit(docs).identify(_boxed(docs), address_col="source")
+    return _unboxed(identified.where(has_known_language()), docs)
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of exact and near copies."""
-    classes = similarity_classes(_boxed(docs, "doc_id", "text", without="text"), threshold=0.75, n_words=5)
-    return _unboxed(classes.where("is_representative"), docs, text=F.col("text"))
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row, with the least id, of each group of exact and near copies. Texts without words are no copies."""
+    return drop_near_duplicates(docs, threshold=0.75, n_words=5)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 400 bytes that occur twice, and drop the documents that consist of nothing else."""
-    cut = remove_repeated_substrings(_boxed(docs, "doc_id", "text", without="text"), min_bytes=400)
+    """Cut out all strings of 400 bytes that occur twice, and drop the documents that consist of nothing else.
+
+    Documents without such a string, null texts among them, stay exactly as they are.
+    """
+    cut = remove_repeated_substrings(_boxed(docs), min_bytes=400)
     is_cut = F.size("removed_spans") > 0
     text = F.when(is_cut, F.col("kept_text")).otherwise(F.col("text"))
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("row.n_chars"))
@@ -39,16 +47,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the training words. A document appears once for each time that it is taken."""
-    mix = training_mix(_boxed(docs, "doc_id", "text", "source", without="text"))
-    return _unboxed(mix.documents, docs, text=F.col("text"))
+    """Give each source, the null one too, its share of the training words.
+
+    A document appears once for each time that it is taken, and never if it has no words.
+    """
+    return _unboxed(training_mix(_boxed(docs)).documents, docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into token ids, with a digest of the text that they decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), word_tokenizer_file()).drop("text")
-    return bpe.decode(encoded, word_tokenizer_file()).select(
-        *encoded.columns,
+    """Turn each row into its ``token_ids``, none for a null text, with a digest of the text that they decode to."""
+    return bpe.encode(docs, word_tokenizer_file(), round_trip=True).select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
@@ -56,7 +68,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("language_id", keep_known_languages),
-    ("jaccard_join", drop_near_duplicates),
+    ("jaccard_join", keep_one_of_near_copies),
     ("suffix_array_dedup", remove_repeats),
     ("source_mixing", mix_to_weights),
     ("bpe_encoding", encode_tokens),
@@ -65,19 +77,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data set's documents. Each result is written below the shared folder and read back."""
-    folder = shared_root(spark) / f"corpus_{unique_token()}"
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    work, docs = Workspace(spark), DataSet(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet((folder / name).uri)
-        docs = spark.read.schema(result.schema).parquet((folder / name).uri)
+        docs = work.write_and_read(name, stage(spark, docs, sf_dir))
     return docs
 
 
-def _boxed(docs: DataFrame, *needed: str, without: str | None = None) -> DataFrame:
-    """The columns that an operator needs, beside a struct ``row`` in which no column that it adds can replace one."""
-    return docs.select(*needed, F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != without)).alias("row"))
+def _boxed(docs: DataFrame) -> DataFrame:
+    """The columns that the operators read, beside a struct ``row`` in which none that they add can replace another."""
+    row = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    return docs.select("doc_id", "text", "source", row.alias("row"))
 
 
-def _unboxed(boxed: DataFrame, docs: DataFrame, **changed) -> DataFrame:
-    return boxed.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+def _unboxed(boxed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    values = {"text": F.col("text")} | changed
+    return boxed.select(*(values.get(name, F.col("row")[name]).alias(name) for name in docs.columns))

@@ -5,38 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.llm.frames import Store
 from driftline.storage import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """For the edges given as two columns, the least node of each component.
 
     Returns ``node`` and ``component`` for every node but those least ones. It alternates the large-star and small-star
     steps of Kiveris et al., which need a logarithmic number of passes in practice and never add edges. A node's
-    neighbours are only aggregated and joined, so no task has to hold them.
+    neighbours are only aggregated and joined, so no task has to hold them. ``store`` keeps each pass's results.
     """
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).where("high != low")
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _large_star(edges, store(_least_neighbours(edges)))
+        edges = store(_small_star(edges, store(_least_neighbours(edges))))
         if _are_stars(edges):
             return edges.toDF("node", "component")
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its least one."""
-    handed = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    handed = edges.join(least.withColumnRenamed("high", "low"), "low", "left")
     return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hand each node, and its other smaller neighbours, to its least neighbour."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    handed = edges.join(_least_neighbours(edges, "high"), "high")
+    handed = edges.join(least, "high")
     return handed.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

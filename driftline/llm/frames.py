@@ -2,6 +2,9 @@
 
 Operators that add columns to their input replace a column of the same name and leave all others alone. Their working
 columns never meet the caller's.
+
+Where rows are joined with an aggregate by a key that may be frequent, the aggregate is stored first. Adaptive execution
+can then split that key over many tasks, which it cannot do while a join shares its shuffle with an aggregation.
 """
 
 from __future__ import annotations
@@ -32,13 +35,13 @@ _STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 Store = Callable[[DataFrame], DataFrame]
 
 
+def key_columns(id_col: str, text_col: str) -> list[Column]:
+    return [F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")]
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The :data:`KEY` and ``text`` of each row, with null texts as empty ones."""
-    return docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.xxhash64(text_col).alias("text_hash"),
-        F.coalesce(text_col, F.lit("")).alias("text"),
-    )
+    return docs.select(*key_columns(id_col, text_col), F.coalesce(text_col, F.lit("")).alias("text"))
 
 
 def key_schema(keyed: DataFrame) -> str:

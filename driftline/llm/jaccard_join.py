@@ -7,10 +7,10 @@ A family of n near copies has n² links, of which n prove it connected. :func:`s
 compares each document with one central partner, and then runs the full join only between documents that are not yet
 known to be connected. :func:`similar_pairs` runs it between all.
 
-Both functions treat odd input alike. Words end at ASCII white space and A-Z count as lower case. A text with fewer
+All functions treat odd input alike. Words end at ASCII white space and A-Z count as lower case. A text with fewer
 words than a shingle has them all as its one shingle. A null, empty or blank text has none and links with nothing. Texts
-of any length are read whole. A similarity equal to the threshold is a link. Rows with null or equal ids are documents of
-their own, and an empty table gives an empty result. Shingles are compared by 64-bit hashes.
+of any length are read whole. A similarity equal to the threshold is a link. Rows with null or equal ids are documents
+of their own, and an empty table gives an empty result. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.components import connected_components
-from driftline.llm.frames import KEY, Store, attach, keyed_texts, scratch_tables, with_computed
+from driftline.llm.frames import KEY, Store, attach, key_columns, keyed_texts, scratch_tables, with_computed
 from driftline.llm.shingles import shingle_profiles, shingle_sets
-from driftline.storage import materialize
+from driftline.storage import materialize, unique_token
 
 # The groups that share a token are compared in tiles of this many, so that a frequent token fills many tasks.
 TILE_GROUPS = 512
@@ -54,24 +54,23 @@ def similarity_classes(
 ) -> DataFrame:
     """Group documents that are connected by links of at least ``threshold`` similarity.
 
-    Every row comes back once, with these columns in place of any of their names: ``n_shingles``, the size of its set;
-    ``component_id``, the least id that it reaches, itself included (null if all are null); and ``is_representative``,
-    true for one document of each class, and for any rows that repeat its id and text.
+    Every row comes back once, with these columns in place of any of their names: ``n_shingles``, the size of its set,
+    and ``component_id``, the least id that it reaches, itself included (null if all are null).
     """
-    with _prefix_join(docs, threshold, n_words, id_col, text_col) as join:
-        labelled = _labelled(join.profiles.select(*KEY, "size", "set_id"), join.components())
-        rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
-        linked = labelled.where(F.col("set_id").isNotNull())
-        firsts = linked.groupBy("component").agg(F.min(rank).alias("first"))
-        wordless = labelled.where(F.col("set_id").isNull()).withColumn("first", rank)
-        classes = linked.join(firsts, "component").unionByName(wordless)
-        found = classes.select(
-            *KEY,
-            F.col("size").alias("n_shingles"),
-            F.col("first.doc_id").alias("component_id"),
-            (F.col("first") == rank).alias("is_representative"),
-        )
-        return attach(docs, materialize(found.distinct()), id_col, text_col)
+    classes = _classes(docs, threshold, n_words, id_col, text_col)
+    found = classes.select(*KEY, "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return attach(docs, found, id_col, text_col)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, n_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keep exactly one row, unchanged, of each of the :func:`similarity_classes`: one with the least id."""
+    key = f"work_{unique_token()}"
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    firsts = _classes(docs, threshold, n_words, id_col, text_col).where(is_first).select(F.struct(*KEY).alias(key))
+    keyed = docs.withColumn(key, F.struct(*key_columns(id_col, text_col)))
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def similar_pairs(
@@ -79,7 +78,7 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link of at least ``threshold`` similarity between different sets. Other columns are ignored."""
     with _prefix_join(docs, threshold, n_words, id_col, text_col) as join:
-        names = join.profiles.groupBy("set_id").agg(F.min("doc_id").alias("name"))
+        names = join.store(join.profiles.groupBy("set_id").agg(F.min("doc_id").alias("name")))
         members = join.profiles.join(names, "set_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("name", "doc_id").alias("representative_id")
         )
@@ -92,6 +91,17 @@ def similar_pairs(
         return SimilarPairs(materialize(members), materialize(links))
 
 
+def _classes(docs: DataFrame, threshold: float, n_words: int, id_col: str, text_col: str) -> DataFrame:
+    """For each key, its ``n_shingles`` and the key of the ``first`` document of its class."""
+    with _prefix_join(docs, threshold, n_words, id_col, text_col) as join:
+        rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
+        sized = join.profiles.select(*KEY, F.col("size").alias("n_shingles"), "set_id")
+        linked = _labelled(sized.where("n_shingles > 0"), join.components())
+        firsts = join.store(linked.groupBy("component").agg(F.min(rank).alias("first")))
+        wordless = sized.where("n_shingles = 0").withColumn("first", rank)
+        return materialize(linked.join(firsts, "component").drop("component").unionByName(wordless).distinct())
+
+
 @contextmanager
 def _prefix_join(docs: DataFrame, threshold: float, n_words: int, id_col: str, text_col: str) -> Iterator[_PrefixJoin]:
     if not 0 < threshold <= 1 or n_words < 1:
@@ -106,7 +116,7 @@ def _prefix_join(docs: DataFrame, threshold: float, n_words: int, id_col: str, t
 
 @dataclass(frozen=True)
 class _PrefixJoin:
-    """The steps of the join. ``profiles`` has a row per document, ``sets`` one per distinct set that may have a link."""
+    """The steps of the join. ``profiles`` has a row per document, ``sets`` one per distinct set that may link."""
 
     threshold: Fraction
     n_words: int
@@ -191,11 +201,11 @@ class _PrefixJoin:
         merit = F.xxhash64("group_id", F.lit(attempt)) if attempt else F.col("commonness")
         postings = self._by_token(self.groups.withColumn("merit", merit), "merit")
         postings = postings.select("token", F.struct("merit", "group_id", "size", "rest").alias("own"))
-        leaders = postings.groupBy("token").agg(F.max("own").alias("lead"))
+        leaders = self.store(postings.groupBy("token").agg(F.max("own").alias("lead")))
         passed = postings.join(leaders, "token").where(self._may_link("own", "lead"))
         partners = passed.groupBy("own.group_id").agg(F.max("lead")["group_id"].alias("partner"))
         lot = F.struct(F.xxhash64("set_id", F.lit(attempt)), "set_id", "component")
-        delegates = members.groupBy(F.col("group_id").alias("partner")).agg(F.min(lot).alias("delegate"))
+        delegates = self.store(members.groupBy(F.col("group_id").alias("partner")).agg(F.min(lot).alias("delegate")))
         pairs = members.join(partners.join(delegates, "partner"), "group_id")
         apart = pairs.where(F.col("component") != F.col("delegate.component"))
         return apart.select(F.col("set_id").alias("left"), F.col("delegate.set_id").alias("right"))
@@ -203,7 +213,7 @@ class _PrefixJoin:
     def _joined(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
         """The labels once the links among some candidates are known."""
         links = self.store(self.verified(candidates).select("left", "right"))
-        return connected_components(links.union(labels)) if links.count() else labels
+        return connected_components(links.union(labels), self.store) if links.count() else labels
 
     def _by_token(self, groups: DataFrame, carried: str) -> DataFrame:
         """Explode prefixes. ``rest`` counts a set's shingles from the token on.

@@ -8,22 +8,25 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from driftline.llm import jaccard_join, queries, shingles
+from driftline.llm import jaccard_join, queries, shingles, sql
 from driftline.llm.components import connected_components
-from driftline.llm.jaccard_join import similar_pairs, similarity_classes
+from driftline.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm import corpus
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.duck import run_sql
 
 
 def shingles_of(text: str | None, n_words: int = 5) -> frozenset:
     words = corpus.words_of(corpus.lower_ascii(text))
-    return frozenset(" ".join(words[start : start + n_words]) for start in range(max(len(words) - n_words + 1, bool(words))))
+    starts = range(max(len(words) - n_words + 1, bool(words)))
+    return frozenset(" ".join(words[start : start + n_words]) for start in starts)
 
 
 def links_of(sets: list[frozenset], threshold: float) -> list[tuple[int, int]]:
     above, below = Fraction(str(threshold)).as_integer_ratio()
     pairs = combinations((number for number, own in enumerate(sets) if own), 2)
-    return [(a, b) for a, b in pairs if len(sets[a] & sets[b]) * (above + below) >= (len(sets[a]) + len(sets[b])) * above]
+    sizes = list(map(len, sets))
+    return [(a, b) for a, b in pairs if len(sets[a] & sets[b]) * (above + below) >= (sizes[a] + sizes[b]) * above]
 
 
 def brute_force(rows: list[tuple], threshold: float = 0.75, n_words: int = 5):
@@ -71,7 +74,6 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, threshold,
     docs = corpus.with_clashes(corpus.frame(spark, rows), "component_id")
     result, expected = similarity_classes(docs, threshold, n_words), list(brute_force(rows, threshold, n_words))
     assert_same_rows(result.select("doc_id", "n_shingles", "component_id"), expected)
-    assert_same_rows(result.where("is_representative").select("doc_id"), (row[:1] for row in expected if row[0] == row[2]))
     corpus.assert_clashes_survive(result)
 
 
@@ -80,7 +82,8 @@ def test_no_link_between_different_sets_is_lost(spark):
     texts = awkward_texts()
     sets = list(map(shingles_of, texts))
     members, links = similar_pairs(corpus.frame(spark, list(enumerate(texts))))
-    assert_same_rows(members, ((number, len(own), sets.index(own) if own else number) for number, own in enumerate(sets)))
+    expected = ((number, len(own), sets.index(own) if own else number) for number, own in enumerate(sets))
+    assert_same_rows(members, expected)
     firsts = [own if sets.index(own) == number else frozenset() for number, own in enumerate(sets)]
     common = {(a, b): len(sets[a] & sets[b]) for a, b in links_of(firsts, 0.75)}
     assert_same_rows(links, ((a, b, n, n / len(sets[a] | sets[b])) for (a, b), n in common.items()))
@@ -88,15 +91,27 @@ def test_no_link_between_different_sets_is_lost(spark):
 
 def test_a_large_family_is_connected_by_about_one_comparison_each(spark, monkeypatch):
     dice, compared, verified = random.Random(2), [], jaccard_join._PrefixJoin.verified
-    monkeypatch.setattr(
-        jaccard_join._PrefixJoin, "verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs)
-    )
+
+    def count_and_verify(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "verified", count_and_verify)
     base = corpus.prose(dice, 150)
-    texts = [base, *(corpus.edited(dice, base, 2) for _ in range(500)), *(f"{base} end{number}" for number in range(500))]
-    assert similarity_classes(corpus.frame(spark, list(enumerate(texts)))).where("component_id = 0").count() == len(texts)
+    texts = [base, *(corpus.edited(dice, base, 2) for _ in range(500)), *(f"{base} end{own}" for own in range(500))]
+    classes = similarity_classes(corpus.frame(spark, list(enumerate(texts))))
+    assert classes.where("component_id = 0").count() == len(texts)
     assert sum(compared) < 2 * len(texts)
 
 
+def test_one_row_of_each_class_stays(spark):
+    rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (None, "a b"), (None, "c"), (None, "c")]
+    rows += [(3, None), (4, None), (3, "d")]
+    kept = drop_near_duplicates(corpus.with_clashes(corpus.frame(spark, rows)))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "A  b"), (None, "c"), (3, None), (4, None), (3, "d")])
+    corpus.assert_clashes_survive(kept)
+
+
 def test_a_long_path_is_one_component(spark):
     nodes = random.Random(3).sample(range(200), 200)
     edges = spark.createDataFrame([*pairwise(nodes), (500, 500), (301, 300), (300, 301)], "one long, other long")
@@ -108,4 +123,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_finds_the_classes_of_brute_force(spark, recorded_dir):
-    assert_same_rows(queries.near_duplicate_classes(spark, recorded_dir), brute_force(corpus.texts_in(recorded_dir)))
+    result = queries.near_duplicate_classes(spark, recorded_dir)
+    assert_same_rows(result, brute_force(corpus.texts_in(recorded_dir)))
+    assert_same_rows(result, rows_of(run_sql(sql.NEAR_DUPLICATE_CLASSES, recorded_dir)))

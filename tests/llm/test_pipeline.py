@@ -13,7 +13,7 @@ from tests.llm import corpus
 
 DICE = random.Random(1)
 PASSAGE, ORIGINAL = corpus.prose(DICE, 90), corpus.prose(DICE, 200, "aa")
-CLEAN = [(number, corpus.prose(DICE, 100, lang), lang, f"s{number % 4}") for number, lang in enumerate(["aa", "bb"] * 20)]
+CLEAN = [(own, corpus.prose(DICE, 100, lang), lang, f"s{own % 4}") for own, lang in enumerate(["aa", "bb"] * 20)]
 PLANTED = [
     (100, None, "aa", "s0"),
     (101, "совсем другой язык", None, None),
