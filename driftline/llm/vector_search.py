@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, on a pivot-distance index.
 
 Each vector is keyed by its nearest pivot and its distance to it. The vectors of a pivot are sorted into annuli, and an
-annulus is stored in pages of bounded size. By the triangle inequality, no vector of an annulus is closer to a query than
-the query is to the annulus' two spheres, which bounds its score. A query visits annuli from the highest bound down, in
-growing waves, and stops when no annulus is left that could reach its k-th score.
+annulus is stored in pages of bounded size. By the triangle inequality, no vector of an annulus is closer to a query
+than the query is to the annulus' two spheres, which bounds its score. A query visits annuli from the highest bound
+down, in growing waves, and stops when no annulus is left that could reach its k-th score.
 
 Pivots and radii come from a bounded sample. They decide how much is skipped, never what is found: clustered vectors
 leave most annuli unread, while uniform noise in many dimensions leaves none.
@@ -20,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftline.llm import blocks
 from driftline.llm.frames import map_batches, with_computed
+from driftline.plans.sizing import local_frame
 from driftline.storage import materialize
 
 # The ranks, by bound, at which the waves of a search end. A last wave takes all annuli that are left.
@@ -31,14 +33,14 @@ _BLOCK_COMPONENTS = 1 << 16
 _PIVOT_PASSES = 6
 # Bounds are computed in floating point, and widened by this share of the squared lengths involved.
 _ROUNDING = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _MAX_SCORE = -(2**63), 2**63 - 1
 _MATCHES = "query_no long, query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: float = 256) -> Column:
-    """``floor(scale * x)`` for each component. One that is null, not finite or too large to square becomes null."""
+    """``floor(scale * x)`` for each component. One that is null, not finite or beyond 64 bits becomes null."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**32, F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class Annuli:
     longest: np.ndarray
     n_pages: np.ndarray
 
+    @property
+    def width(self) -> int:
+        return self.pivots.shape[1]
+
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """For each query and annulus, a score that none of its vectors exceeds."""
         queries = queries.astype(np.float64)
@@ -64,16 +70,16 @@ class Annuli:
         by_radius = (queries @ self.pivots.T)[:, self.pivot] + np.sqrt(squares) * self.outer
         by_length = np.sqrt(squares) * self.longest
         slack = _ROUNDING * (squares + (self.longest + self.outer) ** 2)
-        return np.minimum(np.minimum(by_distance, by_radius), by_length) + slack
+        return np.maximum(np.minimum(np.minimum(by_distance, by_radius), by_length) + slack, -_MAX_SCORE)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """An index of vectors of integers, such as :func:`quantize` makes.
 
-    In the index and among queries alike, a row takes no part if its id or vector is null, a component is null, or its
-    squared length does not fit 63 bits. Short vectors count as filled up with zeros. Rows with equal ids or vectors
-    are rows of their own. Other columns are ignored.
+    In the index and among queries alike, a row takes no part if its id, its vector or a component is null. Short
+    vectors count as filled up with zeros, and a score beyond 64 bits counts as the nearest that fits. Rows with equal
+    ids or vectors are rows of their own. Other columns are ignored.
     """
 
     annuli: Annuli
@@ -131,13 +137,17 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
+        annuli = self.annuli
+
+        def choose_first(block: pa.Array) -> list:
+            return [list(np.argsort(-annuli.bounds(_matrix(block, annuli.width)))[:, : _WAVE_ENDS[-1]])]
+
         numbered = _usable(queries, id_col, vector_col).withColumn("query_no", F.monotonically_increasing_id())
-        asked = materialize(numbered.withColumnRenamed("vec_id", "query_id"))
-        best = queries.sparkSession.range(0).selectExpr(*(f"id AS {name.split()[0]}" for name in _MATCHES.split(",")))
-        best = _top(best, k)
-        n_annuli = len(self.annuli.annulus)
-        starts = [start for start in (0, *_WAVE_ENDS) if start < n_annuli]
-        for start, end in zip(starts, [*starts[1:], n_annuli]):
+        routed = with_computed(numbered, ["vector"], "first_annuli array<long>", choose_first, _BLOCK_COMPONENTS)
+        asked = materialize(routed.withColumnRenamed("vec_id", "query_id"))
+        best = _top(local_frame(queries.sparkSession, [], T.StructType.fromDDL(_MATCHES)), k)
+        starts = [start for start in (0, *_WAVE_ENDS) if start < len(annuli.annulus)]
+        for start, end in zip(starts, [*starts[1:], None]):
             to_beat = best.where(F.col("rank") == k).select("query_no", F.col("score").alias("to_beat"))
             found = self._wave(asked.join(to_beat, "query_no", "left"), slice(start, end), k)
             best = materialize(_top(best.drop("rank").unionByName(found), k))
@@ -149,13 +159,12 @@ class PivotIndex:
         visits = map_batches(queries, plan, f"annulus int, n_pages long, visitors {visitors}")
         visits = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)))
         tiles = visits.join(self.pages.hint("merge"), ["annulus", "page"]).select("visitors", "rows")
-        return map_batches(tiles, partial(_score_tiles, width=self.annuli.pivots.shape[1], k=k), _MATCHES)
+        return map_batches(tiles, partial(_score_tiles, width=self.annuli.width, k=k), _MATCHES)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<long>").alias("vector"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (square < 2.0**63 * (1 - _ROUNDING)))
+    rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>")).toDF("vec_id", "vector")
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -168,14 +177,18 @@ def _plan_visits(batches: Iterable[pa.RecordBatch], annuli: Annuli, ranks: slice
     """For each block of queries and each annulus, those that have it among these ranks and could gain from it."""
     for block in blocks.in_blocks(batches, "vector", _BLOCK_COMPONENTS):
         to_beat = block["to_beat"].fill_null(_NO_SCORE)
-        bounds = annuli.bounds(_matrix(block["vector"], annuli.pivots.shape[1]))
-        due = np.zeros(bounds.shape, bool)
-        np.put_along_axis(due, np.argsort(-np.floor(bounds), axis=1, kind="stable")[:, ranks], True, axis=1)
+        bounds = annuli.bounds(_matrix(block["vector"], annuli.width))
+        first = block["first_annuli"].flatten().to_numpy().reshape(len(block), -1)
+        # The last wave has no end: it takes all that the others have not.
+        is_last = ranks.stop is None
+        due = np.full(bounds.shape, is_last)
+        np.put_along_axis(due, first[:, : ranks.start] if is_last else first[:, ranks], not is_last, axis=1)
         due &= bounds >= to_beat.to_numpy()[:, None]
         queries = block.select(["query_no", "query_id", "vector"]).append_column("to_beat", to_beat).to_struct_array()
         for entry in np.flatnonzero(due.any(axis=0)):
             visitors = queries.filter(due[:, entry])
-            yield annuli.annulus[[entry]], annuli.n_pages[[entry]], pa.ListArray.from_arrays([0, len(visitors)], visitors)
+            as_one_row = pa.ListArray.from_arrays([0, len(visitors)], visitors)
+            yield annuli.annulus[[entry]], annuli.n_pages[[entry]], as_one_row
 
 
 def _score_tiles(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[tuple]:
@@ -200,9 +213,12 @@ def _score_tiles(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Itera
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products. Floating point is much faster, and exact while no sum can pass 53 bits."""
-    if int(np.abs(queries).max()) * int(np.abs(vectors).max()) * queries.shape[1] < 2**53:
+    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * queries.shape[1]
+    if largest < 2**53:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
-    return queries @ vectors.T
+    if largest <= _MAX_SCORE:
+        return queries @ vectors.T
+    return (queries.astype(object) @ vectors.astype(object).T).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

@@ -10,26 +10,29 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.llm import queries
+from driftline.llm import queries, sql
 from driftline.llm.vector_search import PivotIndex, quantize
 from tests.llm import corpus
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.duck import run_sql
 
 
 def brute_force(rows: list[tuple], k: int, every: int):
     def is_usable(vector) -> bool:
-        return vector is not None and all(x is not None and abs(x) < 2**23 for x in vector)
+        return vector is not None and all(x is not None and abs(x) < 2**55 for x in vector)
 
     usable = [(id_, [math.floor(256 * x) for x in own]) for id_, own in rows if id_ is not None and is_usable(own)]
     for query_id, query in (row for row in usable if row[0] % every == 0):
-        scored = sorted((-sum(map(mul, query, own)), vec_id) for vec_id, own in usable if vec_id != query_id)
+        products = ((sum(map(mul, query, own)), vec_id) for vec_id, own in usable if vec_id != query_id)
+        scored = sorted((-max(min(score, 2**63 - 1), 1 - 2**63), vec_id) for score, vec_id in products)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
 def vectors(spark, rows: list[tuple]):
     ids, values = zip(*rows) if rows else ((), ())
     table = pa.table({"vec_id": pa.array(ids, pa.int64()), "raw": pa.array(values, pa.list_(pa.float64()))})
-    return corpus.with_clashes(spark.createDataFrame(table).withColumn("vector", quantize(F.col("raw"))), "score", "rank")
+    quantized = spark.createDataFrame(table).withColumn("vector", quantize(F.col("raw")))
+    return corpus.with_clashes(quantized, "score", "rank")
 
 
 def clustered(n_rows: int, scales=(1.0,)) -> list[tuple]:
@@ -38,7 +41,7 @@ def clustered(n_rows: int, scales=(1.0,)) -> list[tuple]:
     return list(enumerate((points * random.choice(scales, (n_rows, 1))).tolist()))
 
 
-@pytest.mark.parametrize("largest", [1.0, 1e6])
+@pytest.mark.parametrize("largest", [1.0, 1e7])
 def test_the_top_k_are_exact_with_ties_copies_and_odd_vectors(spark, largest):
     rows = clustered(1200, scales=(0.01, 1.0, 3.0, largest))
     rows += [(2000 + number, rows[0][1]) for number in range(600)]
@@ -68,3 +71,4 @@ def test_the_query_finds_the_neighbours_of_brute_force(spark, recorded_dir):
     result = queries.nearest_vectors(spark, recorded_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert_same_rows(result, brute_force(rows, k=5, every=50))
+    assert_same_rows(result, rows_of(run_sql(sql.NEAREST_VECTORS, recorded_dir)))
