@@ -24,9 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are in none of the languages which ``lang`` labels, and those without a letter.
 
     Only the text and the source, which stands in for a host, decide. So a null or wrong ``lang`` costs no document.
+    Without any label there is no language to tell, and all rows stay.
     """
-    identified = LanguageIdentifier.fit(docs).identify(_boxed(docs), address_col="source")
-    return _unboxed(identified.where(has_known_language()), docs)
+    model = LanguageIdentifier.fit(docs)
+    if not model.languages:
+        return docs
+    return _unboxed(model.identify(_boxed(docs), address_col="source").where(has_known_language()), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source, the null one too, its share of the training words.
 
-    A document appears once for each time that it is taken, and never if it has no words.
+    The rows are in the order of the mix. A document appears once for each time that it is taken, and never if it has
+    no words.
     """
-    return _unboxed(training_mix(_boxed(docs)).documents, docs)
+    return _unboxed(training_mix(_boxed(docs)).documents.orderBy("word_offset"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class Fusion:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``log_odds`` has a row for each language: how much likelier each hashed trigram is in it than in arbitrary text."""
+    """``log_odds`` has a row per language: how much likelier each hashed trigram is in it than in arbitrary text."""
 
     languages: tuple[str, ...]
     log_odds: np.ndarray
@@ -88,7 +88,7 @@ class LanguageIdentifier:
         text_col: str = "text",
         label_col: str = "lang",
     ) -> LanguageIdentifier:
-        """Count trigrams in a sample of whole texts within the two bounds. Rows with a null text or label are skipped."""
+        """Count trigrams in a sample of whole texts within the two bounds. Null texts and labels are skipped."""
         labelled = examples.select(F.make_valid_utf8(text_col).alias("text"), F.col(label_col).alias("label"))
         sample = labelled_sample(labelled.where(F.col("label") != UNDETERMINED), rows_per_language, bytes_per_language)
         languages = tuple(sorted(sample["label"].unique().to_pylist()))
@@ -117,7 +117,8 @@ class LanguageIdentifier:
         """
         names = [*self.languages, UNDETERMINED]
         evidence, own_host, host, others, posterior, verdict = (f"work_{unique_token()}" for _ in range(6))
-        address, declared = (F.col(name) if name else F.lit(None).cast("string") for name in (address_col, declared_col))
+        unknown = F.lit(None).cast("string")
+        address, declared = (F.col(name) if name else unknown for name in (address_col, declared_col))
         declared = F.substring_index(F.lower(declared), "-", 1)
         outputs = f"{evidence} struct<logs: array<double>, vote: array<double>>"
         weigh = partial(_weigh_texts, log_odds=self.log_odds)
@@ -169,7 +170,8 @@ class LanguageIdentifier:
 
 
 def _summed(votes: DataFrame, n_names: int, *keys: str) -> DataFrame:
-    return votes.groupBy(*keys).agg(F.array(*(F.sum(F.col("votes")[number]) for number in range(n_names))).alias("votes"))
+    sums = (F.sum(F.col("votes")[number]) for number in range(n_names))
+    return votes.groupBy(*keys).agg(F.array(*sums).alias("votes"))
 
 
 def _host_votes(votes: DataFrame, overall: list[float], smoothing: float) -> DataFrame:
@@ -184,13 +186,11 @@ def _host_votes(votes: DataFrame, overall: list[float], smoothing: float) -> Dat
 
     def with_prior(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         joined = children.join(parents.select(key, F.col("votes").alias("around"), "prior"), key)
-        weights = [
-            F.greatest(F.col("around")[number] - F.col("votes")[number], F.lit(0.0)) + smoothing * F.col("prior")[number]
-            for number in range(len(overall))
-        ]
+        others = F.zip_with("around", "votes", lambda around, own: F.greatest(around - own, F.lit(0.0)))
+        weights = F.zip_with(others, "prior", lambda other, prior: other + smoothing * prior)
         total = F.aggregate("prior", F.lit(0.0), lambda so_far, weight: so_far + weight)
-        weighted = joined.withColumn("prior", F.array(*weights)).withColumn("around", total)
-        return weighted.withColumn("prior", F.transform("prior", lambda weight: weight / F.col("around"))).drop("around")
+        weighted = joined.withColumn("prior", weights).withColumn("total", total)
+        return weighted.select(*children.columns, F.transform("prior", lambda own: own / F.col("total")).alias("prior"))
 
     hosts = with_prior(hosts, with_prior(domains, suffixes, "suffix"), "domain")
     return hosts.select("host", F.zip_with("votes", "prior", lambda own, prior: own + smoothing * prior))
@@ -215,7 +215,8 @@ def _weigh_texts(texts: pa.Array, log_odds: np.ndarray) -> list[pa.Array]:
     """For each text, the log likelihood of each language and of arbitrary text, and the vote that these alone give."""
     buckets, bounds = _trigrams(texts)
     # Each byte stands in three trigrams, and should count once.
-    logs = np.column_stack([*(blocks.sum_runs(row.take(buckets), bounds) / 3 for row in log_odds), np.zeros(len(texts))])
+    by_language = [blocks.sum_runs(row.take(buckets), bounds) / 3 for row in log_odds]
+    logs = np.column_stack([*by_language, np.zeros(len(texts))])
     odds = np.exp(logs - logs.max(axis=1, keepdims=True))
     vote = odds / odds.sum(axis=1, keepdims=True) * (np.diff(bounds) > 0)[:, None]
     offsets = np.arange(len(texts) + 1) * logs.shape[1]

@@ -1,4 +1,4 @@
-"""Language identification: accuracy on unseen texts, and each kind of evidence on its own."""
+"""Language identification: accuracy on unseen texts, and each kind of evidence. The addresses are made up."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def model(spark) -> LanguageIdentifier:
 
 def test_texts_speak_for_themselves_and_the_rest_are_undetermined(spark, model):
     dice = random.Random(2)
-    known = [(corpus.prose(dice, length, language), language) for language in corpus.SYLLABLES for length in (4, 200_000)]
+    known = [(corpus.prose(dice, length, own), own) for own in corpus.SYLLABLES for length in (4, 200_000)]
     unknown = [(text, UNDETERMINED) for text in (None, "", " 12 ### ", "это совсем другой язык", "これは別の言語です")]
     rows = [(None, *case) for case in known + unknown + known[:1]]
     result = model.identify(corpus.with_clashes(corpus.frame(spark, rows), "language"), address_col="source")
@@ -64,7 +64,7 @@ def test_priors_come_from_the_host_then_the_domain_then_the_suffix_and_yield_to_
 
 def test_markup_gives_its_declaration_and_its_content(spark):
     pages = {
-        '<HTML class=x LANG="de-AT"><script>a</p>b</script><nav>c</nav><!-- d -->eins&amp;<b>zwei': ("de", ["eins", "zwei"]),
+        '<HTML id=x LANG="de-AT"><script>a</p>b</script><nav>c</nav><!-- d -->ja&amp;<b>nein': ("de", ["ja", "nein"]),
         "<html><meta content='fr' http-equiv='Content-Language'>1 < 2<style>cut": ("fr", ["1", "<", "2"]),
         '<html lang=""><p lang="es">': (None, []),
         None: (None, []),

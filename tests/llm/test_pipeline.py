@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, work):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in kept[-1])
 
 
-@pytest.mark.parametrize("rows", [[], CLEAN])
-def test_the_whole_pipeline_runs(spark, tmp_path, rows):
+@pytest.mark.parametrize(("rows", "n_encoded"), [([], 0), ([(1, None), (2, " ")], 0), (CLEAN, 60)])
+def test_the_whole_pipeline_runs(spark, tmp_path, rows, n_encoded):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1.5 * len(rows)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == n_encoded
