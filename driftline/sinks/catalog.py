@@ -154,9 +154,7 @@ class CatalogTable:
             return self.partitions()
         self.finish_appends()
         listed = [partition for partition in self.partitions() if partition[-2].startswith(run_prefix)]
-        for log in RunLog.all_in(self._logs):
-            while log.run.startswith(run_prefix) and (mark := self._settled(log)) and mark.phase == Phase.OPEN:
-                log.advance(mark, dataclasses.replace(mark, phase=Phase.CLOSED))
+        self._close(listed)
         return listed
 
     def finish_appends(self) -> None:
@@ -208,6 +206,7 @@ class CatalogTable:
         leaves it either wholly old or wholly new. Writers of a table that is not replay-safe must
         pause meanwhile, or their rows stay behind in the old folder.
         """
+        self._close(partitions)
         if self.partition_columns:
             folder = self._location() / f"rewrite-{unique_token()}"
         else:
@@ -254,6 +253,12 @@ class CatalogTable:
     def _logs(self) -> SharedPath:
         return self._location() / f"_runs{self._details.get('table_properties', {}).get(_IDENTITY, '')}"
 
+    def _close(self, partitions: Collection[Partition]) -> None:
+        closing = {partition[-2:] for partition in partitions}
+        for log in RunLog.all_in(self._logs) if self.replay_safe else ():
+            while (mark := self._settled(log)) and mark.phase == Phase.OPEN and (log.run, str(mark.first)) in closing:
+                log.advance(mark, dataclasses.replace(mark, phase=Phase.CLOSED))
+
     def _settled(self, log: RunLog) -> Mark | None:
         """A run's mark once all files of its last batch are in place. Whoever finds them astray moves them."""
         while (mark := log.mark()) and mark.phase == Phase.ADDING:
