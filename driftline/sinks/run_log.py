@@ -8,6 +8,8 @@ from urllib.parse import quote, unquote
 
 from driftline.storage import SharedPath
 
+_LISTINGS = 5
+
 
 class Phase(enum.IntEnum):
     # The last batch is committed, but some of its files may still lie in their staging folder.
@@ -55,7 +57,11 @@ class RunLog:
 
     def mark(self) -> Mark | None:
         folder = self.logs / self.safe_name
-        return max((Mark.parse(marker.name) for marker in folder.folders()), default=None) if folder.exists() else None
+        # A listing can miss a marker that is being renamed just then.
+        for _ in range(_LISTINGS if folder.exists() else 0):
+            if markers := folder.folders():
+                return max(Mark.parse(marker.name) for marker in markers)
+        return None
 
     def advance(self, old: Mark | None, new: Mark) -> bool:
         """Replace the mark, unless someone else has replaced it since it was read."""

@@ -137,6 +137,19 @@ def scratch_folder(spark: SparkSession) -> Iterator[SharedPath]:
         folder.delete()
 
 
+@contextmanager
+def split_by(frame: DataFrame, column: str) -> Iterator[dict[int, DataFrame]]:
+    """Inside a ``with`` block, the other columns for each value of an integer column, in order of that value.
+
+    The parts are filed apart in a :func:`scratch_folder`, so that working on one does not read the others.
+    """
+    with scratch_folder(frame.sparkSession) as scratch:
+        frame.hint("rebalance", column).write.partitionBy(column).parquet((scratch / "parts").uri)
+        reader = frame.sparkSession.read.schema(frame.drop(column).schema)
+        folders = {int(folder.name.partition("=")[2]): folder for folder in (scratch / "parts").folders("*=*")}
+        yield {value: reader.parquet(folders[value].uri) for value in sorted(folders)}
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives lost executors."""
     shared_root(frame.sparkSession)

@@ -19,7 +19,7 @@ from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.database import with_json_text
 from driftline.sinks.evolve import fit_rows
 from driftline.sinks.table import Batch, missing_fields
-from driftline.storage import cached
+from driftline.storage import split_by
 from driftline.streaming.job import MicroBatch
 
 _INTERVAL = bookkeeping("interval")
@@ -52,17 +52,15 @@ class MappedAppends:
         fitted = fit_rows(flattened, table.schema(), loader.on_misfit, exact_kinds=loader.exact_kinds)
 
         entries, types = [], {field.name: field for field in fitted.schema}
-        # Cached as text, because a cache sets aside megabytes for each variant column.
-        with cached(with_json_text(fitted).sortWithinPartitions(_INTERVAL)) as rows:
+        with split_by(with_json_text(fitted), _INTERVAL) as rows:
             for turn, (interval, paths) in enumerate(sorted(found.items())):
                 names = [
                     name
                     for name, feeds in plan.items()
                     if any(feed.path in paths and feed.applies_in(interval) for feed in feeds)
                 ]
-                own = rows.where(F.col(_INTERVAL) == interval)
                 fields = [types[name] for name in names + carried]
-                added = self._append(own, fields, Batch(batch.id.run, batch.id.number << 32 | turn))
+                added = self._append(rows[interval], fields, Batch(batch.id.run, batch.id.number << 32 | turn))
                 start = datetime.datetime.fromtimestamp(interval, datetime.UTC)
                 entries += [(start, name, name in added) for name in names]
         if self.log:

@@ -30,7 +30,7 @@ from driftline.plans.sizing import local_frame
 from driftline.plans.types import Paths, Seen
 from driftline.sinks.catalog import CatalogTable
 from driftline.sources.streams import union_all
-from driftline.storage import SharedPath, materialize, scratch_folder
+from driftline.storage import materialize, split_by
 from driftline.streaming.job import MicroBatch
 from driftline.threads import in_parallel
 
@@ -67,11 +67,8 @@ class StrictAppend:
     def __call__(self, batch: MicroBatch) -> None:
         spark, layout = self.loader.table.spark, self.loader.layout
         texts = batch.records.select(F.zeroifnull(F.unix_seconds(BATCH_START)).alias("start"), "text")
-        with scratch_folder(spark) as scratch:
-            # Filed by interval, so that typing one does not read the others.
-            texts.hint("rebalance", "start").write.partitionBy("start").parquet((scratch / "texts").uri)
-            intervals = sorted((scratch / "texts").folders("start=*"), key=_start_of)
-            outcomes = in_parallel(spark, partial(_read_interval, layout=layout), intervals)
+        with split_by(texts, "start") as intervals:
+            outcomes = in_parallel(spark, lambda start: _read_interval(start, intervals[start], layout), intervals)
             reached = outcomes if self.failures else takewhile(lambda outcome: isinstance(outcome, _Typed), outcomes)
             if typed := [outcome for outcome in reached if isinstance(outcome, _Typed)]:
                 messages = union_all(own.messages for own in typed).hint("rebalance")
@@ -104,18 +101,14 @@ def strict_columns(schema: T.StructType, layout: Layout) -> dict[str, Path]:
     return nested_columns(schema, layout)
 
 
-def _start_of(folder: SharedPath) -> int:
-    return int(folder.name.partition("=")[2])
-
-
-def _read_interval(folder: SharedPath, layout: Layout) -> _Typed | _Failed:
-    nested = read_with_inferred_schema(folder.spark.read.schema("text string").parquet(folder.uri))
+def _read_interval(start: int, texts: DataFrame, layout: Layout) -> _Typed | _Failed:
+    nested = read_with_inferred_schema(texts)
     try:
         columns = strict_columns(nested.schema, layout)
     except DriftlineError as error:
-        return _Failed(datetime.datetime.fromtimestamp(_start_of(folder), datetime.UTC), error)
+        return _Failed(datetime.datetime.fromtimestamp(start, datetime.UTC), error)
     messages = nested.selectExpr(
-        f"timestamp_seconds({_start_of(folder)}) AS {BATCH_START}",
+        f"timestamp_seconds({start}) AS {BATCH_START}",
         f"CAST({sql_name(layout.key)} AS string) AS message_key",
         "to_variant_object(struct(*)) AS message",
     )
