@@ -80,6 +80,7 @@ def with_computed(
             columns = batch.flatten()
             for part in cuts(sizes_of(columns[0]), limit):
                 yield _as_batch(compute(*(column[part] for column in columns)), layout).to_struct_array()
+        _release_memory()
 
     # Without this mark, a filter on an output would be given a second copy of the whole computation.
     function = F.arrow_udf(run, schema).asNondeterministic()
@@ -90,7 +91,12 @@ def with_computed(
 def map_batches(frame: DataFrame, work: Callable, outputs: str) -> DataFrame:
     """``mapInArrow`` for a generator that yields plain sequences of columns, in the order of ``outputs`` (DDL)."""
     layout = to_arrow_schema(T.StructType.fromDDL(outputs))
-    return frame.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in work(batches)), outputs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, layout) for columns in work(batches))
+        _release_memory()
+
+    return frame.mapInArrow(run, outputs)
 
 
 def table_maker(outputs: str) -> Callable[..., pa.Table]:
@@ -136,6 +142,12 @@ def in_fold_zero(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would hold on to the most memory that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -36,7 +36,7 @@ SMOOTHING = 0.1
 
 _OTHER, _FIRST_WORD = END + 1, END + 2
 _LISTED_WORD_BYTES = 64
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _WEIGHTS_PER_ROW = 1 << 10
 _LOTS = 1 << 16
 
@@ -170,7 +170,7 @@ class LanguageModel:
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Counts by word for each block of texts. The ends are counted under null."""
-    for block in blocks.in_blocks(batches, "text", _BLOCK_BYTES):
+    for block in blocks.in_blocks(batches, "text", 2 * _BLOCK_BYTES):
         words, _ = blocks.word_list(pc.ascii_lower(block["text"]))
         yield words.value_counts().flatten()
         yield [None], [len(block)]
