@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.storage import materialize
@@ -29,10 +29,10 @@ def labelled_sample(
 
     # Lots are uniform, so those that can be drawn lie well within a known share of their range.
     in_reach = (F.col("lot") / 2.0**64 + 0.5) * F.col("count") <= 2 * rows_per_label + 100
-    lots = lots.join(F.broadcast(lots.groupBy("label").count()), "label").where(in_reach)
-    in_turn = Window.partitionBy("label").orderBy("lot")
-    lots = lots.withColumn("turn", F.row_number().over(in_turn))
-    lots = lots.where(F.col("turn") <= rows_per_label).withColumn("spent", F.sum("size").over(in_turn))
-    drawn = F.broadcast(lots.where(F.col("spent") <= bytes_per_label).select("lot", "label"))
+    counts = F.broadcast(lots.groupBy("label").count())
+    reachable = lots.join(counts, "label").where(in_reach).toArrow().sort_by("lot")
+    sizes = reachable.to_pandas().groupby("label")["size"]
+    fits = (sizes.cumcount() < rows_per_label) & (sizes.cumsum() <= bytes_per_label)
+    drawn = F.broadcast(examples.sparkSession.createDataFrame(reachable.filter(fits.to_numpy(bool))))
     sample = texts.select("lot", "text").join(drawn, "lot").dropDuplicates(["lot", "label"]).toArrow()
     return sample.sort_by([("lot", "ascending"), ("label", "ascending")]).select(["text", "label"]).combine_chunks()
