@@ -44,7 +44,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 # Anchors are found in pieces of text that fit a processor's cache. No passage has more windows than a piece.
 _PIECE_WINDOWS = 1 << 15
-_WINDOWS_PER_RANGE = 1 << 20
+_WINDOWS_PER_RANGE, _RANGES_PER_CORE = 1 << 20, 8
 # One window of a run: its digest, the digest of its passage and its offset there.
 _RUN_ENTRY = np.dtype([("window", "S16"), ("passage", "V16"), ("offset", "u2")])
 
@@ -87,7 +87,7 @@ def _sightings_of_shared_anchors(texts: DataFrame, width: int, store: Store) ->
     """Where the passages lie whose anchor occurs more than once, in them or anywhere."""
     outputs = f"{key_schema(texts)}, position long, length int, anchor long, occurrences int, passage binary"
     sightings = store(map_batches(spread(texts), partial(_find_passages, width=width), outputs))
-    shared = sightings.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1")
+    shared = store(sightings.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1").select("anchor"))
     return sightings.join(shared, "anchor", "left_semi").drop("occurrences")
 
 
@@ -105,7 +105,8 @@ def _distinct_passages(texts: DataFrame, sightings: DataFrame) -> DataFrame:
 def _repeats_in(passages: DataFrame, width: int, shard_bytes: int, store: Store) -> DataFrame:
     """The spans of each ``passage`` that repeated windows cover, from ``start`` to ``end``."""
     (windows,) = passages.agg(F.sum(F.col("length") - width + 1)).first()
-    n_ranges = math.ceil((windows or 1) / _WINDOWS_PER_RANGE)
+    cores = passages.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(math.ceil((windows or 0) / _WINDOWS_PER_RANGE), _RANGES_PER_CORE * cores)
     ordered = passages.repartitionByRange("anchor", "passage").sortWithinPartitions("anchor", "passage")
     search = partial(_search_shards, width=width, shard_bytes=shard_bytes, n_ranges=n_ranges)
     spans = "passage binary, start int, end int"
@@ -204,10 +205,10 @@ def _search_shards(batches: Iterable[pa.RecordBatch], width: int, shard_bytes: i
         run["passage"] = blocks.utf8_bytes(shard["passage"])[0].view("V16")[rows]
         run["offset"] = starts - bounds[rows]
         run = run[np.argsort(run["window"])]
-        pieces = np.split(run, np.searchsorted(run["window"], splitters))
-        filled = [number for number, piece in enumerate(pieces) if len(piece)]
-        blank = pa.nulls(len(filled))
-        yield blank, blank, blank, filled, [pieces[number].tobytes() for number in filled]
+        numbers = np.searchsorted(splitters, run["window"].astype(splitters.dtype), "right")
+        firsts = np.flatnonzero(blocks.run_starts(numbers))
+        blank = pa.nulls(len(firsts))
+        yield blank, blank, blank, numbers[firsts], [piece.tobytes() for piece in np.split(run, firsts[1:])]
 
 
 def _sorted_windows(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

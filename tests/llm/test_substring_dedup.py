@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from driftline.llm import queries, substring_dedup
+from driftline.llm import queries
 from driftline.llm.substring_dedup import remove_repeated_substrings
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
@@ -40,12 +40,12 @@ def awkward_rows(width: int) -> list[tuple]:
         *("z" * width, "y" * (width + 1), "abc" * 30_000, f"é{passage}é", f"É{passage}è"),
         corpus.prose(dice, 15_000),
     ]
-    return [*enumerate(texts), *[(-1, corpus.prose(dice, 200))] * 2, (None, passage), (None, corpus.prose(dice, 200)), (8, twice)]
+    odd_ids = [*[(-1, corpus.prose(dice, 200))] * 2, (None, passage), (None, corpus.prose(dice, 200)), (8, twice)]
+    return [*enumerate(texts), *odd_ids]
 
 
 @pytest.mark.parametrize(("width", "shard_bytes"), [(400, 1 << 19), (400, 3000), (40, 500), (2, 200)])
-def test_exactly_the_repeated_bytes_go_however_small_the_shards(spark, monkeypatch, width, shard_bytes):
-    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_RANGE", 4000)
+def test_exactly_the_repeated_bytes_go_however_small_the_shards(spark, width, shard_bytes):
     rows = awkward_rows(width)
     result = remove_repeated_substrings(corpus.with_clashes(corpus.frame(spark, rows), "kept_text"), width, shard_bytes)
     expected = [(*row, row[2].decode(errors="ignore")) for row in brute_force(rows, width)]
