@@ -73,7 +73,7 @@ class Lexicon(NamedTuple):
     def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The words of some texts, the bounds of each text's, their ranks (-1 if unlisted), and all tokens' symbols."""
         words, bounds = blocks.word_list(pc.ascii_lower(texts))
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.intp)
         symbols = np.full(len(self.words) + 1, _OTHER, np.int32)
         symbols[: self.n_predicted] = np.arange(self.n_predicted) + _FIRST_WORD
         return words, bounds, ranks, np.insert(symbols.take(ranks), bounds[1:], END)
@@ -209,15 +209,23 @@ def _trained(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float,
 
 
 def _read_texts(batches: Iterable[pa.RecordBatch], network: Network, lexicon: Lexicon) -> Iterator[tuple]:
+    """Symbols take less room than words, so the network gets several blocks at once, and more long texts to pair."""
+    for several in blocks.in_blocks(batches, "text", 4 * _BLOCK_BYTES):
+        read = [_look_up(block["text"], lexicon) for block in blocks.in_blocks([several], "text", _BLOCK_BYTES)]
+        unlisted, *numbers = zip(*read)
+        symbols, n_tokens, n_listed, n_other, *log_sums = map(np.concatenate, numbers)
+        likelihoods = network.log_likelihoods(symbols, blocks.bounds_of(n_tokens))
+        keys = (several[name] for name in KEY)
+        yield *keys, n_tokens, n_listed, n_other, likelihoods, *log_sums, pa.concat_arrays(unlisted)
+
+
+def _look_up(texts: pa.Array, lexicon: Lexicon) -> tuple:
+    """Each text's unlisted words, the symbols of all tokens, and each text's counts and sums of log counts."""
+    words, bounds, ranks, symbols = lexicon.read(texts)
     # By rank, with a last entry for the unlisted words.
     logs = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
     is_other = np.arange(len(logs)) >= lexicon.n_predicted
-    for block in blocks.in_blocks(batches, "text", _BLOCK_BYTES):
-        words, bounds, ranks, symbols = lexicon.read(block["text"])
-        by_rank = (is_other, logs * ~is_other, logs * is_other)
-        n_other, *log_sums = (blocks.sum_runs(values.take(ranks), bounds) for values in by_rank)
-        n_words, n_unlisted = np.diff(bounds), blocks.sum_runs(ranks < 0, bounds)
-        unlisted = pa.ListArray.from_arrays(blocks.bounds_of(n_unlisted), words.take(np.flatnonzero(ranks < 0)))
-        likelihoods = network.log_likelihoods(symbols, blocks.bounds_of(n_words + 1))
-        keys = (block[name] for name in KEY)
-        yield *keys, n_words + 1, n_words - n_unlisted, n_other, likelihoods, *log_sums, unlisted
+    sums = (blocks.sum_runs(values.take(ranks), bounds) for values in (is_other, logs * ~is_other, logs * is_other))
+    missed = np.flatnonzero(ranks < 0)
+    firsts, n_words = np.searchsorted(missed, bounds), np.diff(bounds)
+    return pa.ListArray.from_arrays(firsts, words.take(missed)), symbols, n_words + 1, n_words - np.diff(firsts), *sums

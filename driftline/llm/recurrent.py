@@ -107,25 +107,10 @@ class Network(NamedTuple):
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each whole text, every symbol given all before it in that text."""
-        order = np.argsort(-np.diff(bounds), kind="stable")
-        starts, lengths = bounds[:-1][order], np.diff(bounds)[order]
-        inputs = np.append(END, symbols[:-1])
-        totals, state, done = np.zeros(len(order)), self._empty_state(len(order)), 0
-        layers, picking = [layer / math.log(2) for layer in self._output_layers], self._picking()
-        # The longest texts come first, so lanes retire from the right and windows lengthen as they do.
-        while lanes := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + max(1, _SCORED_AT_ONCE // lanes), lengths[lanes // 2]))[:, None]
-            places = starts[:lanes] + steps
-            states = self._forward(inputs.take(places, mode="clip"), state[:, :lanes]).states
-            targets = np.where(steps < lengths[:lanes], symbols.take(places, mode="clip"), -1)
-            cells, features, wanted = _by_target(states, targets)
-            sums = np.empty((2, len(cells)), features.dtype)
-            for level, rows, columns in self._softmaxes(wanted):
-                odds = layers[level][rows] @ features[columns].T
-                np.add.reduce(np.exp2(odds, out=odds), out=sums[level, columns])
-            logs = np.einsum("ij,ij->i", features, picking.take(wanted, axis=0)) - np.log(sums).sum(axis=0)
-            totals[order[:lanes]] += np.bincount(cells % lanes, logs, lanes)
-            state, done = states[-1], done + len(steps)
+        lengths, totals = np.diff(bounds), np.empty(len(bounds) - 1)
+        # Texts of about one length run together, so that few lanes are idle.
+        for texts in np.split(np.argsort(-lengths, kind="stable"), range(_MAX_LANES, len(lengths), _MAX_LANES)):
+            totals[texts] = self._run_lanes(symbols, bounds[texts], lengths[texts])
         return totals
 
     def gradients(
@@ -163,6 +148,26 @@ class Network(NamedTuple):
         self._backward(inputs, trace, by_cell.reshape(*targets.shape, -1).transpose(0, 2, 1), found)
         return Weights(*(layer * (1 / len(cells)) for layer in found)), trace.states[-1]
 
+    def _run_lanes(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The longest texts come first, so lanes retire from the right, and windows lengthen as they do."""
+        totals, state, done = np.zeros(len(starts)), self._empty_state(len(starts)), 0
+        layers, picking = [layer / math.log(2) for layer in self._output_layers], self._picking()
+        while lanes := np.count_nonzero(lengths > done):
+            steps = np.arange(done, min(done + max(1, _SCORED_AT_ONCE // lanes), lengths[0]))[:, None]
+            places = starts[:lanes] + steps
+            inputs = np.where(steps > 0, symbols.take(places - 1, mode="clip"), END)
+            states = self._forward(inputs, state[:, :lanes]).states
+            targets = np.where(steps < lengths[:lanes], symbols.take(places, mode="clip"), -1)
+            cells, features, wanted = _by_target(states, targets)
+            sums = np.empty((2, len(cells)), features.dtype)
+            for level, rows, columns in self._softmaxes(wanted):
+                odds = layers[level][rows] @ features[columns].T
+                np.add.reduce(np.exp2(odds, out=odds), out=sums[level, columns])
+            logs = np.einsum("ij,ij->i", features, picking.take(wanted, axis=0)) - np.log(sums).sum(axis=0)
+            totals[:lanes] += np.bincount(cells % lanes, logs, lanes)
+            state, done = states[-1], done + len(steps)
+        return totals
+
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, hidden = self.weights, len(state)
         embedded = weights.embeddings.take(inputs, axis=0)

@@ -79,6 +79,7 @@ def test_gradients_agree_with_finite_differences():
 @pytest.mark.parametrize("window_cells", [1, 10, 10_000])
 def test_the_state_is_carried_through_whole_texts_whatever_the_window(monkeypatch, window_cells):
     monkeypatch.setattr(recurrent, "_SCORED_AT_ONCE", window_cells)
+    monkeypatch.setattr(recurrent, "_MAX_LANES", 3)
     network, dice = random_network(), random.Random(1)
     texts = [[*dice.choices(range(1, 7), k=length), END] for length in (0, 3, 150, 3, 40)]
     found = network.log_likelihoods(np.concatenate(texts), bounds_of(list(map(len, texts))))
