@@ -7,6 +7,7 @@ with the word it stands for, and so lands near it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from driftline.plans.sizing import spread
 
 _GRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
+# A text speaks for a subword once for each of its distinct words that hold it, up to this many times.
+_VOTES_PER_TEXT = 3
 _AROUND_WORDS = "!\"#%&'()*,-./:;<>?[]_{|}~«»¡¿“”‘’…"
 
 
@@ -33,14 +36,21 @@ class ToxicityTraining:
     """How the model is fitted.
 
     The sample has at most ``rows_per_label`` whole texts and ``bytes_per_label`` bytes of each label. Only subwords
-    whose frequency differs between the labels get a vector, at most ``max_subwords`` of them, and ``min_evidence`` is
-    the G-test statistic that they need. The others stay zero, which keeps wrong labels from being learned by heart.
+    that are typical of toxic texts get a vector, at most ``max_subwords`` of them, and ``min_evidence`` is the G-test
+    statistic that they need. The others stay zero, which keeps wrong labels from being learned by heart.
+
+    Subwords are added in rounds, each from the toxic texts that the model so far misses, so that the abuse of a common
+    language cannot drown that of a rare one. ``min_lifts`` says for each round how many times more frequent a subword
+    must be there than in clean texts. Later rounds ask for more, because wrong labels gather among the missed texts.
+    The loss takes the share ``wrong_labels`` to be flipped, so a text that clearly belies its label teaches little.
     """
 
     rows_per_label: int = 4000
     bytes_per_label: int = 12 << 20
     max_subwords: int = 2048
-    min_evidence: float = 20.0
+    min_evidence: float = 32.0
+    min_lifts: tuple[float, ...] = (8.0, 30.0, 30.0)
+    wrong_labels: float = 0.01
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.1
@@ -79,11 +89,19 @@ class ToxicityModel:
 
     @classmethod
     def fit_sample(cls, texts: pa.Array, labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-        parts = [(texts[part], labels[part]) for part in blocks.cuts(blocks.sizes_of(texts), blocks.BLOCK_BYTES // 4)]
-        buckets = _telling_subwords(parts, np.bincount(labels, minlength=2), training)
-        slots = _slots(buckets)
-        shares = np.concatenate([np.empty((0, len(buckets)), np.float32), *(_shares(own, slots) for own, _ in parts)])
-        return cls(buckets, *_train(shares, labels, training))
+        """Learn from all of some texts that fit in memory, each with its label 0 or 1."""
+        clean, missed = _votes(texts.filter(labels == 0)), labels == 1
+        model = cls(np.empty(0, np.int64), *_train(np.empty((len(texts), 0), np.float32), labels, training))
+        for min_lift in training.min_lifts:
+            telling = _telling_subwords(_votes(texts.filter(missed)), clean, min_lift, training.min_evidence)
+            added = telling[~np.isin(telling, model.buckets)][: training.max_subwords - len(model.buckets)]
+            if not len(added):
+                break
+            buckets = np.union1d(model.buckets, added)
+            shares = _shares(texts, buckets)
+            model = cls(buckets, *_train(shares, labels, training))
+            missed = labels > (shares @ model.embeddings @ model.weights + model.bias).argmax(axis=1)
+        return model
 
     def score(self, docs: DataFrame, text_col: str = "text", output_col: str = "toxicity") -> DataFrame:
         """Add the probability that each whole text is toxic, in place of any column of that name.
@@ -152,35 +170,43 @@ def _bags(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray,
     return np.repeat(rows, n_kept[own]), buckets[entries], np.repeat(weights, n_kept[own])
 
 
-def _telling_subwords(parts: list, n_texts: np.ndarray, training: ToxicityTraining) -> np.ndarray:
-    """The buckets whose number of texts depends most on the label."""
-    holding = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for texts, labels in parts:
-        rows, buckets, _ = _bags(texts)
-        pairs = np.sort(rows << _BUCKET_BITS | buckets)
-        pairs = pairs[blocks.run_starts(pairs)]
-        cells = labels[pairs >> _BUCKET_BITS] << _BUCKET_BITS | pairs & ((1 << _BUCKET_BITS) - 1)
-        np.add.at(holding.reshape(-1), cells, np.int32(1))
-    seen = np.flatnonzero(holding.any(axis=0))
-    observed = np.stack([holding[:, seen], n_texts[:, None] - holding[:, seen]])
-    expected = observed.sum(axis=1, keepdims=True) * n_texts[:, None] / max(n_texts.sum(), 1)
+def _in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[part] for part in blocks.cuts(blocks.sizes_of(texts), blocks.BLOCK_BYTES // 4))
+
+
+def _votes(texts: pa.Array) -> np.ndarray:
+    """How many times the texts speak for each bucket."""
+    votes = np.zeros(1 << _BUCKET_BITS, np.int32)
+    for part in _in_parts(texts):
+        rows, buckets, _ = _bags(part)
+        pairs, n_words = np.unique(rows << _BUCKET_BITS | buckets, return_counts=True)
+        np.add.at(votes, pairs & (len(votes) - 1), np.minimum(n_words, _VOTES_PER_TEXT).astype(np.int32))
+    return votes
+
+
+def _telling_subwords(toxic: np.ndarray, clean: np.ndarray, min_lift: float, min_evidence: float) -> np.ndarray:
+    """The buckets whose share of the votes is far higher in toxic texts, surest first. One text is never enough."""
+    totals = np.array([[toxic.sum()], [clean.sum()]], np.float64)
+    seen = np.flatnonzero(toxic > _VOTES_PER_TEXT)
+    seen = seen[toxic[seen] * totals[1] > min_lift * clean[seen] * totals[0]]
+    votes = np.stack([toxic[seen], clean[seen]])
+    observed = np.stack([votes, totals - votes])
+    expected = observed.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    return np.sort(seen[best[evidence[best] >= training.min_evidence]])
+    best = np.argsort(-evidence, kind="stable")
+    return seen[best[evidence[best] >= min_evidence]]
 
 
-def _slots(buckets: np.ndarray) -> np.ndarray:
+def _shares(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
+    """The matrix that turns the vectors of these buckets into the texts' averages."""
     slots = np.full(1 << _BUCKET_BITS, -1, np.int32)
     slots[buckets] = np.arange(len(buckets))
-    return slots
-
-
-def _shares(texts: pa.Array, slots: np.ndarray) -> np.ndarray:
-    """The matrix that turns the subwords' vectors into the texts' averages."""
-    rows, buckets, weights = _bags(texts, slots)
-    width = slots.max() + 1
-    cells = np.bincount(rows * width + slots[buckets], weights, len(texts) * width)
-    return cells.reshape(len(texts), width).astype(np.float32)
+    parts = []
+    for part in _in_parts(texts):
+        rows, found, weights = _bags(part, slots)
+        cells = np.bincount(rows * len(buckets) + slots[found], weights, len(part) * len(buckets))
+        parts.append(cells.reshape(len(part), -1).astype(np.float32))
+    return np.concatenate(parts)
 
 
 def _train(shares: np.ndarray, labels: np.ndarray, training: ToxicityTraining) -> list[np.ndarray]:
@@ -192,11 +218,16 @@ def _train(shares: np.ndarray, labels: np.ndarray, training: ToxicityTraining) -
         np.log(np.bincount(labels, minlength=2) + (2, 1)).astype(np.float32),
     ]
     embeddings, weights, bias = parameters
-    optimizer, wanted = Adam(parameters), np.eye(2, dtype=np.float32)[labels]
+    optimizer = Adam(parameters)
+    label_logs = np.log(np.where(np.eye(2), 1 - training.wrong_labels, training.wrong_labels), dtype=np.float32)[labels]
     for _ in range(training.steps if len(labels) else 0):
         averages = shares @ embeddings
         logits = averages @ weights + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(labels)
+        error = (_softmax(logits) - _softmax(logits + label_logs)) / len(labels)
         optimizer.step([shares.T @ (error @ weights.T), averages.T @ error, error.sum(axis=0)], training.learning_rate)
     return parameters
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

@@ -41,6 +41,19 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
     assert all((row.toxicity >= 0.5) == row.doc_id for row in model.score(corpus.frame(spark, rows)).collect())
 
 
+def test_three_examples_teach_the_insults_of_a_rare_language_beside_those_of_a_common_one(spark):
+    dice = random.Random(4)
+
+    def in_rare_language() -> str:
+        return " ".join([corpus.prose(dice, 60, "cc"), *(f"vrogzil{ending}" for ending in dice.sample("aeiouyw", 3))])
+
+    common = [(" ".join([corpus.prose(dice, 60), *dice.choices(INSULTS, k=2)]), 1) for _ in range(100)]
+    clean = [(corpus.prose(dice, 60, language), 0) for language in [*corpus.SYLLABLES] * 100]
+    model = fitted(spark, common + clean + [(in_rare_language(), 1) for _ in range(3)])
+    rows = [row for _ in range(20) for row in ((1, in_rare_language()), (0, corpus.prose(dice, 60, "cc")))]
+    assert all((row.toxicity >= 0.5) == row.doc_id for row in model.score(corpus.frame(spark, rows)).collect())
+
+
 def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
     long = corpus.prose(random.Random(3), 400_000)
     rows = [(None, text) for text in [*corpus.ODD_TEXTS, "", "!!! ...", long]] + [(1, long + f" {INSULTS[0]}" * 20_000)]
@@ -56,6 +69,13 @@ def test_without_examples_nothing_is_toxic(spark):
     assert 0 < untaught.score(corpus.frame(spark, [(1, INSULTS[0])])).first().toxicity < 0.5
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_all_texts_one_score(spark, label):
+    model = fitted(spark, [(f"{INSULTS[0]} {number}", label) for number in range(30)])
+    scored = model.score(corpus.frame(spark, [(0, INSULTS[0]), (1, "other"), (2, None)]))
+    assert [round(row.toxicity) for row in scored.select("toxicity").distinct().collect()] == [label]
+
+
 def test_a_sample_keeps_both_bounds_and_whole_texts_in_any_partitioning(spark):
     rows = [(f"{number:04d}", 0) for number in range(300)] + [(f"{number:0100d}", 1) for number in range(300)]
     examples = spark.createDataFrame([*rows, *rows, ("x" * 2000, 1)], "text string, label int")
