@@ -45,7 +45,8 @@ def encode(
     ``round_trip`` also adds the ``decoded_text`` that :func:`decode` would, without a second Python process per task.
 
     Truncation and padding in the file are ignored. Every row comes back once, also if its id is null or repeated. A
-    null or empty text gives no ids, and an empty table an empty result. Only texts of over ``leaf_chars`` are shuffled.
+    null or empty text gives no ids, and an empty table an empty result. Bytes that are not UTF-8 count as U+FFFD. Only
+    texts of over ``leaf_chars`` are shuffled.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
@@ -71,15 +72,15 @@ def encode(
                 yield *(batch[name][row : row + 1] for name in KEY), *finished(pa.array([whole], pa.list_(pa.int32())))
 
     is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > leaf_chars
-    long_texts = keyed_texts(docs.where(is_long), id_col, text_col)
+    long_texts = keyed_texts(docs.where(is_long), id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     key = key_schema(long_texts)
     leaves = map_batches(long_texts, cut, f"{key}, leaf int, text string").repartition(*KEY, "leaf")
     leaves = with_computed(leaves.dropDuplicates([*KEY, "leaf"]), ["text"], ids_only, lambda own: [codec.encode(own)])
     in_order = F.sort_array(F.collect_list(F.struct("leaf", "text", "token_ids")))
     trees = leaves.groupBy(*KEY).agg(in_order.alias("leaves"))
     long = attach(docs.where(is_long), map_batches(trees, join, f"{key}, {outputs}"), id_col, text_col)
-    short = with_computed(spread(docs.where(~is_long)), [text_col], outputs, lambda own: finished(codec.encode(own)))
-    return short.union(long)
+    short, readable = spread(docs.where(~is_long)), F.make_valid_utf8(text_col)
+    return with_computed(short, [readable], outputs, lambda own: finished(codec.encode(own))).union(long)
 
 
 def decode(

@@ -69,6 +69,14 @@ def test_odd_and_very_long_rows_get_the_ids_and_text_of_the_library(spark, name)
         corpus.assert_clashes_survive(result)
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark):
+    # The corrupted texts are made up for the test. The second is long enough to be cut.
+    rows = [(0, b"cut \xc3 off \xff"), (1, b"many\xfe words " * 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    expected = [(doc_id, round_trip(FILES[0], raw.decode(errors="replace"))[0]) for doc_id, raw in rows]
+    assert_same_rows(bpe.encode(docs, file_of(FILES[0]), leaf_chars=2000).select("doc_id", "token_ids"), expected)
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(None,), ([],), ([None, 10**6, -1, 320],)], "token_ids array<int>")
     assert_same_rows(bpe.decode(rows, file_of(FILES[0])).select("decoded_text"), [("",), ("",), ("a</w>",)])
