@@ -12,7 +12,7 @@ _ROOT_LANGUAGE = rf"(?i)<html\b[^<>]*?[\s:]lang{_LANGUAGE_CODE}"
 _META_LANGUAGE = rf"(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent{_LANGUAGE_CODE}"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 # Countries that register names one level down, as in example.co.uk, use these labels for that level.
-_DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)|[^.]+)$"
+_TWO_LEVEL_SUFFIX = r"^(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
 
 
 def visible_text(html: Column) -> Column:
@@ -32,7 +32,8 @@ def host_of(address: Column) -> Column:
 
 def domain_of(host: Column) -> Column:
     """The part of a host that its owner has registered."""
-    return _found(host, _DOMAIN)
+    last_two = F.substring_index(host, ".", -2)
+    return F.when(last_two.rlike(_TWO_LEVEL_SUFFIX), F.substring_index(host, ".", -3)).otherwise(last_two)
 
 
 def suffix_of(host: Column) -> Column:

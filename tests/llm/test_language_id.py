@@ -72,8 +72,12 @@ def test_markup_gives_its_declaration_and_its_content(spark):
     html = F.col("text")
     read = rows_of(texts(spark, *pages).select(html, markup.declared_language(html), markup.visible_text(html)))
     assert {page: (declared, corpus.words_of(text)) for page, declared, text in read} == pages
-    domains = texts(spark, "a.b.example.co.uk", "www.example.org", "intranet").select(markup.domain_of(html))
-    assert rows_of(domains) == [("example.co.uk",), ("example.org",), ("intranet",)]
+
+
+def test_a_domain_is_the_end_of_a_host_of_any_length(spark):
+    domains = {"a.b.example.co.uk": "example.co.uk", "www.example.org": "example.org", "intranet": "intranet"}
+    domains |= {"co.uk": "co.uk", "a" * 1_000_000 + ".b.example.org": "example.org", None: None}
+    assert dict(rows_of(texts(spark, *domains).select("text", markup.domain_of(F.col("text"))))) == domains
 
 
 def test_an_empty_table_teaches_no_language(spark):
