@@ -41,8 +41,9 @@ _COMPARISONS_PER_TOKEN = 32
 class SimilarPairs(NamedTuple):
     """The result of a join in which documents with equal sets stand as one.
 
-    ``members`` has each row's ``doc_id``, its ``n_shingles`` and its ``representative_id``, the least id with the same
-    set. ``links`` has ``left_id``, ``right_id``, ``n_common`` and ``jaccard`` for each linked pair of representatives.
+    ``members`` has each row's ``doc_id`` and ``n_shingles``; its ``representative_id``, the least id with the same set;
+    its ``component_id``, the least id that it reaches; and ``n_links``, the other rows that it links with, copies too.
+    ``links`` has ``left_id``, ``right_id``, ``n_common`` and ``jaccard`` for each linked pair of representatives.
     """
 
     members: DataFrame
@@ -78,19 +79,34 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link of at least ``threshold`` similarity between different sets. Other columns are ignored."""
     with _prefix_join(docs, threshold, n_words, id_col, text_col) as join:
-        names = join.store(join.profiles.groupBy("set_id").agg(F.min("doc_id").alias("name")))
-        members = join.profiles.join(names, "set_id", "left").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("name", "doc_id").alias("representative_id")
-        )
+        sets = join.store(join.profiles.groupBy("set_id").agg(F.min("doc_id").alias("name"), F.count("*").alias("n")))
         apart = join.members.withColumn("component", F.col("set_id"))
         postings = join.postings(apart)
-        links = join.verified(join.all_candidates(apart, postings, join.store(_token_statistics(postings))))
+        links = join.store(join.verified(join.all_candidates(apart, postings, join.store(_token_statistics(postings)))))
+        members = join.profiles.join(join.store(_with_neighbours(sets, links, join.store)), "set_id", "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("name", "doc_id").alias("representative_id"),
+            F.coalesce("least_name", "doc_id").alias("component_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+        names = sets.select("set_id", "name")
         named = links.join(names.toDF("left", "one"), "left").join(names.toDF("right", "other"), "right")
         ids = F.sort_array(F.array("one", "other"))
         links = named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "n_common", "jaccard")
         return SimilarPairs(materialize(members), materialize(links))
 
 
+def _with_neighbours(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Add the ``least_name`` of each set's component, and the ``n_links`` of each of its ``n`` copies."""
+    labelled = _labelled(sets, connected_components(links.select("left", "right"), store))
+    least = store(labelled.groupBy("component").agg(F.min("name").alias("least_name")))
+    both_ways = links.select("left", "right").union(links.select("right", "left")).toDF("own", "set_id")
+    around = both_ways.join(sets, "set_id").groupBy(F.col("own").alias("set_id")).agg(F.sum("n").alias("n_around"))
+    joined = labelled.join(least, "component").join(around, "set_id", "left")
+    return joined.withColumn("n_links", F.col("n") - 1 + F.zeroifnull("n_around"))
+
+
 def _classes(docs: DataFrame, threshold: float, n_words: int, id_col: str, text_col: str) -> DataFrame:
     """For each key, its ``n_shingles`` and the key of the ``first`` document of its class."""
     with _prefix_join(docs, threshold, n_words, id_col, text_col) as join:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -82,7 +83,11 @@ def test_no_link_between_different_sets_is_lost(spark):
     texts = awkward_texts()
     sets = list(map(shingles_of, texts))
     members, links = similar_pairs(corpus.frame(spark, list(enumerate(texts))))
-    expected = ((number, len(own), sets.index(own) if own else number) for number, own in enumerate(sets))
+    n_links = Counter(number for link in links_of(sets, 0.75) for number in link)
+    expected = (
+        (number, size, sets.index(sets[number]) if size else number, component, n_links[number])
+        for number, size, component in brute_force(list(enumerate(texts)))
+    )
     assert_same_rows(members, expected)
     firsts = [own if sets.index(own) == number else frozenset() for number, own in enumerate(sets)]
     common = {(a, b): len(sets[a] & sets[b]) for a, b in links_of(firsts, 0.75)}
@@ -120,6 +125,7 @@ def test_a_long_path_is_one_component(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert similarity_classes(corpus.frame(spark, [])).isEmpty()
+    assert all(result.isEmpty() for result in similar_pairs(corpus.frame(spark, [])))
 
 
 def test_the_query_finds_the_classes_of_brute_force(spark, recorded_dir):
