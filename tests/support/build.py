@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,6 +65,7 @@ class Inbox:
         self.folder.mkdir()
         self.source = StreamSource(name, str(self.folder))
         self._sent = 0
+        self._written_ns = 0
 
     def send(self, *contents, seconds_apart: float = 1.5) -> list[tuple]:
         """Deliver new records, and return them so that they can be delivered again."""
@@ -74,5 +76,9 @@ class Inbox:
 
     def deliver(self, rows: list[tuple]) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        odd_data.write_table(self.folder / f"_{name}", odd_data.RECORD_SCHEMA, rows)
-        (self.folder / f"_{name}").rename(self.folder / name)
+        draft = self.folder / f"_{name}"
+        odd_data.write_table(draft, odd_data.RECORD_SCHEMA, rows)
+        # Spark reads files in the order of their times in milliseconds, and those of one time in any order.
+        self._written_ns = max(draft.stat().st_mtime_ns, self._written_ns + 1_000_000)
+        os.utime(draft, ns=(self._written_ns, self._written_ns))
+        draft.rename(self.folder / name)
