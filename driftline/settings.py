@@ -66,6 +66,8 @@ class IngestSettings(StreamSettings):
             of a key within each interval, and ``"strict"`` does so with one rigid schema per interval; both exist
             to continue tables that were loaded that way.
         drop_redeliveries: Load each record once, however often the stream delivers it.
+        lateness_seconds: Where whole intervals are loaded, how far a record may lag behind the newest one read and
+            still join its interval. Each interval waits that much longer.
         merge_every: After this many batches the job starts new partitions and merges the files of the old ones.
         declared, new_columns, exact_kinds, on_misfit, lineage, labels: See :class:`~driftline.jobs.loader.Loader`.
         misfit_table: Receives the values that are kept aside.
@@ -86,6 +88,7 @@ class IngestSettings(StreamSettings):
     mode: str = "append"
     route_by: str = "type"
     drop_redeliveries: bool = False
+    lateness_seconds: int = 0
     merge_every: int = 720
     declared: str | None = None
     new_columns: str = "variant"
@@ -111,6 +114,8 @@ class IngestSettings(StreamSettings):
             raise SettingsError("no_table", "An application needs a target table")
         if not isinstance(self.merge_every, int) or self.merge_every <= 0:
             raise SettingsError("bad_merge_every", f"merge_every must be a number of batches, not {self.merge_every!r}")
+        if not isinstance(self.lateness_seconds, int) or self.lateness_seconds < 0:
+            raise SettingsError("bad_lateness", f"lateness_seconds must be 0 or more, not {self.lateness_seconds!r}")
         if conflict := self._mode_conflict():
             raise SettingsError("bad_mode", f"The mode {self.mode} {conflict}")
         for name in self.lineage:

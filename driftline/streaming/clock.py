@@ -20,15 +20,16 @@ _HELD, _CLOSING, _LOADED = "held", "closing", "loaded"
 class WholeIntervals:
     """Hands a step only whole intervals of arrival time, each record with its ``batch_start``.
 
-    A rate limit cuts batches by size, anywhere. So the newest interval of each batch is held back in ``folder`` and
-    joins the next, until a later record has come or :meth:`finish` is called. Only a record that comes after its
-    interval was handed on is seen apart from it.
+    A rate limit cuts batches by size, anywhere, and shards or files may overtake each other. So an interval is held
+    back in ``folder`` and joins the next batch, until another has begun ``lateness_seconds`` or more after its end, or
+    :meth:`finish` is called. Only a record that comes after its interval was handed on is seen apart from it.
     """
 
-    def __init__(self, step: Step, folder: SharedPath, interval_seconds: int) -> None:
+    def __init__(self, step: Step, folder: SharedPath, interval_seconds: int, lateness_seconds: int) -> None:
         self._step = step
         self._folder = folder
         self._interval_seconds = interval_seconds
+        self._lateness_seconds = lateness_seconds
         self._written: list[SharedPath] = []
 
     def __call__(self, batch: MicroBatch) -> None:
@@ -41,11 +42,13 @@ class WholeIntervals:
 
         start = F.unix_seconds(BATCH_START)
         (newest,) = records.agg(F.max(start)).first()
-        self._step(replace(batch, records=records.where(~start.eqNullSafe(newest))))
-        self._hold(records.where(start.eqNullSafe(newest)), batch.id.number)
+        closes_at = start + self._interval_seconds + self._lateness_seconds
+        is_open = F.coalesce(closes_at > F.lit(newest), F.lit(newest is None))
+        self._step(replace(batch, records=records.where(~is_open)))
+        self._hold(records.where(is_open), batch.id.number)
 
     def finish(self, run: str) -> None:
-        """Hand on the interval that is still held. The stream must have stopped, with its progress saved."""
+        """Hand on the intervals that are still held. The stream must have stopped, with its progress saved."""
         state, number = self._latest()
         if state == _HELD:
             self._path(_HELD, number).move_to(self._path(_CLOSING, number))

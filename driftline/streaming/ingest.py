@@ -150,7 +150,8 @@ class IngestJob(StreamJob):
         return AppendMessages(loader)
 
     def _by_the_clock(self, step: Step) -> Step:
-        return WholeIntervals(step, self._progress / "intervals", self.settings.interval_seconds)
+        settings = self.settings
+        return WholeIntervals(step, self._progress / "intervals", settings.interval_seconds, settings.lateness_seconds)
 
     def _side_steps(self) -> list[Step]:
         settings, quarantine = self.settings, self.loader.quarantine

@@ -37,6 +37,7 @@ def test_strict_mode_takes_the_flatten_list_as_typed():
         ({"flatten": "context, messageId"}, "key_flattened"),
         ({"interval_seconds": "5s"}, "bad_interval"),
         ({"interval_seconds": 0}, "bad_interval"),
+        ({"lateness_seconds": -1}, "bad_lateness"),
         ({"sources": []}, "bad_stream"),
         ({"sources": LEAST["sources"] * 2}, "bad_stream"),
         ({"sources": [{"name": "web"}]}, "bad_stream"),

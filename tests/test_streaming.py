@@ -229,6 +229,15 @@ class TestStrictMode:
         stored = strict.table.read().selectExpr("to_json(CONTEXT_N)")
         assert_same_rows(stored, zip(['"1"', '"two"', '"3"'] * 3 + ["4.0", "5.5"] * 2 + ["6"]))
 
+    def test_a_record_that_was_overtaken_joins_its_interval_within_the_lateness(self, job, inbox):
+        rows = odd_data.record_rows([message("a", context={"n": n}) for n in (1, 2.5, 3, 4, 5)], seconds_apart=4)
+        for number in (0, 2, 1, 4, 3):
+            inbox.deliver([rows[number]])
+        strict = job(file_by_file(inbox), mode="strict", lateness_seconds=4)
+        strict.drain()
+        stored = strict.table.read().selectExpr("to_json(CONTEXT_N)")
+        assert_same_rows(stored, zip(["1.0", "2.5"] * 2 + ["3", "4", "5"]))
+
     def test_the_intervals_before_a_failing_one_are_loaded_once(self, job, inbox):
         inbox.send(message("before"), "junk", message("after"), message("last"), seconds_apart=10)
         for _ in range(2):
