@@ -38,11 +38,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 400 bytes that occur twice, and drop the documents that consist of nothing else.
+    """Cut out all strings of 400 bytes or over 50 words that occur twice, and drop the documents with nothing else.
 
     Documents without such a string, null texts among them, stay exactly as they are.
     """
-    cut = remove_repeated_substrings(_boxed(docs), min_bytes=400)
+    cut = remove_repeated_substrings(_boxed(docs), min_bytes=400, min_words=51)
     is_cut = F.size("removed_spans") > 0
     text = F.when(is_cut, F.col("kept_text")).otherwise(F.col("text"))
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("row.n_chars"))

@@ -1,13 +1,15 @@
 """Removing long strings that occur more than once in a corpus, with one suffix array per shard.
 
-A *window* is a string of ``min_bytes`` bytes. Shards of whole documents would each have to be merged with every other
-one, so they are made of passages instead, placed by content:
+A string is *long* if it has ``min_bytes`` bytes or ``min_words`` words, and a *window* if no shorter part of it is.
+Shards of whole documents would each have to be merged with every other one, so they are made of passages instead,
+placed by content:
 
 1. A window's *anchor* is the least hash among its substrings of a fixed length, and a *passage* is a run of windows
-   with one anchor. Equal windows have equal anchors, so a passage whose anchor occurs once holds no repeat.
+   with one anchor, with the bytes around it that complete no other window. Equal windows have equal anchors, so a
+   passage whose anchor occurs once holds no repeat.
 2. Copies of a passage are counted and enter once. All are sorted by anchor and cut into shards of equal size, however
    frequent an anchor is.
-3. Each shard builds its suffix array and common prefixes. Neighbours that share ``min_bytes`` are repeats.
+3. Each shard builds its suffix array and common prefixes. Neighbours that share a long string are repeats.
 4. Only a shard's first and last anchor can go on in other shards. Their windows leave it as a sorted run of 128-bit
    digests, which is cut into ranges and merged with the other shards' runs by binary search.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +48,46 @@ _SPANS = "array<struct<start: long, end: long>>"
 # Anchors are found in pieces of text that fit a processor's cache. No passage has more windows than a piece.
 _PIECE_WINDOWS = 1 << 15
 _WINDOWS_PER_RANGE, _RANGES_PER_CORE = 1 << 20, 8
-# One window of a run: its digest, the digest of its passage and its offset there.
-_RUN_ENTRY = np.dtype([("window", "S16"), ("passage", "V16"), ("offset", "u2")])
+# One string of a run: its digest, the digest of its passage and its span there.
+_RUN_ENTRY = np.dtype([("window", "S16"), ("passage", "V16"), ("start", "i4"), ("end", "i4")])
+
+
+class _Threshold(NamedTuple):
+    """What makes a string long."""
+
+    n_bytes: int
+    n_words: int | None
+
+    @property
+    def fewest_bytes(self) -> int:
+        return min(self.n_bytes, 2 * self.n_words - 1) if self.n_words else self.n_bytes
+
+    def ends(self, data: np.ndarray) -> np.ndarray:
+        """For each start up to ``len(data)``, where the shortest long string ends: beyond the data if there is none."""
+        ends = np.arange(self.n_bytes, len(data) + self.n_bytes + 1)
+        if self.n_words:
+            in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+            edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+            # One byte of the last word is enough, and all starts up to the end of the first word share it.
+            enough = edges[::2][self.n_words - 1 :] + 1
+            by_words = np.repeat(enough, np.diff(edges[1::2][: len(enough)], prepend=0))
+            ends[: len(by_words)] = np.minimum(ends[: len(by_words)], by_words)
+        return ends
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 1 << 19,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts somewhere else.
 
+    With ``min_words``, shorter repeated strings go too if they have that many words. The string itself is split at
+    ASCII white space, so its first and last word count even where a text joins them to something else, like a quote.
+
     All occurrences go, in other documents and in the same one, overlapping or not. Matches never cross documents.
     Adds, in place of any columns of these names:
 
@@ -66,10 +100,13 @@ def remove_repeated_substrings(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    threshold = _Threshold(min_bytes, min_words)
     texts = keyed_texts(docs, id_col, text_col)
     with scratch_tables(docs.sparkSession) as store:
-        sightings = store(_sightings_of_shared_anchors(texts, min_bytes, store))
-        repeats = _repeats_in(store(_distinct_passages(texts, sightings)), min_bytes, shard_bytes, store)
+        sightings = store(_sightings_of_shared_anchors(texts, threshold, store))
+        repeats = _repeats_in(store(_distinct_passages(texts, sightings)), threshold, shard_bytes, store)
         span = F.struct(*((F.col("position") + F.col(edge)).alias(edge) for edge in ("start", "end")))
         spans = materialize(
             sightings.join(repeats, "passage").groupBy(*KEY).agg(F.collect_list(span).alias("removed_spans"))
@@ -83,10 +120,10 @@ def remove_repeated_substrings(
     )
 
 
-def _sightings_of_shared_anchors(texts: DataFrame, width: int, store: Store) -> DataFrame:
+def _sightings_of_shared_anchors(texts: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
     """Where the passages lie whose anchor occurs more than once, in them or anywhere."""
     outputs = f"{key_schema(texts)}, position long, length int, anchor long, occurrences int, passage binary"
-    sightings = store(map_batches(spread(texts), partial(_find_passages, width=width), outputs))
+    sightings = store(map_batches(spread(texts), partial(_find_passages, threshold=threshold), outputs))
     shared = store(sightings.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1").select("anchor"))
     return sightings.join(shared, "anchor", "left_semi").drop("occurrences")
 
@@ -102,52 +139,59 @@ def _distinct_passages(texts: DataFrame, sightings: DataFrame) -> DataFrame:
     return map_batches(holders, _read_passages, "anchor long, passage binary, copies long, length int, content binary")
 
 
-def _repeats_in(passages: DataFrame, width: int, shard_bytes: int, store: Store) -> DataFrame:
-    """The spans of each ``passage`` that repeated windows cover, from ``start`` to ``end``."""
-    (windows,) = passages.agg(F.sum(F.col("length") - width + 1)).first()
+def _repeats_in(passages: DataFrame, threshold: _Threshold, shard_bytes: int, store: Store) -> DataFrame:
+    """The spans of each ``passage`` that long repeats cover, from ``start`` to ``end``."""
+    (windows,) = passages.agg(F.sum(F.col("length") - threshold.fewest_bytes + 1)).first()
     cores = passages.sparkSession.sparkContext.defaultParallelism
     n_ranges = max(math.ceil((windows or 0) / _WINDOWS_PER_RANGE), _RANGES_PER_CORE * cores)
     ordered = passages.repartitionByRange("anchor", "passage").sortWithinPartitions("anchor", "passage")
-    search = partial(_search_shards, width=width, shard_bytes=shard_bytes, n_ranges=n_ranges)
+    search = partial(_search_shards, threshold=threshold, shard_bytes=shard_bytes, n_ranges=n_ranges)
     spans = "passage binary, start int, end int"
     found = store(map_batches(ordered, search, f"{spans}, range_no int, run binary"))
     make_table = table_maker(spans)
 
     def merge(runs: pa.Table) -> pa.Table:
         met = _merge_runs([np.frombuffer(run, _RUN_ENTRY) for run in runs["run"].to_pylist()])
-        starts = met["offset"].astype(np.int32)
-        return make_table(met["passage"].tolist(), starts, starts + width)
+        return make_table(met["passage"].tolist(), met["start"], met["end"])
 
     runs = found.where(F.col("run").isNotNull()).select("range_no", "run")
     within_shards = found.where(F.col("passage").isNotNull()).select("passage", "start", "end")
     return within_shards.unionByName(runs.groupBy("range_no").applyInArrow(merge, spans))
 
 
-def _find_passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple]:
+def _find_passages(batches: Iterable[pa.RecordBatch], threshold: _Threshold) -> Iterator[tuple]:
     for block in blocks.in_blocks(batches, "text"):
         data, bounds = blocks.utf8_bytes(block["text"])
-        n_starts = len(data) - width + 1
-        pieces = [_piece_passages(data, bounds, start, width) for start in range(0, n_starts, _PIECE_WINDOWS)]
+        n_starts = len(data) - threshold.fewest_bytes + 1
+        pieces = [_piece_passages(data, bounds, start, threshold) for start in range(0, n_starts, _PIECE_WINDOWS)]
         if pieces:
             rows, starts, lengths, anchors, occurrences = map(np.concatenate, zip(*pieces))
             keys = (block[name].take(rows) for name in KEY)
             yield *keys, starts - bounds[rows], lengths, anchors, occurrences, _digests(data, starts, starts + lengths)
 
 
-def _piece_passages(data: np.ndarray, bounds: np.ndarray, origin: int, width: int) -> tuple[np.ndarray, ...]:
+def _piece_passages(data: np.ndarray, bounds: np.ndarray, start: int, threshold: _Threshold) -> tuple[np.ndarray, ...]:
     """Row, start, length, anchor and the anchor's occurrences, for the passages of one piece of a block."""
-    piece = data[origin : origin + _PIECE_WINDOWS + width - 1]
-    hashes, chosen = _anchors(piece, width)
+    margin = min(start, threshold.n_bytes)
+    origin = start - margin
+    piece = data[origin : start + _PIECE_WINDOWS + threshold.n_bytes]
+    needed = threshold.ends(piece)
+    is_window = (needed[:-1] < needed[1:]) & (needed[:-1] <= len(piece))
+    lows = np.flatnonzero(is_window[margin : margin + _PIECE_WINDOWS]) + margin
+    highs = needed[lows]
+    hashes, chosen = _anchors(piece, lows, highs, threshold)
     opens = blocks.run_starts(chosen)
-    edges = np.concatenate((bounds, bounds - width + 1)) - origin
-    opens[edges[(edges >= 0) & (edges < len(opens))]] = True
+    near = bounds[slice(*np.searchsorted(bounds, [origin, origin + len(piece)]))] - origin
+    edges = np.concatenate((np.searchsorted(lows, near), np.searchsorted(highs, near, "right")))
+    opens[edges[edges < len(opens)]] = True
 
-    starts = np.flatnonzero(opens)
-    ends = np.append(starts[1:], len(opens)) + origin + width - 1
-    anchors, starts = hashes[chosen[starts]].view(np.int64), starts + origin
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    inside = ends <= bounds[rows + 1]
-    rows, starts, ends, anchors = rows[inside], starts[inside], ends[inside], anchors[inside]
+    first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    rows = np.searchsorted(bounds, lows[first] + origin, "right") - 1
+    inside = highs[last] + origin <= bounds[rows + 1]
+    rows, first, last = rows[inside], first[inside], last[inside]
+    starts = np.maximum(np.searchsorted(needed, highs[first]) + origin, bounds[rows])
+    ends = np.minimum(needed[lows[last] + 1] - 1 + origin, bounds[rows + 1])
+    anchors = hashes[chosen[first]].view(np.int64)
 
     # Periodic text brings its anchor again and again, and stays one passage.
     opens = blocks.run_starts(anchors) | blocks.run_starts(rows)
@@ -155,18 +199,24 @@ def _piece_passages(data: np.ndarray, bounds: np.ndarray, origin: int, width: in
     return rows[first], starts[first], ends[last] - starts[first], anchors[first], last - first + 1
 
 
-def _anchors(piece: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all substrings of up to a third of a window, and for each window where its least one starts."""
+def _anchors(piece: np.ndarray, lows: np.ndarray, highs: np.ndarray, threshold: _Threshold) -> tuple[np.ndarray, ...]:
+    """The hashes of all substrings of a length that fits any window, and for each window where its least one starts."""
     hashes, length = (piece + np.uint64(1)) * blocks.GOLDEN, 1
-    while 2 * length <= width // 3:
+    while 2 * length <= min(threshold.n_bytes // 3, threshold.fewest_bytes):
         head = hashes[:-length]
         hashes = (head ^ (head >> np.uint64(29))) * blocks.GOLDEN + hashes[length:]
         length *= 2
     places = np.uint64((1 << len(piece).bit_length()) - 1)
     least, reach = hashes & ~places | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(reach, width - length + 1 - reach):
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return hashes, (least & places).view(np.int64)
+    choices, chosen = highs - lows - (length - 1), np.empty(len(lows), np.uint64)
+    fewest, most = choices.min(initial=len(piece)), choices.max(initial=0)
+    while reach <= most:
+        # Two stretches of ``reach`` hashes, one from each end, cover the windows that have under twice as many.
+        if fewest < 2 * reach:
+            own = (choices >= reach) & (choices < 2 * reach)
+            chosen[own] = np.minimum(least[lows[own]], least[highs[own] - (length - 1 + reach)])
+        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+    return hashes, (chosen & places).view(np.int64)
 
 
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -180,30 +230,40 @@ def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield anchors[part], passages[part], copies[part], lengths[part], contents
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], width: int, shard_bytes: int, n_ranges: int) -> Iterator[tuple]:
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], threshold: _Threshold, shard_bytes: int, n_ranges: int
+) -> Iterator[tuple]:
     """For each shard, rows with the spans that it finds repeated and rows with the pieces of its run."""
     splitters = ((np.arange(1, n_ranges) << 32) // n_ranges).astype(">u4").view("S4")
     for shard in blocks.in_blocks(batches, "content", shard_bytes):
         data, bounds = blocks.utf8_bytes(shard["content"])
-        starts, rows, classes = _sorted_windows(data, bounds, width)
-
-        repeated = np.bincount(classes, shard["copies"].to_numpy()[rows])[classes] > 1
-        marks = np.zeros(len(data) + len(shard), bool)
-        # A gap after each passage keeps the spans of neighbours apart.
-        marks[starts[repeated] + rows[repeated]] = True
-        spaced, origins = np.flatnonzero(marks), bounds[:-1] + np.arange(len(shard))
-        low, high = blocks.unite_spans(spaced, spaced + width)
-        holders = np.searchsorted(origins, low, "right") - 1
+        # A gap after each passage keeps the matches and spans of neighbours apart.
+        data, bounds = np.insert(data, bounds[1:], 0), bounds + np.arange(len(bounds))
+        gaps, needed, rows = bounds[1:] - 1, threshold.ends(data), blocks.owners_of(np.diff(bounds))
+        starts = np.flatnonzero(needed[:-1] <= gaps[rows])
+        rows, shortest, next_shortest = rows[starts], needed[starts], needed[starts + 1]
+        before, after = _shared_with_neighbours(data, gaps, starts)
+
+        is_copy, limits = shard["copies"].to_numpy()[rows] > 1, gaps[rows]
+        matched = np.where(is_copy, limits, np.minimum(starts + np.maximum(before, after), limits))
+        repeated = matched >= shortest
+        low, high = blocks.unite_spans(starts[repeated], matched[repeated])
+        holders = np.searchsorted(bounds, low, "right") - 1
         blank = pa.nulls(len(low))
-        yield shard["passage"].take(holders), low - origins[holders], high - origins[holders], blank, blank
+        yield shard["passage"].take(holders), low - bounds[holders], high - bounds[holders], blank, blank
 
+        # A repeat may start or end anywhere between two windows, so each also leaves with every extension to one side.
         anchors = shard["anchor"].to_numpy()
-        leaving = blocks.run_starts(classes) & np.isin(anchors, anchors[[0, -1]])[rows]
+        leaving = np.flatnonzero(np.isin(anchors, anchors[[0, -1]])[rows])
+        first_ends = np.maximum(shortest[leaving], starts[leaving] + before[leaving] + 1)
+        last_ends = np.clip(next_shortest[leaving] - 1, shortest[leaving], limits[leaving])
+        counts = np.maximum(last_ends - first_ends + 1, 0)
+        leaving, ends = np.repeat(leaving, counts), blocks.ranges(first_ends, counts)
         starts, rows = starts[leaving], rows[leaving]
         run = np.empty(len(starts), _RUN_ENTRY)
-        run["window"] = _digests(data, starts, starts + width)
+        run["window"] = _digests(data, starts, ends)
         run["passage"] = blocks.utf8_bytes(shard["passage"])[0].view("V16")[rows]
-        run["offset"] = starts - bounds[rows]
+        run["start"], run["end"] = starts - bounds[rows], ends - bounds[rows]
         run = run[np.argsort(run["window"])]
         numbers = np.searchsorted(splitters, run["window"].astype(splitters.dtype), "right")
         firsts = np.flatnonzero(blocks.run_starts(numbers))
@@ -211,13 +271,14 @@ def _search_shards(batches: Iterable[pa.RecordBatch], width: int, shard_bytes: i
         yield blank, blank, blank, numbers[firsts], [piece.tobytes() for piece in np.split(run, firsts[1:])]
 
 
-def _sorted_windows(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of a shard in suffix order: their starts, their passages, and numbers that equal ones share."""
-    suffixes = suffix_array(data)
-    classes = np.cumsum(common_prefixes(data, suffixes) < width)
-    rows = blocks.owners_of(np.diff(bounds))[suffixes]
-    inside = np.flatnonzero(suffixes + width <= bounds[1:][rows])
-    return suffixes[inside], rows[inside], classes[inside]
+def _shared_with_neighbours(data: np.ndarray, gaps: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much the suffixes at ``starts`` share with the one before and the one after in order. No byte is a gap."""
+    symbols = data.astype(np.int16) + 1
+    symbols[gaps] = 0
+    suffixes = suffix_array(symbols)
+    shared, slots = np.append(common_prefixes(symbols, suffixes), 0), np.empty_like(suffixes)
+    slots[suffixes] = np.arange(len(suffixes))
+    return shared[slots[starts]], shared[slots[starts] + 1]
 
 
 def _merge_runs(runs: list[np.ndarray]) -> np.ndarray:

@@ -50,6 +50,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, work):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in kept[-1])
 
 
+def test_repeats_of_over_fifty_words_go_however_few_bytes_they_have(spark):
+    usual, fifty, left, right = (
+        " ".join(f"{letter}{own:04}" for own in range(n_words)) for letter, n_words in zip("abcd", (51, 50, 30, 30))
+    )
+    shortest = " ".join(random.Random(1).choices("qxyz", k=51))
+    assert (len(usual), len(shortest)) == (305, 101)
+    cut = {f"A {usual} B": "AB", f"C {usual} D": "CD", f'E "{usual}" F': 'E "" F'}
+    cut |= {f"G{shortest}": "G", f"{shortest}H": "H"}
+    # Two short repeats that meet in one text are not one long repeat.
+    whole = [f"I {fifty} J", f"K {fifty} L", f"{left} {right}", f"{left} M", f"N {right}"]
+    docs = documents(spark, list(enumerate([*cut, *whole, usual])))
+    kept = corpus_pipeline.remove_repeats(spark, docs, "unused").orderBy("doc_id").collect()
+    assert [(row.text, row.n_chars) for row in kept] == [(text, len(text)) for text in (*cut.values(), *whole)]
+
+
 @pytest.mark.parametrize(("rows", "n_encoded"), [([], 0), ([(1, None), (2, " ")], 0), (CLEAN, 60)])
 def test_the_whole_pipeline_runs(spark, tmp_path, rows, n_encoded):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+from os.path import commonprefix
 
 import pytest
 
@@ -28,6 +30,20 @@ def brute_force(rows: list[tuple], width: int):
         yield doc_id, spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def brute_force_with_words(rows: list[tuple], width: int, n_words: int):
+    """Each row's id and removed spans, from the longest repeat of up to ``width`` bytes at every start."""
+    texts = [(text or "").encode() for _, text in rows]
+    heads = sorted((text[at : at + width], row, at) for row, text in enumerate(texts) for at in range(len(text)))
+    removed = [bytearray(len(text)) for text in texts]
+    for one, other in pairwise(heads):
+        shared = one[0] if one[0] == other[0] else commonprefix([one[0], other[0]])
+        if len(shared) == width or len(shared.split()) >= n_words:
+            for _, row, at in (one, other):
+                removed[row][at : at + len(shared)] = b"x" * len(shared)
+    for (doc_id, _), marks in zip(rows, removed):
+        yield doc_id, [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
+
+
 def awkward_rows(width: int) -> list[tuple]:
     dice = random.Random(width)
     passage, twice = corpus.prose(dice, width // 2 + 3, "cc"), corpus.prose(dice, width)
@@ -53,6 +69,19 @@ def test_exactly_the_repeated_bytes_go_however_small_the_shards(spark, width, sh
     corpus.assert_clashes_survive(result)
 
 
+@pytest.mark.parametrize(
+    ("width", "n_words", "shard_bytes"), [(400, 51, 1 << 19), (400, 51, 300), (40, 6, 60), (5, 2, 200)]
+)
+def test_exactly_the_repeats_with_enough_bytes_or_words_go(spark, width, n_words, shard_bytes):
+    dice = random.Random(width)
+    words = corpus.prose(dice, 60 * n_words).split()
+    source = "".join(word + dice.choice([" ", " ", "\n", "\t "]) for word in words)
+    excerpts = (source[start:][: dice.randint(width // 2, 2 * width)] for start in dice.sample(range(len(source)), 80))
+    rows = [*awkward_rows(width), *enumerate([corpus.prose(dice, 5000, "aa") + source, *excerpts], 1000)]
+    result = remove_repeated_substrings(corpus.frame(spark, rows), width, shard_bytes, min_words=n_words)
+    assert_same_rows(result.select("doc_id", "removed_spans"), brute_force_with_words(rows, width, n_words))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(corpus.frame(spark, [])).isEmpty()
 
