@@ -1,8 +1,10 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case, and one end. The network has a symbol for the end, for each of
-the most frequent words, and one for all others. That last one is shared out by the corpus counts of those words, so the
-model gives a probability to every word, and it knows more of them as the corpus grows.
+the most frequent words, and for each class of the others. A word's class is its *ending*, its last two bytes, which
+tell of language, inflection and punctuation even if the word was never seen; rare endings form one class. A class is
+shared out by the corpus counts of its words, so the model gives a probability to every word, and it knows more of them
+as the corpus grows.
 
 Training is one pass over all texts, in a few rounds. In each, every task trains a copy of the network on its part of
 the round's texts, and Spark averages the copies.
@@ -36,6 +38,9 @@ SMOOTHING = 0.1
 
 _OTHER, _FIRST_WORD = END + 1, END + 2
 _LISTED_WORD_BYTES = 64
+_ENDINGS = 1 << 16
+# Rarer endings give too little to learn from. Together they train the symbol that unseen endings get.
+_MIN_ENDING_COUNT = 16
 _BLOCK_BYTES = 8 << 20
 _WEIGHTS_PER_ROW = 1 << 10
 _LOTS = 1 << 16
@@ -45,8 +50,9 @@ _LOTS = 1 << 16
 class RecurrentTraining:
     """The size of the model and how it is trained.
 
-    The network predicts ``network_words`` words. Tasks get the counts of up to ``listed_words`` frequent ones, and
-    all others are looked up by a join. ``rounds`` has the share of the texts and the learning rate of each round.
+    The network predicts ``network_words`` words, and up to ``network_endings`` endings of the rest. Tasks get the
+    counts of up to ``listed_words`` frequent words, and all others are looked up by a join. ``rounds`` has the share of
+    the texts and the learning rate of each round.
     """
 
     hidden: int = 16
@@ -56,27 +62,40 @@ class RecurrentTraining:
     window: int = 16
     rounds: tuple[tuple[float, float], ...] = ((1 / 8, 0.03), (2 / 8, 0.02), (5 / 8, 0.01))
     seed: int = 0
+    network_endings: int = 1024
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words in order, with their counts. The first ``n_predicted`` are symbols of the network."""
+    """The most frequent words in order, with their counts. The first ``n_predicted`` are symbols of the network.
+
+    So are the ``endings``. ``masses`` has the smoothed count of the other words of each, and last that of the rest.
+    """
 
     words: pa.Array
     counts: np.ndarray
     n_predicted: int
+    endings: np.ndarray
+    masses: np.ndarray
 
     @property
     def predicted(self) -> Lexicon:
         """Only the words that the network has symbols for."""
-        return Lexicon(self.words.take(np.arange(self.n_predicted)), self.counts[: self.n_predicted], self.n_predicted)
+        return self._replace(words=self.words.take(np.arange(self.n_predicted)), counts=self.counts[: self.n_predicted])
+
+    def by_symbol(self, end: float, words: np.ndarray) -> np.ndarray:
+        """The given values for the end and the network's words, and the mass of each class, in the symbols' order."""
+        return np.concatenate(([end], self.masses[-1:], words, self.masses[:-1]))
 
     def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The words of some texts, the bounds of each text's, their ranks (-1 if unlisted), and all tokens' symbols."""
         words, bounds = blocks.word_list(pc.ascii_lower(texts))
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.intp)
-        symbols = np.full(len(self.words) + 1, _OTHER, np.int32)
-        symbols[: self.n_predicted] = np.arange(self.n_predicted) + _FIRST_WORD
-        return words, bounds, ranks, np.insert(symbols.take(ranks), bounds[1:], END)
+        by_ending = np.full(_ENDINGS, _OTHER, np.int32)
+        by_ending[self.endings] = np.arange(len(self.endings)) + _FIRST_WORD + self.n_predicted
+        others = np.flatnonzero((ranks < 0) | (ranks >= self.n_predicted))
+        symbols = ranks.astype(np.int32) + _FIRST_WORD
+        symbols[others] = by_ending.take(_endings_of(words, others))
+        return words, bounds, ranks, np.insert(symbols, bounds[1:], END)
 
 
 @dataclass(frozen=True)
@@ -104,9 +123,9 @@ class LanguageModel:
 
         listed = _most_frequent(counts.where(F.octet_length("word") <= _LISTED_WORD_BYTES), training)
         n_predicted = min(training.network_words, len(listed))
-        lexicon = Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy(), n_predicted)
-        predicted = lexicon.predicted.counts
-        frequencies = np.append([n_texts, n_words - predicted.sum()], predicted) + SMOOTHING
+        classes = _ending_classes(counts.where(~is_end), listed[:n_predicted], training.network_endings)
+        lexicon = Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy(), n_predicted, *classes)
+        frequencies = lexicon.by_symbol(n_texts + SMOOTHING, lexicon.predicted.counts + SMOOTHING)
         network = Network.initial(frequencies, training.hidden, training.n_classes, training.seed)
 
         shares = np.cumsum([0, *(share for share, _ in training.rounds)])
@@ -131,7 +150,7 @@ class LanguageModel:
         empty table gives an empty result.
         """
         texts = keyed_texts(docs, id_col, text_col)
-        outputs = f"""{key_schema(texts)}, n_tokens long, n_listed long, n_other long, network double,
+        outputs = f"""{key_schema(texts)}, n_tokens long, n_listed long, mass_logs double, network double,
             predicted_logs double, other_logs double, unlisted array<string>"""
         read = partial(_read_texts, network=self.network, lexicon=self.lexicon)
         with scratch_tables(docs.sparkSession) as store:
@@ -154,10 +173,8 @@ class LanguageModel:
         n_found = F.expr("coalesce(n_found, 0) div copies")
         other_logs = F.col("other_logs") + F.coalesce("found_logs", F.lit(0.0)) / F.col("copies")
         all_mass = self.n_tokens + SMOOTHING * (self.n_distinct + bool(self.n_texts) + 1)
-        predicted = self.lexicon.predicted.counts
-        other_mass = self.n_words - int(predicted.sum()) + SMOOTHING * (self.n_distinct - len(predicted) + 1)
         all_logs = F.col("predicted_logs") + other_logs + math.log10(self.n_texts + SMOOTHING)
-        score = F.col("network") / math.log(10) + other_logs - F.col("n_other") * math.log10(other_mass)
+        score = F.col("network") / math.log(10) + other_logs - F.col("mass_logs")
         return joined.select(
             *(f"once.{name}" for name in KEY),
             "n_tokens",
@@ -187,6 +204,34 @@ def _most_frequent(counts: DataFrame, training: RecurrentTraining) -> pa.Table:
     return listed.sort_by([("count", "descending"), ("word", "ascending")])
 
 
+def _endings_of(words: pa.Array, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The last two bytes of each chosen word as a number. A word of one byte has only that."""
+    data, bounds = blocks.utf8_bytes(words)
+    first, last = bounds[:-1][chosen], bounds[1:][chosen] - 1
+    return (data.take(last - 1) * (last > first)).astype(np.intp) << 8 | data.take(last)
+
+
+def _count_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each batch of word counts, its endings with their occurrences and their distinct words."""
+    for batch in batches:
+        endings, owners, n_distinct = np.unique(_endings_of(batch["word"]), return_inverse=True, return_counts=True)
+        yield endings, np.bincount(owners, batch["count"].to_numpy()).astype(np.int64), n_distinct
+
+
+def _ending_classes(counts: DataFrame, predicted: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """A lexicon's ``endings`` and ``masses``, from all words but the predicted. Each class allows for an unseen one."""
+    tallies = map_batches(counts, _count_endings, "ending long, count long, n_distinct long")
+    sums = tallies.groupBy("ending").agg(F.sum("count"), F.sum("n_distinct")).toArrow()
+    endings, *amounts = (column.to_numpy() for column in sums.columns)
+    totals = np.zeros((2, _ENDINGS), np.int64)
+    totals[:, endings] = amounts
+    for endings, *amounts in _count_endings(predicted.to_batches()):
+        totals[:, endings] -= amounts
+    chosen = np.argsort(-totals[0], kind="stable")[: min(limit, np.count_nonzero(totals[0] >= _MIN_ENDING_COUNT))]
+    occurrences, n_distinct = np.column_stack((totals[:, chosen], np.delete(totals, chosen, axis=1).sum(axis=1)))
+    return chosen, occurrences + SMOOTHING * (n_distinct + 1)
+
+
 def _trained(network: Network, texts: DataFrame, lexicon: Lexicon, rate: float, window: int) -> Network:
     """The mean of the tasks' copies after one round, each weighted by the tokens that it has learned from."""
 
@@ -213,10 +258,10 @@ def _read_texts(batches: Iterable[pa.RecordBatch], network: Network, lexicon: Le
     for several in blocks.in_blocks(batches, "text", 4 * _BLOCK_BYTES):
         read = [_look_up(block["text"], lexicon) for block in blocks.in_blocks([several], "text", _BLOCK_BYTES)]
         unlisted, *numbers = zip(*read)
-        symbols, n_tokens, n_listed, n_other, *log_sums = map(np.concatenate, numbers)
+        symbols, n_tokens, n_listed, mass_logs, *log_sums = map(np.concatenate, numbers)
         likelihoods = network.log_likelihoods(symbols, blocks.bounds_of(n_tokens))
         keys = (several[name] for name in KEY)
-        yield *keys, n_tokens, n_listed, n_other, likelihoods, *log_sums, pa.concat_arrays(unlisted)
+        yield *keys, n_tokens, n_listed, mass_logs, likelihoods, *log_sums, pa.concat_arrays(unlisted)
 
 
 def _look_up(texts: pa.Array, lexicon: Lexicon) -> tuple:
@@ -225,7 +270,9 @@ def _look_up(texts: pa.Array, lexicon: Lexicon) -> tuple:
     # By rank, with a last entry for the unlisted words.
     logs = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
     is_other = np.arange(len(logs)) >= lexicon.n_predicted
-    sums = (blocks.sum_runs(values.take(ranks), bounds) for values in (is_other, logs * ~is_other, logs * is_other))
+    mass_logs = np.log10(lexicon.by_symbol(1, np.ones(lexicon.n_predicted)))
+    sums = [blocks.sum_runs(mass_logs.take(symbols), bounds + np.arange(len(bounds)))]
+    sums += [blocks.sum_runs(values.take(ranks), bounds) for values in (logs * ~is_other, logs * is_other)]
     missed = np.flatnonzero(ranks < 0)
     firsts, n_words = np.searchsorted(missed, bounds), np.diff(bounds)
     return pa.ListArray.from_arrays(firsts, words.take(missed)), symbols, n_words + 1, n_words - np.diff(firsts), *sums

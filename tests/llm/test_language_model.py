@@ -119,6 +119,25 @@ def test_words_outside_the_network_share_its_one_symbol_by_their_counts(spark):
     assert shares == pytest.approx([21 / 33, 11 / 33, 1 / 33], rel=1e-4)
 
 
+def test_context_bears_on_words_without_a_symbol_of_their_own(spark):
+    texts = [f"is w{own % 700}ing was w{own % 500}ed" for own in range(5000)]
+    training = RecurrentTraining(hidden=8, network_words=2, n_classes=2, listed_words=600)
+    model = LanguageModel.fit(corpus.frame(spark, list(enumerate(texts))), training)
+    probes = ["is w1ing was w1ed", "is w1ed was w1ing", "is going was moved", "is moved was going"]
+    scored = model.score(corpus.frame(spark, list(enumerate(probes)))).orderBy("doc_id")
+    seen, seen_exchanged, unseen, unseen_exchanged = (row.score for row in scored.collect())
+    assert seen > seen_exchanged + 1 and unseen > unseen_exchanged + 1
+
+
+def test_the_words_of_an_ending_share_its_symbol_by_their_counts(spark):
+    training = RecurrentTraining(hidden=4, network_words=1, n_classes=2, listed_words=2)
+    model = LanguageModel.fit(corpus.frame(spark, [(0, "red " * 30 + "bed " * 20 + "fed " * 10 + "odd")]), training)
+    scored = model.score(corpus.frame(spark, list(enumerate(["bed", "fed", "led"])))).orderBy("doc_id")
+    (any_of_them,) = np.exp(model.network.log_likelihoods(np.array([3, END]), np.array([0, 2])))
+    shares = [10**row.score / any_of_them for row in scored.collect()]
+    assert shares == pytest.approx([201 / 303, 101 / 303, 1 / 303], rel=1e-4)
+
+
 def test_an_empty_table_trains_and_scores(spark):
     model = LanguageModel.fit(corpus.frame(spark, []), SMALL)
     assert model.score(corpus.frame(spark, [])).isEmpty()
