@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftline.errors import TableStateError
 from driftline.plans.names import bookkeeping, quoted
-from driftline.plans.sizing import broadcast_if_small
+from driftline.plans.sizing import broadcast_if_small, local_frame
+from driftline.session import UNSORTED_WRITE_SETTINGS, session_defaults
 from driftline.sinks.catalog import CatalogTable, Partition
 from driftline.storage import materialize
 
 FILE_BYTES = 128 << 20
+# Rows reach their task at several times their stored size, so their number counts too.
+FILE_ROWS = 1 << 20
 
-_PARTITION, _FILES, _FILE = map(bookkeeping, ("partition", "files", "file"))
+_PARTITION, _FILES, _FILE, _FIRST_TASK = map(bookkeeping, ("partition", "files", "file", "first_task"))
 
 
 def file_statistics(table: CatalogTable, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -36,6 +41,9 @@ def compact(
 ) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for, into files of about ``file_bytes``.
 
+    Each new file has a task of its own, which writes its rows as they come and so never holds them all. Files
+    of more than :data:`FILE_ROWS` rows are made smaller, down to a quarter of ``file_bytes``.
+
     The new files replace the old ones only if they hold as many rows, partition by partition.
 
     Args:
@@ -45,8 +53,10 @@ def compact(
         The :func:`file_statistics` from before.
     """
     before = materialize(file_statistics(table, table.closed_partitions() if partitions is None else partitions))
-    plan = before.withColumn(_FILES, F.ceil(F.col("bytes") / file_bytes)).where(F.col(_FILES) < F.col("files"))
-    fragmented = {tuple(row["partition"]): row for row in plan.collect()}
+    full_files = F.col("bytes") / file_bytes
+    for_rows = F.least(F.ceil(F.col("table_rows") / FILE_ROWS), F.floor(4 * full_files))
+    plan = before.withColumns({_PARTITION: F.to_json("partition"), _FILES: F.greatest(F.ceil(full_files), for_rows)})
+    fragmented = {tuple(row["partition"]): row for row in plan.where(F.col(_FILES) < F.col("files")).collect()}
     if not fragmented:
         return before
 
@@ -62,10 +72,16 @@ def compact(
     old_file = rows.metadataColumn("_metadata")
     place = F.xxhash64(old_file["file_path"], old_file["row_index"])
     placed = rows.withColumns({_PARTITION: F.to_json(table.partition_of_row()), _FILE: place})
-    files = broadcast_if_small(plan.select(F.to_json("partition").alias(_PARTITION), _FILES))
-    tasks = sum(row[_FILES] for row in fragmented.values())
-    regrouped = placed.join(files, _PARTITION).repartition(tasks, _PARTITION, F.pmod(_FILE, F.col(_FILES)))
-    table.replace(fragmented, regrouped.select(*map(quoted, rows.columns)), check)
+
+    # Tasks are numbered, since hashing would give some of them several files and others none.
+    *first_tasks, tasks = accumulate((row[_FILES] for row in fragmented.values()), initial=0)
+    shares = [(row[_PARTITION], row[_FILES], first) for row, first in zip(fragmented.values(), first_tasks)]
+    schema = T.DataType.fromDDL(f"{_PARTITION} string, {_FILES} int, {_FIRST_TASK} int")
+    files = broadcast_if_small(local_frame(table.spark, shares, schema))
+    task = F.col(_FIRST_TASK) + F.pmod(_FILE, F.col(_FILES)).cast("int")
+    regrouped = placed.join(files, _PARTITION).repartitionById(tasks, task)
+    with session_defaults(table.spark, UNSORTED_WRITE_SETTINGS):
+        table.replace(fragmented, regrouped.select(*map(quoted, rows.columns)), check)
     return before
 
 

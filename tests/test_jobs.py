@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import math
 from pathlib import Path
 from unittest import mock
 
@@ -132,6 +133,34 @@ def test_compaction_sizes_files_by_bytes_and_keeps_every_row(spark, work):
     assert_same_rows(table.read(), rows.collect())
 
 
+def test_compaction_gives_each_partition_as_many_even_files_as_its_size_calls_for(spark, work):
+    rows = spark.range(0, 30_000, numPartitions=12).selectExpr("md5(string(id)) AS text", "nullif(id % 2, 0) AS day")
+    table = work.table("events").create_from(rows, ["day"])
+    wanted = [(row.partition, math.ceil(row.bytes / 80_000)) for row in compact(table, file_bytes=80_000).collect()]
+    assert_same_rows(file_statistics(table).select("partition", "files"), wanted)
+    sizes = [size for _, size in table.read().groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert max(sizes) < 1.5 * min(sizes)
+
+
+def test_compaction_makes_smaller_but_no_tiny_files_of_very_many_rows(spark, work, monkeypatch):
+    monkeypatch.setattr("driftline.jobs.compaction.FILE_ROWS", 10)
+    table = work.table("events").create_from(spark.range(0, 1000, numPartitions=8))
+    compact(table, file_bytes=file_statistics(table).first().bytes)
+    assert_same_rows(file_statistics(table).select("files", "table_rows"), [(4, 1000)])
+
+
+def test_compaction_does_not_gather_the_rows_of_a_file_to_sort_them(spark, work):
+    rows = spark.range(0, 100, numPartitions=4).selectExpr("id", "id % 2 AS day")
+    table, plans = work.table("events").create_from(rows, ["day"]), []
+
+    def explain(partitions, rows, check) -> None:
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table.name} SELECT * FROM {{rows}}", rows=rows).first().plan)
+
+    with mock.patch.object(table, "replace", explain):
+        compact(table)
+    assert "WriteFiles" in plans[0] and "Sort " not in plans[0]
+
+
 @pytest.mark.parametrize("swaps", [0, 1])
 def test_any_reader_of_a_managed_table_sees_each_row_once_wherever_a_merge_stops(spark, swaps):
     table = CatalogTable(spark, f"managed_{unique_token()}").create("MESSAGEID string")
