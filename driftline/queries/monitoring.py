@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators.messages import parse_records
-from driftline.plans.sizing import spread
+from driftline.plans.sizing import spread_batch
 from driftline.queries.dataset import APP, PARTNER, WEB, DataSet
 from driftline.queries.workspace import Workspace
 from driftline.sinks.table import Batch
@@ -72,7 +72,7 @@ def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = work.stream_settings(replay.source)
 
     def parse(records: DataFrame, batch: Batch) -> DataFrame:
-        return parse_records(spread(records), for_typing=True)
+        return parse_records(spread_batch(records), for_typing=True)
 
     for _ in range(2):
         replay.release()

@@ -12,7 +12,7 @@ from driftline.jobs.compaction import FILE_BYTES, compact
 from driftline.jobs.loader import Loader
 from driftline.jobs.versions import current_rows, fold_versions
 from driftline.operators.messages import decode_records, parse_records
-from driftline.plans.sizing import spread
+from driftline.plans.sizing import spread_batch
 from driftline.settings import IngestSettings
 from driftline.sinks.catalog import CatalogTable, Partition
 from driftline.sinks.column_map import ColumnMap
@@ -123,7 +123,8 @@ class IngestJob(StreamJob):
 
     def _parse(self, records: DataFrame, batch: Batch) -> DataFrame:
         settings, for_typing = self.settings, self.loader.infers_types
-        records = self._redeliveries.first_deliveries(records, batch) if self._redeliveries else spread(records)
+        wanted = self._redeliveries.first_deliveries(records, batch) if self._redeliveries else records
+        records = spread_batch(wanted, records)
         accounts = settings.quarantine_table or settings.ledger_table
         if settings.mode == "strict":
             return parse_records(records) if accounts or settings.registry_table else decode_records(records)

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from driftline.plans.sizing import spread_batch
 from driftline.settings import StreamSettings
 from driftline.sinks.table import Batch
 from driftline.sources.streams import union_all
@@ -47,7 +48,7 @@ class StreamJob:
         spark: SparkSession,
         settings: StreamSettings,
         steps: Sequence[Step],
-        prepare: Prepare = lambda records, batch: records,
+        prepare: Prepare = lambda records, batch: spread_batch(records),
     ) -> None:
         self.spark = spark
         self.settings = settings
