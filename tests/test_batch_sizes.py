@@ -69,3 +69,8 @@ def test_a_tiny_batch_and_one_of_unknown_size_are_not_shuffled(spark):
     tiny = spark.range(10)
     unknown = spark.createDataFrame(tiny.rdd, tiny.schema)
     assert sizing.spread_batch(tiny) is tiny and sizing.spread_batch(unknown) is unknown
+
+
+def test_the_backlog_at_each_start_is_cached_in_small_blocks(spark, backlog_dir, blocks):
+    assert QUERIES["stream_restart"](spark, backlog_dir).count() == sum(blocks) == RECORDS
+    assert max(blocks) <= RECORDS_PER_TASK
