@@ -74,3 +74,9 @@ def test_a_tiny_batch_and_one_of_unknown_size_are_not_shuffled(spark):
 def test_the_backlog_at_each_start_is_cached_in_small_blocks(spark, backlog_dir, blocks):
     assert QUERIES["stream_restart"](spark, backlog_dir).count() == sum(blocks) == RECORDS
     assert max(blocks) <= RECORDS_PER_TASK
+
+
+def test_the_routes_of_a_fan_out_read_small_blocks(spark, backlog_dir, blocks):
+    tables = QUERIES["stream_fan_out"](spark, backlog_dir).where("column_name = 'MESSAGEID'").collect()
+    assert sum(table.table_rows for table in tables) == sum(blocks) == RECORDS
+    assert max(blocks) <= RECORDS_PER_TASK
