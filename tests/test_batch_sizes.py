@@ -80,3 +80,9 @@ def test_the_routes_of_a_fan_out_read_small_blocks(spark, backlog_dir, blocks):
     tables = QUERIES["stream_fan_out"](spark, backlog_dir).where("column_name = 'MESSAGEID'").collect()
     assert sum(table.table_rows for table in tables) == sum(blocks) == RECORDS
     assert max(blocks) <= RECORDS_PER_TASK
+
+
+def test_the_ledger_of_one_large_file_is_kept_from_small_blocks(spark, backlog_dir, blocks):
+    entries = QUERIES["stream_batch_ledger"](spark, backlog_dir).collect()
+    assert sum(entry.loaded for entry in entries) == sum(blocks) == RECORDS
+    assert max(blocks) <= RECORDS_PER_TASK
