@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from hashlib import sha256
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from driftline.storage import cached
 from driftline.streaming import job
 from tests.support import odd_data
 from tests.support.build import message
+from tests.support.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
 RECORDS, TASK_BYTES = 4000, 2048
@@ -86,3 +89,16 @@ def test_the_ledger_of_one_large_file_is_kept_from_small_blocks(spark, backlog_d
     entries = QUERIES["stream_batch_ledger"](spark, backlog_dir).collect()
     assert sum(entry.loaded for entry in entries) == sum(blocks) == RECORDS
     assert max(blocks) <= RECORDS_PER_TASK
+
+
+def test_a_replay_cuts_one_large_row_group_into_small_ones(spark, work, backlog_dir, monkeypatch):
+    task_bytes = 16 * TASK_BYTES
+    monkeypatch.setattr(sizing, "BATCH_BYTES_PER_TASK", task_bytes)
+    records = DataSet(spark, backlog_dir).table(WEB)
+    replay = work.replay(WEB, records, slices=2)
+    replay.release(2)
+    released = spark.read.parquet(replay.source.path, recursiveFileLookup=True)
+    assert_same_rows(released, rows_of(records))
+    files = [pq.read_metadata(urlparse(file).path) for file in released.inputFiles()]
+    groups = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+    assert max(groups) <= task_bytes // 32
