@@ -11,7 +11,7 @@ from driftline.errors import TableStateError
 from driftline.jobs.compaction import FILE_BYTES, compact
 from driftline.jobs.loader import Loader
 from driftline.jobs.versions import current_rows, fold_versions
-from driftline.operators.messages import decode_records, parse_records
+from driftline.operators.messages import decode_records, forget_parsed_text, parse_records
 from driftline.plans.sizing import spread_batch
 from driftline.settings import IngestSettings
 from driftline.sinks.catalog import CatalogTable, Partition
@@ -129,7 +129,11 @@ class IngestJob(StreamJob):
         if settings.mode == "strict":
             return parse_records(records) if accounts or settings.registry_table else decode_records(records)
         parsed = parse_records(records, for_typing=for_typing)
-        return parsed if accounts or settings.preview or for_typing else parsed.drop("text")
+        if settings.quarantine_table or settings.preview or for_typing:
+            return parsed
+        if settings.ledger_table:
+            return parsed if "text" in settings.lineage else forget_parsed_text(parsed)
+        return parsed.drop("text")
 
     def _load_step(self) -> Step:
         settings, loader = self.settings, self.loader

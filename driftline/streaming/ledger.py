@@ -37,7 +37,7 @@ class Ledger:
             .groupBy(window_start("arrived_at", self.interval_seconds).alias("batch_start"))
             .agg(
                 F.count("*").alias("records"),
-                F.count_if(is_blank(F.col("text"))).alias("blank"),
+                F.count_if(F.col("objects").isNull() & is_blank(F.col("text"))).alias("blank"),
                 F.count_if(is_malformed()).alias("malformed"),
                 F.sum(F.zeroifnull(F.array_size("objects")) - F.col("keyed")).alias("keyless"),
                 F.sum("keyed").alias("loaded"),

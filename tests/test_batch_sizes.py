@@ -18,6 +18,7 @@ from driftline.queries import all_queries
 from driftline.queries.dataset import WEB, DataSet
 from driftline.storage import cached
 from driftline.streaming import job
+from driftline.streaming.ledger import Ledger
 from tests.support import odd_data
 from tests.support.build import message
 from tests.support.compare import assert_same_rows, rows_of
@@ -102,3 +103,15 @@ def test_a_replay_cuts_one_large_row_group_into_small_ones(spark, work, backlog_
     files = [pq.read_metadata(urlparse(file).path) for file in released.inputFiles()]
     groups = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
     assert max(groups) <= task_bytes // 32
+
+
+def test_a_ledger_caches_the_text_of_unparsed_records_only(spark, work, tmp_path):
+    contents = [message("a"), [message("b"), {"type": "page"}], "[]", None, " ", "{"]
+    odd_data.write_table(tmp_path / f"{WEB}.parquet", odd_data.RECORD_SCHEMA, odd_data.record_rows(contents, 0, 0))
+    ledger, source, texts = Ledger(work.table("ledger")), DataSet(spark, str(tmp_path)).stream(WEB), []
+    running = IngestJob(spark, work.ingest_settings(work.target().name, source, ledger_table=ledger.table.name))
+    running.steps.append(lambda batch: texts.extend(batch.records.select("text").dropna().collect()))
+    running.drain()
+    counts = ledger.statement().select("records", "blank", "malformed", "keyless", "loaded")
+    assert_same_rows(counts, [(6, 2, 1, 1, 2)])
+    assert_same_rows(texts, [(" ",), ("{",)])
