@@ -65,14 +65,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes, and report what each document loses and a digest of what it keeps."""
+    """Remove all repeated strings of 400 bytes, and report what each document loses and a digest of what it keeps.
+
+    ``n_repeated`` counts the removed bytes and also those of shorter repeats of over 50 words, which stay.
+    """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeated_substrings(_documents(spark, data_dir), min_bytes=400).select(
+    n_repeated = F.aggregate("repeated_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return remove_repeated_substrings(_documents(spark, data_dir), min_bytes=400, report_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_repeated.alias("n_repeated"),
     )
 
 

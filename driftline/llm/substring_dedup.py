@@ -12,6 +12,9 @@ placed by content:
 3. Each shard builds its suffix array and common prefixes. Neighbours that share a long string are repeats.
 4. Only a shard's first and last anchor can go on in other shards. Their windows leave it as a sorted run of 128-bit
    digests, which is cut into ranges and merged with the other shards' runs by binary search.
+
+To tell repeats of ``min_bytes`` from those that only have enough words, a passage gets a *tail*: the text up to that
+many bytes from the start of its last window. Matches run on into a tail, but none starts there.
 """
 
 from __future__ import annotations
@@ -53,10 +56,11 @@ _RUN_ENTRY = np.dtype([("window", "S16"), ("passage", "V16"), ("start", "i4"), (
 
 
 class _Threshold(NamedTuple):
-    """What makes a string long."""
+    """What makes a string long, and whether the search tells enough bytes apart from enough words."""
 
     n_bytes: int
     n_words: int | None
+    tells_apart: bool
 
     @property
     def fewest_bytes(self) -> int:
@@ -82,18 +86,21 @@ def remove_repeated_substrings(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_words: int | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts somewhere else.
 
     With ``min_words``, shorter repeated strings go too if they have that many words. The string itself is split at
     ASCII white space, so its first and last word count even where a text joins them to something else, like a quote.
+    With ``report_words`` in its place, such strings are found alike but stay in the text.
 
     All occurrences go, in other documents and in the same one, overlapping or not. Matches never cross documents.
     Adds, in place of any columns of these names:
 
     - ``removed_spans``: the maximal removed runs, as half-open byte offsets;
     - ``kept_bytes``: what remains;
-    - ``kept_text``: the same as text, without the characters that a span has cut in two.
+    - ``kept_text``: the same as text, without the characters that a span has cut in two;
+    - ``repeated_spans``, only with ``report_words``: the maximal runs that repeats cover, removed or not.
 
     Every row comes back once. A null text counts as empty, and a text of any length is read whole. Rows with null or
     equal ids are documents of their own, so a repeated row is a repeat. An empty table gives an empty result.
@@ -102,27 +109,31 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be positive")
     if min_words is not None and min_words < 2:
         raise ValueError("min_words must be at least 2")
-    threshold = _Threshold(min_bytes, min_words)
+    if report_words is not None and (report_words < 2 or min_words):
+        raise ValueError("report_words must be at least 2, and does not go with min_words")
+    threshold = _Threshold(min_bytes, min_words or report_words, tells_apart=bool(report_words))
+    reported = ["repeated_spans"] if report_words else []
     texts = keyed_texts(docs, id_col, text_col)
     with scratch_tables(docs.sparkSession) as store:
         sightings = store(_sightings_of_shared_anchors(texts, threshold, store))
         repeats = _repeats_in(store(_distinct_passages(texts, sightings)), threshold, shard_bytes, store)
         span = F.struct(*((F.col("position") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-        spans = materialize(
-            sightings.join(repeats, "passage").groupBy(*KEY).agg(F.collect_list(span).alias("removed_spans"))
-        )
+        removed = F.collect_list(F.when(F.col("by_bytes"), span) if report_words else span).alias("removed_spans")
+        by_text = sightings.join(repeats, "passage").groupBy(*KEY)
+        spans = materialize(by_text.agg(removed, *(F.collect_list(span).alias(name) for name in reported)))
     outputs = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
+    outputs += "".join(f", {name} {_SPANS}" for name in reported)
     marked = attach(docs, spans, id_col, text_col)
     affected = F.when(F.col("removed_spans").isNotNull(), F.col(text_col))
     whole = F.coalesce(text_col, F.lit(""))
-    return with_computed(marked, [affected, "removed_spans"], outputs, _cut_out).withColumns(
+    return with_computed(marked, [affected, "removed_spans", *reported], outputs, _cut_out).withColumns(
         {"kept_bytes": F.coalesce("kept_bytes", whole.cast("binary")), "kept_text": F.coalesce("kept_text", whole)}
     )
 
 
 def _sightings_of_shared_anchors(texts: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
     """Where the passages lie whose anchor occurs more than once, in them or anywhere."""
-    outputs = f"{key_schema(texts)}, position long, length int, anchor long, occurrences int, passage binary"
+    outputs = f"{key_schema(texts)}, position long, length int, tail int, anchor long, occurrences int, passage binary"
     sightings = store(map_batches(spread(texts), partial(_find_passages, threshold=threshold), outputs))
     shared = store(sightings.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1").select("anchor"))
     return sightings.join(shared, "anchor", "left_semi").drop("occurrences")
@@ -131,31 +142,33 @@ def _sightings_of_shared_anchors(texts: DataFrame, threshold: _Threshold, store:
 def _distinct_passages(texts: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each passage once, with its ``copies`` and its ``content``, which is read from one of them."""
     chosen = sightings.groupBy("anchor", "passage").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*KEY, "position", "length")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct(*KEY, "position", "length", "tail")).alias("first")
     )
-    request = F.struct("anchor", "passage", "copies", "first.position", "first.length")
+    request = F.struct("anchor", "passage", "copies", "first.position", "first.length", "first.tail")
     wanted = chosen.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(request).alias("requests"))
     holders = texts.join(wanted, [texts[name].eqNullSafe(wanted[name]) for name in KEY]).select("text", "requests")
-    return map_batches(holders, _read_passages, "anchor long, passage binary, copies long, length int, content binary")
+    outputs = "anchor long, passage binary, copies long, length int, tail int, content binary"
+    return map_batches(holders, _read_passages, outputs)
 
 
 def _repeats_in(passages: DataFrame, threshold: _Threshold, shard_bytes: int, store: Store) -> DataFrame:
-    """The spans of each ``passage`` that long repeats cover, from ``start`` to ``end``."""
+    """The spans of each ``passage`` that long repeats cover, from ``start`` to ``end``, and if ``by_bytes``."""
     (windows,) = passages.agg(F.sum(F.col("length") - threshold.fewest_bytes + 1)).first()
     cores = passages.sparkSession.sparkContext.defaultParallelism
     n_ranges = max(math.ceil((windows or 0) / _WINDOWS_PER_RANGE), _RANGES_PER_CORE * cores)
     ordered = passages.repartitionByRange("anchor", "passage").sortWithinPartitions("anchor", "passage")
     search = partial(_search_shards, threshold=threshold, shard_bytes=shard_bytes, n_ranges=n_ranges)
-    spans = "passage binary, start int, end int"
+    spans = "passage binary, start int, end int, by_bytes boolean"
     found = store(map_batches(ordered, search, f"{spans}, range_no int, run binary"))
     make_table = table_maker(spans)
 
     def merge(runs: pa.Table) -> pa.Table:
         met = _merge_runs([np.frombuffer(run, _RUN_ENTRY) for run in runs["run"].to_pylist()])
-        return make_table(met["passage"].tolist(), met["start"], met["end"])
+        by_bytes = met["end"] - met["start"] >= threshold.n_bytes
+        return make_table(met["passage"].tolist(), met["start"], met["end"], by_bytes)
 
     runs = found.where(F.col("run").isNotNull()).select("range_no", "run")
-    within_shards = found.where(F.col("passage").isNotNull()).select("passage", "start", "end")
+    within_shards = found.where(F.col("passage").isNotNull()).select("passage", "start", "end", "by_bytes")
     return within_shards.unionByName(runs.groupBy("range_no").applyInArrow(merge, spans))
 
 
@@ -165,13 +178,14 @@ def _find_passages(batches: Iterable[pa.RecordBatch], threshold: _Threshold) ->
         n_starts = len(data) - threshold.fewest_bytes + 1
         pieces = [_piece_passages(data, bounds, start, threshold) for start in range(0, n_starts, _PIECE_WINDOWS)]
         if pieces:
-            rows, starts, lengths, anchors, occurrences = map(np.concatenate, zip(*pieces))
+            rows, starts, lengths, tails, anchors, occurrences = map(np.concatenate, zip(*pieces))
             keys = (block[name].take(rows) for name in KEY)
-            yield *keys, starts - bounds[rows], lengths, anchors, occurrences, _digests(data, starts, starts + lengths)
+            digests = _digests(data, starts, starts + lengths)
+            yield *keys, starts - bounds[rows], lengths, tails, anchors, occurrences, digests
 
 
 def _piece_passages(data: np.ndarray, bounds: np.ndarray, start: int, threshold: _Threshold) -> tuple[np.ndarray, ...]:
-    """Row, start, length, anchor and the anchor's occurrences, for the passages of one piece of a block."""
+    """Row, start, length, tail, anchor and the anchor's occurrences, for the passages of one piece of a block."""
     margin = min(start, threshold.n_bytes)
     origin = start - margin
     piece = data[origin : start + _PIECE_WINDOWS + threshold.n_bytes]
@@ -191,12 +205,13 @@ def _piece_passages(data: np.ndarray, bounds: np.ndarray, start: int, threshold:
     rows, first, last = rows[inside], first[inside], last[inside]
     starts = np.maximum(np.searchsorted(needed, highs[first]) + origin, bounds[rows])
     ends = np.minimum(needed[lows[last] + 1] - 1 + origin, bounds[rows + 1])
-    anchors = hashes[chosen[first]].view(np.int64)
+    reach = np.minimum(lows[last] + threshold.n_bytes + origin, bounds[rows + 1]) if threshold.tells_apart else ends
+    anchors, tails = hashes[chosen[first]].view(np.int64), reach - ends
 
     # Periodic text brings its anchor again and again, and stays one passage.
     opens = blocks.run_starts(anchors) | blocks.run_starts(rows)
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    return rows[first], starts[first], ends[last] - starts[first], anchors[first], last - first + 1
+    return rows[first], starts[first], reach[last] - starts[first], tails[last], anchors[first], last - first + 1
 
 
 def _anchors(piece: np.ndarray, lows: np.ndarray, highs: np.ndarray, threshold: _Threshold) -> tuple[np.ndarray, ...]:
@@ -222,12 +237,12 @@ def _anchors(piece: np.ndarray, lows: np.ndarray, highs: np.ndarray, threshold:
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for block in blocks.in_blocks(batches, "text"):
         data, bounds = blocks.utf8_bytes(block["text"])
-        anchors, passages, copies, positions, lengths = block["requests"].flatten().flatten()
+        anchors, passages, copies, positions, lengths, tails = block["requests"].flatten().flatten()
         starts = np.repeat(bounds[:-1], blocks.sizes_of(block["requests"])) + positions.to_numpy()
         for part in blocks.cuts(lengths.to_numpy(), blocks.BLOCK_BYTES):
             places = zip(starts[part].tolist(), lengths[part].to_pylist())
             contents = [data[start : start + length].tobytes() for start, length in places]
-            yield anchors[part], passages[part], copies[part], lengths[part], contents
+            yield anchors[part], passages[part], copies[part], lengths[part], tails[part], contents
 
 
 def _search_shards(
@@ -236,21 +251,30 @@ def _search_shards(
     """For each shard, rows with the spans that it finds repeated and rows with the pieces of its run."""
     splitters = ((np.arange(1, n_ranges) << 32) // n_ranges).astype(">u4").view("S4")
     for shard in blocks.in_blocks(batches, "content", shard_bytes):
+        # A passage with copies is repeated as a whole. If no other has its anchor, sorting its suffixes adds nothing.
+        opens = blocks.run_starts(shard["anchor"].to_numpy())
+        settled = opens & np.roll(opens, -1) & (shard["copies"].to_numpy() > 1)
+        settled[[0, -1]] = False
+        copied, shard = shard.filter(settled), shard.filter(~settled)
+        lengths, blank = copied["length"].to_numpy(), pa.nulls(len(copied))
+        yield copied["passage"], np.zeros_like(lengths), lengths, lengths >= threshold.n_bytes, blank, blank
+
         data, bounds = blocks.utf8_bytes(shard["content"])
         # A gap after each passage keeps the matches and spans of neighbours apart.
         data, bounds = np.insert(data, bounds[1:], 0), bounds + np.arange(len(bounds))
         gaps, needed, rows = bounds[1:] - 1, threshold.ends(data), blocks.owners_of(np.diff(bounds))
-        starts = np.flatnonzero(needed[:-1] <= gaps[rows])
+        starts = np.flatnonzero(needed[:-1] <= (gaps - shard["tail"].to_numpy())[rows])
         rows, shortest, next_shortest = rows[starts], needed[starts], needed[starts + 1]
         before, after = _shared_with_neighbours(data, gaps, starts)
 
         is_copy, limits = shard["copies"].to_numpy()[rows] > 1, gaps[rows]
         matched = np.where(is_copy, limits, np.minimum(starts + np.maximum(before, after), limits))
-        repeated = matched >= shortest
-        low, high = blocks.unite_spans(starts[repeated], matched[repeated])
-        holders = np.searchsorted(bounds, low, "right") - 1
-        blank = pa.nulls(len(low))
-        yield shard["passage"].take(holders), low - bounds[holders], high - bounds[holders], blank, blank
+        has_bytes = matched - starts >= threshold.n_bytes
+        for by_bytes, repeated in ((True, has_bytes), (False, (matched >= shortest) & ~has_bytes)):
+            low, high = blocks.unite_spans(starts[repeated], matched[repeated])
+            holders = np.searchsorted(bounds, low, "right") - 1
+            kinds, blank = np.full(len(low), by_bytes), pa.nulls(len(low))
+            yield shard["passage"].take(holders), low - bounds[holders], high - bounds[holders], kinds, blank, blank
 
         # A repeat may start or end anywhere between two windows, so each also leaves with every extension to one side.
         anchors = shard["anchor"].to_numpy()
@@ -258,7 +282,11 @@ def _search_shards(
         first_ends = np.maximum(shortest[leaving], starts[leaving] + before[leaving] + 1)
         last_ends = np.clip(next_shortest[leaving] - 1, shortest[leaving], limits[leaving])
         counts = np.maximum(last_ends - first_ends + 1, 0)
-        leaving, ends = np.repeat(leaving, counts), blocks.ranges(first_ends, counts)
+        full_ends = starts[leaving] + threshold.n_bytes
+        is_new = full_ends >= np.maximum(first_ends, last_ends + 1)
+        also_full = is_new & (full_ends <= limits[leaving]) & threshold.tells_apart
+        ends = np.append(blocks.ranges(first_ends, counts), full_ends[also_full])
+        leaving = np.append(np.repeat(leaving, counts), leaving[also_full])
         starts, rows = starts[leaving], rows[leaving]
         run = np.empty(len(starts), _RUN_ENTRY)
         run["window"] = _digests(data, starts, ends)
@@ -268,16 +296,19 @@ def _search_shards(
         numbers = np.searchsorted(splitters, run["window"].astype(splitters.dtype), "right")
         firsts = np.flatnonzero(blocks.run_starts(numbers))
         blank = pa.nulls(len(firsts))
-        yield blank, blank, blank, numbers[firsts], [piece.tobytes() for piece in np.split(run, firsts[1:])]
+        yield blank, blank, blank, blank, numbers[firsts], [piece.tobytes() for piece in np.split(run, firsts[1:])]
 
 
 def _shared_with_neighbours(data: np.ndarray, gaps: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How much the suffixes at ``starts`` share with the one before and the one after in order. No byte is a gap."""
+    """How much each suffix at ``starts`` shares with the previous and the next of them in order. No byte is a gap."""
     symbols = data.astype(np.int16) + 1
     symbols[gaps] = 0
     suffixes = suffix_array(symbols)
-    shared, slots = np.append(common_prefixes(symbols, suffixes), 0), np.empty_like(suffixes)
-    slots[suffixes] = np.arange(len(suffixes))
+    is_start, slots = np.zeros(len(data), bool), np.empty_like(suffixes)
+    is_start[starts] = True
+    ranks = np.flatnonzero(is_start[suffixes])
+    shared = np.minimum.reduceat(np.append(common_prefixes(symbols, suffixes), 0), np.append(0, ranks + 1))
+    slots[suffixes[ranks]] = np.arange(len(ranks))
     return shared[slots[starts]], shared[slots[starts] + 1]
 
 
@@ -300,19 +331,27 @@ def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byt
     return [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> tuple:
-    """The united spans of each text, and what is left as bytes and as text. A null text stays null."""
-    data, bounds = blocks.utf8_bytes(texts)
-    origins = bounds + np.arange(len(bounds))
+def _united(spans: pa.Array) -> pa.ListArray:
+    """The maximal runs that the spans of each text cover."""
+    # No text has 2**32 bytes, so the spans of two never meet.
+    origins = np.arange(len(spans) + 1) << 32
     shift = np.repeat(origins[:-1], blocks.sizes_of(spans))
     starts, ends = blocks.unite_spans(*(edge.to_numpy() + shift for edge in spans.flatten().flatten()))
     firsts = np.searchsorted(starts, origins)
     shift = np.repeat(origins[:-1], np.diff(firsts))
-    starts, ends = starts - shift, ends - shift
+    runs = pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"])
+    return pa.ListArray.from_arrays(firsts, runs)
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array, *reported: pa.Array) -> tuple:
+    """Each text's united spans, what is left as bytes and as text, and its ``reported`` spans. Null stays null."""
+    data, bounds = blocks.utf8_bytes(texts)
+    united = _united(spans)
+    firsts, starts, ends = (numbers.to_numpy() for numbers in (united.offsets, *united.values.flatten()))
 
     kept: list[bytes | None] = [None] * len(texts)
     for row in np.flatnonzero(np.diff(firsts)):
         text, own = data[bounds[row] : bounds[row + 1]], slice(firsts[row], firsts[row + 1])
         kept[row] = b"".join(text[low:high] for low, high in zip([0, *ends[own]], [*starts[own], len(text)]))
-    united = pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
-    return united, kept, [None if rest is None else rest.decode(errors="ignore") for rest in kept]
+    kept_texts = [None if rest is None else rest.decode(errors="ignore") for rest in kept]
+    return united, kept, kept_texts, *map(_united, reported)

@@ -82,6 +82,19 @@ def test_exactly_the_repeats_with_enough_bytes_or_words_go(spark, width, n_words
     assert_same_rows(result.select("doc_id", "removed_spans"), brute_force_with_words(rows, width, n_words))
 
 
+@pytest.mark.parametrize(("width", "n_words", "shard_bytes"), [(400, 51, 1 << 19), (400, 51, 300), (40, 6, 200)])
+def test_repeats_that_only_have_enough_words_are_reported_and_stay(spark, width, n_words, shard_bytes):
+    dice = random.Random(shard_bytes)
+    source = corpus.prose(dice, 200 * n_words)
+    excerpts = (source[start:][: dice.randint(width // 2, 2 * width)] for start in dice.sample(range(len(source)), 120))
+    rows = [*awkward_rows(width), *enumerate([source, *excerpts], 1000)]
+    result = remove_repeated_substrings(corpus.frame(spark, rows), width, shard_bytes, report_words=n_words)
+    both = zip(brute_force(rows, width), brute_force_with_words(rows, width, n_words))
+    expected = [(*row, repeated) for row, (_, repeated) in both]
+    assert any(removed != repeated for _, removed, _, repeated in expected)
+    assert_same_rows(result.select("doc_id", "removed_spans", "kept_bytes", "repeated_spans"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(corpus.frame(spark, [])).isEmpty()
 
@@ -92,4 +105,14 @@ def test_the_query_reports_what_brute_force_keeps(spark, recorded_dir):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force(rows, 400))
     )
+    repeated = (sum(run["end"] - run["start"] for run in runs) for _, runs in brute_force_with_words(rows, 400, 51))
+    expected = ((*row, n_repeated) for row, n_repeated in zip(expected, repeated))
     assert_same_rows(queries.repeated_substrings(spark, recorded_dir), expected)
+
+
+def test_the_query_reports_and_keeps_a_short_passage_of_over_fifty_words(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{number}" for number in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    texts = [f"({over})", f"[{over}]", f"({fifty})", f"[{fifty}]", None]
+    corpus.frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_substrings(spark, tmp_path).select("doc_id", "n_removed", "n_repeated")
+    assert_same_rows(result, [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
