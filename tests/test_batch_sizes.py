@@ -16,6 +16,7 @@ from driftline import IngestJob
 from driftline.plans import sizing
 from driftline.queries import all_queries
 from driftline.queries.dataset import WEB, DataSet
+from driftline.sources.replay import Replay
 from driftline.storage import cached
 from driftline.streaming import job
 from driftline.streaming.ledger import Ledger
@@ -105,6 +106,23 @@ def test_a_replay_cuts_one_large_row_group_into_small_ones(spark, work, backlog_
     assert max(groups) <= task_bytes // 32
 
 
+def test_a_fan_out_gets_a_long_recording_in_small_files(spark, backlog_dir, tmp_path, monkeypatch):
+    recorded = pq.read_table(f"{backlog_dir}/{WEB}.parquet")
+    pq.write_table(recorded, tmp_path / f"{WEB}.parquet", row_group_size=RECORDS_PER_TASK)
+    task_bytes, sizes, release = 16 * TASK_BYTES, {}, Replay.release
+
+    def measured(replay: Replay) -> None:
+        release(replay)
+        files = spark.read.parquet(replay.source.path, recursiveFileLookup=True).inputFiles()
+        sizes.update({file: pq.read_metadata(urlparse(file).path).num_rows for file in files})
+
+    monkeypatch.setattr(sizing, "BATCH_BYTES_PER_TASK", task_bytes)
+    monkeypatch.setattr(Replay, "release", measured)
+    tables = QUERIES["stream_fan_out"](spark, str(tmp_path)).where("column_name = 'MESSAGEID'").collect()
+    assert sum(table.table_rows for table in tables) == sum(sizes.values()) == RECORDS
+    assert max(sizes.values()) <= task_bytes // 32
+
+
 def test_a_ledger_caches_the_text_of_unparsed_records_only(spark, work, tmp_path):
     contents = [message("a"), [message("b"), {"type": "page"}], "[]", None, " ", "{"]
     odd_data.write_table(tmp_path / f"{WEB}.parquet", odd_data.RECORD_SCHEMA, odd_data.record_rows(contents, 0, 0))
