@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from hashlib import sha256
 from urllib.parse import urlparse
 
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline import IngestJob
+from driftline.operators.stored import filled_by_column
 from driftline.plans import sizing
-from driftline.queries import all_queries
+from driftline.queries import all_queries, ingestion
 from driftline.queries.dataset import WEB, DataSet
 from driftline.sources.replay import Replay
+from driftline.session import session_defaults
 from driftline.storage import cached
 from driftline.streaming import job
 from driftline.streaming.ledger import Ledger
@@ -57,6 +60,15 @@ def blocks(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def records_per_split(spark, monkeypatch) -> Iterator[int]:
+    """The most records that one task may scan, with splits scaled down to the test and no idle cores to shrink them."""
+    monkeypatch.setattr(sizing, "BATCH_BYTES_PER_TASK", 4 * TASK_BYTES)
+    with session_defaults(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        # A split takes whole row groups, which can double it.
+        yield 8 * RECORDS_PER_TASK
+
+
 def test_records_that_pile_up_behind_a_monitored_job_are_cached_in_small_blocks(spark, backlog_dir, blocks):
     readings = QUERIES["stream_keep_up_monitor"](spark, backlog_dir).collect()
     assert sum(reading.records for reading in readings) == sum(blocks) == RECORDS
@@ -123,6 +135,27 @@ def test_a_fan_out_gets_a_long_recording_in_small_files(spark, backlog_dir, tmp_
     assert max(sizes.values()) <= task_bytes // 32
 
 
+def test_a_stream_scans_the_slices_of_a_replay_in_small_tasks(spark, work, backlog_dir, records_per_split):
+    replay, sizes = work.replay(WEB, DataSet(spark, backlog_dir).table(WEB), slices=2), []
+
+    def measure(batch: job.MicroBatch) -> None:
+        sizes.extend(size for _, size in batch.records.groupBy(F.spark_partition_id()).count().collect())
+
+    scanning = job.StreamJob(spark, work.stream_settings(replay.source), [measure], lambda records, batch: records)
+    with scanning.unpaced() as query:
+        replay.feed(query)
+    assert sum(sizes) == RECORDS
+    assert max(sizes) <= records_per_split
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_the_tables_of_a_fan_out_are_counted_in_small_tasks(spark, backlog_dir, records_per_split, monkeypatch):
+    monkeypatch.setattr(ingestion, "filled_by_column", partial(filled_by_column, task=F.spark_partition_id()))
+    tasks = QUERIES["stream_fan_out"](spark, backlog_dir).where("column_name = 'MESSAGEID'").collect()
+    assert sum(task.table_rows for task in tasks) == RECORDS
+    assert max(task.table_rows for task in tasks) <= records_per_split
+
+
 def test_a_ledger_caches_the_text_of_unparsed_records_only(spark, work, tmp_path):
     contents = [message("a"), [message("b"), {"type": "page"}], "[]", None, " ", "{"]
     odd_data.write_table(tmp_path / f"{WEB}.parquet", odd_data.RECORD_SCHEMA, odd_data.record_rows(contents, 0, 0))
