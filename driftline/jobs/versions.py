@@ -18,13 +18,13 @@ from driftline.functions.ordering import stream_order
 from driftline.operators.duplicates import MESSAGE_PLACE
 from driftline.operators.stored import stored_text
 from driftline.plans.names import bookkeeping, quoted
-from driftline.plans.sizing import broadcast_if_small, fits_broadcast
+from driftline.plans.sizing import broadcast_if_small, estimated_bytes, fits_broadcast
 from driftline.sinks.catalog import CatalogTable
 from driftline.sinks.table import BATCH, RUN
 from driftline.storage import materialize
 
 _VERSION = tuple(map(bookkeeping, MESSAGE_PLACE))
-_KEY, _FILE, _RANK, _BEST = map(bookkeeping, ("key", "file", "rank", "best"))
+_KEY, _FILE, _ROW, _RANK, _BEST, _FRESH = map(bookkeeping, ("key", "file", "row", "rank", "best", "fresh"))
 # A table property: for each run, the newest partition whose rows supersede no stored row.
 _FOLDED = "driftline.folded"
 
@@ -57,37 +57,56 @@ def _folded(table: CatalogTable) -> dict[str, int]:
     return json.loads(table.properties().get(_FOLDED, "{}"))
 
 
-def _is_fresh(table: CatalogTable) -> Column:
-    """Whether a row was upserted since the last fold. This prunes partitions."""
+def _is_unfolded(table: CatalogTable) -> Column:
+    """Whether a row's partition is not known to be folded. This prunes partitions."""
     later = ((F.col(RUN) != run) | (F.col(BATCH) > newest) for run, newest in _folded(table).items())
-    return reduce(and_, later, F.col(bookkeeping("position")).isNotNull())
+    return reduce(and_, later, F.lit(True))
+
+
+def _is_fresh(table: CatalogTable) -> Column:
+    """Whether a row was upserted since the last fold."""
+    return F.col(bookkeeping("position")).isNotNull() & _is_unfolded(table)
+
+
+def _is_mostly_fresh(table: CatalogTable, rows: DataFrame) -> bool:
+    """Whether streams have written most of the rows since the last fold, by the sizes of their files. Reads no data."""
+    if not table.replay_safe:
+        return False
+    recent = F.col(RUN).isin(table.ordered_runs()) & _is_unfolded(table)
+    return estimated_bytes(rows.where(recent)) > estimated_bytes(rows.where(~recent))
 
 
 def _identity(rows: DataFrame, key_column: str) -> dict[str, Column]:
-    """Rows are matched by key and file, so that a shuffle splits a frequent key. Their place breaks ties."""
+    """Rows are matched by key and file, so that a shuffle splits a frequent key."""
     source = rows.metadataColumn("_metadata")
-    file = F.xxhash64(source["file_path"])
-    rank = F.struct(stream_order(*_VERSION).alias("version"), file.alias("file"), source["row_index"].alias("row"))
-    return {_KEY: stored_text(rows, key_column), _FILE: file, _RANK: rank}
+    return {_KEY: stored_text(rows, key_column), _FILE: F.xxhash64(source["file_path"]), _ROW: source["row_index"]}
 
 
 def _contests(table: CatalogTable, rows: DataFrame, key_column: str) -> DataFrame:
-    """Each fresh key and file in which one of its rows has lost, with that file's partition and the winner's rank."""
-    identified = rows.withColumns(_identity(rows, key_column))
-    fresh = identified.where(_is_fresh(table)).select(_KEY).distinct()
-
-    def per_file(some: DataFrame) -> DataFrame:
-        grouped = some.groupBy(_KEY, _FILE, table.partition_of_row())
-        return grouped.agg(F.count("*").alias("n"), F.max(_RANK).alias(_RANK))
-
-    if fits_broadcast(fresh):
-        files = per_file(identified.join(F.broadcast(fresh), _KEY, "left_semi"))
-    else:
-        files = per_file(identified).join(fresh, _KEY, "left_semi")
-    judged = files.withColumn(_BEST, F.max(_RANK).over(Window.partitionBy(_KEY)))
-    return judged.where((F.col("n") > 1) | (F.col(_RANK) != F.col(_BEST))).select(_KEY, _FILE, _BEST, "partition")
+    """Each fresh key and file in which one of its rows has lost, with that file's partition and the winner's place."""
+    identified = rows.withColumns(_identity(rows, key_column) | {_FRESH: _is_fresh(table)})
+    identified = identified.where(F.col(_KEY).isNotNull())
+    # Picking out the fresh keys takes two more scans, which pay only if most rows then stay out of the shuffle.
+    if not _is_mostly_fresh(table, rows):
+        fresh = identified.where(_FRESH).select(_KEY).distinct()
+        if fits_broadcast(fresh):
+            identified = identified.join(F.broadcast(fresh), _KEY, "left_semi")
+
+    # The place of a row breaks ties between equal versions.
+    rank = F.struct(stream_order(*_VERSION).alias("version"), F.struct(_FILE, _ROW).alias("place"))
+    files = identified.groupBy(_KEY, _FILE).agg(
+        F.count("*").alias("n"),
+        F.max(rank).alias(_RANK),
+        F.bool_or(_FRESH).alias(_FRESH),
+        F.first(table.partition_of_row()).alias("partition"),
+    )
+    same_key = Window.partitionBy(_KEY)
+    judged = files.withColumns({_BEST: F.max(_RANK).over(same_key), _FRESH: F.bool_or(_FRESH).over(same_key)})
+    contests = judged.where(F.col(_FRESH) & ((F.col("n") > 1) | (F.col(_RANK) != F.col(_BEST))))
+    return contests.select(_KEY, _FILE, F.col(_BEST)["place"].alias(_BEST), "partition")
 
 
 def _without_losers(rows: DataFrame, key_column: str, contests: DataFrame) -> DataFrame:
     judged = rows.withColumns(_identity(rows, key_column)).join(contests.drop("partition"), [_KEY, _FILE], "left")
-    return judged.where(F.col(_BEST).isNull() | (F.col(_RANK) == F.col(_BEST))).select(*map(quoted, rows.columns))
+    is_current = F.col(_BEST).isNull() | (F.struct(_FILE, _ROW) == F.col(_BEST))
+    return judged.where(is_current).select(*map(quoted, rows.columns))

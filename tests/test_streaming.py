@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 
 from driftline import CatalogTable, IngestJob, Layout, StreamSource
 from driftline.errors import DottedNameError, MissingKeyError, NameCollisionError, TableStateError
+from driftline.jobs import versions
 from driftline.jobs.compaction import file_statistics
 from driftline.sinks.table import RUN
 from driftline.streaming.fleet import drain_all
@@ -24,7 +25,7 @@ from driftline.streaming.registry import SchemaRegistry
 from tests.support import odd_data
 from tests.support.broker import Topic
 from tests.support.build import Inbox, cells, keys, message
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 class Crash(Exception):
@@ -168,6 +169,45 @@ def test_an_upsert_writes_only_its_batch_however_large_the_table(spark, job, inb
     assert (stored.where(stored[RUN] == upsert.run_id).count(), upsert.read().count()) == (3, table_rows + 1)
 
 
+def test_a_mostly_streamed_table_is_scanned_once_for_its_versions_and_once_for_its_rows(job, inbox):
+    inbox.send(message("a"), message("b"))
+    upsert = job(mode="upsert")
+    upsert.drain()
+    with mock.patch.object(versions, "fits_broadcast") as measure:
+        plan = plan_of(upsert.read().select("MESSAGEID"))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert sorted("seq_num" in scan for scan in scans) == [False, True]
+    measure.assert_not_called()
+
+
+def test_few_upserts_into_a_large_table_have_only_their_own_keys_compared(spark, job, inbox):
+    upsert = job(mode="upsert")
+    upsert.table.append(spark.range(10_000).selectExpr("string(id) AS MESSAGEID"))
+    inbox.send(message("7"))
+    upsert.drain()
+    assert "BroadcastHashJoin LeftSemi" in plan_of(upsert.read())
+
+
+@pytest.mark.parametrize("mostly_fresh", [False, True])
+def test_an_upsert_leaves_null_keys_and_the_repeats_of_other_keys_alone(spark, job, inbox, monkeypatch, mostly_fresh):
+    monkeypatch.setattr(versions, "_is_mostly_fresh", lambda table, rows: mostly_fresh)
+    untouched = [(None, "old"), (None, "old"), ("twice", "old"), ("twice", "old"), ("bare", None)]
+    replaced = [("a", "old"), ("a", "old"), ("", "old")]
+    stored = spark.createDataFrame(untouched + replaced, "MESSAGEID string, TYPE string")
+    upsert = job(mode="upsert")
+    upsert.table.add_columns(stored.schema.fields[1:])
+    upsert.table.append(stored.coalesce(2))
+    sent = inbox.send(message("a"), message("", type="new"), message("b", type="new"), {"messageId": None}, None, "")
+    upsert.drain()
+    inbox.deliver(sent)
+    upsert.drain()
+
+    current = [*untouched, ("a", None), ("", "new"), ("b", "new")]
+    assert_same_rows(upsert.read().select("MESSAGEID", "TYPE"), current)
+    upsert.merge_batches()
+    assert_same_rows(upsert.table.read().select("MESSAGEID", "TYPE"), current)
+
+
 def test_the_job_keeps_partitions_and_files_few_by_itself_and_forgets_nothing(job, work, inbox):
     ledger = Ledger(work.table("ledger"))
     running, sent = job(ledger_table=ledger.table.name, drop_redeliveries=True, merge_every=3), []
