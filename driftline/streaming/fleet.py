@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from driftline.plans.sizing import collect_bounded
 from driftline.settings import IngestSettings, parse_interval
 from driftline.sources.streams import StreamSource
 from driftline.streaming.job import StreamJob
+from driftline.streaming.sharing import SharedBatches
 from driftline.threads import in_parallel
 
 OK = "ok"
@@ -63,5 +65,11 @@ def validate_applications(
 
 
 def drain_all(spark: SparkSession, jobs: Sequence[StreamJob]) -> None:
-    """Drain jobs side by side. One that fails stops no other; its error is raised when all have ended."""
-    in_parallel(spark, StreamJob.drain, jobs)
+    """Drain jobs side by side. One that fails stops no other; its error is raised when all have ended.
+
+    Jobs with the same sources start next to each other, and read and parse the batches that they have in common once.
+    """
+    sources = [job.settings.sources for job in jobs]
+    group_of = {job: sources.index(job.settings.sources) for job in jobs}
+    shared = {group: SharedBatches() for group, size in Counter(group_of.values()).items() if size > 1}
+    in_parallel(spark, lambda job: job.drain(shared.get(group_of[job])), sorted(jobs, key=group_of.get))

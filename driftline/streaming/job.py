@@ -18,6 +18,7 @@ from driftline.settings import StreamSettings
 from driftline.sinks.table import Batch
 from driftline.sources.streams import union_all
 from driftline.storage import SharedPath, cached, shared_root, unique_token
+from driftline.streaming.sharing import SharedBatches
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,9 @@ class StreamJob:
         with self.paced() as query:
             query.awaitTermination()
 
-    def drain(self) -> None:
-        """Work off all that the streams hold now, then stop."""
-        with self._supervised(self._start(availableNow=True)) as query:
+    def drain(self, shared: SharedBatches | None = None) -> None:
+        """Work off all that the streams hold now, then stop. Batches can be ``shared`` by jobs with equal sources."""
+        with self._supervised(self._start(shared, availableNow=True)) as query:
             query.awaitTermination()
 
     def paced(self) -> AbstractContextManager[StreamingQuery]:
@@ -100,10 +101,12 @@ class StreamJob:
     def _finish(self) -> None:
         """Called once the job has stopped without a failure and between two batches."""
 
-    def _start(self, **trigger) -> StreamingQuery:
+    def _start(self, shared: SharedBatches | None = None, **trigger) -> StreamingQuery:
         run = self._begin_run()
         self._failure = None
-        self._running = self._query(lambda records, number: self._process(records, Batch(run, number)), **trigger)
+        self._running = self._query(
+            lambda records, number: self._process(records, Batch(run, number), shared), **trigger
+        )
         return self._running
 
     def _begin_run(self) -> str:
@@ -120,11 +123,14 @@ class StreamJob:
         writer = records.writeStream.foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", self._progress.uri).start()
 
-    def _process(self, records: DataFrame, batch: Batch) -> None:
+    def _process(self, records: DataFrame, batch: Batch, shared: SharedBatches | None) -> None:
+        def prepare(raw: DataFrame) -> DataFrame:
+            return self._prepare(raw, batch)
+
         started = time.monotonic()
         try:
             self._report_progress()
-            with cached(self._prepare(records, batch)) as prepared:
+            with shared.prepared(records, prepare) if shared else cached(prepare(records)) as prepared:
                 for step in self.steps:
                     step(MicroBatch(batch, prepared, started))
         except Exception as error:
