Keep raw text only for rejected records (stream_quarantine)

Symptom: A stream with a quarantine cached the text of every record, and then searched the accepted ones for rejects too.
Evidence: The cached batch took 594 MB and five passes opened all of it, though only 10,264 items from 428,421 records were rejected.
Fix: Drop the text of accepted records while parsing, search only the rest for rejects, and stop the probe for any reject at its first row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 864 -> 841 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 29.52 -> 13.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3281 -> 3195 s, shuffle 7.56 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 161.95 -> 69.65 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 806 -> 910 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 29.52 -> 13.01 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -60,6 +60,12 @@ def forget_parsed_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("text", F.when(F.col("objects").isNull(), F.col("text")))
 
 
+def forget_accepted_text(parsed: DataFrame, key: str = Layout.key) -> DataFrame:
+    """Like :func:`forget_parsed_text`, but a record with an object that lacks the key keeps its ``text`` too."""
+    has_keyless = F.exists("objects", lambda item: text_at(item, key).isNull())
+    return parsed.withColumn("text", F.when(F.col("objects").isNull() | has_keyless, F.col("text")))
+
+
 def unpack_objects(parsed: DataFrame) -> DataFrame:
     """One row per object: the object as ``message`` and its ``position`` in the record, from 0."""
     # An inner explode would make Catalyst push a filter, and with it a second parse, to the scan.

@@ -54,7 +54,8 @@ class Quarantine:
         ]
         rows = items.select(*origin, *details)
         self.table.create(rows.schema)
-        if not rows.isEmpty():
+        # Unlike isEmpty, which starts a task for every partition, this looks no further once it has a row.
+        if rows.select().take(1):
             self.table.add_columns(missing_fields(rows.schema, self.table.schema()))
             self.table.append(rows, batch)
 

@@ -11,7 +11,7 @@ from driftline.errors import TableStateError
 from driftline.jobs.compaction import FILE_BYTES, compact
 from driftline.jobs.loader import Loader
 from driftline.jobs.versions import current_rows, fold_versions
-from driftline.operators.messages import decode_records, forget_parsed_text, parse_records
+from driftline.operators.messages import decode_records, forget_accepted_text, forget_parsed_text, parse_records
 from driftline.plans.sizing import spread_batch
 from driftline.settings import IngestSettings
 from driftline.sinks.catalog import CatalogTable, Partition
@@ -129,8 +129,11 @@ class IngestJob(StreamJob):
         if settings.mode == "strict":
             return parse_records(records) if accounts or settings.registry_table else decode_records(records)
         parsed = parse_records(records, for_typing=for_typing)
-        if settings.quarantine_table or settings.preview or for_typing:
+        if settings.preview or for_typing:
             return parsed
+        if settings.quarantine_table:
+            needs_every_text = settings.on_misfit == "quarantine" or "text" in settings.lineage
+            return parsed if needs_every_text else forget_accepted_text(parsed, settings.layout.key)
         if settings.ledger_table:
             return parsed if "text" in settings.lineage else forget_parsed_text(parsed)
         return parsed.drop("text")
@@ -164,7 +167,8 @@ class IngestJob(StreamJob):
         steps: list[Step] = []
         if quarantine:
             quarantine.create(ORIGIN_SCHEMA)
-            steps.append(lambda batch: quarantine.keep_rejects(batch.records, key, batch.id))
+            # Only the records that have kept their text can hold a reject.
+            steps.append(lambda batch: quarantine.keep_rejects(batch.records.where("text IS NOT NULL"), key, batch.id))
         if settings.ledger_table:
             steps.append(Ledger(self._table(settings.ledger_table), key, interval))
         if settings.registry_table:

@@ -113,6 +113,36 @@ def test_a_replayed_batch_counts_once_in_every_output(job, work, inbox):
     assert_same_rows(monitor.read().select("records"), [(2,), (0,)])
 
 
+def test_a_quarantine_caches_the_text_of_no_record_that_is_loaded_whole(job, work, inbox):
+    quarantine, texts = work.table("quarantine"), []
+    mixed, null_key = json.dumps([message("b"), {"messageid": "c"}]), json.dumps({"messageId": None})
+    inbox.deliver(inbox.send(message("a"), [message(""), message("a")], [], None, " ", b"junk\xff", mixed, null_key))
+    running = job(quarantine_table=quarantine.name)
+    running.steps.append(lambda batch: texts.extend(batch.records.select("text").dropna().collect()))
+    running.drain()
+
+    assert keys(running.read()) == sorted(["", "a", "a", "b"] * 2)
+    items = [(None, "malformed", "junk\ufffd"), (1, "no_key", mixed), (0, "no_key", null_key)]
+    assert_same_rows(quarantine.read().select("position", "reason", "raw"), items * 2)
+    assert_same_rows(texts, [(" ",), ("junk\ufffd",), (mixed,), (null_key,)] * 2)
+
+
+def test_a_batch_without_rejects_adds_no_file_to_the_quarantine(job, work, inbox):
+    quarantine = work.table("quarantine")
+    for contents in ([], [message("a"), None, " ", []]):
+        inbox.send(*contents)
+        job(quarantine_table=quarantine.name).drain()
+    assert (keys(job().read()), quarantine.read().inputFiles()) == (["a"], [])
+
+
+def test_a_streamed_misfit_is_quarantined_with_its_raw_text(job, work, inbox):
+    quarantine, misfit = work.table("quarantine"), json.dumps(message("a", count=1.7))
+    work.table("events").create("MESSAGEID string, COUNT bigint")
+    inbox.send(misfit)
+    job(quarantine_table=quarantine.name, on_misfit="quarantine").drain()
+    assert_same_rows(quarantine.read().select("reason", "raw"), [("misfit", misfit)])
+
+
 def test_a_batch_that_loses_its_cache_after_every_step_comes_out_the_same(spark, job, inbox):
     counts = []
 
