@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,11 @@ class IngestJob(StreamJob):
         if merging:
             merging.result()
 
+    def _cached(self, prepared: DataFrame) -> AbstractContextManager[DataFrame]:
+        # An upsert reads the records once, and caches the latest messages among them itself.
+        is_read_once = isinstance(self._load, UpsertMessages) and self.steps == [self._load, self._merge_when_due]
+        return nullcontext(prepared) if is_read_once else super()._cached(prepared)
+
     def _finish(self) -> None:
         if isinstance(self._load, WholeIntervals):
             self._load.finish(self.run_id)

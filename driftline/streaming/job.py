@@ -23,7 +23,10 @@ from driftline.streaming.sharing import SharedBatches
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch as the steps see it. ``records`` are prepared and cached; ``started`` is on the monotonic clock."""
+    """One batch as the steps see it.
+
+    ``records`` are prepared, and cached unless they are read only once; ``started`` is on the monotonic clock.
+    """
 
     id: Batch
     records: DataFrame
@@ -98,6 +101,10 @@ class StreamJob:
         """Run inside a ``with`` block, cutting a batch as soon as there are records. Meant for replays."""
         return self._supervised(self._start(processingTime="0 seconds"))
 
+    def _cached(self, prepared: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Keep a batch's records at hand while the steps run."""
+        return cached(prepared)
+
     def _finish(self) -> None:
         """Called once the job has stopped without a failure and between two batches."""
 
@@ -130,7 +137,7 @@ class StreamJob:
         started = time.monotonic()
         try:
             self._report_progress()
-            with shared.prepared(records, prepare) if shared else cached(prepare(records)) as prepared:
+            with shared.prepared(records, prepare) if shared else self._cached(prepare(records)) as prepared:
                 for step in self.steps:
                     step(MicroBatch(batch, prepared, started))
         except Exception as error:

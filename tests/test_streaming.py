@@ -13,7 +13,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from driftline import CatalogTable, IngestJob, Layout, StreamSource
+from driftline import CatalogTable, IngestJob, Layout, Loader, StreamSource
 from driftline.errors import DottedNameError, MissingKeyError, NameCollisionError, TableStateError
 from driftline.jobs import versions
 from driftline.jobs.compaction import file_statistics
@@ -210,6 +210,21 @@ def test_a_mostly_streamed_table_is_scanned_once_for_its_versions_and_once_for_i
     measure.assert_not_called()
 
 
+@pytest.mark.parametrize("with_ledger", [False, True])
+def test_an_upsert_caches_its_records_only_if_another_step_reads_them(job, work, inbox, monkeypatch, with_ledger):
+    were_cached, unpack = [], Loader.unpack
+
+    def watched(loader, parsed):
+        were_cached.append(parsed.is_cached)
+        return unpack(loader, parsed)
+
+    monkeypatch.setattr(Loader, "unpack", watched)
+    inbox.send(message("a", type="replaced"), "junk", None, {"messageId": None}, message("a", type="latest"))
+    upsert = job(mode="upsert", ledger_table=work.table("ledger").name if with_ledger else None)
+    upsert.drain()
+    assert (cells(upsert.read()), were_cached) == ([{"MESSAGEID": "a", "TYPE": "latest"}], [with_ledger])
+
+
 def test_few_upserts_into_a_large_table_have_only_their_own_keys_compared(spark, job, inbox):
     upsert = job(mode="upsert")
     upsert.table.append(spark.range(10_000).selectExpr("string(id) AS MESSAGEID"))
